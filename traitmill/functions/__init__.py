@@ -1 +1,8 @@
-"""Column expressions for times, text and network addresses. All of them run inside the JVM."""
+"""Column expressions for times, text, addresses and aggregates. All of them run in the JVM."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_column(column: str | Column) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -3,28 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from traitmill.functions import as_column
 
-def filled(column: str) -> Column:
+
+def filled(text: str | Column) -> Column:
     """The text, or null if it is empty."""
-    return F.when(F.col(column) != "", F.col(column))
+    text = as_column(text)
+    return F.when(text != "", text)
 
 
-def trimmed(column: str) -> Column:
+def trimmed(text: str | Column) -> Column:
     """The text without outer spaces, or null if nothing else is there."""
-    text = F.trim(column)
-    return F.when(text != "", text)
+    return filled(F.trim(text))
 
 
-def single_spaced(text: Column) -> Column:
+def single_spaced(text: str | Column) -> Column:
     return F.regexp_replace(text, " {2,}", " ")
 
 
-def email_key(column: str) -> Column:
+def email_key(text: str | Column) -> Column:
     """The form in which emails are matched: trimmed, lower case, null without exactly one @."""
-    email = F.lower(F.trim(column))
-    return F.when(F.regexp_count(email, F.lit("@")) == 1, email)
+    return F.when(as_column(text).rlike(r"\A[^@]*@[^@]*\z"), F.lower(F.trim(text)))
 
 
-def terms(column: str) -> Column:
+def terms(text: str | Column) -> Column:
     """The runs of letters and decimal digits, of any script, in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)

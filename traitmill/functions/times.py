@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from traitmill.functions import as_column
+
 MICROSECOND = timedelta(microseconds=1)
 EPOCH = date(1970, 1, 1)
 
@@ -13,24 +15,30 @@ EPOCH = date(1970, 1, 1)
 SLICE = timedelta(minutes=10)
 
 
-def as_column(column: str | Column) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def midnight(day: date) -> Column:
     """The instant at which a day begins."""
-    return F.lit(day).cast("timestamp_ntz")
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def day_of(time: str | Column) -> Column:
     return as_column(time).cast("date")
 
 
+def monday_of(time: str | Column) -> Column:
+    """The first day of the week that `time` falls into."""
+    return F.trunc(day_of(time), "week")
+
+
 def days_before(day: date, time: str | Column) -> Column:
     """How many calendar days lie between the date of `time` and `day`: 1 for the day before."""
     return F.datediff(F.lit(day), day_of(time))
 
 
+def every_day(first: date, last: date) -> Column:
+    """Generate a row for each date from `first` to `last`, both included."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(timedelta(days=1))))
+
+
 def during(time: str | Column, first: date, end: date) -> Column:
     """Whether `time` falls on a day from `first` up to, but not including, `end`."""
     return (as_column(time) >= midnight(first)) & (as_column(time) < midnight(end))
@@ -45,10 +53,10 @@ def micros(time: str | Column) -> Column:
     return F.call_function("div", as_column(time) - midnight(EPOCH), F.lit(MICROSECOND))
 
 
-def slice_of(time: str | Column, length: timedelta = SLICE) -> Column:
-    """The start, in microseconds since 1970, of the slice of time that `time` falls into."""
-    instant = micros(time)
-    return instant - F.pmod(instant, F.lit(length // MICROSECOND))
+def slice_number(instant: str | Column, length: timedelta = SLICE) -> Column:
+    """Which slice of time an instant, in microseconds since 1970, falls into."""
+    instant, width = as_column(instant), F.lit(length // MICROSECOND)
+    return F.call_function("div", instant - F.pmod(instant, width), width)
 
 
 def month_start(day: date, months_later: int = 0) -> date:

@@ -1,38 +1,46 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by repeated contraction.
 
-In each pass every node joins the neighbour that comes first in a fresh pseudo-random order, and
-the edges are redrawn between these leaders. A constant share of the nodes is expected to vanish
-each time, so a chain of any length takes logarithmically many passes, all of them together cost
-a small multiple of the first, and finished components drop out at once.
+In each pass, tasks join up bounded shares of the edges. Every node then follows the connected
+node that comes first in a fresh pseudo-random order, and the edges are redrawn between these
+leaders. As in randomised contraction (Bögeholz, Brand and Todor, ICDE 2020), at least a quarter
+of the nodes is expected to vanish each time, so a chain of any length takes logarithmically
+many passes, and finished components drop out at once.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.operators.joins import lookup_join
 from traitmill.sources.scratch import materialize
 
+EDGES_PER_TASK = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the nodes of the undirected edges `a`, `b`: one row of `node`, `component` each.
 
     A component's label is one of its nodes. Nodes whose only edge is a loop are left out.
-    Every pass is written to shared storage, which also lets Spark pick and split the joins
-    from true sizes.
+    Every pass is written to shared storage, so a lost executor costs one pass at most.
     """
-    edges = materialize(_simplified(edges), "edges")
     passes = []
-    while not passes or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        passes.append(leaders)
-        edges = materialize(_simplified(_redrawn(edges, leaders)), "edges")
+    while True:
+        edges = materialize(_simplified(edges), "edges")
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        passes.append(materialize(_leaders(edges, tasks, seed=len(passes)), "leaders"))
+        if tasks == 1:
+            break
+        edges = _redrawn(edges, passes[-1])
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        onward = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        labels = leaders.join(onward, "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    return labels.withColumnRenamed("leader", "component")
+        onward = lookup_join(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+        labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels = materialize(labels, "labels")
+    return labels.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -40,17 +48,38 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    def offer_leaders(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        a, b, order_a, order_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
+        nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+        in_order = np.argsort(np.append(order_a, order_b)[first])
+        nodes, (a, b) = nodes[in_order], np.argsort(in_order)[ends].reshape(2, -1)
+
+        # Hang each tree under its earliest neighbouring tree, and flatten, until none is left.
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+
     def order(node: str):
         return F.xxhash64(F.lit(seed), node)
 
-    first_end = F.when(order("a") <= order("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", order("leader")).alias("leader"))
+    return (
+        edges.repartitionByRange(tasks, "a", "b")
+        .select("a", "b", order("a").alias("order_a"), order("b").alias("order_b"))
+        .mapInArrow(offer_leaders, "node bigint, leader bigint")
+        .groupBy("node")
+        .agg(F.min_by("leader", order("leader")).alias("leader"))
+    )
 
 
 def _redrawn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
-        joined = edges.join(leaders.withColumnRenamed("node", end), end)
+        joined = lookup_join(edges, leaders.toDF(end, "leader"), [end])
         edges = joined.select(F.col("leader").alias(end), other)
     return edges

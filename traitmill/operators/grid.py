@@ -5,8 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Entries per side of a tile, so a task compares about this many with this many at a time.
-TILE = 32
+from traitmill.session import shuffle_tasks
 
 
 def comparison_grid(entries: DataFrame, key: str) -> DataFrame:
@@ -14,20 +13,16 @@ def comparison_grid(entries: DataFrame, key: str) -> DataFrame:
 
     The report has this many rows by definition. It is built in square tiles that spread over
     the cluster, so that nothing is broadcast and an entry travels once per tile, not per pair.
-    `entries` is read three times and should be a stored table.
     """
-    tiles = max(1, math.ceil(entries.count() / TILE))
+    tasks = shuffle_tasks(entries.sparkSession)
+    tiles = 2 * math.isqrt(tasks)
 
     def side(own: str, other: str) -> DataFrame:
         return entries.select(
             *[F.col(name).alias(f"{name}_{own}") for name in entries.columns],
             F.pmod(F.xxhash64(key), F.lit(tiles)).cast("int").alias(f"_tile_{own}"),
             F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"_tile_{other}"),
-        ).repartition(min(tiles**2, _tasks(entries)), "_tile_a", "_tile_b")
+        ).repartition(tasks, "_tile_a", "_tile_b")
 
-    grid = side("a", "b").join(side("b", "a").hint("shuffle_hash"), ["_tile_a", "_tile_b"])
+    grid = side("a", "b").join(side("b", "a").hint("merge"), ["_tile_a", "_tile_b"])
     return grid.where(F.col(f"{key}_a") < F.col(f"{key}_b")).drop("_tile_a", "_tile_b")
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

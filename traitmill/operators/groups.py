@@ -1,21 +1,11 @@
-"""Per-group work that stays spread out when one group holds a large share of all rows.
-
-Spark splits a skewed join by itself only if both sides come straight from a shuffle. A side
-that was just aggregated on the join key does not, so such joins are salted here.
-"""
+"""Per-group work that stays spread out when one group holds a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The number of parts into which a large group is cut.
-SALTS = 1024
-
-
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    # A hash, unlike a random number, sends a row to the same task again after a lost executor.
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+from traitmill.operators.joins import with_salt
 
 
 def with_group_size(
@@ -25,30 +15,13 @@ def with_group_size(
 
     `spread_by` names columns that differ between the rows of a group.
     """
-    salted = _salted(rows, spread_by)
+    salted = with_salt(rows, spread_by)
     parts = salted.groupBy(*keys, "_salt").count()
     size = F.sum("count").over(Window.partitionBy(*keys))
     sizes = parts.select(*keys, "_salt", size.alias(name))
     return salted.join(sizes, [*keys, "_salt"]).drop("_salt")
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join rows to a table that has few rows per key, with an inner or any left join.
-
-    A table row is copied only to the salts that its key really has, so the copies never
-    outnumber the rows.
-    """
-    salted = _salted(rows, spread_by)
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int
 ) -> DataFrame:
@@ -62,23 +35,10 @@ def top_per_group(
 
 
 def small_groups(rows: DataFrame, keys: Sequence[str], member: str, max_size: int) -> DataFrame:
-    """All rows of the groups that have at most `max_size` rows, with `group_size` added.
+    """All rows of the groups that have at most `max_size` rows.
 
     One row more than the limit is enough to tell that a group is too large.
     """
-    heads = top_per_group(rows, keys, [member], max_size + 1).drop("place")
-    sized = heads.withColumn("group_size", F.count("*").over(Window.partitionBy(*keys)))
-    return sized.where(F.col("group_size") <= max_size)
-
-
-def value_with_most(value: str | Column, amount: str) -> Column:
-    """Aggregate to the non-null value with the highest amount; ties go to the lowest value."""
-    value = F.col(value) if isinstance(value, str) else value
-    ranked = F.struct((-F.col(amount)).alias("deficit"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), ranked))["value"]
-
-
-def most_frequent(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
-    """Each key's most frequent non-null value of a column; ties go to the lowest value."""
-    counts = rows.groupBy(key, column).count()
-    return counts.groupBy(key).agg(value_with_most(column, "count").alias(name))
+    heads = top_per_group(rows, keys, [member], max_size + 1)
+    sized = heads.withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
+    return sized.where(F.col("_size") <= max_size).drop("place", "_size")

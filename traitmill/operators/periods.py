@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import micros, slice_of
+from traitmill.functions.times import micros, slice_number
 
 _NEVER = 2**63 - 1
 
@@ -33,7 +33,7 @@ def merge_periods(
         periods.withColumn("_end", F.coalesce(micros("valid_to"), F.lit(_NEVER)))
         .groupBy(*keys, "valid_from")
         .agg(*merged)
-        .withColumn("_slice", slice_of("valid_from"))
+        .withColumn("_slice", slice_number(micros("valid_from")))
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
     pieces = (
@@ -78,7 +78,7 @@ def value_periods(statements: DataFrame, keys: Sequence[str], time: str, value:
     now, current = F.col(time), F.col(value)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     changes = (
-        statements.withColumn("_slice", slice_of(time))
+        statements.withColumn("_slice", slice_number(micros(time)))
         .withColumn("_first", F.row_number().over(in_slice) == 1)
         .withColumn("_differs", ~F.lag(value).over(in_slice).eqNullSafe(current))
         .where(F.col("_first") | F.col("_differs"))

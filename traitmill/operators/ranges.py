@@ -1,67 +1,76 @@
-"""Finding the narrowest of many nested or overlapping ranges that holds a 32-bit number.
+"""Looking up 32-bit numbers in ranges that may nest, overlap or leave gaps.
 
-A range is cut into the aligned cells of 1, 16, 256, ... numbers that fill it exactly, and each
-cell keeps only its narrowest range. A number lies in one cell of each size, so the range join
-becomes an equi-join with at most eight matches per number, however the ranges overlap.
+The ranges are first flattened into disjoint stretches, none of which crosses a bucket of
+65,536 numbers. The lookup is then an equi-join on the bucket with at most one match per row.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BITS = 32
-_STEP = 4
-_FAN_OUT = 2**_STEP
-_SHIFTS = range(0, _BITS, _STEP)
+from traitmill.operators.joins import lookup_join
+from traitmill.sources.scratch import materialize
+
+_NUMBERS = 2**32
+_BUCKET_BITS = 16
+
+# While flattening, a range is filed under the smallest of these cell sizes that is as wide.
+_CELL_BITS = range(4, 33, 4)
 
 
-def narrowest_range(
-    rows: DataFrame, keys: Sequence[str], number: str, ranges: DataFrame, value: str
-) -> DataFrame:
+def narrowest_range(rows: DataFrame, number: str, ranges: DataFrame, value: str) -> DataFrame:
     """Add the `value` of the narrowest range holding each row's number; drop rows without one.
 
-    `ranges` has `range_id`, `first` and `last`, both inclusive; the lower id wins a tie. `keys`
-    identify a row, and the other columns are carried along.
+    `ranges` has `range_id`, `first` and `last`, both inclusive. The lower id wins a tie.
     """
-    probes = [_cell(shift, F.shiftright(number, shift)) for shift in _SHIFTS]
-    matches = rows.withColumn("_cell", F.explode(F.array(*probes))).join(
-        _cells(ranges, value), "_cell"
+    stretches = materialize(_stretches(ranges, value), "stretches")
+    # An explode, unlike a plain column, keeps Spark from computing the number again in the
+    # null filters that it derives from the join.
+    bucketed = rows.withColumn(number, F.explode(F.array(number))).withColumn(
+        "_bucket", F.shiftright(number, _BUCKET_BITS)
+    )
+    return (
+        lookup_join(bucketed, stretches, ["_bucket"])
+        .where((F.col(number) >= F.col("_start")) & (F.col(number) < F.col("_end")))
+        .drop("_bucket", "_start", "_end")
     )
-    carried = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    return matches.groupBy(*keys).agg(*carried, F.min("_range")[value].alias(value))
-
-
-def _cell(shift: int | Column, position: Column) -> Column:
-    return position * _BITS + shift
 
 
-def _cells(ranges: DataFrame, value: str) -> DataFrame:
+def _stretches(ranges: DataFrame, value: str) -> DataFrame:
+    """The stretches from `_start` up to `_end` in which one range is the narrowest."""
     width = F.col("last").cast("decimal(20,0)") - F.col("first")
-    usable = (F.col("first") <= F.col("last")) & (F.col("last") >= 0) & (F.col("first") < 2**_BITS)
-    clipped = ranges.where(usable).select(
-        F.struct(width.alias("width"), "range_id", value).alias("_range"),
-        F.greatest("first", F.lit(0)).alias("start"),
-        (F.least("last", F.lit(2**_BITS - 1)) + 1).alias("end"),
+    clipped = ranges.select(
+        F.struct(width.alias("width"), "range_id", value).alias("choice"),
+        F.greatest("first", F.lit(0)).alias("first"),
+        F.least("last", F.lit(_NUMBERS - 1)).alias("last"),
+    ).where(F.col("first") <= F.col("last"))
+
+    bucket_starts = ranges.sparkSession.range(0, _NUMBERS, 2**_BUCKET_BITS)
+    edges = clipped.select(F.explode(F.array("first", F.col("last") + 1)).alias("_start"))
+    starts = edges.union(bucket_starts)
+
+    # A range lies in at most two cells of its size, and a start in one cell of each size.
+    span = F.col("last") - F.col("first")
+    cells_of_range = F.coalesce(*[
+        F.when(span < 2**bits, F.array(_cell("first", bits), _cell("last", bits)))
+        for bits in _CELL_BITS
+    ])
+    cells_of_start = F.array(*[_cell("_start", bits) for bits in _CELL_BITS])
+    filed = clipped.withColumn("cell", F.explode(F.array_distinct(cells_of_range)))
+    holds = F.col("_start").between(F.col("first"), F.col("last"))
+    narrowest = (
+        starts.withColumn("cell", F.explode(cells_of_start))
+        .join(filed, "cell", "left")
+        .groupBy("_start")
+        .agg(F.min(F.when(holds, F.col("choice")))[value].alias(value))
+    )
+    next_start = F.lead("_start", default=_NUMBERS)
+    return (
+        narrowest.withColumn("_bucket", F.shiftright("_start", _BUCKET_BITS))
+        .withColumn("_end", next_start.over(Window.partitionBy("_bucket").orderBy("_start")))
+        .where(F.col(value).isNotNull())
     )
-    cells = F.concat(*[_cells_of_size(shift) for shift in _SHIFTS])
-    pieces = clipped.select("_range", F.explode(cells).alias("_cell"))
-    return pieces.groupBy("_cell").agg(F.min("_range").alias("_range"))
-
-
-def _cells_of_size(shift: int) -> Column:
-    """The cells of 2**shift numbers that lie inside a range while their parents do not."""
-
-    def inside(bits: int) -> tuple[Column, Column]:
-        return F.shiftright(F.col("start") + (2**bits - 1), bits), F.shiftright("end", bits)
 
-    def span(low: Column, high: Column) -> Column:
-        cells = F.sequence(_cell(shift, low), _cell(shift, high - 1), F.lit(_BITS))
-        return F.when(low < high, cells).otherwise(F.array())
 
-    low, high = inside(shift)
-    if shift == _SHIFTS[-1]:
-        return span(low, high)
-    parent_low, parent_high = inside(shift + _STEP)
-    fringes = F.concat(span(low, parent_low * _FAN_OUT), span(parent_high * _FAN_OUT, high))
-    return F.when(parent_low < parent_high, fringes).otherwise(span(low, high))
+def _cell(number: str, bits: int) -> Column:
+    """An id for the aligned cell of 2**bits numbers that holds a number."""
+    return F.shiftright(F.col(number), bits) * 64 + bits

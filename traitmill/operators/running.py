@@ -1,17 +1,19 @@
-"""Exact running aggregates over groups that are too large for one window partition.
+"""Exact running aggregates, ranks and medians over groups too large for one window partition.
 
 Each group is cut into chunks along its order. One window runs within every chunk, and a second
-one over the chunks' totals finds what the earlier chunks carry in. No task sees more than one
+one over the chunks' totals finds what the other chunks carry in. No task sees more than one
 chunk's rows, or one row for each chunk.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import as_column
+from traitmill.functions import as_column
+from traitmill.session import shuffle_tasks
+from traitmill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -48,41 +50,77 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     chunk: Column,
-    group_totals: bool = False,
-    **measures: Measure,
+    measures: Mapping[str, Measure],
+    only: Column | None = None,
+    only_groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per measure, running through each group in ascending `order`.
+    """Add a column per measure, and `<measure>_total` for the measure over the whole group.
 
-    The keys are never null, the order is unique within a group, and `chunk` never falls as the
-    order rises. With `group_totals`, `<name>_total` holds the measure over the whole group.
+    The keys are never null, and `chunk` never falls as the `order` rises. Rows that tie in the
+    order see each other. With `only`, every row counts but just those that meet it are
+    returned, and chunks without any are not sorted. `only_groups` lists the keys to return;
+    it is joined to the chunks, where no key is hot.
     """
-    rows = rows.withColumn("_chunk", chunk)
+    rows = rows.withColumns({"_chunk": chunk, "_wanted": F.lit(True) if only is None else only})
     chunks = rows.groupBy(*keys, "_chunk").agg(
-        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+        F.max("_wanted").alias("_wanted"),
+        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()],
     )
-    carried, results = [], {}
+    if only_groups is not None:
+        chunks = chunks.join(only_groups.select(*keys), list(keys))
+    group = Window.partitionBy(*keys)
+    carried, results = {}, {}
     for name, measure in measures.items():
         direction = F.desc if measure.backwards else F.asc
-        earlier_chunks = (
-            Window.partitionBy(*keys)
-            .orderBy(direction("_chunk"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        this_chunk = (
-            Window.partitionBy(*keys, "_chunk")
-            .orderBy(*map(direction, order))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        carried.append(measure.aggregate(F.col(name)).over(earlier_chunks).alias(f"_in_{name}"))
-        if group_totals:
-            total = measure.aggregate(F.col(name)).over(Window.partitionBy(*keys))
-            carried.append(total.alias(f"{name}_total"))
+        other_chunks = group.orderBy(direction("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+        this_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*map(direction, order))
+        carried[f"_carried_{name}"] = measure.aggregate(F.col(name)).over(other_chunks)
+        carried[f"{name}_total"] = measure.aggregate(F.col(name)).over(group)
         local = measure.aggregate(measure.value).over(this_chunk)
-        results[name] = measure.combine(F.col(f"_in_{name}"), local)
-    joined = rows.join(chunks.select(*keys, "_chunk", *carried), [*keys, "_chunk"])
-    return joined.withColumns(results).drop("_chunk", *[f"_in_{name}" for name in measures])
+        results[name] = measure.combine(F.col(f"_carried_{name}"), local)
+    chunks = chunks.withColumns(carried).where("_wanted").select(*keys, "_chunk", *carried)
+    return (
+        rows.join(chunks, [*keys, "_chunk"])
+        .withColumns(results)
+        .where("_wanted")
+        .drop("_chunk", "_wanted", *[f"_carried_{name}" for name in measures])
+    )
+
+
+def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Where each distinct number stands among its group's rows.
+
+    One row per group and `value`: `below` counts the rows with a lower value, `up_to` those
+    with this value too, and `group_size` all of them.
+    """
+    # Some 4,000 chunks for each doubling, so both chunks and their number stay small.
+    size = F.abs(F.col(value).cast("double"))
+    chunk = F.floor(F.signum(value) * F.log2(size + 1) * 4096)
+    counts = rows.groupBy(*keys, value).count()
+    return running(counts, keys, [value], chunk, {"up_to": sum_so_far("count")}).select(
+        *keys,
+        value,
+        (F.col("up_to") - F.col("count")).alias("below"),
+        "up_to",
+        F.col("up_to_total").alias("group_size"),
+    )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's median of a non-null number: the mean of the middle two for an even count."""
+    half = F.col("group_size") / 2
+    middle = (F.col("below") <= half) & (F.col("up_to") >= half)
+    positions = value_positions(rows, keys, value)
+    return positions.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def magnitude_chunk(value: str) -> Column:
-    """A chunk for ordering by an integer: at most 2**20 distinct values fall into each."""
-    return F.shiftright(F.col(value), 20)
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `place` from 1 and its `group_size`, for any order without ties.
+
+    The chunks are ranges that Spark samples. They are written down, because another run of the
+    sampling could cut them elsewhere.
+    """
+    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    chunked = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
+    placed = running(chunked, keys, order, F.col("_range"), {"place": sum_so_far(F.lit(1))})
+    return placed.withColumnRenamed("place_total", "group_size").drop("_range")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import midnight
+from traitmill.operators.joins import lookup_join
 
 
 def account_events(
@@ -41,7 +42,12 @@ def paid_purchases(
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add `category` to the rows whose product is listed with one, and leave out the others."""
     listed = products.where(F.col("category").isNotNull()).select("product_id", "category")
-    return rows.join(listed, "product_id")
+    return lookup_join(rows, listed, ["product_id"])
+
+
+def lasts() -> Column:
+    """Whether a tag grant covers any time at all."""
+    return F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
 
 
 def in_force(day: date) -> Column:

@@ -2,20 +2,32 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def _draft_name(path: str) -> str:
+    # Spark's readers skip names that start with an underscore.
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_{name}.{uuid.uuid4().hex}.draft"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder, but for drafts and markers; none if it does not exist."""
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -29,7 +41,7 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    draft = _draft_name(file)
     system, path = _locate(spark, draft)
     stream = system.create(path, False)
     try:
@@ -39,6 +51,14 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
     move(spark, draft, file)
 
 
+def write_once(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Write a Parquet folder that appears whole or not at all, unless it is there already."""
+    if not exists(spark, folder):
+        draft = _draft_name(folder)
+        writer.parquet(draft)
+        move(spark, draft, folder)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _locate(spark, folder)
     system.mkdirs(path)

@@ -1,10 +1,12 @@
 """Feeding an append-only log into a store, each record exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.session import concurrently
 from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Store
 
@@ -15,30 +17,35 @@ def merge_log(
     store: Store,
     log: DataFrame,
     id_column: str,
-    merge: Callable[[Store, DataFrame], object],
+    merge: Callable[[Store, DataFrame], None],
     batches: int,
 ) -> None:
     """Pass the records that the store has not seen to `merge`, in batches of ascending ids.
 
     Each batch is committed together with its ids. A stopped run therefore resumes after its
     last finished batch, a record offered again is skipped, and a late one is still merged.
+    Copies of a record that arrive together are in the same batch.
     """
-    pending = log.distinct()
-    resumed = store.has(MERGED_IDS)
-    if resumed:
-        unseen = pending.join(store.read(MERGED_IDS), id_column, "left_anti")
-        pending = materialize(unseen, "pending-records")
-    low, high = (pending if resumed else log).agg(F.min(id_column), F.max(id_column)).first()
-    if low is None and resumed:
-        return
-    for first, last in split_range(low or 0, high or 0, batches):
-        batch = pending.where(F.col(id_column).between(first, last))
-        merge(store, batch)
-        store.append(MERGED_IDS, batch.select(id_column))
+    if store.has(MERGED_IDS):
+        unseen = log.distinct().join(store.read(MERGED_IDS), id_column, "left_anti")
+        log = materialize(unseen, "unseen-records")
+        if log.isEmpty():
+            return
+    number = batch_number(log, F.col(id_column), batches)
+    for batch in (log.where(number == wanted) for wanted in range(batches)):
+        concurrently(
+            store.spark,
+            partial(merge, store, batch),
+            partial(store.append, MERGED_IDS, batch.select(id_column).distinct()),
+        )
         store.commit()
 
 
-def split_range(low: int, high: int, parts: int) -> list[tuple[int, int]]:
-    """Cut the integers from `low` to `high`, both included, into at most `parts` ranges."""
-    width = -((low - high - 1) // parts)
-    return [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
+def batch_number(rows: DataFrame, order: Column, batches: int) -> Column:
+    """Number the rows' batches from 0, about equal in size and ascending in a numeric `order`."""
+    number = F.lit(0)
+    if batches > 1:
+        shares = [part / batches for part in range(1, batches)]
+        for cut in rows.agg(F.percentile_approx(order, shares, 100 * batches)).first()[0] or []:
+            number += (order > cut).cast("int")
+    return number

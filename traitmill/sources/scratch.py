@@ -28,6 +28,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/traitmill/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job writes: the given folder, or else a new one in scratch space."""
+    return str(out_dir) if out_dir else scratch_folder(spark, "output")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to scratch space and read them back.
 

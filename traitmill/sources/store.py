@@ -1,11 +1,11 @@
 """A job's output folder: several tables that change together or not at all.
 
     <folder>/<table>/version=00000003-1f2e3d4c/...   files as Spark wrote them, never changed
-    <folder>/_commits/00000002.json                  which versions make up each table
+    <folder>/_commits/00000003.json                  which versions make up each table
 
 Writing only ever adds a version folder, and nobody sees it until a commit file lists it. A run
 that fails leaves the last commit readable, and a rerun starts from there. Nothing is deleted.
-One job at a time may write to a folder.
+One job at a time may write to a folder, and it writes a table at most once per commit.
 """
 
 import json
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from traitmill.session import shuffle_tasks
 from traitmill.sources import files
-from traitmill.sources.scratch import scratch_folder
+from traitmill.sources.scratch import output_folder
 
-# This many versions of like age are rewritten as one. A table fed by n batches thus has
-# O(log n) versions, and each row is rewritten O(log n) times.
-COMPACT_AT = 8
+# An upsert writes only the changed rows, until a table has this many versions to read through.
+MAX_VERSIONS = 16
 
 
 class Store:
@@ -30,10 +30,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        names = files.list_names(spark, f"{self.folder}/_commits")
-        commits = [name for name in names if name.endswith(".json")]
         state = {"number": 0, "tables": {}, "notes": {}}
-        if commits:
+        if commits := files.list_names(spark, f"{self.folder}/_commits"):
             state = json.loads(files.read_text(spark, f"{self.folder}/_commits/{commits[-1]}"))
         self.commits: int = state["number"]
         self.notes: dict = state["notes"]
@@ -42,14 +40,28 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._tables
 
+    def locations(self, table: str) -> list[str]:
+        """The folders that hold the table's files, for tools that read them directly."""
+        versions = self._tables[table]["versions"]
+        return [f"{self.folder}/{table}/version={version}" for version in versions]
+
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             raise LookupError(f"no table {table!r} has been published in {self.folder}")
-        return self._read(table, self._tables[table]["versions"])
-
-    def locations(self, table: str) -> list[str]:
-        """The folders that hold the table's files, for tools that read them directly."""
-        return [self._location(table, version) for version in self._tables[table]["versions"]]
+        layout = self._tables[table]
+        schema = StructType.fromJson(layout["schema"])
+        columns = schema.fieldNames()
+        rows = self.spark.read.load(
+            self.locations(table),
+            layout["format"],
+            schema.add("version", "string"),
+            basePath=f"{self.folder}/{table}",
+            **layout["options"],
+        )
+        if layout["keys"] and len(layout["versions"]) > 1:
+            newest_first = Window.partitionBy(*layout["keys"]).orderBy(F.desc("version"))
+            rows = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
+        return rows.select(*columns)
 
     def replace(
         self,
@@ -58,20 +70,32 @@ class Store:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         **options: str,
-    ) -> DataFrame:
-        """Make the rows the table's whole content. Returns them as written."""
-        self._tables[table] = _layout(rows, [], partition_by, file_format, options)
-        return self._add(table, rows)
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows to the table. Returns them as written."""
-        self._tables.setdefault(table, _layout(rows, [], partition_by))
-        return self._add(table, rows)
-
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert the rows, replacing those with equal keys. Only the given rows are written."""
-        self._tables.setdefault(table, _layout(rows, keys))
-        return self._add(table, rows)
+    ) -> None:
+        """Make the rows the table's whole content."""
+        # The random part keeps a rerun clear of whatever a failed run left behind.
+        version = f"{self.commits + 1:08d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+        writer.save(f"{self.folder}/{table}/version={version}")
+        self._tables[table] = {
+            "versions": [version],
+            "schema": rows.schema.jsonValue(),
+            "format": file_format,
+            "options": options,
+            "keys": [],
+        }
+
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add the rows to the table."""
+        earlier = self._tables[table]["versions"] if self.has(table) else []
+        self.replace(table, rows, partition_by)
+        self._tables[table]["versions"][:0] = earlier
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert the rows, replacing those with equal keys."""
+        self.append(table, rows)
+        self._tables[table]["keys"] = list(keys)
+        if len(self._tables[table]["versions"]) > MAX_VERSIONS:
+            self.replace(table, self.read(table))
 
     def merge(
         self,
@@ -79,17 +103,15 @@ class Store:
         changes: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        match_on: Sequence[str] | None = None,
-    ) -> DataFrame:
-        """Upsert `combine` of the changes and of the stored rows that they concern.
+    ) -> None:
+        """Upsert `combine` of the changes and of the stored rows that share their first key.
 
-        The changes have the table's columns, or some of them. A stored row is concerned if it
-        agrees with a change in `match_on`, by default the keys.
+        The changes have the table's columns, or some of them.
         """
         if self.has(table):
-            concerned = self.read(table).join(changes, list(match_on or keys), "left_semi")
+            concerned = self.read(table).join(changes, keys[0], "left_semi")
             changes = concerned.unionByName(changes, allowMissingColumns=True)
-        return self.upsert(table, combine(changes), keys)
+        self.upsert(table, combine(changes), keys)
 
     def commit(self, **notes) -> None:
         """Publish everything written so far, together with notes on the job's progress."""
@@ -99,75 +121,20 @@ class Store:
         files.create_text(self.spark, file, json.dumps(state, indent=1))
         self.commits += 1
 
-    def _add(self, table: str, rows: DataFrame) -> DataFrame:
-        versions = self._tables[table]["versions"]
-        versions.append(self._write(table, rows, age=0))
-        written = self._read(table, versions[-1:])
-        while len(versions) >= COMPACT_AT and versions[-COMPACT_AT]["age"] == versions[-1]["age"]:
-            together = self._read(table, versions[-COMPACT_AT:])
-            versions[-COMPACT_AT:] = [self._write(table, together, versions[-1]["age"] + 1)]
-        return written
-
-    def _write(self, table: str, rows: DataFrame, age: int) -> dict:
-        layout = self._tables[table]
-        last = layout["versions"][-1]["number"] if layout["versions"] else 0
-        # The random part keeps a rerun clear of whatever a failed run left behind.
-        version = {"number": max(last, self.commits) + 1, "run": uuid.uuid4().hex[:8], "age": age}
-        writer = rows.write.format(layout["format"]).options(**layout["options"])
-        writer.partitionBy(*layout["partition_by"]).save(self._location(table, version))
-        return version
-
-    def _read(self, table: str, versions: list[dict]) -> DataFrame:
-        layout = self._tables[table]
-        schema = StructType.fromJson(layout["schema"])
-        columns = schema.names[:]
-        rows = self.spark.read.load(
-            [self._location(table, version) for version in versions],
-            layout["format"],
-            schema.add("version", "string"),
-            basePath=f"{self.folder}/{table}",
-            **layout["options"],
-        )
-        if layout["keys"] and len(versions) > 1:
-            newest_first = Window.partitionBy(*layout["keys"]).orderBy(F.desc("version"))
-            rows = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
-        return rows.select(*columns)
-
-    def _location(self, table: str, version: dict) -> str:
-        return f"{self.folder}/{table}/version={version['number']:08d}-{version['run']}"
-
-
-def _layout(
-    rows: DataFrame,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-    options: dict | None = None,
-) -> dict:
-    return {
-        "schema": rows.schema.jsonValue(),
-        "keys": list(keys),
-        "partition_by": list(partition_by),
-        "format": file_format,
-        "options": options or {},
-        "versions": [],
-    }
-
 
 def open_store(spark: SparkSession, out_dir: str | None, *subfolders: str) -> Store:
     """The store at `out_dir`, or a new one in scratch space if no output folder is given."""
-    return Store(spark, "/".join([str(out_dir or scratch_folder(spark, "output")), *subfolders]))
+    return Store(spark, "/".join([output_folder(spark, out_dir), *subfolders]))
 
 
 def publish(rows: DataFrame, out_dir: str | None, table: str) -> DataFrame:
     """Replace one table and commit it. Returns the published rows."""
     store = open_store(rows.sparkSession, out_dir)
-    written = store.replace(table, rows)
+    store.replace(table, rows)
     store.commit()
-    return written
+    return store.read(table)
 
 
 def spread_for_writing(rows: DataFrame, partition: str, *within: str) -> DataFrame:
     """Arrange rows so that small partitions get one file and large ones several writers."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, partition, *within)
+    return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), partition, *within)

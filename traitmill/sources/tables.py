@@ -1,10 +1,13 @@
 """Reading and checking the source tables, which lie in one folder as `<name>.parquet`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from traitmill.sources.schemas import COLUMNS, REQUIRED, ddl
 
@@ -56,3 +59,10 @@ def _columns_with_nulls(rows: DataFrame, table: str) -> DataFrame:
     broken = reduce(lambda a, b: a | b, (F.col(name).isNull() for name in REQUIRED[table]))
     names = [F.when(F.col(name).isNull(), f"{table}.{name}") for name in REQUIRED[table]]
     return rows.where(broken).select(F.explode(F.array_compact(F.array(*names))).alias("column"))
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table of a few rows that a job states itself. Arrow spares it the Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
