@@ -26,7 +26,7 @@ def holdings(accounts: DataFrame, grants: DataFrame, day: date) -> DataFrame:
 
 def members(held: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per segment and member, from `holdings`. `matched_any` counts its `any_tags`."""
-    matches = lookup_join(held, _rules_by_tag(rules), ["tag"])
+    matches = lookup_join(_keyed(held), _keyed(_rules_by_tag(rules)), ["key"])
     counts = matches.groupBy("account_id", "segment_id", "needs_all", "needs_any").agg(
         F.count_if("in_all").alias("matched_all"),
         F.count_if("in_any").cast("int").alias("matched_any"),
@@ -39,6 +39,12 @@ def members(held: DataFrame, rules: DataFrame) -> DataFrame:
     ).select("segment_id", "account_id", "matched_any")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Replace `tag` with a `key` under which the null tag is joined like any other."""
+    key = F.coalesce(F.concat(F.lit("tag "), "tag"), F.lit("everyone"))
+    return rows.withColumn("key", key).drop("tag")
+
+
 def _or_empty(tags: Column) -> Column:
     return F.coalesce(tags, F.array())
 
