@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import total
 from traitmill.functions.times import shifted
-from traitmill.sources.facts import lasts
+from traitmill.sources.facts import from_the_future, lasts
 from traitmill.sources.schemas import id_column
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_table
@@ -25,7 +25,6 @@ REFERENCES = {
 }
 
 LATE_AFTER = timedelta(hours=24)
-FUTURE_AFTER = timedelta(minutes=5)
 
 
 def source_quality_audit(
@@ -57,7 +56,7 @@ def _row_checks(table: str) -> dict[str, Column]:
     checks = {"no_account": F.col("account_id").isNull()}
     if table == "activity_log":
         checks["late"] = F.col("received_at") > shifted("occurred_at", LATE_AFTER)
-        checks["future"] = F.col("occurred_at") > shifted("received_at", FUTURE_AFTER)
+        checks["future"] = from_the_future()
     elif table == "purchases":
         checks["negative_amount"] = F.col("amount_cents") < 0
     elif table == "tag_grants":

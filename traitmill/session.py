@@ -11,13 +11,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds classes to its session, so generated code need not ask for them as it compiles.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Every streaming job emits its rows as they arrive, so batches without data add nothing.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # Stream state grows with the number of accounts, so on a cluster it is kept off the heap.

@@ -1,13 +1,17 @@
 """The readings of the source tables that many jobs share."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import midnight
+from traitmill.functions.times import midnight, shifted
 from traitmill.operators.joins import lookup_join
 
+# How far a device's clock may be ahead of the collector's, and how long delivery may take.
+MAX_CLOCK_LEAD = timedelta(minutes=5)
+MAX_DELIVERY_TIME = timedelta(hours=72)
+
 
 def account_events(
     events: DataFrame, *columns: str | Column, before: date | None = None
@@ -29,6 +33,16 @@ def known_before(events: DataFrame, day: date) -> DataFrame:
     return events.where((F.col("occurred_at") < start) & (F.col("received_at") < start))
 
 
+def from_the_future() -> Column:
+    """Whether an event claims to have occurred well after it was received."""
+    return F.col("occurred_at") > shifted("received_at", MAX_CLOCK_LEAD)
+
+
+def timely() -> Column:
+    """Whether an event's own time is plausible, given when it was received."""
+    return ~from_the_future() & (F.col("received_at") <= shifted("occurred_at", MAX_DELIVERY_TIME))
+
+
 def paid_purchases(
     purchases: DataFrame, *columns: str | Column, before: date | None = None
 ) -> DataFrame:
@@ -45,6 +59,12 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(rows, listed, ["product_id"])
 
 
+def category_counts(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """The `count` of each account's distinct rows on the listed products of each `category`."""
+    distinct = actions.dropna(subset=["account_id", "product_id"]).distinct()
+    return with_category(distinct, products).groupBy("account_id", "category").count()
+
+
 def lasts() -> Column:
     """Whether a tag grant covers any time at all."""
     return F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))

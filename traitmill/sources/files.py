@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A name that changes whenever the file does, or None if the path is a folder."""
+    system, located = _locate(spark, path)
+    status = system.getFileStatus(located)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, but for drafts and markers; none if it does not exist."""
     system, path = _locate(spark, folder)
@@ -59,11 +66,6 @@ def write_once(spark: SparkSession, writer: DataFrameWriter, folder: str) -> Non
         move(spark, draft, folder)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, source_path = _locate(spark, source)

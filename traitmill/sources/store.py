@@ -11,6 +11,7 @@ One job at a time may write to a folder, and it writes a table at most once per
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from traitmill.sources.scratch import output_folder
 # An upsert writes only the changed rows, until a table has this many versions to read through.
 MAX_VERSIONS = 16
 
+# The first and last day that some rows are about.
+Days = tuple[date, date]
+ALL_DAYS = (date.min, date.max)
+
 
 class Store:
     """The tables in a folder as of its last commit, plus what this object has written since."""
@@ -40,62 +45,75 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._tables
 
-    def locations(self, table: str) -> list[str]:
+    def locations(self, table: str, days: Days = ALL_DAYS) -> list[str]:
         """The folders that hold the table's files, for tools that read them directly."""
-        versions = self._tables[table]["versions"]
-        return [f"{self.folder}/{table}/version={version}" for version in versions]
-
-    def read(self, table: str) -> DataFrame:
+        return [
+            f"{self.folder}/{table}/version={version}"
+            for version, (first, last) in self._tables[table]["versions"].items()
+            if first <= str(days[1]) and last >= str(days[0])
+        ]
+
+    def read(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
+        """The table's rows. Versions that are about none of the `days` are not opened."""
         if not self.has(table):
             raise LookupError(f"no table {table!r} has been published in {self.folder}")
-        layout = self._tables[table]
+        layout, locations = self._tables[table], self.locations(table, days)
         schema = StructType.fromJson(layout["schema"])
         columns = schema.fieldNames()
         rows = self.spark.read.load(
-            self.locations(table),
+            locations,
             layout["format"],
             schema.add("version", "string"),
             basePath=f"{self.folder}/{table}",
             **layout["options"],
         )
-        if layout["keys"] and len(layout["versions"]) > 1:
+        if layout["keys"] and len(locations) > 1:
             newest_first = Window.partitionBy(*layout["keys"]).orderBy(F.desc("version"))
             rows = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
         return rows.select(*columns)
 
+    def unseen(self, table: str, rows: DataFrame, key: str, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows, all about the `days`, whose key is not in the table yet."""
+        return rows.join(self.read(table, days), key, "left_anti") if self.has(table) else rows
+
     def replace(
         self,
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
+        days: Days = ALL_DAYS,
         file_format: str = "parquet",
         **options: str,
     ) -> None:
         """Make the rows the table's whole content."""
-        # The random part keeps a rerun clear of whatever a failed run left behind.
-        version = f"{self.commits + 1:08d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version()
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
         writer.save(f"{self.folder}/{table}/version={version}")
         self._tables[table] = {
-            "versions": [version],
+            "versions": {version: list(map(str, days))},
             "schema": rows.schema.jsonValue(),
             "format": file_format,
             "options": options,
             "keys": [],
         }
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), days: Days = ALL_DAYS
+    ) -> None:
         """Add the rows to the table."""
-        earlier = self._tables[table]["versions"] if self.has(table) else []
-        self.replace(table, rows, partition_by)
-        self._tables[table]["versions"][:0] = earlier
+        earlier = self._tables[table]["versions"] if self.has(table) else {}
+        self.replace(table, rows, partition_by, days)
+        self._tables[table]["versions"] = earlier | self._tables[table]["versions"]
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], days: Days = ALL_DAYS
+    ) -> None:
         """Insert the rows, replacing those with equal keys."""
-        self.append(table, rows)
+        self.append(table, rows, days=days)
         self._tables[table]["keys"] = list(keys)
         if len(self._tables[table]["versions"]) > MAX_VERSIONS:
-            self.replace(table, self.read(table))
+            firsts, lasts = zip(*self._tables[table]["versions"].values())
+            self.replace(table, self.read(table), days=(min(firsts), max(lasts)))
 
     def merge(
         self,
@@ -113,6 +131,16 @@ class Store:
             changes = concerned.unionByName(changes, allowMissingColumns=True)
         self.upsert(table, combine(changes), keys)
 
+    def attach(self, name: str, save: Callable[[str], None]) -> None:
+        """Let `save` fill a new folder with something that is no table, such as a model."""
+        location = f"{name}/version={self._new_version()}"
+        save(f"{self.folder}/{location}")
+        self.notes[name] = location
+
+    def attached(self, name: str) -> str:
+        """The folder that was last attached under the name."""
+        return f"{self.folder}/{self.notes[name]}"
+
     def commit(self, **notes) -> None:
         """Publish everything written so far, together with notes on the job's progress."""
         self.notes.update(notes)
@@ -121,6 +149,10 @@ class Store:
         files.create_text(self.spark, file, json.dumps(state, indent=1))
         self.commits += 1
 
+    def _new_version(self) -> str:
+        # The random part keeps a rerun clear of whatever a failed run left behind.
+        return f"{self.commits + 1:08d}-{uuid.uuid4().hex[:8]}"
+
 
 def open_store(spark: SparkSession, out_dir: str | None, *subfolders: str) -> Store:
     """The store at `out_dir`, or a new one in scratch space if no output folder is given."""
