@@ -7,5 +7,8 @@ __version__ = "0.1.0"
 # The cut-off that dated jobs use when none is given. Its own day is never counted.
 DEFAULT_AS_OF = date(2024, 7, 1)
 
+# The month that models predict when none is given: the last one whose outcome is known.
+DEFAULT_MONTH = date(2024, 6, 1)
+
 # The day on which reports over time begin when none is given.
 DEFAULT_FIRST_DAY = date(2024, 1, 1)

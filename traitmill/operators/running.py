@@ -48,7 +48,7 @@ def min_from_here(value: str | Column) -> Measure:
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     chunk: Column,
     measures: Mapping[str, Measure],
     only: Column | None = None,
@@ -114,7 +114,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return positions.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add each row's `place` from 1 and its `group_size`, for any order without ties.
 
     The chunks are ranges that Spark samples. They are written down, because another run of the
