@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.session import shuffle_tasks
+
 MAX_EDITS = 2
 _SEGMENTS = 5
 
@@ -33,6 +35,8 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
 
     The rows are distinct in block and text. Each pair is returned once, the shorter text first.
     """
+    # Each text becomes dozens of rows, which Spark cannot foresee when it sizes the tasks.
+    rows = rows.repartition(shuffle_tasks(rows.sparkSession), *block, text)
     shorter = _remainders(rows, block, text, _AS_WRITTEN).withColumnRenamed(text, "text_a")
     longer = _remainders(rows, block, text, _AS_EDITED).withColumnRenamed(text, "text_b")
     length_a, length_b = F.length("text_a"), F.length("text_b")

@@ -5,21 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitmill.operators.joins import with_salt
+from traitmill.operators.joins import salted_join
 
 
-def with_group_size(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
-) -> DataFrame:
-    """Add the number of rows that share a row's keys. Rows with a null key are left out.
-
-    `spread_by` names columns that differ between the rows of a group.
-    """
-    salted = with_salt(rows, spread_by)
-    parts = salted.groupBy(*keys, "_salt").count()
-    size = F.sum("count").over(Window.partitionBy(*keys))
-    sizes = parts.select(*keys, "_salt", size.alias(name))
-    return salted.join(sizes, [*keys, "_salt"]).drop("_salt")
+def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows that share a row's keys. Rows with a null key are left out."""
+    return salted_join(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
 
 
 def top_per_group(

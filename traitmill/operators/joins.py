@@ -5,19 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.operators.hot_keys import is_hot, salt
 from traitmill.session import shuffle_tasks
 
 # A lookup table is broadcast only while its files are no larger than this.
 BROADCAST_BYTES = 16 * 2**20
 
 
-def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add `_salt`, which cuts a group into as many parts as a shuffle has tasks."""
-    # A hash, unlike a random number, sends a row to the same task again after a lost executor.
-    salts = shuffle_tasks(rows.sparkSession)
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -33,13 +27,19 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table of any size, spreading each key's rows over many tasks.
+    """Join rows to a table of any size, spreading the rows of hot keys over all tasks.
 
-    A table row is copied only to the salts that its key really has, so rare keys cost nothing
-    extra. `how` is an inner or any left join.
+    Only the table's rows for these keys are copied. `how` is an inner or any left join.
     """
-    salted = with_salt(rows, rows.columns)
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    # Both sides must agree on which keys are hot, and equal numbers hash alike only in one type.
+    shared = rows.select(*keys).union(table.select(*keys)).schema
+    typed = {key.name: F.col(key.name).cast(key.dataType) for key in shared}
+    rows, table = rows.withColumns(typed), table.withColumns(typed)
+
+    hot = is_hot(rows, keys)
+    last_salt = F.when(hot, shuffle_tasks(rows.sparkSession) - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(hot, salt(rows, rows.columns)).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -18,31 +18,37 @@ _NEVER = 2**63 - 1
 def merge_periods(
     periods: DataFrame,
     keys: Sequence[str],
+    hot: Column,
     totals: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """Merge each key's non-empty periods that overlap or touch, directly or through others.
 
-    `totals` maps columns to how they are aggregated: `F.sum`, `F.max` or `F.min`.
+    Only the `hot` keys are sliced. `totals` maps columns to how they are aggregated: `F.sum`,
+    `F.max` or `F.min`.
     """
     merged = [
         F.max("_end").alias("_end"),
         F.max("valid_to").alias("valid_to"),
         *[aggregate(name).alias(name) for name, aggregate in (totals or {}).items()],
     ]
-    starts = (
-        periods.withColumn("_end", F.coalesce(micros("valid_to"), F.lit(_NEVER)))
-        .groupBy(*keys, "valid_from")
-        .agg(*merged)
-        .withColumn("_slice", slice_number(micros("valid_from")))
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
-    pieces = (
-        _with_opening(starts, in_slice)
-        .groupBy(*keys, "_slice", "_opened")
-        .agg(*merged)
-        .withColumnRenamed("_opened", "valid_from")
+
+    def merged_within(rows: DataFrame, *group: str) -> DataFrame:
+        opened = _with_opening(rows, Window.partitionBy(*group).orderBy("valid_from"))
+        return opened.groupBy(*group, F.col("_opened").alias("valid_from")).agg(*merged)
+
+    periods = periods.withColumn("_end", F.coalesce(micros("valid_to"), F.lit(_NEVER)))
+    starts = periods.where(hot).groupBy(*keys, "valid_from").agg(*merged)
+    sliced = starts.withColumn("_slice", slice_number(micros("valid_from")))
+    pieces = _with_opening_across_slices(merged_within(sliced, *keys, "_slice"), keys)
+    return (
+        merged_within(periods.where(~hot), *keys)
+        .union(pieces.groupBy(*keys, "_opened").agg(*merged))
+        .withColumn("valid_to", F.when(F.col("_end") < _NEVER, F.col("valid_to")))
+        .drop("_end")
     )
 
+
+def _with_opening_across_slices(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The pieces of a slice are disjoint, so only its last one can reach into later slices.
     last_pieces = pieces.groupBy(*keys, "_slice").agg(
         F.max("valid_from").alias("valid_from"), F.max("_end").alias("_end")
@@ -52,13 +58,8 @@ def merge_periods(
         *keys, "_slice", "_reach", F.lag("_opened").over(in_key).alias("_reaching_from")
     )
     opened = F.when(micros("valid_from") <= F.col("_reach"), F.col("_reaching_from"))
-    return (
-        pieces.join(reaching_in, [*keys, "_slice"])
-        .groupBy(*keys, F.coalesce(opened, "valid_from").alias("valid_from"))
-        .agg(*merged)
-        .withColumn("valid_to", F.when(F.col("_end") < _NEVER, F.col("valid_to")))
-        .drop("_end")
-    )
+    reached = pieces.join(reaching_in, [*keys, "_slice"])
+    return reached.withColumn("_opened", F.coalesce(opened, "valid_from"))
 
 
 def _with_opening(periods: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exact running aggregates, ranks and medians over groups too large for one window partition.
 
-Each group is cut into chunks along its order. One window runs within every chunk, and a second
+Such a group is cut into chunks along its order. One window runs within every chunk, and a second
 one over the chunks' totals finds what the other chunks carry in. No task sees more than one
 chunk's rows, or one row for each chunk.
 """
@@ -51,51 +51,51 @@ def running(
     order: Sequence[str | Column],
     chunk: Column,
     measures: Mapping[str, Measure],
-    only: Column | None = None,
-    only_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column per measure, and `<measure>_total` for the measure over the whole group.
 
-    The keys are never null, and `chunk` never falls as the `order` rises. Rows that tie in the
-    order see each other. With `only`, every row counts but just those that meet it are
-    returned, and chunks without any are not sorted. `only_groups` lists the keys to return;
-    it is joined to the chunks, where no key is hot.
+    The keys are never null. `chunk` never falls as the `order` rises, or else is null for all
+    rows of a group that is small enough to stay whole. Rows that tie in the order see each other.
     """
-    rows = rows.withColumns({"_chunk": chunk, "_wanted": F.lit(True) if only is None else only})
-    chunks = rows.groupBy(*keys, "_chunk").agg(
-        F.max("_wanted").alias("_wanted"),
-        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()],
+    rows = rows.withColumn("_chunk", chunk)
+    chunks = (
+        rows.where(F.col("_chunk").isNotNull())
+        .groupBy(*keys, "_chunk")
+        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
     )
-    if only_groups is not None:
-        chunks = chunks.join(only_groups.select(*keys), list(keys))
-    group = Window.partitionBy(*keys)
-    carried, results = {}, {}
+    whole_group, whole_chunk = Window.partitionBy(*keys), Window.partitionBy(*keys, "_chunk")
+    local, carried, results = {}, {}, {}
     for name, measure in measures.items():
-        direction = F.desc if measure.backwards else F.asc
-        other_chunks = group.orderBy(direction("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-        this_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*map(direction, order))
-        carried[f"_carried_{name}"] = measure.aggregate(F.col(name)).over(other_chunks)
-        carried[f"{name}_total"] = measure.aggregate(F.col(name)).over(group)
-        local = measure.aggregate(measure.value).over(this_chunk)
-        results[name] = measure.combine(F.col(f"_carried_{name}"), local)
-    chunks = chunks.withColumns(carried).where("_wanted").select(*keys, "_chunk", *carried)
+        direction, total = F.desc if measure.backwards else F.asc, f"{name}_total"
+        over_rows, over_chunks = measure.aggregate(measure.value), measure.aggregate(F.col(name))
+        passed = whole_group.orderBy(direction("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+        local[name] = over_rows.over(whole_chunk.orderBy(*map(direction, order)))
+        local[total] = over_rows.over(whole_chunk)
+        carried[f"_{name}"] = over_chunks.over(passed)
+        carried[f"_{total}"] = over_chunks.over(whole_group)
+        results[name] = measure.combine(F.col(f"_{name}"), F.col(name))
+        results[total] = F.coalesce(f"_{total}", total)
+    carries = chunks.withColumns(carried).select(*keys, "_chunk", *carried)
     return (
-        rows.join(chunks, [*keys, "_chunk"])
+        rows.withColumns(local)
+        .join(carries, [*keys, "_chunk"], "left")
         .withColumns(results)
-        .where("_wanted")
-        .drop("_chunk", "_wanted", *[f"_carried_{name}" for name in measures])
+        .drop("_chunk", *carried)
     )
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_positions(
+    rows: DataFrame, keys: Sequence[str], value: str, hot: Column | None = None
+) -> DataFrame:
     """Where each distinct number stands among its group's rows.
 
     One row per group and `value`: `below` counts the rows with a lower value, `up_to` those
-    with this value too, and `group_size` all of them.
+    with this value too, and `group_size` all of them. If `hot` is given, other groups stay whole.
     """
     # Some 4,000 chunks for each doubling, so both chunks and their number stay small.
     size = F.abs(F.col(value).cast("double"))
     chunk = F.floor(F.signum(value) * F.log2(size + 1) * 4096)
+    chunk = chunk if hot is None else F.when(hot, chunk)
     counts = rows.groupBy(*keys, value).count()
     return running(counts, keys, [value], chunk, {"up_to": sum_so_far("count")}).select(
         *keys,
@@ -106,12 +106,12 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median of a non-null number: the mean of the middle two for an even count."""
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, hot: Column) -> DataFrame:
+    """Each group's `median` of a non-null number: the mean of the middle two for an even count."""
     half = F.col("group_size") / 2
     middle = (F.col("below") <= half) & (F.col("up_to") >= half)
-    positions = value_positions(rows, keys, value)
-    return positions.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
+    positions = value_positions(rows, keys, value, hot)
+    return positions.where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

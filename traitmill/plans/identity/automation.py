@@ -2,10 +2,9 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from traitmill.functions.aggregates import total
 from traitmill.functions.times import MICROSECOND, day_of, micros, slice_number
 from traitmill.sources.facts import account_events
 from traitmill.sources.tables import read_table
@@ -41,21 +40,21 @@ def flag_accounts(events: DataFrame) -> DataFrame:
 def _peak_minutes(events: DataFrame) -> DataFrame:
     """Each account's most events in any 60 seconds.
 
-    An event enters the sliding window when it occurs and leaves it a minute later. As a clock
-    minute begins, the window holds just the events that leave during it. Every clock minute can
-    therefore be swept on its own, in time linear in its events.
+    Every slice of time is searched on its own, together with the first minute of the next. A
+    minute's events are the difference of two running counts, which unlike a sliding count take
+    time linear in the events however dense a burst is.
     """
-    instant = F.col("instant")
-    moves = F.stack(F.lit(2), instant, F.lit(1), instant + MINUTE // MICROSECOND, F.lit(-1))
-    sweep = Window.partitionBy("account_id", "minute").orderBy("moved_at")
-    at_start = -total("move", where=F.col("move") < 0)
+    instant, minute = F.col("instant"), MINUTE // MICROSECOND
+    slices = F.sequence(slice_number(instant - minute), slice_number(instant))
+    in_slice = Window.partitionBy("account_id", "slice").orderBy("instant")
+
+    def count_up_to(offset: int) -> Column:
+        return F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, offset))
+
     return (
         account_events(events, micros("occurred_at").alias("instant"))
-        .select("account_id", moves.alias("moved_at", "move"))
-        .withColumn("minute", slice_number("moved_at", MINUTE))
-        .withColumn("growth", F.sum("move").over(sweep))
-        .groupBy("account_id", "minute")
-        .agg((at_start + F.max("growth")).alias("peak"))
+        .withColumn("slice", F.explode(slices))
+        .withColumn("in_minute", count_up_to(minute - 1) - count_up_to(-1))
         .groupBy("account_id")
-        .agg(F.max("peak").alias("peak_minute"))
+        .agg(F.max("in_minute").alias("peak_minute"))
     )

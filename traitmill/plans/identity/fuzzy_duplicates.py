@@ -49,7 +49,7 @@ def _comparable(accounts: DataFrame) -> DataFrame:
     born = ~F.col("birth_date").isin("", PLACEHOLDER_BIRTH_DATE.isoformat())
     people = accounts.where(stated & born).select("account_id", *BLOCK, "full_name")
     return (
-        with_group_size(people, BLOCK, ["account_id"], "block_size")
+        with_group_size(people, BLOCK, "block_size")
         .where(F.col("block_size") > 1)
         .select("account_id", *BLOCK, single_spaced(F.trim(F.lower("full_name"))).alias("name"))
     )

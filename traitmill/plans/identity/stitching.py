@@ -2,12 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import MICROSECOND, micros, slice_number
+from traitmill.operators.hot_keys import is_hot
+from traitmill.operators.joins import lookup_join
 from traitmill.operators.running import max_so_far, min_from_here, running
 from traitmill.plans.identity.persons import MAX_SHARERS
+from traitmill.sources.scratch import materialize
 from traitmill.sources.tables import read_table
 
 MAX_DISTANCE = timedelta(days=30)
@@ -25,41 +28,54 @@ def stitch(events: DataFrame) -> DataFrame:
     then to the lower id.
     """
     signed_out = F.col("account_id").isNull()
-    on_device = events.where(F.col("device_id") != "")
-    worth_searching = (
-        on_device.select("device_id", "account_id")
-        .distinct()
-        .groupBy("device_id")
-        .agg((F.max(signed_out) & F.count("account_id").between(1, MAX_SHARERS)).alias("worth"))
-        .where("worth")
-    )
-
-    # A row for each signed-out event, and one for each instant at which somebody was signed in.
-    timeline = on_device.groupBy(
-        "device_id",
-        micros("occurred_at").alias("instant"),
-        F.when(signed_out, F.col("event_id")).alias("anonymous_id"),
-    ).agg(F.min("event_id").alias("event_id"), F.min_by("account_id", "event_id").alias("account_id"))
+    timeline = materialize(_timeline(events), "device-timeline")
     sighting = F.when(~signed_out, F.struct("instant", "event_id", "account_id"))
     neighbours = running(
         timeline,
         keys=["device_id"],
         order=["instant"],
-        chunk=slice_number("instant"),
+        chunk=F.when(is_hot(timeline, ["device_id"]), slice_number("instant")),
         measures={"before": max_so_far(sighting), "after": min_from_here(sighting)},
-        only=signed_out,
-        only_groups=worth_searching,
     )
 
-    def offer(side: str):
+    def offer(side: str) -> Column:
         distance = F.abs(F.col(f"{side}.instant") - F.col("instant"))
         in_reach = distance <= MAX_DISTANCE // MICROSECOND
         return F.when(in_reach, F.struct(distance.alias("distance"), F.col(side).alias("sighting")))
 
     nearest = F.least(offer("before"), offer("after"))["sighting"]
-    matches = neighbours.select(
+    matches = neighbours.where(signed_out).select(
         "event_id",
         nearest["account_id"].alias("account_id"),
         nearest["event_id"].alias("matched_event_id"),
     )
     return events.where(signed_out).select("event_id").distinct().join(matches, "event_id", "left")
+
+
+def _timeline(events: DataFrame) -> DataFrame:
+    """A row for each signed-out event, and one for each instant at which somebody was signed in.
+
+    Only private devices that have events of both kinds are worth searching.
+    """
+    signed_out = F.col("account_id").isNull()
+    on_device = events.where(F.col("device_id") != "").select(
+        "device_id", "account_id", "event_id", "occurred_at"
+    )
+    devices = (
+        on_device.select("device_id", "account_id")
+        .distinct()
+        .groupBy("device_id")
+        .agg((F.max(signed_out) & F.count("account_id").between(1, MAX_SHARERS)).alias("worth"))
+        .where("worth")
+    )
+    return (
+        lookup_join(on_device, materialize(devices, "devices"), ["device_id"], "left_semi")
+        .groupBy("device_id", "occurred_at", F.when(signed_out, F.col("event_id")))
+        .agg(F.min("event_id").alias("event_id"), F.min_by("account_id", "event_id").alias("user"))
+        .select(
+            "device_id",
+            micros("occurred_at").alias("instant"),
+            "event_id",
+            F.col("user").alias("account_id"),
+        )
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import MICROSECOND, micros, slice_number
+from traitmill.operators.hot_keys import is_hot
 from traitmill.operators.periods import merge_periods
 from traitmill.operators.running import running, sum_so_far
 from traitmill.sources.facts import account_events, lasts
@@ -50,7 +51,9 @@ def known_at_purchase(purchases: DataFrame, events: DataFrame, grants: DataFrame
         (micros(F.greatest("occurred_at", "received_at")) + 1).alias("known"),
         (micros("occurred_at") + EVENT_WINDOW // MICROSECOND + 1).alias("stale"),
     ).where(F.col("known") < F.col("stale"))
-    held = merge_periods(grants.where(lasts()), ["account_id", "tag"])
+    owners = [rows.select("account_id").dropna() for rows in (purchases, events, grants)]
+    hot = is_hot(reduce(DataFrame.union, owners), ["account_id"])
+    held = merge_periods(grants.where(lasts()), ["account_id", "tag"], hot)
 
     timeline = reduce(
         lambda first, second: first.unionByName(second, allowMissingColumns=True),
@@ -65,11 +68,10 @@ def known_at_purchase(purchases: DataFrame, events: DataFrame, grants: DataFrame
         timeline,
         keys=["account_id"],
         order=["instant"],
-        chunk=slice_number("instant"),
+        chunk=F.when(hot, slice_number("instant")),
         measures={figure: sum_so_far(figure) for figure in FIGURES},
-        only=F.col("purchase_id").isNotNull(),
     )
-    return figures.select("purchase_id", "account_id", *FIGURES)
+    return figures.dropna(subset="purchase_id").select("purchase_id", "account_id", *FIGURES)
 
 
 def _steps(rows: DataFrame, figure: str, start: Column, end: Column) -> DataFrame:

@@ -5,20 +5,36 @@ too, so they fall into one load, and remembering the loaded days is enough to co
 """
 
 import math
+import operator
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import total
-from traitmill.functions.times import day_of, during, midnight
+from traitmill.functions.times import day_of
 from traitmill.sources.facts import account_events
+from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Store, open_store
 from traitmill.sources.tables import read_table
 
 TABLE = "activity_totals"
 
+# If the log is divided into folders `received_on=<date>`, those of other days are not opened.
+ARRIVAL_DAY = "received_on"
+
+# How each column of a load's totals is combined with the stored one.
+COMBINED = {
+    "events": operator.add,
+    "checkouts": operator.add,
+    "dwell_ms": operator.add,
+    "first_seen_at": F.least,
+    "last_seen_at": F.greatest,
+    "active_days": F.array_union,
+    "last_load": F.greatest,
+}
+
 
 def profile_daily_refresh(
     spark: SparkSession,
@@ -34,69 +50,69 @@ def profile_daily_refresh(
     in at most `loads` steps, each committed with its days. Returns the totals of all accounts.
     """
     events = read_table(spark, data_dir, "activity_log")
+    if ARRIVAL_DAY not in events.columns:
+        events = events.withColumn(ARRIVAL_DAY, day_of("received_at"))
     if first_day:
-        events = events.where(F.col("received_at") >= midnight(first_day))
+        events = events.where(F.col(ARRIVAL_DAY) >= first_day)
     if last_day:
-        events = events.where(F.col("received_at") < midnight(last_day + timedelta(days=1)))
+        events = events.where(F.col(ARRIVAL_DAY) <= last_day)
 
     store = open_store(spark, out_dir)
-    arrival_days = {day for (day,) in events.select(day_of("received_at")).distinct().collect()}
-    pending = sorted(arrival_days - loaded_days(store))
-    days_per_load = max(1, math.ceil(len(pending) / loads))
-    for start in range(0, len(pending), days_per_load):
-        load_days(store, events, pending[start : start + days_per_load])
+    load_events(store, events, loads)
+    return store.read(TABLE).withColumn("active_days", F.size("active_days").cast("bigint"))
 
-    totals = store.read(TABLE) if store.has(TABLE) else _totals(events.limit(0))
-    return totals.drop("days")
 
+def loaded_days(store: Store) -> list[str]:
+    return store.notes.get("loaded_days", [])
 
-def loaded_days(store: Store) -> set[date]:
-    return set(map(date.fromisoformat, store.notes.get("loaded_days", [])))
 
-
-def load_days(store: Store, events: DataFrame, days: Sequence[date]) -> None:
-    """Merge and commit the events that arrived on those of the days that are not loaded yet."""
-    loaded = loaded_days(store)
-    new = set(days) - loaded
-    if not new:
+def load_events(store: Store, events: DataFrame, loads: int) -> None:
+    """Merge and commit the events of the days that are not loaded yet."""
+    if loaded_days(store):
+        loaded = ", ".join(f"DATE '{day}'" for day in loaded_days(store))
+        events = events.where(f"{ARRIVAL_DAY} NOT IN ({loaded})")
+    pending = sorted(day for (day,) in events.select(ARRIVAL_DAY).distinct().collect())
+    if not pending:
+        if not store.has(TABLE):
+            merge_load(store, _totals(events, F.lit(0)).drop("load"), [])
         return
-    # The plain range reaches the scan, which then skips the files of other loads.
-    load = events.where(during("received_at", min(new), max(new) + timedelta(days=1)))
-    if len(new) <= (max(new) - min(new)).days:
-        load = load.where(day_of("received_at").isin(new))
-    store.merge(TABLE, _totals(load), ["account_id"], _added_up)
-    store.commit(loaded_days=[day.isoformat() for day in sorted(loaded | new)])
-
 
-def _totals(events: DataFrame) -> DataFrame:
-    """The totals of one load. `days` holds the active dates, to recognise them in later loads."""
+    # A backlog is summed up in one pass, however many loads it takes.
+    size = math.ceil(len(pending) / loads)
+    days = [pending[start : start + size] for start in range(0, len(pending), size)]
+    number = sum((F.col(ARRIVAL_DAY) > load[-1]).cast("int") for load in days)
+    totals = materialize(_totals(events, number), "load-totals")
+    for index, load in enumerate(days):
+        merge_load(store, totals.where(F.col("load") == index).drop("load"), load)
+
+
+def merge_load(store: Store, totals: DataFrame, days: Sequence[date]) -> None:
+    """Add one load's totals to the stored ones, and record its days in the same commit."""
+    if store.has(TABLE):
+        stored = store.read(TABLE).select("account_id", F.struct(*COMBINED).alias("stored"))
+        totals = totals.join(stored, "account_id", "left").withColumns({
+            name: F.nvl2("stored", combine(F.col(name), F.col(f"stored.{name}")), name)
+            for name, combine in COMBINED.items()
+        })
+    store.upsert(TABLE, totals.drop("stored"), ["account_id"])
+    store.commit(loaded_days=sorted([*loaded_days(store), *map(str, days)]))
+
+
+def _totals(events: DataFrame, load: Column) -> DataFrame:
+    """The totals per `load` and account. `active_days` lists the dates, to know them again."""
     distinct = account_events(
         events,
         "occurred_at",
         "dwell_ms",
+        ARRIVAL_DAY,
         (F.col("event_type") == "checkout").alias("is_checkout"),
-        day_of("received_at").alias("arrival_day"),
     )
-    days = F.collect_set(day_of("occurred_at"))
-    return distinct.groupBy("account_id").agg(
+    return distinct.groupBy(load.alias("load"), "account_id").agg(
         F.count("*").alias("events"),
         F.count_if("is_checkout").alias("checkouts"),
         total("dwell_ms", where=F.col("dwell_ms") > 0).alias("dwell_ms"),
         F.min("occurred_at").alias("first_seen_at"),
         F.max("occurred_at").alias("last_seen_at"),
-        F.size(days).cast("bigint").alias("active_days"),
-        F.max("arrival_day").alias("last_load"),
-        days.alias("days"),
-    )
-
-
-def _added_up(totals: DataFrame) -> DataFrame:
-    days = F.array_distinct(F.flatten(F.collect_list("days")))
-    return totals.groupBy("account_id").agg(
-        *[F.sum(name).alias(name) for name in ("events", "checkouts", "dwell_ms")],
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.size(days).cast("bigint").alias("active_days"),
-        F.max("last_load").alias("last_load"),
-        days.alias("days"),
+        F.collect_set(day_of("occurred_at")).alias("active_days"),
+        F.max(ARRIVAL_DAY).alias("last_load"),
     )

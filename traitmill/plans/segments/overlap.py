@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
 from traitmill.operators.grid import comparison_grid
-from traitmill.operators.joins import with_salt
+from traitmill.operators.hot_keys import salt
 from traitmill.plans.segments.matching import holdings, members
 from traitmill.sources.scratch import materialize
 from traitmill.sources.tables import read_tables
@@ -45,7 +45,8 @@ def overlaps(matched: DataFrame, rules: DataFrame) -> DataFrame:
 def _bit_sets(matched: DataFrame) -> DataFrame:
     # Accounts are numbered within equal shares, so blocks are full however sparse the ids are.
     number = F.dense_rank().over(Window.partitionBy("_salt").orderBy("account_id"))
-    numbered = with_salt(matched, ["account_id"]).withColumn("number", number)
+    shares = matched.withColumn("_salt", salt(matched, ["account_id"]))
+    numbered = shares.withColumn("number", number)
     word = F.shiftright("number", 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number") % 64)
     block = (word / WORDS).cast("int").alias("block")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traitmill.operators.hot_keys import is_hot
 from traitmill.operators.periods import merge_periods
 from traitmill.session import concurrently
 from traitmill.sources.facts import lasts
@@ -29,5 +30,6 @@ def tag_periods_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def tag_periods(grants: DataFrame) -> DataFrame:
     """Merge grants that overlap or touch, keeping their number and their highest confidence."""
     usable = grants.where(lasts()).drop("origin").distinct().withColumn("grants", F.lit(1))
-    merged = merge_periods(usable, ["account_id", "tag"], {"grants": F.sum, "confidence": F.max})
-    return merged.select("account_id", "tag", "valid_from", "valid_to", "grants", "confidence")
+    keys, totals = ["account_id", "tag"], {"grants": F.sum, "confidence": F.max}
+    merged = merge_periods(usable, keys, is_hot(grants, keys), totals)
+    return merged.select(*keys, "valid_from", "valid_to", *totals)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import total, value_with_most
 from traitmill.functions.times import day_of
+from traitmill.operators.hot_keys import is_hot
 from traitmill.operators.joins import lookup_join
 from traitmill.operators.running import exact_median
 from traitmill.sources.facts import paid_purchases
@@ -18,8 +19,9 @@ def purchase_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buying_traits(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One row per account with a paid purchase. Only the refund rate looks at unpaid ones."""
+    hot = is_hot(purchases, ["account_id"])
     amounts = paid_purchases(purchases, "amount_cents")
-    medians = exact_median(amounts, ["account_id"], "amount_cents", "median_cents")
+    medians = exact_median(amounts, ["account_id"], "amount_cents", hot)
     refunds = (
         purchases.where(F.col("status") == "refunded")
         .groupBy("account_id")
@@ -34,7 +36,7 @@ def buying_traits(purchases: DataFrame, products: DataFrame) -> DataFrame:
             "account_id",
             "purchases",
             (refunded / (refunded + F.col("purchases"))).alias("refund_rate"),
-            "median_cents",
+            F.col("median").alias("median_cents"),
             (F.col("discounts") / F.col("purchases")).alias("discount_share"),
             "mean_gap_days",
             "main_payment",

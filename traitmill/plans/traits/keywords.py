@@ -24,7 +24,7 @@ def keywords(events: DataFrame, limit: int = KEYWORDS) -> DataFrame:
     """Rank terms by TF-IDF, where all of an account's searches are one document."""
     uses = materialize(term_uses(events), "term-uses")
     searchers = uses.agg(F.count_distinct("account_id")).scalar()
-    weighted = with_group_size(uses, ["term"], ["account_id"], "users").withColumn(
+    weighted = with_group_size(uses, ["term"], "users").withColumn(
         "weight", F.col("uses") * F.log(searchers / F.col("users"))
     )
     order = [F.round("weight", WEIGHT_DECIMALS).desc(), "term"]

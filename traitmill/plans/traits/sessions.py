@@ -1,9 +1,4 @@
-"""Cutting each account's events into sessions.
-
-Time is cut into slices as long as the gap that ends a session, so all events of an account in
-one slice share a session. Only the slices' first and last times meet in a window per account,
-which keeps even an account that never pauses to some 17,500 rows a year.
-"""
+"""Cutting each account's events into sessions."""
 
 from datetime import timedelta
 
@@ -11,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import micros, shifted, slice_number
+from traitmill.operators.hot_keys import is_hot
 from traitmill.sources.facts import account_events
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_table
@@ -25,8 +21,35 @@ def account_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sessions(events: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """One row per session, with its span, its size, how it began and whether it converted."""
+    hot = is_hot(events.dropna(subset="account_id"), ["account_id"])
     distinct = account_events(events, "occurred_at", "event_type", "product_id")
-    by_product = with_session_no(distinct, gap).groupBy("account_id", "session_no", "product_id").agg(
+    ordinary = _numbered(distinct.where(~hot), "occurred_at", "occurred_at", gap)
+    return _summaries(ordinary).union(_summaries(_numbered_by_slice(distinct.where(hot), gap)))
+
+
+def _numbered(spans: DataFrame, start: str, end: str, gap: timedelta) -> DataFrame:
+    """Add `session_no`, from 1 for each account, to spans of activity that don't overlap."""
+    in_order = Window.partitionBy("account_id").orderBy(start)
+    continues = F.col(start) <= shifted(F.lag(end).over(in_order), gap)
+    marked = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return marked.withColumn("session_no", F.sum("opens").over(in_order))
+
+
+def _numbered_by_slice(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Add `session_no` to the events of accounts that are too busy to be sorted in one task.
+
+    All events in a slice of time as long as the gap share a session. So it is enough to number
+    the slices, of which even an account that never pauses has only some 17,500 a year.
+    """
+    sliced = events.withColumn("slice", slice_number(micros("occurred_at"), gap))
+    spans = sliced.groupBy("account_id", "slice").agg(
+        F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")
+    )
+    return sliced.join(_numbered(spans, "first_at", "last_at", gap), ["account_id", "slice"])
+
+
+def _summaries(events: DataFrame) -> DataFrame:
+    by_product = events.groupBy("account_id", "session_no", "product_id").agg(
         F.min(F.struct("occurred_at", "event_id", "event_type")).alias("first"),
         F.max("occurred_at").alias("ended_at"),
         F.count("*").alias("events"),
@@ -40,17 +63,3 @@ def sessions(events: DataFrame, gap: timedelta = GAP) -> DataFrame:
         F.count("product_id").alias("products"),
         F.max("converted").alias("converted"),
     )
-
-
-def with_session_no(events: DataFrame, gap: timedelta = GAP) -> DataFrame:
-    """Add `session_no` to signed-in events, counting each account's sessions from 1."""
-    sliced = events.withColumn("slice", slice_number(micros("occurred_at"), gap))
-    spans = sliced.groupBy("account_id", "slice").agg(
-        F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")
-    )
-    in_order = Window.partitionBy("account_id").orderBy("slice")
-    continues = F.col("first_at") <= shifted(F.lag("last_at").over(in_order), gap)
-    numbers = spans.withColumn("opens", F.when(continues, 0).otherwise(1)).select(
-        "account_id", "slice", F.sum("opens").over(in_order).alias("session_no")
-    )
-    return sliced.join(numbers, ["account_id", "slice"]).drop("slice")

@@ -26,6 +26,12 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Tables that fit on one machine are small enough for Spark to leave most of its cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def build_session(
     name: str = "traitmill",
@@ -37,7 +43,7 @@ def build_session(
     if local_cores is None:
         builder = builder.config(map=CLUSTER_SETTINGS)
     else:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
