@@ -24,7 +24,7 @@ def duck(data_dir: str, **results: DataFrame | pa.Table) -> duckdb.DuckDBPyConne
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows in any order. Fractions may differ by rounding."""
     connection = duck(data_dir, result=result)
     actual, expected = connection.sql("FROM result"), connection.sql(sql)
