@@ -1,5 +1,6 @@
 """Interest topics in what accounts search for, found by latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ MAX_TERMS = 50_000
 DESCRIBING_TERMS = 10
 NAMING_TERMS = 3
 
-# The online optimizer takes this many steps, each on about this many accounts drawn afresh.
+# The online optimizer learns in steps that add up to at least one pass over all accounts.
 STEPS = 20
-ACCOUNTS_PER_STEP = 20_000
+MIN_ACCOUNTS_PER_STEP = 1_500
 
 TERMS_SCHEMA = "topic int, place int, term string, weight double"
 MIX_SCHEMA = "account_id bigint, topic_mix array<double>"
@@ -73,7 +74,7 @@ def discover_topics(events: DataFrame, topics: int) -> tuple[DataFrame, list[lis
     model = LDA(
         k=topics,
         maxIter=STEPS,
-        subsamplingRate=min(1.0, max(ACCOUNTS_PER_STEP / documents.count(), 1 / STEPS)),
+        subsamplingRate=min(1.0, max(MIN_ACCOUNTS_PER_STEP / documents.count(), 1 / STEPS)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=1,
@@ -83,9 +84,12 @@ def discover_topics(events: DataFrame, topics: int) -> tuple[DataFrame, list[lis
 
 
 def _top_terms(model: LDAModel, vocabulary: list[str]) -> list[list[tuple]]:
+    """The terms that add most to a topic's difference from all searches, so no filler words."""
     counts = model.topicsMatrix().toArray().T
-    named = (counts / counts.sum(axis=1, keepdims=True))[:, : len(vocabulary)]
+    weights = counts / counts.sum(axis=1, keepdims=True)
+    telling = weights * np.log(weights / (counts.sum(axis=0) / counts.sum()))
+    best = np.argsort(-telling[:, : len(vocabulary)])[:, :DESCRIBING_TERMS]
     return [
-        [(vocabulary[slot], float(weights[slot])) for slot in (-weights).argsort()[:DESCRIBING_TERMS]]
-        for weights in named
+        [(vocabulary[slot], float(weights[topic, slot])) for slot in slots]
+        for topic, slots in enumerate(best)
     ]
