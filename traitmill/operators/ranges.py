@@ -11,6 +11,7 @@ from traitmill.operators.joins import lookup_join
 from traitmill.sources.scratch import materialize
 
 _NUMBERS = 2**32
+_REGION_BITS = 24
 _BUCKET_BITS = 16
 
 # While flattening, a range is filed under the smallest of these cell sizes that is as wide.
@@ -44,9 +45,8 @@ def _stretches(ranges: DataFrame, value: str) -> DataFrame:
         F.least("last", F.lit(_NUMBERS - 1)).alias("last"),
     ).where(F.col("first") <= F.col("last"))
 
-    bucket_starts = ranges.sparkSession.range(0, _NUMBERS, 2**_BUCKET_BITS)
     edges = clipped.select(F.explode(F.array("first", F.col("last") + 1)).alias("_start"))
-    starts = edges.union(bucket_starts)
+    starts = edges.union(_bucket_starts(clipped)).distinct()
 
     # A range lies in at most two cells of its size, and a start in one cell of each size.
     span = F.col("last") - F.col("first")
@@ -71,6 +71,15 @@ def _stretches(ranges: DataFrame, value: str) -> DataFrame:
     )
 
 
+def _bucket_starts(ranges: DataFrame) -> DataFrame:
+    """Where the buckets begin, in each of the 256 regions of numbers that some range touches."""
+    touched = F.sequence(F.shiftright("first", _REGION_BITS), F.shiftright("last", _REGION_BITS))
+    regions = ranges.select(F.explode(touched).alias("region")).distinct()
+    start = F.shiftleft("region", _REGION_BITS)
+    buckets = F.sequence(start, start + (2**_REGION_BITS - 1), F.lit(2**_BUCKET_BITS))
+    return regions.select(F.explode(buckets))
+
+
 def _cell(number: str, bits: int) -> Column:
     """An id for the aligned cell of 2**bits numbers that holds a number."""
     return F.shiftright(F.col(number), bits) * 64 + bits

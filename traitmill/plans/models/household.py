@@ -1,4 +1,4 @@
-"""Whether a household has children, learned from the accounts that answered the survey."""
+"""Whether a household has children, learned from the accounts that have said so or not."""
 
 from functools import partial, reduce
 

@@ -127,7 +127,8 @@ class Store:
         The changes have the table's columns, or some of them.
         """
         if self.has(table):
-            concerned = self.read(table).join(changes, keys[0], "left_semi")
+            changed = changes.select(keys[0]).distinct()
+            concerned = self.read(table).join(changed, keys[0], "left_semi")
             changes = concerned.unionByName(changes, allowMissingColumns=True)
         self.upsert(table, combine(changes), keys)
 

@@ -61,7 +61,7 @@ def carts_and_purchases(events: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def settle_carts(store: Store, batch: DataFrame) -> None:
     """Remember the batch's purchases, and keep the additions that no known purchase settles."""
-    batch = materialize(batch, "cart-batch")
+    batch = materialize(batch.distinct(), "cart-batch")
     carts = batch.where(F.col("due_at").isNotNull()).drop("ordered_at")
     bought = batch.where(F.col("due_at").isNull()).select(*PAIR, "ordered_at")
     known = bought
