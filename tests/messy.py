@@ -28,6 +28,7 @@ TAGS = [
     "program:z", "occupation:cook", "occupation:nurse", "contact:mail", "household:kids",
     "household:no_kids",
 ]
+TYPOS = ["hobby:ches", " Program:É", "program:e", "contact:amil", "contact:phone"]
 CITIES = ["Aarvik", "aarvik", "Østby", "￮", "\U0001f3d9", "unknown", "", " ", None]
 NAMES = [
     "Ana Berg", " ana  BERG ", "Ana Breg", "Anna Berg", "Ána Bergs", "Al", "A", "\U0001f600l",
@@ -79,7 +80,7 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
 
     def draw(count: int, **columns: list | Callable) -> list[dict]:
         return [
-            {name: source() if callable(source) else pick(source) for name, source in columns.items()}
+            {name: kind() if callable(kind) else pick(kind) for name, kind in columns.items()}
             for _ in range(count)
         ]
 
@@ -99,7 +100,9 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
             bio=['line\nbreak "quoted" \\ \U0001f600   \r\x00', "", "null", None],
         ),
         "tracker_lines": draw(200, received_at=time, payload=payload),
-        "products": draw(12, brand=["A", "a", "Ö", "", None], category=["a/b", "A/b", "c", "", None]),
+        "products": draw(
+            12, brand=["A", "a", "Ö", "", None], category=["a/b", "A/b", "c", "", None]
+        ),
         "ip_blocks": draw(
             14,
             first_ip=[10 * 2**24 + offset for offset in (0, 255, 256, 65535, 65536)] + [-5],
@@ -141,6 +144,7 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
             account_id=ACCOUNTS,
             id_type=["device", "device", "device", "card"],
             id_value=[f"d{number}" for number in range(90)] + ["kiosk"] * 110 + ["", None] * 10,
+            seen_at=time,
         ),
         "purchases": draw(
             700,
@@ -167,6 +171,8 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
             decided_at=[datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2025, 1, 1)],
         ),
     }
+    for grant, typo in zip(logs["tag_grants"], TYPOS):
+        grant["tag"] = typo
     for event in logs["activity_log"]:
         event["received_at"] = event["occurred_at"] + pick(DELAYS) + pick(NUDGES)
     for grant in logs["tag_grants"]:

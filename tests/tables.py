@@ -48,10 +48,10 @@ def write_file(file: str | Path, table: str, rows: list[dict]) -> None:
     for number, row in enumerate(rows, start=1):
         arrival = {"received_at": row["occurred_at"]} if "occurred_at" in row else {}
         record = required | {id_column(table): number} | arrival | row
-        records.append({
-            name: at(value) if columns[name] == "timestamp_ntz" and isinstance(value, str) else value
-            for name, value in record.items()
-        })
+        for name, value in record.items():
+            if columns[name] == "timestamp_ntz" and isinstance(value, str):
+                record[name] = at(value)
+        records.append(record)
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
     Path(file).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), file)

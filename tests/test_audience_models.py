@@ -20,7 +20,8 @@ from traitmill.plans.models import (
 from traitmill.sources.store import Store
 
 SEEN = """
-    SELECT DISTINCT account_id, product_id, category FROM activity_log JOIN products USING (product_id)
+    SELECT DISTINCT account_id, product_id, category
+    FROM activity_log JOIN products USING (product_id)
     WHERE account_id IS NOT NULL AND greatest(occurred_at, received_at) < '2024-06-01'
 """
 
@@ -50,7 +51,8 @@ def test_personas_are_tight_and_their_distances_exact(spark, sample, out, scale)
     counts = counts[counts.sum(axis=1) >= 10]
     shares = counts.div(counts.sum(axis=1), axis=0)
 
-    found = behaviour_clusters(spark, sample(scale), out).toPandas().set_index("account_id").sort_index()
+    found = behaviour_clusters(spark, sample(scale), out).toPandas()
+    found = found.set_index("account_id").sort_index()
     assert found.events.to_dict() == counts.sum(axis=1).to_dict()
     means = shares.groupby(found.cluster).mean()
     distances = ((shares.values[:, None] - means.values) ** 2).sum(axis=2)
@@ -67,7 +69,7 @@ def test_few_distinct_habits_give_few_personas(spark, tables, empty):
     events = views({1: [1] * 10, 2: [1] * 30, 3: [1, 2] * 5, 4: [2] * 9 + [3, 4]})
     products = [{"category": "a"}, {"category": "b"}, {}]
     found = behaviour_clusters(spark, tables(activity_log=events, products=products))
-    assert rows_of(found, "account_id", "events", "distance") == [(1, 10, 0), (2, 30, 0), (3, 10, 0)]
+    assert rows_of(found.drop("cluster")) == [(1, 10, 0), (2, 30, 0), (3, 10, 0)]
     assert found.select("cluster").distinct().count() == 2
     assert behaviour_clusters(spark, empty).isEmpty()
 
@@ -121,7 +123,8 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, source):
         scores AS (
             SELECT a.account_id, product_id,
                    (coalesce(own, 0) * in_category + 15 * overall) / (engaged + 15) AS exact
-            FROM (SELECT account_id, count(*) AS engaged FROM seen GROUP BY ALL) a CROSS JOIN votes v
+            FROM (SELECT account_id, count(*) AS engaged FROM seen GROUP BY ALL) a
+            CROSS JOIN votes v
             LEFT JOIN (SELECT account_id, category, count(*) AS own FROM seen GROUP BY ALL) t
                 ON t.account_id = a.account_id AND t.category IS NOT DISTINCT FROM v.category),
         unseen AS (FROM scores ANTI JOIN seen USING (account_id, product_id))

@@ -29,7 +29,8 @@ def test_every_parameter_of_a_job_is_an_option(name, capsys):
 def test_dates_reach_the_job(spark, run, tables, out):
     events = [{"account_id": 1, "occurred_at": f"2024-03-0{day}"} for day in (1, 2, 3)]
     source = tables(activity_log=events)
-    run(f"profile_daily_refresh --data-dir {source} --out-dir {out} --last-day 2024-03-02 --loads 1")
+    folders = f"--data-dir {source} --out-dir {out}"
+    run(f"profile_daily_refresh {folders} --last-day 2024-03-02 --loads 1")
     totals = Store(spark, out).read("activity_totals")
     assert rows_of(totals, "events", "last_load") == [(2, date(2024, 3, 2))]
 

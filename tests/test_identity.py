@@ -17,7 +17,8 @@ SHARERS = [(account, "family" if account <= 20 else "public") for account in ran
 def test_an_identifier_of_over_twenty_accounts_links_nobody(spark, tables):
     links = [{"account_id": account, "id_value": value} for account, value in SHARERS * 2]
     assert rows_of(identity_resolution(spark, tables(identity_links=links))) == [
-        (account, 1, 20) if value == "family" else (account, account, 1) for account, value in SHARERS
+        (account, 1, 20) if value == "family" else (account, account, 1)
+        for account, value in SHARERS
     ]
 
 
@@ -50,4 +51,4 @@ def test_a_burst_is_found_wherever_its_minute_starts(spark, tables):
         for second in seconds
     ]
     flags = automated_account_flags(spark, tables(activity_log=events))
-    assert rows_of(flags, "account_id", "peak_minute", "is_robot") == [(1, 60, True), (2, 59, False)]
+    assert rows_of(flags) == [(1, 60, 0, True, False), (2, 59, 0, False, False)]

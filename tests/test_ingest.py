@@ -24,7 +24,7 @@ ACCEPTED = [
 ]
 INVALID = [
     "{}",
-    *[payload(event_id) for event_id in ('"1"', "1.0", "1e3", "null", "true", str(2**63), "9" * 50)],
+    *map(payload, ['"1"', "1.0", "1e3", "null", "true", str(2**63), "9" * 50]),
     *[payload(kind=kind) for kind in ("1", "null", "[]", "{}")],
     *[payload(more=f', "account_id": {value}') for value in ('"1"', "1.5", "2.0", "false", "[1]")],
     *[

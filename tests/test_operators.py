@@ -31,7 +31,8 @@ def chance():
 @pytest.fixture
 def skewed(spark):
     """30,000 rows, a third of them with the key 0."""
-    return spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(30_000).withColumn("key", key)
 
 
 def minute(number: int) -> datetime:
@@ -121,7 +122,11 @@ def test_the_narrowest_of_nested_and_overlapping_ranges_wins(spark, chance):
     numbers |= {0, 2**32 - 1, *(chance.randrange(2**30) for _ in range(200))}
     expected = []
     for number in sorted(numbers):
-        holding = [(last - first, id_, name) for id_, first, last, name in ranges if first <= number <= last]
+        holding = [
+            (last - first, range_id, name)
+            for range_id, first, last, name in ranges
+            if first <= number <= last
+        ]
         expected += [(number, min(holding)[-1])] if holding else []
     found = narrowest_range(
         small_table(spark, [(number,) for number in [*numbers, None]], "number bigint"),
@@ -133,7 +138,8 @@ def test_the_narrowest_of_nested_and_overlapping_ranges_wins(spark, chance):
 
 
 def test_running_aggregates_carry_across_chunks(spark, chance):
-    rows = [(chance.randrange(4), chance.randrange(-30, 30), chance.randrange(99)) for _ in range(200)]
+    draw = chance.randrange
+    rows = [(draw(4), draw(-30, 30), draw(99)) for _ in range(200)]
     found = running(
         small_table(spark, rows, "key int, at int, value int"),
         keys=["key"],

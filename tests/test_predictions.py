@@ -13,7 +13,8 @@ JUNE = at("2024-06-01")
 CHURNED = """
     SELECT account_id, count(*) FILTER (date_trunc('month', occurred_at) = '2024-06-01') = 0
     FROM activity_log SEMI JOIN accounts USING (account_id) GROUP BY account_id
-    HAVING bool_or(occurred_at >= '2024-04-02' AND greatest(occurred_at, received_at) < '2024-06-01')
+    HAVING bool_or(occurred_at >= '2024-04-02'
+                   AND greatest(occurred_at, received_at) < '2024-06-01')
 """
 SPENT = """
     SELECT account_id,
@@ -25,7 +26,8 @@ SPENT = """
 STATED = """
     SELECT account_id, last(tag ORDER BY valid_from, grant_id) = 'household:kids'
     FROM accounts
-    LEFT JOIN (FROM tag_grants WHERE tag IN ('household:kids', 'household:no_kids')) USING (account_id)
+    LEFT JOIN (FROM tag_grants WHERE tag IN ('household:kids', 'household:no_kids'))
+        USING (account_id)
     GROUP BY account_id
 """
 
@@ -62,7 +64,7 @@ def test_every_account_gets_a_valid_estimate_and_its_true_outcome(spark, source,
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.62), ("sf0.1", 0.70)])
-def test_churn_is_told_apart_and_the_evaluation_says_how_well(spark, sample, out, scale, least_area):
+def test_churn_is_told_apart_as_well_as_its_evaluation_says(spark, sample, out, scale, least_area):
     scores = churn_scores(spark, sample(scale), out).toPandas()
     area = area_under_roc(scores.churn_probability, scores.churned)
     assert area >= least_area
@@ -93,10 +95,13 @@ def test_the_predicted_month_has_no_effect_on_its_predictions(spark, messy, tabl
         accounts=rows["accounts"],
         purchases=[row for row in rows["purchases"] if row["ordered_at"] < JUNE],
         activity_log=[
-            row for row in rows["activity_log"] if max(row["occurred_at"], row["received_at"]) < JUNE
+            row
+            for row in rows["activity_log"]
+            if max(row["occurred_at"], row["received_at"]) < JUNE
         ],
     )
-    with_future, without = (dict(rows_of(job(spark, s), "account_id", estimate)) for s in (messy, known))
+    with_future = dict(rows_of(job(spark, messy), "account_id", estimate))
+    without = dict(rows_of(job(spark, known), "account_id", estimate))
     assert with_future == pytest.approx(without, rel=1e-9)
 
 

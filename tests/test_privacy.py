@@ -14,7 +14,7 @@ def shop(tables):
     """Account 1 asked to be erased. It has a device of its own, and shares one with account 2."""
     both = [{"account_id": 1}, {"account_id": 2}]
     return tables(
-        consent_log=[{"account_id": 1, "decision": "erase"}, {"account_id": 2, "decision": "grant"}],
+        consent_log=[both[0] | {"decision": "erase"}, both[1] | {"decision": "grant"}],
         accounts=both,
         account_changes=both,
         tag_grants=[*both, {"grant_id": 2, "account_id": 2}],
@@ -35,7 +35,7 @@ def shop(tables):
 
 def test_consent_is_upserted_and_an_erasure_outlasts_later_grants(spark, tables, out):
     def record(account_id: int, decision: str, day: str, purpose: str | None = "marketing") -> dict:
-        return {"account_id": account_id, "purpose": purpose, "decision": decision, "decided_at": day}
+        return dict(account_id=account_id, purpose=purpose, decision=decision, decided_at=day)
 
     first = [
         record(1, "withdraw", "2024-02-01"),

@@ -19,7 +19,9 @@ def land(folder: Path, name: str, **rows: list[dict]) -> None:
         write_file(folder / f"{table}.parquet" / f"{name}.parquet", table, rows.get(table, []))
 
 
-@pytest.mark.parametrize("job", [stream_abandoned_carts, stream_daily_activity, stream_live_profile])
+@pytest.mark.parametrize(
+    "job", [stream_abandoned_carts, stream_daily_activity, stream_live_profile]
+)
 def test_shuffled_files_and_crashes_change_nothing(spark, tmp_path, out, crash, job):
     rows, source = messy_rows(seed=2), str(tmp_path)
     parts = [{table: rows[table][part::3] for table in rows} for part in range(3)]

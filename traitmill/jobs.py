@@ -19,7 +19,17 @@ from traitmill.plans import (
 )
 
 SUBJECTS = (
-    ingest, accounts, privacy, identity, traits, tags, segments, profiles, reports, models, streaming
+    ingest,
+    accounts,
+    privacy,
+    identity,
+    traits,
+    tags,
+    segments,
+    profiles,
+    reports,
+    models,
+    streaming,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

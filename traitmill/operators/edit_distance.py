@@ -43,7 +43,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     in_order = (length_a < length_b) | (length_a == length_b) & (F.col("text_a") < F.col("text_b"))
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return (
-        longer.join(shorter.hint("merge"), [*block, "_remainder"])
+        longer.join(shorter.hint("merge"), ["_remainder", *block])
         .where(in_order & (distance >= 0))
         .select(*block, "text_a", "text_b")
         .distinct()
@@ -52,7 +52,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
 
 
 def _remainders(rows: DataFrame, block: Sequence[str], text: str, guesses: list) -> DataFrame:
-    """For each guess, a hash of the shorter text's length and of its untouched characters."""
+    """For each guess, a hash of the block, the shorter text's length and what is untouched."""
     listed = F.expr(f"inline(array({', '.join(map(str, guesses))}))")
     guessed = rows.select(*block, text, listed.alias("first", "second", "moved", "grown"))
     first, second, moved, grown = map(F.col, ("first", "second", "moved", "grown"))
@@ -65,6 +65,7 @@ def _remainders(rows: DataFrame, block: Sequence[str], text: str, guesses: list)
         return F.substring(text, begin + offset + 1, end - begin)
 
     remainder = F.xxhash64(
+        *block,
         first,
         second,
         length,

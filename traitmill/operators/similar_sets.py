@@ -58,7 +58,8 @@ def similar_sets(items: DataFrame, min_size: int, wanted: int) -> DataFrame:
             return found.drop("place")
         found, turns_taken = materialize(found, "neighbours"), turns
         satisfied = found.where(F.col("place") == wanted)
-        seeking = seeking.where(F.col("crowd") * bands > turns).join(satisfied, "owner", "left_anti")
+        with_mates_left = seeking.where(F.col("crowd") * bands > turns)
+        seeking = with_mates_left.join(satisfied, "owner", "left_anti")
         seeking = materialize(seeking, "seeking-sets")
 
 

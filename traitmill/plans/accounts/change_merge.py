@@ -44,7 +44,8 @@ def load_registrations(store: Store, accounts: DataFrame) -> None:
     )
     if store.has(TABLE):
         loaded = store.read(TABLE).where("registered")
-        store.merge(TABLE, starting.join(loaded, "account_id", "left_anti"), ["account_id"], _newest)
+        new = starting.join(loaded, "account_id", "left_anti")
+        store.merge(TABLE, new, ["account_id"], _newest)
     else:
         store.replace(TABLE, starting)
     store.commit()

@@ -1,5 +1,6 @@
 """Turning registration fields, as people typed them, into values of one form."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,10 +40,11 @@ def account_standardize(
     return store.read("clean_accounts")
 
 
-def standardize(accounts: DataFrame) -> DataFrame:
+def standardize(accounts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean five fields. A blank one becomes null, and so does one that fails its check.
 
-    `rejected` lists the `field` and `raw_value` of the failures in alphabetical order.
+    `rejected` lists the `field` and `raw_value` of the failures in alphabetical order. Of the
+    other columns, only the id and those in `keep` remain.
     """
     cleaners = {
         "full_name": single_spaced,
@@ -53,6 +55,7 @@ def standardize(accounts: DataFrame) -> DataFrame:
     }
     cleaned = accounts.select(
         "account_id",
+        *keep,
         *[clean(trimmed(field)).alias(field) for field, clean in cleaners.items()],
         F.struct(*cleaners).alias("raw"),
     )

@@ -5,6 +5,7 @@ from traitmill.plans.identity.fuzzy_duplicates import fuzzy_duplicate_accounts
 from traitmill.plans.identity.masters import golden_records
 from traitmill.plans.identity.persons import identity_resolution
 from traitmill.plans.identity.stitching import anonymous_event_stitching
+from traitmill.plans.identity.takeovers import takeover_signals
 
 __all__ = [
     "anonymous_event_stitching",
@@ -12,4 +13,5 @@ __all__ = [
     "fuzzy_duplicate_accounts",
     "golden_records",
     "identity_resolution",
+    "takeover_signals",
 ]

@@ -39,7 +39,8 @@ def likely_duplicates(accounts: DataFrame) -> DataFrame:
     return (
         with_accounts(halves, "b")
         .where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("account_a"), F.greatest("a", "b").alias("account_b"), "distance")
+        .select(F.least("a", "b"), F.greatest("a", "b"), "distance")
+        .toDF("account_a", "account_b", "distance")
     )
 
 

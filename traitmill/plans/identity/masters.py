@@ -11,6 +11,7 @@ from traitmill.sources.store import publish
 from traitmill.sources.tables import read_table
 
 FIELDS = ("full_name", "phone", "city")
+BY_AGE = ("created_at", "account_id")
 
 
 def golden_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,9 +34,9 @@ def master_records(accounts: DataFrame) -> DataFrame:
         .join(usable, "account_id", "left")
         .groupBy("email", alone)
         .agg(
-            F.min_by("account_id", F.struct("created_at", "account_id")).alias("master_id"),
+            F.min_by("account_id", F.struct(*BY_AGE)).alias("master_id"),
             F.sort_array(F.collect_list("account_id")).alias("account_ids"),
-            *[latest_value(trimmed(name), "created_at", "account_id").alias(name) for name in FIELDS],
+            *[latest_value(trimmed(name), *BY_AGE).alias(name) for name in FIELDS],
         )
         .select("master_id", "account_ids", "email", *FIELDS)
     )

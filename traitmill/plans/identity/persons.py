@@ -12,34 +12,34 @@ from traitmill.sources.tables import read_tables
 # A device, card or email of more accounts than this is public, and says nothing about a person.
 MAX_SHARERS = 20
 
+IDENTIFIER = ["id_type", "id_value"]
+
 
 def identity_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the mapping from account to person, following shared identifiers to any depth."""
     accounts, links = read_tables(spark, data_dir, "accounts", "identity_links")
-    return publish(resolve_persons(accounts, links), out_dir, "persons")
+    everyone = accounts.select("account_id").union(links.select("account_id")).distinct()
+    return publish(resolve_persons(everyone, private_identifiers(links)), out_dir, "persons")
+
+
+def private_identifiers(links: DataFrame) -> DataFrame:
+    """Each identifier that is neither blank nor public, once with each of its accounts."""
+    sharers = links.where(F.col("id_value") != "").select(*IDENTIFIER, "account_id").distinct()
+    return small_groups(sharers, IDENTIFIER, "account_id", MAX_SHARERS)
 
 
-def resolve_persons(accounts: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per account in either table. A person takes the id of their lowest account."""
-    linked = connected_components(_shared_identifiers(links))
+def resolve_persons(accounts: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Add `person_id`, which is the id of the person's lowest account, and `person_size`."""
+    lowest = F.min("account_id").over(Window.partitionBy(*IDENTIFIER))
+    linked = connected_components(identifiers.select(lowest, "account_id").toDF("a", "b"))
     persons = linked.groupBy("component").agg(
         F.min("node").alias("person_id"), F.count("*").alias("person_size")
     )
     grouped = lookup_join(linked, persons, ["component"]).withColumnRenamed("node", "account_id")
-    everyone = accounts.select("account_id").union(links.select("account_id")).distinct()
-    return everyone.join(grouped, "account_id", "left").select(
-        "account_id",
+    return accounts.join(grouped, "account_id", "left").select(
+        *accounts.columns,
         F.coalesce("person_id", "account_id").alias("person_id"),
         F.coalesce("person_size", F.lit(1)).alias("person_size"),
     )
-
-
-def _shared_identifiers(links: DataFrame) -> DataFrame:
-    """An edge from each account of a private identifier to the lowest of them."""
-    identifier = ["id_type", "id_value"]
-    sharers = links.where(F.col("id_value") != "").select(*identifier, "account_id").distinct()
-    lowest = F.min("account_id").over(Window.partitionBy(*identifier))
-    private = small_groups(sharers, identifier, "account_id", MAX_SHARERS)
-    return private.select(lowest.alias("a"), F.col("account_id").alias("b"))

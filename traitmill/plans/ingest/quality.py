@@ -34,7 +34,8 @@ def source_quality_audit(
 
     Every physical row counts, copies included, and one row may fail several checks.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in (*AUDITED, "accounts", "products")}
+    names = (*AUDITED, "accounts", "products")
+    tables = {name: read_table(spark, data_dir, name) for name in names}
     return publish(audit(tables), out_dir, "source_quality")
 
 

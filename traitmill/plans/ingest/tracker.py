@@ -120,6 +120,7 @@ def _member(name: str, kind: str) -> Column:
 def _utc_time(text: Column) -> Column:
     in_utc = text.endswith("Z")
     local = F.left(text, F.length(text) - F.when(in_utc, 1).otherwise(6)).try_cast("timestamp_ntz")
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    hours = F.substring(text, -5, 2).try_cast("int")
+    minutes = hours * 60 + F.substring(text, -2, 2).try_cast("int")
     ahead = F.when(in_utc, 0).when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes)
     return F.when(text.rlike(TIME_FORMAT), local - F.make_dt_interval(mins=ahead))

@@ -77,7 +77,8 @@ def churn_examples(accounts: DataFrame, events: DataFrame, month: date) -> DataF
         )
     )
     features = log_features(
-        *[F.col(name)[index] for name in ("events", "active_days") for index in range(len(windows))],
+        *[F.col("events")[index] for index in range(len(windows))],
+        *[F.col("active_days")[index] for index in range(len(windows))],
         F.col("idle_days"),
         F.greatest(F.datediff("month", day_of("created_at")), F.lit(0)),
     )
@@ -96,6 +97,7 @@ def evaluate(scores: DataFrame) -> DataFrame:
     ).first()
     area = None
     if accounts and 0 < churned_share < 1:
-        area = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(outcomes)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability")
+        area = evaluator.evaluate(outcomes)
     figures = (accounts, churned_share, *others, area)
     return small_table(scores.sparkSession, [figures], EVALUATION_SCHEMA)

@@ -12,7 +12,7 @@ from traitmill.plans.models.regression import fit
 from traitmill.session import concurrently
 from traitmill.sources.facts import category_counts
 from traitmill.sources.scratch import materialize
-from traitmill.sources.tables import read_tables
+from traitmill.sources.tables import read_tables, stacked
 
 KIDS, NO_KIDS = "household:kids", "household:no_kids"
 FOLDS = 3
@@ -41,14 +41,16 @@ def infer_kids(
     """
     categories = commonest(products, "category", MAX_CATEGORIES)
     width = len(categories) + 1
-    actions = events.select("event_id", "account_id", "product_id").unionByName(
-        purchases.select("purchase_id", "account_id", "product_id"), allowMissingColumns=True
+    actions = stacked(
+        events.select("event_id", "account_id", "product_id"),
+        purchases.select("purchase_id", "account_id", "product_id"),
     )
     counts = category_counts(actions, products)
+    vectors = account_vectors(counts, "category", F.log1p("count"), categories)
     no_actions = array_to_vector(F.array_repeat(F.lit(0.0), width))
     examples = (
         accounts.join(_answers(grants), "account_id", "left")
-        .join(account_vectors(counts, "category", F.log1p("count"), categories), "account_id", "left")
+        .join(vectors, "account_id", "left")
         .select("account_id", "label", F.coalesce("features", no_actions).alias("features"))
     )
     examples = materialize(examples, "household-examples")

@@ -76,7 +76,8 @@ def lookalikes(
     )
     shortlist = _shortlist(materialize(scores, "scores"), tags, seeds, accounts)
     places = ranked(shortlist, ["tag"], [-F.col("score"), "account_id"])
-    return places.where(F.col("place") <= F.col("quota")).select("tag", "place", "account_id", "score")
+    audience = places.where(F.col("place") <= F.col("quota"))
+    return audience.select("tag", "place", "account_id", "score")
 
 
 def _interests(accounts: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def category_shares(events: DataFrame, products: DataFrame) -> DataFrame:
         category_counts(events.select("event_id", "account_id", "product_id"), products)
         .withColumn("events", F.sum("count").over(Window.partitionBy("account_id")))
         .where(F.col("events") >= MIN_EVENTS)
-        .select("account_id", "events", "category", (F.col("count") / F.col("events")).alias("share"))
+        .withColumn("share", F.col("count") / F.col("events"))
+        .drop("count")
     )
 
 

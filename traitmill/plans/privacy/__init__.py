@@ -2,5 +2,6 @@
 
 from traitmill.plans.privacy.consent import consent_state
 from traitmill.plans.privacy.erasure import erasure_apply
+from traitmill.plans.privacy.sharing import anonymous_audience_report
 
-__all__ = ["consent_state", "erasure_apply"]
+__all__ = ["anonymous_audience_report", "consent_state", "erasure_apply"]

@@ -23,7 +23,8 @@ def consent_state(
     Records that an earlier run merged are skipped; the others take `batches` commits.
     """
     store = open_store(spark, out_dir)
-    merge_log(store, read_table(spark, data_dir, "consent_log"), "record_id", merge_records, batches)
+    records = read_table(spark, data_dir, "consent_log")
+    merge_log(store, records, "record_id", merge_records, batches)
     return store.read(TABLE).where(F.col("purpose").isNotNull())
 
 

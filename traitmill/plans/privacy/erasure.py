@@ -1,7 +1,7 @@
 """Carrying out erasure requests across the tables that name accounts."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from traitmill.sources import files
 from traitmill.sources.facts import erased_accounts
 from traitmill.sources.scratch import materialize, output_folder
 from traitmill.sources.store import publish
-from traitmill.sources.tables import read_table, small_table, table_path
+from traitmill.sources.tables import read_table, small_table, stacked, table_path
 
 TABLES = (
     "accounts", "account_changes", "activity_log", "identity_links", "tag_grants", "purchases"
@@ -80,8 +80,9 @@ def _cleaned(name: str, rows: DataFrame, erased: DataFrame, devices: DataFrame)
         kept = marked.withColumn("account_id", F.when(F.isnull("erased"), F.col("account_id")))
     elif name == "activity_log":
         signed_out = F.col("account_id").isNull()
-        kept = lookup_join(rows.where(~signed_out), erased, ["account_id"], "left_anti").unionByName(
-            lookup_join(rows.where(signed_out), devices, ["device_id"], "left_anti")
+        kept = stacked(
+            lookup_join(rows.where(~signed_out), erased, ["account_id"], "left_anti"),
+            lookup_join(rows.where(signed_out), devices, ["device_id"], "left_anti"),
         )
     else:
         kept = lookup_join(rows, erased, ["account_id"], "left_anti")
@@ -108,7 +109,7 @@ def _verified_counts(
     ]
     is_copy, is_erased = F.col("is_copy"), F.coalesce("erased", "device_erased")
     counts = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), owners)
+        stacked(*owners)
         .groupBy("table_name", "is_copy", "account_id", "device_id")
         .count()
         .transform(lookup_join, erased, ["account_id"], "left")

@@ -6,7 +6,6 @@ purchases, and no purchase is ever paired with the rows that it counts.
 """
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from traitmill.operators.hot_keys import is_hot
 from traitmill.operators.periods import merge_periods
 from traitmill.operators.running import running, sum_so_far
 from traitmill.sources.facts import account_events, lasts
-from traitmill.sources.tables import read_tables
+from traitmill.sources.tables import read_tables, stacked
 
 EVENT_WINDOW = timedelta(days=7)
 FIGURES = ("earlier_purchases", "earlier_spend_cents", "events_7d", "tags_held")
@@ -52,17 +51,14 @@ def known_at_purchase(purchases: DataFrame, events: DataFrame, grants: DataFrame
         (micros("occurred_at") + EVENT_WINDOW // MICROSECOND + 1).alias("stale"),
     ).where(F.col("known") < F.col("stale"))
     owners = [rows.select("account_id").dropna() for rows in (purchases, events, grants)]
-    hot = is_hot(reduce(DataFrame.union, owners), ["account_id"])
+    hot = is_hot(stacked(*owners), ["account_id"])
     held = merge_periods(grants.where(lasts()), ["account_id", "tag"], hot)
 
-    timeline = reduce(
-        lambda first, second: first.unionByName(second, allowMissingColumns=True),
-        [
-            orders.drop("paid_cents"),
-            payments,
-            _steps(visible, "events_7d", F.col("known"), F.col("stale")),
-            _steps(held, "tags_held", micros("valid_from"), micros("valid_to")),
-        ],
+    timeline = stacked(
+        orders.drop("paid_cents"),
+        payments,
+        _steps(visible, "events_7d", F.col("known"), F.col("stale")),
+        _steps(held, "tags_held", micros("valid_from"), micros("valid_to")),
     )
     figures = running(
         timeline,

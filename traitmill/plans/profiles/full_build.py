@@ -48,7 +48,7 @@ def build_profiles(
     tags = grants.where(in_force(as_of)).groupBy("account_id").agg(sorted_set("tag").alias("tags"))
     return (
         accounts.join(erased_accounts(consent), "account_id", "left_anti")
-        .join(_activity(events, as_of), "account_id", "left")
+        .join(activity_totals(events, as_of), "account_id", "left")
         .join(_buying(purchases, products, as_of), "account_id", "left")
         .join(tags, "account_id", "left")
         .fillna(0, ["events", "active_days_30d", "purchases", "spend_cents"])
@@ -69,7 +69,8 @@ def build_profiles(
     )
 
 
-def _activity(events: DataFrame, as_of: date) -> DataFrame:
+def activity_totals(events: DataFrame, as_of: date) -> DataFrame:
+    """Each account's events before the cut-off: how many, the latest, and on how many days."""
     # One bit for each recent day counts the distinct days without a shuffle of its own.
     age = days_before(as_of, "occurred_at")
     day_bit = F.when(age <= RECENT_DAYS, F.call_function("shiftleft", F.lit(1).cast("bigint"), age))
@@ -82,7 +83,8 @@ def _activity(events: DataFrame, as_of: date) -> DataFrame:
 
 def _buying(purchases: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     paid = paid_purchases(purchases, "ordered_at", "product_id", "amount_cents", before=as_of)
-    categorized = lookup_join(paid, products.select("product_id", "category"), ["product_id"], "left")
+    categories = products.select("product_id", "category")
+    categorized = lookup_join(paid, categories, ["product_id"], "left")
     by_category = categorized.groupBy("account_id", "category").agg(
         F.count("*").alias("purchases"),
         F.sum("amount_cents").alias("spend_cents"),

@@ -2,6 +2,7 @@
 
 from traitmill.plans.reports.active_accounts import approx_active_accounts
 from traitmill.plans.reports.cube import audience_cube
+from traitmill.plans.reports.repurchase import repurchase_curve
 from traitmill.plans.reports.retention import cohort_retention
 from traitmill.plans.reports.spend_bands import approx_spend_percentiles
 
@@ -10,4 +11,5 @@ __all__ = [
     "approx_spend_percentiles",
     "audience_cube",
     "cohort_retention",
+    "repurchase_curve",
 ]

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF, DEFAULT_FIRST_DAY
@@ -41,14 +41,15 @@ def active_by_period(sketches: DataFrame, first_day: date, last_day: date) -> Da
     """For every day, about how many accounts were active in the 1, 7 and 30 days ending on it."""
     calendar = sketches.sparkSession.range(1).select(every_day(first_day, last_day).alias("day"))
     ages = F.sequence(F.lit(0), F.lit(max(PERIOD_DAYS.values()) - 1))
-    offered = sketches.withColumn("age", F.explode(ages)).withColumn("day", F.date_add("day", "age"))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")))).alias(name)
-        for name, days in PERIOD_DAYS.items()
-    ]
+
+    def estimate(days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch"))))
+
     return (
-        offered.where(F.col("day").between(first_day, last_day))
+        sketches.withColumn("age", F.explode(ages))
+        .withColumn("day", F.date_add("day", "age"))
+        .where(F.col("day").between(first_day, last_day))
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("day")
-        .agg(*estimates)
+        .agg(*[estimate(days).alias(name) for name, days in PERIOD_DAYS.items()])
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from traitmill import DEFAULT_AS_OF
 from traitmill.functions.aggregates import total
 from traitmill.functions.times import during, month_start
-from traitmill.sources.facts import paid_purchases
+from traitmill.sources.facts import purchase_totals
 from traitmill.sources.tables import read_tables
 
 DIMENSIONS = ("city", "tier", "channel")
@@ -28,16 +28,12 @@ def cube(
 ) -> DataFrame:
     """`rolled_up` adds 4, 2 and 1 where city, tier and channel are summed over, and not null."""
     active = events.where(during("occurred_at", first, end)).groupBy("account_id").count()
-    spend = (
-        paid_purchases(purchases.where(during("ordered_at", first, end)), "amount_cents")
-        .groupBy("account_id")
-        .agg(F.sum("amount_cents").alias("spend"))
-    )
+    spend = purchase_totals(purchases.where(during("ordered_at", first, end)))
     figures = {
         "accounts": F.count("*"),
         "active_accounts": F.count("count"),
-        "buyers": F.count("spend"),
-        "spend_cents": total("spend"),
+        "buyers": F.count("purchases"),
+        "spend_cents": total("spend_cents"),
     }
     # All figures add up, so the subtotals are made from the finest cells, not from the accounts.
     cells = (

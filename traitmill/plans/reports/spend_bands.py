@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.sources.facts import paid_purchases
+from traitmill.sources.facts import purchase_totals
 from traitmill.sources.tables import read_tables
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -26,11 +26,9 @@ def spend_percentiles(
 
     Tasks exchange small quantile summaries, so the largest city needs no sort.
     """
-    paid = paid_purchases(purchases, "amount_cents")
-    spend = paid.groupBy("account_id").agg(F.sum("amount_cents").alias("spend"))
-    levels = F.percentile_approx("spend", [percent / 100 for percent in percents], ACCURACY)
+    levels = F.percentile_approx("spend_cents", [percent / 100 for percent in percents], ACCURACY)
     return (
-        accounts.join(spend, "account_id")
+        accounts.join(purchase_totals(purchases), "account_id")
         .groupBy(F.coalesce("city", F.lit("unknown")).alias("city"))
         .agg(F.count("*").alias("buyers"), levels.alias("levels"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from traitmill import DEFAULT_AS_OF
 from traitmill.functions.text import email_key
 from traitmill.plans.privacy.consent import consenting_accounts
-from traitmill.plans.segments.matching import holdings, members
+from traitmill.plans.segments.matching import SOURCES, holdings, members
 from traitmill.sources.store import open_store, spread_for_writing
 from traitmill.sources.tables import read_tables
 
@@ -23,7 +23,7 @@ def segment_contact_export(
     Every segment with a contact gets a folder. No plain email is written anywhere, and the
     lists are published together once all are complete.
     """
-    tables = read_tables(spark, data_dir, "accounts", "tag_grants", "segment_rules", "consent_log")
+    tables = read_tables(spark, data_dir, *SOURCES, "consent_log")
     lists = spread_for_writing(contacts(*tables, as_of), "segment_id", "email_sha256")
     store = open_store(spark, out_dir)
     store.replace("contacts", lists, ["segment_id"], file_format="csv", header="true")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from traitmill.operators.joins import lookup_join
 from traitmill.sources.facts import in_force
 
+SOURCES = ("accounts", "tag_grants", "segment_rules")
+
 
 def holdings(accounts: DataFrame, grants: DataFrame, day: date) -> DataFrame:
     """One row per given account and `tag` that it holds on the day, the null tag included."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
-from traitmill.plans.segments.matching import holdings, members
+from traitmill.plans.segments.matching import SOURCES, holdings, members
 from traitmill.session import concurrently
 from traitmill.sources.scratch import materialize
 from traitmill.sources.store import open_store, spread_for_writing
@@ -21,7 +21,7 @@ def segment_membership(
     Returns the rows of `members`, which has a folder per segment. `sizes` lists every segment,
     empty ones included.
     """
-    accounts, grants, rules = read_tables(spark, data_dir, "accounts", "tag_grants", "segment_rules")
+    accounts, grants, rules = read_tables(spark, data_dir, *SOURCES)
     matched = materialize(members(holdings(accounts, grants, as_of), rules), "members")
     lists = spread_for_writing(matched, "segment_id", "account_id")
     store = open_store(spark, out_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
 from traitmill.functions.times import midnight, month_start
-from traitmill.plans.segments.matching import holdings, members
+from traitmill.plans.segments.matching import SOURCES, holdings, members
 from traitmill.sources.tables import read_tables
 
 
@@ -18,7 +18,7 @@ def segment_entries_exits(
 
     `since` is the date of the earlier run: by default, the first of the month before.
     """
-    tables = read_tables(spark, data_dir, "accounts", "tag_grants", "segment_rules")
+    tables = read_tables(spark, data_dir, *SOURCES)
     return movements(*tables, since or month_start(as_of, -1), as_of)
 
 

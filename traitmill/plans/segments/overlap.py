@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from traitmill import DEFAULT_AS_OF
 from traitmill.operators.grid import comparison_grid
 from traitmill.operators.hot_keys import salt
-from traitmill.plans.segments.matching import holdings, members
+from traitmill.plans.segments.matching import SOURCES, holdings, members
 from traitmill.sources.scratch import materialize
 from traitmill.sources.tables import read_tables
 
@@ -23,7 +23,7 @@ WORDS = 16
 
 def segment_overlap(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure the overlap of every two segments, to find audiences that are nearly the same."""
-    accounts, grants, rules = read_tables(spark, data_dir, "accounts", "tag_grants", "segment_rules")
+    accounts, grants, rules = read_tables(spark, data_dir, *SOURCES)
     return overlaps(members(holdings(accounts, grants, as_of), rules), rules)
 
 

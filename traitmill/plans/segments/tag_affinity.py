@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
-from traitmill.plans.segments.matching import holdings, members
+from traitmill.plans.segments.matching import SOURCES, holdings, members
 from traitmill.sources.tables import read_tables
 
 
@@ -14,7 +14,7 @@ def segment_tag_affinity(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Describe each segment by how common each tag is in it, compared with all accounts."""
-    accounts, grants, rules = read_tables(spark, data_dir, "accounts", "tag_grants", "segment_rules")
+    accounts, grants, rules = read_tables(spark, data_dir, *SOURCES)
     return tag_lifts(holdings(accounts, grants, as_of), rules)
 
 

@@ -1,6 +1,7 @@
 """Traits that describe an account by what it does and buys."""
 
 from traitmill.plans.traits.buying import purchase_traits
+from traitmill.plans.traits.funnel import shopping_funnel
 from traitmill.plans.traits.habits import activity_habits
 from traitmill.plans.traits.interests import category_interests
 from traitmill.plans.traits.keywords import search_keywords
@@ -20,4 +21,5 @@ __all__ = [
     "purchase_traits",
     "rfm_scores",
     "search_keywords",
+    "shopping_funnel",
 ]

@@ -36,11 +36,14 @@ def summarize_activity(events: DataFrame, as_of: date) -> DataFrame:
         )
         .withColumn("place", F.row_number().over(by_frequency))
     )
+    described = {
+        "last_seen_at": F.max("latest.occurred_at"),
+        "last_event_type": F.max_by("event_type", "latest"),
+        "top_event_types": list_by_place("event_type", where=F.col("place") <= TOP_TYPES),
+    }
     summary = by_type.groupBy("account_id").agg(
         *[F.sum(name).alias(name) for name in counts],
-        F.max("latest.occurred_at").alias("last_seen_at"),
-        F.max_by("event_type", "latest").alias("last_event_type"),
-        list_by_place("event_type", where=F.col("place") <= TOP_TYPES).alias("top_event_types"),
+        *[value.alias(name) for name, value in described.items()],
     )
     devices = (
         events.where((F.col("occurred_at") < midnight(as_of)) & (F.col("device_id") != ""))
@@ -50,5 +53,5 @@ def summarize_activity(events: DataFrame, as_of: date) -> DataFrame:
     return (
         summary.join(devices, "account_id", "left")
         .fillna(0, "devices")
-        .select("account_id", *counts, "devices", "last_seen_at", "last_event_type", "top_event_types")
+        .select("account_id", *counts, "devices", *described)
     )

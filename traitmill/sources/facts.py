@@ -53,6 +53,14 @@ def paid_purchases(
     return paid.select("purchase_id", "account_id", *columns).distinct()
 
 
+def purchase_totals(purchases: DataFrame, before: date | None = None) -> DataFrame:
+    """Each buyer's number of paid `purchases` and their `spend_cents`."""
+    paid = paid_purchases(purchases, "amount_cents", before=before)
+    return paid.groupBy("account_id").agg(
+        F.count("*").alias("purchases"), F.sum("amount_cents").alias("spend_cents")
+    )
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add `category` to the rows whose product is listed with one, and leave out the others."""
     listed = products.where(F.col("category").isNotNull()).select("product_id", "category")
@@ -77,11 +85,6 @@ def in_force(day: date) -> Column:
     return (F.col("valid_from") <= moment) & (open_ended | (F.col("valid_to") > moment))
 
 
-def held_tags(grants: DataFrame, day: date) -> DataFrame:
-    """Each `account_id` and `tag` with a grant in force on `day`, once."""
-    return grants.where(in_force(day)).select("account_id", "tag").distinct()
-
-
 def erased_accounts(consent: DataFrame) -> DataFrame:
     """Each `account_id` that ever asked to be erased, once."""
     return consent.where(F.col("decision") == "erase").select("account_id").distinct()

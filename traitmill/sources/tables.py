@@ -1,7 +1,7 @@
 """Reading and checking the source tables, which lie in one folder as `<name>.parquet`."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ def check_sources(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
     problems = [problem for table in tables for problem in _misfits(spark, data_dir, table)]
     if not problems:
         gaps = [_columns_with_nulls(read_table(spark, data_dir, table), table) for table in tables]
-        found = reduce(DataFrame.union, gaps).distinct().collect()
+        found = stacked(*gaps).distinct().collect()
         problems = sorted(f"{row.column} holds nulls" for row in found)
     if problems:
         raise SourceError("; ".join(problems))
@@ -66,3 +66,8 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name. A column that a table lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

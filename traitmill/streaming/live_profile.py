@@ -23,7 +23,8 @@ def stream_live_profile(
 ) -> DataFrame:
     """Keep each account's latest action, platform, search and open cart, from the event stream."""
     store = open_store(spark, out_dir)
-    drain(store, latest_actions(read_feed(store, data_dir, "activity_log", batches)), upsert_profiles)
+    events = read_feed(store, data_dir, "activity_log", batches)
+    drain(store, latest_actions(events), upsert_profiles)
     return store.read(TABLE)
 
 
