@@ -5,7 +5,7 @@ import pytest
 
 from tests.messy import messy_rows
 from tests.tables import write_tables
-from traitmill.operators import hot_keys, joins
+from traitmill.operators import hot_keys
 from traitmill.session import build_session
 from traitmill.sources.store import Store
 
@@ -56,10 +56,12 @@ def out(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
+def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths of large ones: keys are hot, and lookups too big."""
     monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture

@@ -58,11 +58,11 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
     assert len({task for key, task in joined.select("key", "task").collect() if key == 0}) > 1
 
 
-def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch, capsys):
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, request, capsys):
     table = materialize(spark.range(1000).toDF("key"), "keys")
     joins.lookup_join(skewed, table, ["key"]).explain(extended=True)
     assert "strategy=broadcast" in capsys.readouterr().out
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    request.getfixturevalue("as_if_large")
     joins.lookup_join(skewed, table, ["key"]).explain(extended=True)
     assert "strategy=broadcast" not in capsys.readouterr().out
 

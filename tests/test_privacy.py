@@ -1,6 +1,7 @@
 """Consent and erasure."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import at, rows_of, write_file
 from traitmill.plans.privacy import consent_state, erasure_apply
@@ -85,3 +86,16 @@ def test_no_audit_is_written_while_a_copy_holds_erased_data(spark, shop, out):
     with pytest.raises(ErasureIncomplete, match="accounts"):
         erasure_apply(spark, shop, out)
     assert not Store(spark, out).has("erasure_audit")
+
+
+def test_copies_keep_their_folders_and_undeclared_columns(spark, shop, tmp_path, out):
+    source = str(tmp_path / "source")
+    for name in (*TABLES, "consent_log"):
+        rows, folder = read_table(spark, shop, name), table_path(source, name)
+        if name == "activity_log":
+            rows = rows.withColumn("note", F.lit("kept"))
+            folder += "/received_on=2024-01-01"
+        rows.write.parquet(folder)
+    erasure_apply(spark, source, out)
+    copy = spark.read.parquet(f"{table_path(out, 'activity_log')}/received_on=2024-01-01")
+    assert rows_of(copy, "event_id", "note") == [(2, "kept"), (4, "kept")]

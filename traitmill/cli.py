@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -16,6 +17,8 @@ _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("traitmill").setLevel(logging.INFO)
     spark = build_session(f"traitmill {name}", options.pop("local_cores"))
     job = JOBS[name]
     if "out_dir" in inspect.signature(job).parameters:

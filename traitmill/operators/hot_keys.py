@@ -10,15 +10,16 @@ from traitmill.session import shuffle_tasks
 MIN_HOT_ROWS = 5_000
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+def is_hot(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
     """A condition that holds for the keys with most of these rows, in any table with such keys.
 
     It names at most as many keys as a shuffle has tasks, so no other key has more than one
     task's fair share of the rows. The rows are counted now, and the answer stays the same
-    however often Spark has to compute a later stage.
+    however often Spark has to compute a later stage. A row may stand for `weight` rows.
     """
     key = F.xxhash64(*keys)
-    large = rows.groupBy(key).count().where(F.col("count") >= MIN_HOT_ROWS)
+    sizes = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("count"))
+    large = sizes.where(F.col("count") >= MIN_HOT_ROWS)
     hottest = large.orderBy(F.desc("count")).take(shuffle_tasks(rows.sparkSession))
     return key.isin([row[0] for row in hottest]) if hottest else F.lit(False)
 

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from traitmill.operators.hot_keys import is_hot, salt
 from traitmill.session import shuffle_tasks
 
-# A lookup table is broadcast only while its files are no larger than this.
-BROADCAST_BYTES = 16 * 2**20
-
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a stored table: by broadcast if its files are small, else salted.
 
-    `how` is an inner or any left join. A table of unknown size counts as large.
+    Small means within `spark.sql.autoBroadcastJoinThreshold`, and a table of unknown size is
+    not. `how` is an inner or any left join.
     """
-    if _planned_bytes(table) <= BROADCAST_BYTES:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
@@ -29,7 +27,8 @@ def salted_join(
 ) -> DataFrame:
     """Join rows to a table of any size, spreading the rows of hot keys over all tasks.
 
-    Only the table's rows for these keys are copied. `how` is an inner or any left join.
+    Only the table's rows for these keys are copied. The rows are computed one more time, to
+    count their keys. `how` is an inner or any left join.
     """
     # Both sides must agree on which keys are hot, and equal numbers hash alike only in one type.
     shared = rows.select(*keys).union(table.select(*keys)).schema
@@ -43,5 +42,6 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _planned_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_small(table: DataFrame) -> bool:
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -29,7 +29,7 @@ def likely_duplicates(accounts: DataFrame) -> DataFrame:
     people = materialize(_comparable(accounts), "comparable-accounts")
     names = people.groupBy(*BLOCK, "name").count()
     repeated = names.where(F.col("count") > 1).select(*BLOCK, "name", "name", F.lit(0))
-    name_pairs = close_texts(names, BLOCK, "name").union(repeated)
+    name_pairs = materialize(close_texts(names, BLOCK, "name").union(repeated), "name-pairs")
 
     def with_accounts(pairs: DataFrame, side: str) -> DataFrame:
         bearers = people.withColumnsRenamed({"name": f"text_{side}", "account_id": side})

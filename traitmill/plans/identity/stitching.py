@@ -11,7 +11,7 @@ from traitmill.operators.joins import lookup_join
 from traitmill.operators.running import max_so_far, min_from_here, running
 from traitmill.plans.identity.persons import MAX_SHARERS
 from traitmill.sources.scratch import materialize
-from traitmill.sources.tables import read_table
+from traitmill.sources.tables import read_table, stacked
 
 MAX_DISTANCE = timedelta(days=30)
 
@@ -28,54 +28,53 @@ def stitch(events: DataFrame) -> DataFrame:
     then to the lower id.
     """
     signed_out = F.col("account_id").isNull()
-    timeline = materialize(_timeline(events), "device-timeline")
+    devices = materialize(_devices_to_search(events), "devices")
+    hot = is_hot(devices, ["device_id"], weight="events")
+    timed = events.select("device_id", "account_id", "event_id", "occurred_at")
+    timeline = lookup_join(timed, devices, ["device_id"], "left_semi")
+    timeline = timeline.where(~hot).union(timeline.where(hot).distinct())
+
     sighting = F.when(~signed_out, F.struct("instant", "event_id", "account_id"))
     neighbours = running(
-        timeline,
+        timeline.withColumn("instant", micros("occurred_at")),
         keys=["device_id"],
         order=["instant"],
-        chunk=F.when(is_hot(timeline, ["device_id"]), slice_number("instant")),
-        measures={"before": max_so_far(sighting), "after": min_from_here(sighting)},
+        chunk=F.when(hot, slice_number("instant")),
+        measures={"before": max_so_far(_id_inverted(sighting)), "after": min_from_here(sighting)},
     )
-
-    def offer(side: str) -> Column:
-        distance = F.abs(F.col(f"{side}.instant") - F.col("instant"))
-        in_reach = distance <= MAX_DISTANCE // MICROSECOND
-        return F.when(in_reach, F.struct(distance.alias("distance"), F.col(side).alias("sighting")))
-
-    nearest = F.least(offer("before"), offer("after"))["sighting"]
-    matches = neighbours.where(signed_out).select(
-        "event_id",
-        nearest["account_id"].alias("account_id"),
-        nearest["event_id"].alias("matched_event_id"),
+    nearest = F.least(_offer(_id_inverted(F.col("before"))), _offer(F.col("after")))["sighting"]
+    match = {"account_id": nearest["account_id"], "matched_event_id": nearest["event_id"]}
+    matches = neighbours.where(signed_out).withColumns(match).select("event_id", *match)
+    return (
+        stacked(matches, events.where(signed_out).select("event_id"))
+        .groupBy("event_id")
+        .agg(*[F.max(name).alias(name) for name in match])
     )
-    return events.where(signed_out).select("event_id").distinct().join(matches, "event_id", "left")
 
 
-def _timeline(events: DataFrame) -> DataFrame:
-    """A row for each signed-out event, and one for each instant at which somebody was signed in.
-
-    Only private devices that have events of both kinds are worth searching.
-    """
-    signed_out = F.col("account_id").isNull()
-    on_device = events.where(F.col("device_id") != "").select(
-        "device_id", "account_id", "event_id", "occurred_at"
-    )
-    devices = (
-        on_device.select("device_id", "account_id")
-        .distinct()
-        .groupBy("device_id")
-        .agg((F.max(signed_out) & F.count("account_id").between(1, MAX_SHARERS)).alias("worth"))
-        .where("worth")
-    )
+def _devices_to_search(events: DataFrame) -> DataFrame:
+    """The private devices that have both signed-in and signed-out `events`."""
     return (
-        lookup_join(on_device, materialize(devices, "devices"), ["device_id"], "left_semi")
-        .groupBy("device_id", "occurred_at", F.when(signed_out, F.col("event_id")))
-        .agg(F.min("event_id").alias("event_id"), F.min_by("account_id", "event_id").alias("user"))
-        .select(
-            "device_id",
-            micros("occurred_at").alias("instant"),
-            "event_id",
-            F.col("user").alias("account_id"),
+        events.where(F.col("device_id") != "")
+        .groupBy("device_id", "account_id")
+        .count()
+        .groupBy("device_id")
+        .agg(
+            F.sum("count").alias("events"),
+            F.count("account_id").alias("accounts"),
+            F.max(F.isnull("account_id")).alias("has_signed_out"),
         )
+        .where(F.col("has_signed_out") & F.col("accounts").between(1, MAX_SHARERS))
+        .select("device_id", "events")
     )
+
+
+def _id_inverted(sighting: Column) -> Column:
+    """Makes the lowest id the greatest of the sightings at one instant, or undoes that."""
+    return sighting.withField("event_id", F.bitwise_not(sighting["event_id"]))
+
+
+def _offer(sighting: Column) -> Column:
+    distance = F.abs(sighting["instant"] - F.col("instant"))
+    in_reach = distance <= MAX_DISTANCE // MICROSECOND
+    return F.when(in_reach, F.struct(distance.alias("distance"), sighting.alias("sighting")))

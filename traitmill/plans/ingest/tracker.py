@@ -41,9 +41,7 @@ def tracker_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def load_lines(store: Store, lines: DataFrame) -> None:
     """Commit the new lines. Of the valid lines for an event, the first to arrive is accepted."""
     resumed = store.has("lines")
-    if resumed:
-        lines = lines.join(store.read("lines"), "line_id", "left_anti")
-    parsed = materialize(parse_lines(lines), "parsed-lines")
+    parsed = materialize(parse_lines(store.unseen("lines", lines, "line_id")), "parsed-lines")
     if resumed and parsed.isEmpty():
         return
 

@@ -11,6 +11,7 @@ from traitmill.operators.joins import lookup_join
 from traitmill.session import concurrently
 from traitmill.sources import files
 from traitmill.sources.facts import erased_accounts
+from traitmill.sources.schemas import ARRIVAL_DAY
 from traitmill.sources.scratch import materialize, output_folder
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_table, small_table, stacked, table_path
@@ -53,8 +54,10 @@ def erasure_apply(
     )
 
     def write_copy(name: str) -> None:
-        cleaned = _cleaned(name, sources[name], erased, devices)
-        files.write_once(spark, cleaned.write, table_path(out_dir, name))
+        # Read as stored, so that the copy also keeps the columns which no job knows about.
+        cleaned = _cleaned(name, spark.read.parquet(table_path(data_dir, name)), erased, devices)
+        writer = cleaned.write.partitionBy([ARRIVAL_DAY] if ARRIVAL_DAY in cleaned.columns else [])
+        files.write_once(spark, writer, table_path(out_dir, name))
 
     concurrently(spark, *[partial(write_copy, name) for name in TABLES])
     copies = {name: read_table(spark, out_dir, name) for name in TABLES}

@@ -2,6 +2,7 @@
 
 A load is one or more whole days of arrival. Copies of an event are equal in their arrival time
 too, so they fall into one load, and remembering the loaded days is enough to count each once.
+If the log has a folder for each day of arrival, those of other days are not even opened.
 """
 
 import math
@@ -15,15 +16,13 @@ from pyspark.sql import functions as F
 from traitmill.functions.aggregates import total
 from traitmill.functions.times import day_of
 from traitmill.sources.facts import account_events
+from traitmill.sources.schemas import ARRIVAL_DAY
 from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Store, open_store
 from traitmill.sources.tables import read_table
 
 TABLE = "activity_totals"
 
-# If the log is divided into folders `received_on=<date>`, those of other days are not opened.
-ARRIVAL_DAY = "received_on"
-
 # How each column of a load's totals is combined with the stored one.
 COMBINED = {
     "events": operator.add,

@@ -91,7 +91,7 @@ def _problem() -> Column:
 
 
 def _within(time: str, days: int | None, as_of: date) -> Column:
-    """A filter that spares the scan all history beyond the longest window."""
+    """A filter that keeps history beyond the longest window out of the shuffles."""
     days = min(days or 0, (as_of - date.min).days)
     return F.col(time) >= midnight(as_of - timedelta(days=days))
 

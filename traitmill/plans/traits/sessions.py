@@ -22,9 +22,13 @@ def account_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def sessions(events: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """One row per session, with its span, its size, how it began and whether it converted."""
     hot = is_hot(events.dropna(subset="account_id"), ["account_id"])
-    distinct = account_events(events, "occurred_at", "event_type", "product_id")
-    ordinary = _numbered(distinct.where(~hot), "occurred_at", "occurred_at", gap)
-    return _summaries(ordinary).union(_summaries(_numbered_by_slice(distinct.where(hot), gap)))
+    columns = ("occurred_at", "event_type", "product_id")
+    # One shuffle serves every step for the ordinary accounts.
+    ordinary = account_events(events.where(~hot).repartition("account_id"), *columns)
+    busy = account_events(events.where(hot), *columns)
+    return _summaries(_numbered(ordinary, "occurred_at", "occurred_at", gap)).union(
+        _summaries(_numbered_by_slice(busy, gap))
+    )
 
 
 def _numbered(spans: DataFrame, start: str, end: str, gap: timedelta) -> DataFrame:

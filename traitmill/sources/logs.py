@@ -1,6 +1,6 @@
 """Feeding an append-only log into a store, each record exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +27,10 @@ def merge_log(
     Copies of a record that arrive together are in the same batch.
     """
     if store.has(MERGED_IDS):
-        unseen = log.distinct().join(store.read(MERGED_IDS), id_column, "left_anti")
-        log = materialize(unseen, "unseen-records")
+        log = materialize(store.unseen(MERGED_IDS, log.distinct(), id_column), "unseen-records")
         if log.isEmpty():
             return
-    number = batch_number(log, F.col(id_column), batches)
-    for batch in (log.where(number == wanted) for wanted in range(batches)):
+    for batch in _in_batches(log, F.col(id_column), batches):
         concurrently(
             store.spark,
             partial(merge, store, batch),
@@ -41,11 +39,11 @@ def merge_log(
         store.commit()
 
 
-def batch_number(rows: DataFrame, order: Column, batches: int) -> Column:
-    """Number the rows' batches from 0, about equal in size and ascending in a numeric `order`."""
-    number = F.lit(0)
+def _in_batches(rows: DataFrame, order: Column, batches: int) -> Iterator[DataFrame]:
+    """Cut the rows into ranges of about equal size, which a scan can read one by one."""
     if batches > 1:
         shares = [part / batches for part in range(1, batches)]
         for cut in rows.agg(F.percentile_approx(order, shares, 100 * batches)).first()[0] or []:
-            number += (order > cut).cast("int")
-    return number
+            yield rows.where(order <= cut)
+            rows = rows.where(order > cut)
+    yield rows

@@ -119,6 +119,9 @@ REQUIRED = {
     "segment_rules": ("segment_id", "segment_name"),
 }
 
+# `activity_log` may be divided into folders `received_on=<date>`, which adds this column.
+ARRIVAL_DAY = "received_on"
+
 
 def ddl(table: str) -> str:
     """The table's schema in the form that readers take."""

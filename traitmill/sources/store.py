@@ -9,6 +9,7 @@ One job at a time may write to a folder, and it writes a table at most once per
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -21,6 +22,8 @@ from traitmill.session import shuffle_tasks
 from traitmill.sources import files
 from traitmill.sources.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 # An upsert writes only the changed rows, until a table has this many versions to read through.
 MAX_VERSIONS = 16
 
@@ -108,12 +111,14 @@ class Store:
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], days: Days = ALL_DAYS
     ) -> None:
-        """Insert the rows, replacing those with equal keys."""
+        """Insert the rows, replacing those with equal keys.
+
+        A table that is written by `days` is never compacted, since old days drop out of sight.
+        """
         self.append(table, rows, days=days)
         self._tables[table]["keys"] = list(keys)
-        if len(self._tables[table]["versions"]) > MAX_VERSIONS:
-            firsts, lasts = zip(*self._tables[table]["versions"].values())
-            self.replace(table, self.read(table), days=(min(firsts), max(lasts)))
+        if days == ALL_DAYS and len(self.locations(table)) > MAX_VERSIONS:
+            self.replace(table, self.read(table))
 
     def merge(
         self,
@@ -149,6 +154,7 @@ class Store:
         file = f"{self.folder}/_commits/{state['number']:08d}.json"
         files.create_text(self.spark, file, json.dumps(state, indent=1))
         self.commits += 1
+        log.info("commit %d in %s: %s", self.commits, self.folder, ", ".join(self._tables))
 
     def _new_version(self) -> str:
         # The random part keeps a rerun clear of whatever a failed run left behind.

@@ -55,7 +55,6 @@ def _misfits(spark: SparkSession, data_dir: str, table: str) -> list[str]:
 
 
 def _columns_with_nulls(rows: DataFrame, table: str) -> DataFrame:
-    # The filter reaches Parquet, whose null counts let it skip sound row groups unread.
     broken = reduce(lambda a, b: a | b, (F.col(name).isNull() for name in REQUIRED[table]))
     names = [F.when(F.col(name).isNull(), f"{table}.{name}") for name in REQUIRED[table]]
     return rows.where(broken).select(F.explode(F.array_compact(F.array(*names))).alias("column"))
