@@ -14,7 +14,7 @@ from traitmill.functions.times import MICROSECOND, micros, slice_number
 from traitmill.operators.hot_keys import is_hot
 from traitmill.operators.periods import merge_periods
 from traitmill.operators.running import running, sum_so_far
-from traitmill.sources.facts import account_events, lasts
+from traitmill.sources.facts import lasts
 from traitmill.sources.tables import read_tables, stacked
 
 EVENT_WINDOW = timedelta(days=7)
@@ -33,44 +33,47 @@ def profile_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_at_purchase(purchases: DataFrame, events: DataFrame, grants: DataFrame) -> DataFrame:
     """One row per purchase by an account, of any status. Only paid ones count as earlier."""
-    paid_cents = F.when(F.col("status") == "paid", F.col("amount_cents")).alias("paid_cents")
-    orders = (
-        purchases.where(F.col("account_id").isNotNull())
-        .select("purchase_id", "account_id", micros("ordered_at").alias("instant"), paid_cents)
-        .distinct()
-    )
-    payments = orders.where(F.col("paid_cents").isNotNull()).select(
+    tables = [rows.dropna(subset="account_id") for rows in (purchases, events, grants)]
+    hot = is_hot(stacked(*[rows.select("account_id") for rows in tables]), ["account_id"])
+    # One shuffle serves both the removal of copies and the sums for the ordinary accounts.
+    ordinary = _spells(*[rows.where(~hot) for rows in tables], hot=False).repartition("account_id")
+    busy = _spells(*[rows.where(hot) for rows in tables], hot=True)
+    return _figures(ordinary, F.lit(None)).union(_figures(busy, slice_number("instant")))
+
+
+def _spells(purchases: DataFrame, events: DataFrame, grants: DataFrame, hot: bool) -> DataFrame:
+    """Rows that add to a figure from `start` until `end`, and rows that ask for a `purchase_id`."""
+    ordered, one = micros("ordered_at"), F.lit(1)
+    questions = purchases.select("account_id", "purchase_id", ordered.alias("start"))
+    payments = purchases.where(F.col("status") == "paid").select(
         "account_id",
-        (F.col("instant") + 1).alias("instant"),
-        F.lit(1).alias("earlier_purchases"),
-        F.col("paid_cents").alias("earlier_spend_cents"),
+        F.col("purchase_id").alias("source_id"),
+        (ordered + 1).alias("start"),
+        one.alias("earlier_purchases"),
+        F.col("amount_cents").alias("earlier_spend_cents"),
     )
-    visible = account_events(
-        events,
-        (micros(F.greatest("occurred_at", "received_at")) + 1).alias("known"),
-        (micros("occurred_at") + EVENT_WINDOW // MICROSECOND + 1).alias("stale"),
-    ).where(F.col("known") < F.col("stale"))
-    owners = [rows.select("account_id").dropna() for rows in (purchases, events, grants)]
-    hot = is_hot(stacked(*owners), ["account_id"])
-    held = merge_periods(grants.where(lasts()), ["account_id", "tag"], hot)
-
-    timeline = stacked(
-        orders.drop("paid_cents"),
-        payments,
-        _steps(visible, "events_7d", F.col("known"), F.col("stale")),
-        _steps(held, "tags_held", micros("valid_from"), micros("valid_to")),
+    known_events = events.select(
+        "account_id",
+        F.col("event_id").alias("source_id"),
+        (micros(F.greatest("occurred_at", "received_at")) + 1).alias("start"),
+        (micros("occurred_at") + EVENT_WINDOW // MICROSECOND + 1).alias("end"),
+        one.alias("events_7d"),
     )
-    figures = running(
-        timeline,
-        keys=["account_id"],
-        order=["instant"],
-        chunk=F.when(hot, slice_number("instant")),
-        measures={figure: sum_so_far(figure) for figure in FIGURES},
+    held_tags = merge_periods(grants.where(lasts()), ["account_id", "tag"], F.lit(hot)).select(
+        "account_id",
+        "tag",
+        micros("valid_from").alias("start"),
+        micros("valid_to").alias("end"),
+        one.alias("tags_held"),
     )
-    return figures.dropna(subset="purchase_id").select("purchase_id", "account_id", *FIGURES)
+    return stacked(questions, payments, known_events, held_tags)
 
 
-def _steps(rows: DataFrame, figure: str, start: Column, end: Column) -> DataFrame:
-    """Raise a figure by one for each row from `start` until `end`; for good if that is null."""
-    steps = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", figure)
-    return rows.select("account_id", steps).where(F.col("instant").isNotNull())
+def _figures(spells: DataFrame, chunk: Column) -> DataFrame:
+    # An event that arrives when its week is over ends as it starts, and so never counts.
+    end = F.when(F.col("end") < F.col("start"), F.col("start")).otherwise(F.col("end"))
+    edges = F.stack(F.lit(2), "start", F.lit(1), end, F.lit(-1)).alias("instant", "sign")
+    steps = spells.distinct().select("*", edges).dropna(subset="instant")
+    sums = {figure: sum_so_far(F.col(figure) * F.col("sign")) for figure in FIGURES}
+    answers = running(steps, ["account_id"], ["instant"], chunk, sums).dropna(subset="purchase_id")
+    return answers.select("purchase_id", "account_id", *FIGURES)

@@ -29,11 +29,19 @@ def habits(events: DataFrame, as_of: date) -> DataFrame:
         "platform": F.col("context.platform"),
         "day": day_of("occurred_at"),
     }
+    # With at most 24 rows per day and platform left, even the busiest account fits into one task.
+    hourly = (
+        account_events(events, *[value.alias(name) for name, value in facets.items()], before=as_of)
+        .groupBy("account_id", *facets)
+        .count()
+        .repartition("account_id")
+    )
     # Each row of counts is about one facet, and has null in the two others.
+    one_each = [F.col(name) if name == own else F.lit(None) for own in facets for name in facets]
     counts = (
-        account_events(events, *[value.alias(name) for name, value in facets.items()], before=as_of)
-        .groupingSets([["account_id", name] for name in facets], "account_id", *facets)
-        .agg(F.count("*").alias("events"))
+        hourly.select("account_id", "count", F.stack(F.lit(len(facets)), *one_each).alias(*facets))
+        .groupBy("account_id", *facets)
+        .agg(F.sum("count").alias("events"))
         .withColumn("age", days_before(as_of, "day"))
     )
 
