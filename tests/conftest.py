@@ -2,6 +2,7 @@ import os
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.messy import messy_rows
 from tests.tables import write_tables
@@ -64,6 +65,19 @@ def as_if_large(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """A list that receives every DataFrame which is written anywhere."""
+    frames, create = [], DataFrameWriter.__init__
+
+    def record_and_create(writer, frame):
+        frames.append(frame)
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_and_create)
+    return frames
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Runs a job that is stopped just before, or just after, one of its commits."""

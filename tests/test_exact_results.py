@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.plans import assert_distributed
 from traitmill.jobs import JOBS
 from traitmill.plain_sql import plain_sql
 
@@ -10,8 +11,10 @@ EXACT = [pytest.param(job, id=name) for name, job in JOBS.items() if plain_sql(j
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_on_the_sample_tables(spark, sample, job):
-    assert_matches_sql(job(spark, sample("sf0.001")), plain_sql(job), sample("sf0.001"))
+def test_on_the_sample_tables(spark, sample, written, job):
+    result = job(spark, sample("sf0.001"))
+    assert_matches_sql(result, plain_sql(job), sample("sf0.001"))
+    assert_distributed(result, *written)
 
 
 @pytest.mark.parametrize("job", EXACT)

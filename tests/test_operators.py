@@ -8,6 +8,7 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import plan_of
 from tests.tables import rows_of
 from traitmill.operators import joins
 from traitmill.operators.components import connected_components
@@ -32,7 +33,7 @@ def chance():
 def skewed(spark):
     """30,000 rows, a third of them with the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(30_000).withColumn("key", key)
+    return spark.range(0, 30_000, numPartitions=8).withColumn("key", key)
 
 
 def minute(number: int) -> datetime:
@@ -52,19 +53,19 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     )
 
 
-def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
-    table = spark.range(30_000).toDF("key").hint("merge")
-    joined = joins.salted_join(skewed, table, ["key"]).withColumn("task", F.spark_partition_id())
-    assert len({task for key, task in joined.select("key", "task").collect() if key == 0}) > 1
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, columns):
+    table = spark.range(100_000).toDF("key").hint("merge")
+    joined = joins.salted_join(skewed.select(*columns), table, ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in tasks if key == 0}) > 1
 
 
-def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, request, capsys):
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, skewed, request):
     table = materialize(spark.range(1000).toDF("key"), "keys")
-    joins.lookup_join(skewed, table, ["key"]).explain(extended=True)
-    assert "strategy=broadcast" in capsys.readouterr().out
+    assert "Broadcast" in plan_of(joins.lookup_join(skewed, table, ["key"]))
     request.getfixturevalue("as_if_large")
-    joins.lookup_join(skewed, table, ["key"]).explain(extended=True)
-    assert "strategy=broadcast" not in capsys.readouterr().out
+    assert "Broadcast" not in plan_of(joins.lookup_join(skewed, table, ["key"]))
 
 
 def test_small_groups_are_kept_whole_up_to_the_limit(spark):
@@ -174,8 +175,8 @@ def test_ranks_run_through_all_ranges(skewed):
 def test_merged_periods_cover_the_same_minutes(spark, chance, hot):
     rows = []
     for _ in range(300):
-        start = chance.randrange(500)
-        rows.append((chance.randrange(4), start, start + chance.choice([1, 1, 1, 2, 3, 5, 35])))
+        start, length = chance.randrange(500), chance.choice([1, 2, 3, 5] * 9 + [35, 70])
+        rows.append((chance.randrange(4), start, start + length))
     expected = []
     for key in range(4):
         covered = {at for own, start, end in rows if own == key for at in range(start, end)}

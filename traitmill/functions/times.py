@@ -11,8 +11,8 @@ MICROSECOND = timedelta(microseconds=1)
 EPOCH = date(1970, 1, 1)
 
 # Windows over a key's history work on slices of this length. A visit usually fits into one,
-# and even an account that never pauses has only some 50,000 of them a year.
-SLICE = timedelta(minutes=10)
+# and even an account that never pauses has only some 17,500 of them a year.
+SLICE = timedelta(minutes=30)
 
 
 def midnight(day: date) -> Column:

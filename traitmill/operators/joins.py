@@ -35,10 +35,12 @@ def salted_join(
     typed = {key.name: F.col(key.name).cast(key.dataType) for key in shared}
     rows, table = rows.withColumns(typed), table.withColumns(typed)
 
-    hot = is_hot(rows, keys)
-    last_salt = F.when(hot, shuffle_tasks(rows.sparkSession) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(hot, salt(rows, rows.columns)).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    hot, tasks = is_hot(rows, keys), shuffle_tasks(rows.sparkSession)
+    # Copies of one row differ only in the partition that holds them.
+    own_salt = (salt(rows, rows.columns) + F.spark_partition_id()) % tasks
+    all_salts = F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(hot, own_salt).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(all_salts))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -92,9 +92,9 @@ def value_positions(
     One row per group and `value`: `below` counts the rows with a lower value, `up_to` those
     with this value too, and `group_size` all of them. If `hot` is given, other groups stay whole.
     """
-    # Some 4,000 chunks for each doubling, so both chunks and their number stay small.
+    # With 256 chunks for each doubling, both the chunks and their number stay small.
     size = F.abs(F.col(value).cast("double"))
-    chunk = F.floor(F.signum(value) * F.log2(size + 1) * 4096)
+    chunk = F.floor(F.signum(value) * F.log2(size + 1) * 256)
     chunk = chunk if hot is None else F.when(hot, chunk)
     counts = rows.groupBy(*keys, value).count()
     return running(counts, keys, [value], chunk, {"up_to": sum_so_far("count")}).select(

@@ -68,7 +68,7 @@ def erasure_apply(
 def _erased_devices(links: DataFrame, erased: DataFrame) -> DataFrame:
     """The devices that only erased accounts used, whose signed-out events are theirs too."""
     users = links.where((F.col("id_type") == "device") & (F.col("id_value") != ""))
-    users = users.select(F.col("id_value").alias("device_id"), "account_id")
+    users = users.select(F.col("id_value").alias("device_id"), "account_id").distinct()
     return (
         lookup_join(users, erased, ["account_id"], "left")
         .groupBy("device_id")

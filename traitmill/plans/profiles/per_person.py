@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
 from traitmill.functions.aggregates import latest_value, total
+from traitmill.operators.joins import lookup_join
 from traitmill.plans.identity.automation import flag_accounts
 from traitmill.plans.identity.persons import private_identifiers, resolve_persons
 from traitmill.plans.profiles.full_build import activity_totals
@@ -42,7 +43,7 @@ def roll_up(
     excluded = flagged.select("account_id").union(erased_accounts(consent))
     personal = accounts.join(excluded, "account_id", "left_anti")
     personal = materialize(personal.select("account_id", "created_at", "city"), "personal-accounts")
-    identifiers = private_identifiers(links).join(personal, "account_id", "left_semi")
+    identifiers = lookup_join(private_identifiers(links), personal, ["account_id"], "left_semi")
     return (
         resolve_persons(personal, identifiers)
         .join(activity_totals(events, as_of), "account_id", "left")
