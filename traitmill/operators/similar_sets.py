@@ -9,7 +9,7 @@ Where many sets are alike, their buckets are crowded. A set then first meets a f
 mates, and ever more of them only while it lacks neighbours, until it has met them all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.operators.groups import top_per_group
@@ -22,6 +22,7 @@ LAYOUT = (3, 64)
 LAYOUT_FOR_MANY = (4, 128)
 MANY_ITEMS = 200_000_000
 
+BANDS_PER_ROW = 8
 BITMAP_WORDS = 4
 SETS_PER_PART = 10_000
 
@@ -71,26 +72,34 @@ def _filed(items: DataFrame, min_size: int, bins: int, bands: int) -> DataFrame:
         f"word_{index}": F.when(F.shiftright(position, 6) == index, bit).otherwise(0)
         for index in range(BITMAP_WORDS)
     }
-    draw = F.col("draw")
-    least = [F.min(F.when(F.pmod(draw, F.lit(bins)) == index, draw)) for index in range(bins)]
+    first_bands = F.sequence(F.lit(0), F.lit(bands - 1), F.lit(BANDS_PER_ROW))
+    draws = {f"draw_{n}": F.xxhash64("item", F.col("first_band") + n) for n in range(BANDS_PER_ROW)}
     return (
         items.repartition(shuffle_tasks(items.sparkSession), "owner")
         .sortWithinPartitions("owner")
         .withColumns(words)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumn("draw", F.xxhash64("band", "item"))
-        .groupBy("owner", "band")
+        .withColumn("first_band", F.explode(first_bands))
+        .withColumns(draws)
+        .groupBy("owner", "first_band")
         .agg(
-            F.xxhash64(*least).alias("bucket"),
-            sum(value.isNotNull().cast("int") for value in least).alias("filled_bins"),
+            F.array(*[_bucket(F.col(draw), bins) for draw in draws]).alias("buckets"),
             F.count("*").alias("size"),
             *[F.bit_xor(word).alias(word) for word in words],
         )
-        .where((F.col("size") >= min_size) & (F.col("filled_bins") > 1))
-        .drop("filled_bins")
+        .where(F.col("size") >= min_size)
+        .select("*", F.posexplode("buckets").alias("offset", "bucket"))
+        .withColumn("band", F.col("first_band") + F.col("offset"))
+        .select("owner", "band", "bucket", "size", *words)
+        .dropna(subset="bucket")
     )
 
 
+def _bucket(draw: Column, bins: int) -> Column:
+    """A hash of a set's least draw in each bin, or null if a single item would decide it."""
+    least = [F.min(F.when(F.pmod(draw, F.lit(bins)) == index, draw)) for index in range(bins)]
+    return F.when(sum(value.isNotNull().cast("int") for value in least) > 1, F.xxhash64(*least))
+
+
 def _candidates(seeking: DataFrame, mates: DataFrame) -> DataFrame:
     """The bucket mates whose sizes and bitmaps allow them to be similar."""
     parts = F.ceil(F.col("crowd") / SETS_PER_PART)

@@ -39,7 +39,10 @@ def tracker_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def load_lines(store: Store, lines: DataFrame) -> None:
-    """Commit the new lines. Of the valid lines for an event, the first to arrive is accepted."""
+    """Commit the new lines. Of the valid lines for an event, the first to arrive is accepted.
+
+    What an earlier run accepted is never taken back, since others may have read it.
+    """
     resumed = store.has("lines")
     parsed = materialize(parse_lines(store.unseen("lines", lines, "line_id")), "parsed-lines")
     if resumed and parsed.isEmpty():

@@ -8,7 +8,7 @@ account's categories or the chart of the whole catalogue, and no others need to
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_MONTH
@@ -50,10 +50,9 @@ def recommend(events: DataFrame, products: DataFrame, limit: int = RECOMMENDATIO
     own = F.when(F.col("chart") != WHOLE_CATALOGUE, F.col("seen") * F.col("chart_share"))
     picks = F.coalesce(own, F.lit(0)) + COMMON_TASTE_WEIGHT * F.col("overall_share")
     scores = (
-        lookup_join(_places_to_try(seen, limit), charts, ["chart", "place"])
+        lookup_join(_unseen_places(seen, charts, limit), charts, ["chart", "place"])
         .groupBy("account_id", "product_id")
         .agg(F.max(picks / (F.col("seen_in_all") + COMMON_TASTE_WEIGHT)).alias("score"))
-        .join(seen, ["account_id", "product_id"], "left_anti")
     )
     best = top_per_group(scores, ["account_id"], [F.desc("score"), "product_id"], limit)
     return best.select("account_id", "place", "product_id", "score")
@@ -80,12 +79,23 @@ def _charts(seen: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _places_to_try(seen: DataFrame, limit: int) -> DataFrame:
-    """As many places on each of an account's charts as surely hold `limit` unseen products."""
-    return (
-        _on_both_charts(seen)
-        .groupBy("account_id", "chart")
-        .agg(F.count("*").alias("seen"))
-        .withColumn("seen_in_all", F.max("seen").over(Window.partitionBy("account_id")))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + limit)))
-    )
+def _unseen_places(seen: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` places that an account's products leave free on each of its charts."""
+    places = charts.select("chart", "product_id", "place")
+    taken = lookup_join(_on_both_charts(seen), places, ["chart", "product_id"])
+    chart = Window.partitionBy("account_id", "chart")
+    in_order, place, number = chart.orderBy("place"), F.col("place"), F.col("number")
+    taken = taken.repartition("account_id").withColumns({
+        "number": F.row_number().over(in_order),
+        "next": F.lead("place").over(in_order),
+        "seen": F.count("*").over(chart),
+        "seen_in_all": F.count("*").over(Window.partitionBy("account_id")) / 2,
+    })
+
+    def span(first: Column, last: Column) -> Column:
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    free_before = span(F.lit(1), F.when(number == 1, F.least(place - 1, F.lit(limit))))
+    free_after = span(place + 1, F.least(F.col("next") - 1, number + limit))
+    free = F.explode(F.concat(free_before, free_after)).alias("place")
+    return taken.select("account_id", "chart", "seen", "seen_in_all", free)

@@ -20,8 +20,8 @@ DESCRIBING_TERMS = 10
 NAMING_TERMS = 3
 
 # The online optimizer learns in steps that add up to at least one pass over all accounts.
-STEPS = 20
-MIN_ACCOUNTS_PER_STEP = 1_500
+MIN_STEPS, MAX_STEPS = 15, 60
+MIN_ACCOUNTS_PER_STEP = 2_000
 
 TERMS_SCHEMA = "topic int, place int, term string, weight double"
 MIX_SCHEMA = "account_id bigint, topic_mix array<double>"
@@ -71,10 +71,11 @@ def discover_topics(events: DataFrame, topics: int) -> tuple[DataFrame, list[lis
 
     documents = account_vectors(uses, "term", 1 + F.log("uses"), vocabulary)
     documents = materialize(documents.repartition(shuffle_tasks(spark), "account_id"), "documents")
+    steps_per_pass = min(max(documents.count() // MIN_ACCOUNTS_PER_STEP, 1), MAX_STEPS)
     model = LDA(
         k=topics,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(MIN_ACCOUNTS_PER_STEP / documents.count(), 1 / STEPS)),
+        maxIter=max(steps_per_pass, MIN_STEPS),
+        subsamplingRate=1 / steps_per_pass,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=1,

@@ -1,14 +1,12 @@
 """Daily activity counts per account, kept from the event stream."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import total
 from traitmill.functions.times import day_of
 from traitmill.session import concurrently
-from traitmill.sources.facts import MAX_DELIVERY_TIME, timely
+from traitmill.sources.facts import timely
 from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Days, Store, open_store
 from traitmill.streaming.feeds import days_spanned, drain, read_feed
@@ -37,31 +35,29 @@ def stream_daily_activity(
 def count_events(store: Store, events: DataFrame) -> None:
     """Add the events that the store has not seen to its counts, or set them aside.
 
-    Copies of an event share its time of arrival, so only the ids from those days are looked at.
+    Copies of an event share its day, so only the ids from the batch's days are looked at.
     """
     events = materialize(_each_once(events), "event-batch")
-    arrived = days_spanned(events, "arrival_day")
-    occurred = (arrived[0] - MAX_DELIVERY_TIME, arrived[1] + timedelta(days=1))
-    counts = F.col("untimely").isNull()
-    fresh = store.unseen(COUNTED, events.where(counts), "event_id", arrived)
-    untimely = store.unseen(UNTIMELY, events.where(~counts), "event_id", arrived)
+    days = days_spanned(events, "day")
+    countable = events.where(F.col("untimely").isNull())
+    fresh = store.unseen(COUNTED, countable, "event_id", days)
+    untimely = store.unseen(UNTIMELY, events.dropna(subset="untimely"), "event_id", days)
     concurrently(
         store.spark,
-        lambda: store.upsert(TABLE, _raised_counts(store, fresh, occurred), KEYS, occurred),
-        lambda: store.append(COUNTED, events.where(counts).select("event_id"), days=arrived),
-        lambda: store.append(UNTIMELY, untimely.select("untimely.*"), days=arrived),
+        lambda: store.upsert(TABLE, _raised_counts(store, fresh, days), KEYS, days),
+        lambda: store.append(COUNTED, countable.select("event_id"), days=days),
+        lambda: store.append(UNTIMELY, untimely.select("untimely.*"), days=days),
     )
 
 
 def _each_once(events: DataFrame) -> DataFrame:
-    """What the counts need of each event, and the whole of it in `untimely` if it is that."""
+    """What the counts need of each event. An `untimely` one stays whole, dated by its arrival."""
     needed = events.where(F.col("account_id").isNotNull() | ~timely()).select(
         "event_id",
         "account_id",
         "dwell_ms",
-        day_of("occurred_at").alias("day"),
-        day_of("received_at").alias("arrival_day"),
         (F.col("event_type") == "checkout").alias("is_checkout"),
+        F.when(timely(), day_of("occurred_at")).otherwise(day_of("received_at")).alias("day"),
         F.when(~timely(), F.struct("*")).alias("untimely"),
     )
     return needed.distinct()

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import EPOCH, day_of
+from traitmill.functions.times import day_of
 from traitmill.sources import files
 from traitmill.sources.schemas import ddl
 from traitmill.sources.store import Days, Store
@@ -63,6 +64,6 @@ def drain(store: Store, stream: DataFrame, absorb: Callable[[Store, DataFrame],
 
 
 def days_spanned(rows: DataFrame, time: str) -> Days:
-    """The first and last date of a column. No rows are counted as rows about one day in 1970."""
-    first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).first()
-    return first or EPOCH, last or EPOCH
+    """The first and last date of a column. Without rows, both are the end of the calendar."""
+    ends = [F.least(day_of(end(time)), F.lit(date.max)) for end in (F.min, F.max)]
+    return tuple(rows.agg(*ends).first())
