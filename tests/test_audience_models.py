@@ -65,7 +65,7 @@ def test_personas_are_tight_and_their_distances_exact(spark, sample, out, scale)
         assert share == pytest.approx(means.loc[cluster, category])
 
 
-def test_few_distinct_habits_give_few_personas(spark, tables, empty):
+def test_a_persona_takes_ten_events_with_a_category(spark, tables, empty):
     events = views({1: [1] * 10, 2: [1] * 30, 3: [1, 2] * 5, 4: [2] * 9 + [3, 4]})
     products = [{"category": "a"}, {"category": "b"}, {}]
     found = behaviour_clusters(spark, tables(activity_log=events, products=products))
@@ -74,6 +74,13 @@ def test_few_distinct_habits_give_few_personas(spark, tables, empty):
     assert behaviour_clusters(spark, empty).isEmpty()
 
 
+@pytest.mark.parametrize("habits", [1, 3])
+def test_there_are_no_more_personas_than_distinct_habits(spark, tables, habits):
+    events = views({account: [1] * 9 + [2] * (1 + account % habits) for account in range(12)})
+    source = tables(activity_log=events, products=[{"category": "a"}, {"category": "b"}])
+    assert behaviour_clusters(spark, source).select("cluster").distinct().count() == habits
+
+
 def test_lookalikes_take_the_tag_later_far_more_often_than_others(spark, sample):
     connection = duck(sample("sf0.1"), result=lookalike_audience(spark, sample("sf0.1")))
     tags = connection.sql("""

@@ -53,8 +53,9 @@ def cluster_accounts(shares: DataFrame, categories: list[str], clusters: int) ->
     vectors = materialize(vectors, "share-vectors")
     if vectors.isEmpty():
         return vectors.select("account_id", F.lit(0).alias("cluster"))
-    model = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=2e-3, seed=1).fit(vectors)
-    return model.transform(vectors).select("account_id", "cluster")
+    # Spark's block solver fails if all vectors are equal.
+    model = KMeans(k=clusters, solver="row", maxIter=50, tol=2e-3, seed=1).fit(vectors)
+    return model.transform(vectors).select("account_id", F.col("prediction").alias("cluster"))
 
 
 def describe_clusters(labelled: DataFrame) -> DataFrame:
