@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.operators.groups import top_per_group
+from traitmill.operators.joins import lookup_join
 from traitmill.session import shuffle_tasks
 from traitmill.sources.scratch import materialize
 
@@ -22,8 +23,13 @@ LAYOUT = (3, 64)
 LAYOUT_FOR_MANY = (4, 128)
 MANY_ITEMS = 200_000_000
 
+# An item is repeated once for this many bands, which are then aggregated side by side.
 BANDS_PER_ROW = 8
+
+# A set's bitmap has this many words of 64 bits.
 BITMAP_WORDS = 4
+
+# A crowded bucket is joined in parts of this size.
 SETS_PER_PART = 10_000
 
 # Each pass lets a set meet this many times more mates than the one before.
@@ -40,8 +46,8 @@ def similar_sets(items: DataFrame, min_size: int, wanted: int) -> DataFrame:
     bins, bands = LAYOUT if item_count < MANY_ITEMS else LAYOUT_FOR_MANY
     filed = materialize(_filed(items, min_size, bins, bands), "filed-sets")
     crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    # Stored counts make this a plain join, whose crowded buckets Spark splits among tasks.
-    filed = materialize(filed.join(materialize(crowds, "crowds"), "bucket"), "shared-buckets")
+    crowds = materialize(crowds, "crowds")
+    filed = materialize(lookup_join(filed, crowds, ["bucket"]), "shared-buckets")
 
     # A set meets about one mate for every turn, spread over all bands.
     turn = F.pmod(F.xxhash64("owner", "bucket"), F.col("crowd")) * bands + F.col("band")

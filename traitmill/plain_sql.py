@@ -1,14 +1,21 @@
 """A job whose result is exact has a DuckDB query beside it that says, plainly, what it returns.
 
-The queries assume the default settings and ignore scale. Tests compare the jobs with them.
+The queries assume the default settings and ignore scale. Tests compare the jobs with them. In a
+query, `{other_job}` stands for the result of that job's query.
 """
 
-import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
+_FILES = {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
+
 
 def plain_sql(job: Callable) -> str | None:
     """The query over views named after the source tables, or None if the job has none."""
-    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return file.read_text(encoding="utf-8") if file.exists() else None
+    return _expanded(job.__name__) if job.__name__ in _FILES else None
+
+
+def _expanded(name: str) -> str:
+    text = _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({_expanded(other[1])})", text)

@@ -1,19 +1,9 @@
-WITH consenting AS (
-    SELECT account_id FROM consent_log
-    WHERE purpose = 'sharing' AND decision IN ('grant', 'withdraw')
-    GROUP BY account_id
-    HAVING first(decision ORDER BY decided_at DESC, decision DESC) = 'grant'
-    EXCEPT
-    SELECT account_id FROM consent_log WHERE decision = 'erase'
-), people AS (
-    SELECT account_id, city, trim(birth_date, ' ') AS typed, lower(trim(gender, ' ')) AS stated,
-           CASE WHEN regexp_full_match(typed, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}')
-                THEN try_strptime(typed, ['%Y-%m-%d', '%d/%m/%Y']) END AS born,
-           if(born > '1900-01-01' AND born <= created_at, year(born) // 10 * 10, NULL) AS decade,
-           CASE WHEN stated IN ('f', 'female') THEN 'female'
-                WHEN stated IN ('m', 'male') THEN 'male'
-                WHEN stated <> '' THEN 'other' END AS clean_gender
-    FROM accounts JOIN consenting USING (account_id)
+WITH people AS (
+    SELECT account_id, city, year(s.birth_date) // 10 * 10 AS decade, s.gender AS clean_gender
+    FROM accounts
+    JOIN {account_standardize} s USING (account_id)
+    JOIN {consent_state} USING (account_id)
+    WHERE purpose = 'sharing' AND allowed
 ), by_three AS (
     SELECT *, count(*) OVER (PARTITION BY decade, clean_gender, city) >= 10 AS three FROM people
 ), by_two AS (

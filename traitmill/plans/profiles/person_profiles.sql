@@ -1,15 +1,6 @@
-WITH RECURSIVE seen AS (
-    SELECT DISTINCT * FROM activity_log WHERE account_id IS NOT NULL
-), excluded AS (
-    SELECT account_id FROM consent_log WHERE decision = 'erase'
-    UNION
-    SELECT account_id FROM seen
-    QUALIFY count(*) OVER (PARTITION BY account_id ORDER BY epoch_us(occurred_at)
-                           RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) >= 60
-         OR count(DISTINCT nullif(device_id, ''))
-                OVER (PARTITION BY account_id, occurred_at::DATE) >= 5
-), personal AS (
-    SELECT * FROM accounts ANTI JOIN excluded USING (account_id)
+WITH RECURSIVE personal AS (
+    SELECT p.*, created_at FROM {profile_full_build} p JOIN accounts USING (account_id)
+    ANTI JOIN (FROM {automated_account_flags} WHERE is_robot OR is_shared) USING (account_id)
 ), private AS (
     SELECT * FROM (SELECT DISTINCT id_type, id_value, account_id FROM identity_links)
     WHERE id_value <> ''
@@ -22,21 +13,11 @@ WITH RECURSIVE seen AS (
     SELECT account_id, account_id FROM personal
     UNION
     SELECT account_id, there FROM reached JOIN edges ON other = here
-), activity AS (
-    SELECT account_id, count(*) AS events, max(occurred_at) AS last_seen_at
-    FROM seen WHERE occurred_at < '2024-07-01' GROUP BY account_id
-), buying AS (
-    SELECT account_id, count(*) AS purchases, sum(amount_cents) AS spend
-    FROM (SELECT DISTINCT * FROM purchases WHERE status = 'paid' AND ordered_at < '2024-07-01')
-    GROUP BY account_id
 )
 SELECT person_id, count(*) AS accounts, min(created_at) AS first_created_at,
        last(city ORDER BY created_at, account_id) FILTER (city IS NOT NULL) AS city,
-       coalesce(sum(events), 0)::BIGINT AS events, max(last_seen_at) AS last_seen_at,
-       coalesce(sum(purchases), 0)::BIGINT AS purchases,
-       coalesce(sum(spend), 0)::BIGINT AS spend_cents
+       sum(events)::BIGINT AS events, max(last_seen_at) AS last_seen_at,
+       sum(purchases)::BIGINT AS purchases, sum(spend_cents)::BIGINT AS spend_cents
 FROM (SELECT account_id, min(other) AS person_id FROM reached GROUP BY account_id)
 JOIN personal USING (account_id)
-LEFT JOIN activity USING (account_id)
-LEFT JOIN buying USING (account_id)
 GROUP BY person_id

@@ -1,25 +1,4 @@
-WITH held AS (
-    SELECT DISTINCT account_id, tag FROM tag_grants SEMI JOIN accounts USING (account_id)
-    WHERE valid_from <= '2024-07-01' AND coalesce(valid_to > '2024-07-01', true)
-), tagged AS (
-    SELECT account_id, list_distinct(list(tag)) AS tags
-    FROM accounts LEFT JOIN held USING (account_id) GROUP BY account_id
-), rules AS (
-    SELECT segment_id, list_distinct(coalesce(COLUMNS('.*_tags'), [])) AS '\0' FROM segment_rules
-), members AS (
-    SELECT segment_id, account_id, len(list_intersect(tags, any_tags))::INT AS matched_any
-    FROM tagged JOIN rules
-        ON list_has_all(tags, all_tags) AND NOT list_has_any(tags, no_tags)
-       AND (len(any_tags) = 0 OR list_has_any(tags, any_tags))
-), consenting AS (
-    SELECT account_id FROM consent_log
-    WHERE purpose = 'marketing' AND decision IN ('grant', 'withdraw')
-    GROUP BY account_id
-    HAVING first(decision ORDER BY decided_at DESC, decision DESC) = 'grant'
-    EXCEPT
-    SELECT account_id FROM consent_log WHERE decision = 'erase'
-)
 SELECT segment_id, sha256(lower(trim(email, ' '))) AS email_sha256, count(*) AS accounts
-FROM members JOIN consenting USING (account_id) JOIN accounts USING (account_id)
-WHERE email LIKE '%@%' AND email NOT LIKE '%@%@%'
+FROM accounts JOIN {segment_membership} USING (account_id) JOIN {consent_state} USING (account_id)
+WHERE purpose = 'marketing' AND allowed AND email LIKE '%@%' AND email NOT LIKE '%@%@%'
 GROUP BY ALL

@@ -1,20 +1,6 @@
-WITH held AS (
-    SELECT DISTINCT account_id, tag FROM tag_grants SEMI JOIN accounts USING (account_id)
-    WHERE valid_from <= '2024-07-01' AND coalesce(valid_to > '2024-07-01', true)
-), tagged AS (
-    SELECT account_id, list_distinct(list(tag)) AS tags
-    FROM accounts LEFT JOIN held USING (account_id) GROUP BY account_id
-), rules AS (
-    SELECT segment_id, list_distinct(coalesce(COLUMNS('.*_tags'), [])) AS '\0' FROM segment_rules
-), members AS (
-    SELECT segment_id, account_id, len(list_intersect(tags, any_tags))::INT AS matched_any
-    FROM tagged JOIN rules
-        ON list_has_all(tags, all_tags) AND NOT list_has_any(tags, no_tags)
-       AND (len(any_tags) = 0 OR list_has_any(tags, any_tags))
-)
 SELECT segment_id, account_id, tier,
        10 * row_number() OVER (stratum ORDER BY sha256('default:' || account_id))
            <= count(*) OVER stratum AS held_out
-FROM members
+FROM {segment_membership}
 JOIN (SELECT account_id, coalesce(tier, 'unknown') AS tier FROM accounts) USING (account_id)
 WINDOW stratum AS (PARTITION BY segment_id, tier)

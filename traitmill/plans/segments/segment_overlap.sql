@@ -1,19 +1,6 @@
-WITH held AS (
-    SELECT DISTINCT account_id, tag FROM tag_grants SEMI JOIN accounts USING (account_id)
-    WHERE valid_from <= '2024-07-01' AND coalesce(valid_to > '2024-07-01', true)
-), tagged AS (
-    SELECT account_id, list_distinct(list(tag)) AS tags
-    FROM accounts LEFT JOIN held USING (account_id) GROUP BY account_id
-), rules AS (
-    SELECT segment_id, list_distinct(coalesce(COLUMNS('.*_tags'), [])) AS '\0' FROM segment_rules
-), members AS (
-    SELECT segment_id, account_id, len(list_intersect(tags, any_tags))::INT AS matched_any
-    FROM tagged JOIN rules
-        ON list_has_all(tags, all_tags) AND NOT list_has_any(tags, no_tags)
-       AND (len(any_tags) = 0 OR list_has_any(tags, any_tags))
-), lists AS (
+WITH lists AS (
     SELECT segment_id, list_distinct(list(account_id)) AS ids
-    FROM rules LEFT JOIN members USING (segment_id) GROUP BY segment_id
+    FROM segment_rules LEFT JOIN {segment_membership} USING (segment_id) GROUP BY segment_id
 )
 SELECT a.segment_id AS segment_a, b.segment_id AS segment_b,
        len(a.ids) AS size_a, len(b.ids) AS size_b, len(list_intersect(a.ids, b.ids)) AS shared,

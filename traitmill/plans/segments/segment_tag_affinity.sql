@@ -1,22 +1,12 @@
 WITH held AS (
     SELECT DISTINCT account_id, tag FROM tag_grants SEMI JOIN accounts USING (account_id)
     WHERE valid_from <= '2024-07-01' AND coalesce(valid_to > '2024-07-01', true)
-), tagged AS (
-    SELECT account_id, list_distinct(list(tag)) AS tags
-    FROM accounts LEFT JOIN held USING (account_id) GROUP BY account_id
-), rules AS (
-    SELECT segment_id, list_distinct(coalesce(COLUMNS('.*_tags'), [])) AS '\0' FROM segment_rules
 ), members AS (
-    SELECT segment_id, account_id, len(list_intersect(tags, any_tags))::INT AS matched_any
-    FROM tagged JOIN rules
-        ON list_has_all(tags, all_tags) AND NOT list_has_any(tags, no_tags)
-       AND (len(any_tags) = 0 OR list_has_any(tags, any_tags))
-), sizes AS (
-    SELECT segment_id, count(*) AS size FROM members GROUP BY segment_id
+    SELECT *, count(*) OVER (PARTITION BY segment_id) AS size FROM {segment_membership}
 ), overall AS (
     SELECT tag, count(*) / (SELECT count(*) FROM accounts) AS overall_share FROM held GROUP BY tag
 )
 SELECT segment_id, tag, count(*) AS holders, holders / size AS segment_share, overall_share,
        segment_share / overall_share AS lift
-FROM members JOIN held USING (account_id) JOIN sizes USING (segment_id) JOIN overall USING (tag)
+FROM members JOIN held USING (account_id) JOIN overall USING (tag)
 GROUP BY segment_id, tag, size, overall_share
