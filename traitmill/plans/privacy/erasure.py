@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import total
@@ -46,77 +46,75 @@ def erasure_apply(
     out_dir = output_folder(spark, out_dir)
     sources = {name: read_table(spark, data_dir, name) for name in TABLES}
     requests = erased_accounts(read_table(spark, consent_dir or data_dir, "consent_log"))
-    requests = requests.withColumn("erased", F.lit(True))
-    erased, devices = concurrently(
-        spark,
-        lambda: materialize(requests, "erased-accounts"),
-        lambda: materialize(_erased_devices(sources["identity_links"], requests), "erased-devices"),
-    )
+    erased = materialize(_erased_owners(requests, sources["identity_links"]), "erased-owners")
 
     def write_copy(name: str) -> None:
         # Read as stored, so that the copy also keeps the columns which no job knows about.
-        cleaned = _cleaned(name, spark.read.parquet(table_path(data_dir, name)), erased, devices)
+        cleaned = _cleaned(name, spark.read.parquet(table_path(data_dir, name)), erased)
         writer = cleaned.write.partitionBy([ARRIVAL_DAY] if ARRIVAL_DAY in cleaned.columns else [])
         files.write_once(spark, writer, table_path(out_dir, name))
 
     concurrently(spark, *[partial(write_copy, name) for name in TABLES])
     copies = {name: read_table(spark, out_dir, name) for name in TABLES}
-    audit = small_table(spark, _verified_counts(sources, copies, erased, devices), AUDIT_SCHEMA)
+    audit = small_table(spark, _verified_counts(sources, copies, erased), AUDIT_SCHEMA)
     return publish(audit.coalesce(1), out_dir, "erasure_audit")
 
 
-def _erased_devices(links: DataFrame, erased: DataFrame) -> DataFrame:
-    """The devices that only erased accounts used, whose signed-out events are theirs too."""
+def _named(kind: str, column: str) -> Column:
+    return F.concat(F.lit(f"{kind} "), column).alias("_owner")
+
+
+def _signed_out_device(table: str) -> Column:
+    device = F.col("device_id") if table == "activity_log" else F.lit(None).cast("string")
+    return F.when(F.isnull("account_id"), device).alias("_device")
+
+
+def _owner() -> Column:
+    """Whose a row is: its account's, or for a signed-out event its device's."""
+    return F.coalesce(_named("account", "account_id"), _named("device", "_device")).alias("_owner")
+
+
+def _erased_owners(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """The accounts, and the devices that nobody else has used."""
+    accounts = accounts.withColumn("_erased", F.lit(True))
     users = links.where((F.col("id_type") == "device") & (F.col("id_value") != ""))
-    users = users.select(F.col("id_value").alias("device_id"), "account_id").distinct()
-    return (
-        lookup_join(users, erased, ["account_id"], "left")
-        .groupBy("device_id")
-        .agg(F.every(F.col("erased").isNotNull()).alias("device_erased"))
-        .where("device_erased")
+    users = users.select(_named("device", "id_value"), "account_id").distinct()
+    devices = (
+        lookup_join(users, accounts, ["account_id"], "left")
+        .groupBy("_owner")
+        .agg(F.every(F.col("_erased").isNotNull()).alias("_erased"))
+        .where("_erased")
     )
+    return devices.union(accounts.select(_named("account", "account_id"), "_erased"))
 
 
-def _cleaned(name: str, rows: DataFrame, erased: DataFrame, devices: DataFrame) -> DataFrame:
+def _cleaned(name: str, rows: DataFrame, erased: DataFrame) -> DataFrame:
+    owned = rows.select("*", _signed_out_device(name)).select("*", _owner())
+    marked = lookup_join(owned, erased, ["_owner"], "left")
     if name == ANONYMIZED:
-        marked = lookup_join(rows, erased, ["account_id"], "left")
-        kept = marked.withColumn("account_id", F.when(F.isnull("erased"), F.col("account_id")))
-    elif name == "activity_log":
-        signed_out = F.col("account_id").isNull()
-        kept = stacked(
-            lookup_join(rows.where(~signed_out), erased, ["account_id"], "left_anti"),
-            lookup_join(rows.where(signed_out), devices, ["device_id"], "left_anti"),
-        )
+        kept = marked.withColumn("account_id", F.when(F.isnull("_erased"), F.col("account_id")))
     else:
-        kept = lookup_join(rows, erased, ["account_id"], "left_anti")
+        kept = marked.where(F.isnull("_erased"))
     return kept.select(*rows.columns)
 
 
 def _verified_counts(
-    sources: Mapping[str, DataFrame],
-    copies: Mapping[str, DataFrame],
-    erased: DataFrame,
-    devices: DataFrame,
+    sources: Mapping[str, DataFrame], copies: Mapping[str, DataFrame], erased: DataFrame
 ) -> list[tuple]:
     """Count erased and other rows in the sources and in the written copies, and compare."""
+    keys = ["table_name", "is_copy", "account_id", "_device"]
     owners = [
-        rows.select(
-            F.lit(name).alias("table_name"),
-            F.lit(tables is copies).alias("is_copy"),
-            "account_id",
-            *([F.when(F.isnull("account_id"), F.col("device_id")).alias("device_id")]
-              if name == "activity_log" else []),
-        )
-        for tables in (sources, copies)
+        rows.select(F.lit(name), F.lit(is_copy), "account_id", _signed_out_device(name)).toDF(*keys)
+        for is_copy, tables in ((False, sources), (True, copies))
         for name, rows in tables.items()
     ]
-    is_copy, is_erased = F.col("is_copy"), F.coalesce("erased", "device_erased")
+    is_copy, is_erased = F.col("is_copy"), F.col("_erased")
     counts = (
         stacked(*owners)
-        .groupBy("table_name", "is_copy", "account_id", "device_id")
+        .groupBy(*keys)
         .count()
-        .transform(lookup_join, erased, ["account_id"], "left")
-        .transform(lookup_join, devices, ["device_id"], "left")
+        .select("*", _owner())
+        .join(erased, "_owner", "left")
         .groupBy("table_name")
         .agg(
             total("count", where=~is_copy),

@@ -17,6 +17,7 @@ from traitmill.session import concurrently
 from traitmill.sources.facts import timely
 from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Store, open_store
+from traitmill.sources.tables import stacked
 from traitmill.streaming.feeds import days_spanned, drain, read_feed
 
 TABLE = "cart_triggers"
@@ -40,23 +41,21 @@ def stream_abandoned_carts(
     been delivered. Later additions wait for the next run. Returns all triggers so far.
     """
     store = open_store(spark, out_dir)
-    events, purchases = concurrently(
+    is_addition = (F.col("event_type") == "cart") & timely()
+    additions, purchases = concurrently(
         spark,
-        lambda: read_feed(store, data_dir, "activity_log", batches),
+        lambda: read_feed(store, data_dir, "activity_log", batches, only=is_addition),
         lambda: read_feed(store, data_dir, "purchases", batches),
     )
-    drain(store, carts_and_purchases(events, purchases), settle_carts)
+    drain(store, carts_and_purchases(additions, purchases), settle_carts)
     release_triggers(store, as_of)
     return store.read(TABLE)
 
 
-def carts_and_purchases(events: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Timely cart additions, which have a `due_at`, and purchases, which have an `ordered_at`."""
-    carts = events.where((F.col("event_type") == "cart") & timely()).select(
-        "event_id", *PAIR, shifted("occurred_at", DAY).alias("due_at")
-    )
-    both = carts.unionByName(purchases.select(*PAIR, "ordered_at"), allowMissingColumns=True)
-    return both.dropna(subset=PAIR)
+def carts_and_purchases(additions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Cart additions, which have a `due_at`, and purchases, which have an `ordered_at`."""
+    carts = additions.select("event_id", *PAIR, shifted("occurred_at", DAY).alias("due_at"))
+    return stacked(carts, purchases.select(*PAIR, "ordered_at")).dropna(subset=PAIR)
 
 
 def settle_carts(store: Store, batch: DataFrame) -> None:

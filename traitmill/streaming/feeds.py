@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import day_of
@@ -16,24 +16,30 @@ from traitmill.sources.tables import read_table, table_path
 # A longer backlog takes more batches than were asked for.
 MAX_FILES_PER_BATCH = 4000
 
+# Small row groups let many tasks share a batch that is a single file.
+REPLAY_ROW_GROUP_BYTES = 4 * 2**20
 
-def read_feed(store: Store, data_dir: str, table: str, batches: int) -> DataFrame:
-    """The table as a stream whose backlog takes about this many batches.
+
+def read_feed(
+    store: Store, data_dir: str, table: str, batches: int, only: Column | str = "true"
+) -> DataFrame:
+    """The rows that meet `only`, as a stream whose backlog takes about this many batches.
 
     A folder is read in place, as files land in it. A table that is a single file is first cut
     into a file per batch, which is kept in the store's folder so that a restart finds it again.
     """
     spark, feed = store.spark, table_path(data_dir, table)
     if version := files.file_version(spark, feed):
-        rows = read_table(spark, data_dir, table)
+        rows = read_table(spark, data_dir, table).where(only)
         writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer = writer.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES)
         feed = f"{store.folder}/replay/{table}"
         files.write_once(spark, writer, f"{feed}/{version}")
 
     backlog = spark.read.schema(ddl(table)).parquet(feed, recursiveFileLookup=True).inputFiles()
     files_per_batch = min(max(len(backlog) // batches, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed, recursiveFileLookup=True)
+    return reader.parquet(feed, recursiveFileLookup=True).where(only)
 
 
 def drain(store: Store, stream: DataFrame, absorb: Callable[[Store, DataFrame], None]) -> None:
