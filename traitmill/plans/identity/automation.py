@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import MICROSECOND, day_of, micros, slice_number
+from traitmill.operators.hot_keys import is_hot
 from traitmill.sources.facts import account_events
 from traitmill.sources.tables import read_table
 
@@ -38,23 +39,33 @@ def flag_accounts(events: DataFrame) -> DataFrame:
 
 
 def _peak_minutes(events: DataFrame) -> DataFrame:
-    """Each account's most events in any 60 seconds.
+    """Each account's most events in any 60 seconds."""
+    hot = is_hot(events.dropna(subset="account_id"), ["account_id"])
+    # One shuffle serves every step for the ordinary accounts.
+    ordinary = _minute_counts(events.where(~hot).repartition("account_id"))
+    counts = ordinary.union(_minute_counts(events.where(hot)))
+    return counts.groupBy("account_id").agg(F.max("in_minute").alias("peak_minute"))
 
-    Every slice of time is searched on its own, together with the first minute of the next. A
-    minute's events are the difference of two running counts, which unlike a sliding count take
-    time linear in the events however dense a burst is.
+
+def _minute_counts(events: DataFrame) -> DataFrame:
+    """The account's events in the minute from each instant at which it has one.
+
+    Every slice of time is searched on its own, together with the first minute of the next,
+    whose own counts are complete only there. A minute's events are the difference of two running
+    sums, which unlike a sliding sum take linear time however dense a burst is.
     """
     instant, minute = F.col("instant"), MINUTE // MICROSECOND
     slices = F.sequence(slice_number(instant - minute), slice_number(instant))
     in_slice = Window.partitionBy("account_id", "slice").orderBy("instant")
 
     def count_up_to(offset: int) -> Column:
-        return F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, offset))
+        return F.sum("count").over(in_slice.rangeBetween(Window.unboundedPreceding, offset))
 
+    in_minute = count_up_to(minute - 1) - count_up_to(0) + F.col("count")
     return (
         account_events(events, micros("occurred_at").alias("instant"))
+        .groupBy("account_id", "instant")
+        .count()
         .withColumn("slice", F.explode(slices))
-        .withColumn("in_minute", count_up_to(minute - 1) - count_up_to(-1))
-        .groupBy("account_id")
-        .agg(F.max("in_minute").alias("peak_minute"))
+        .select("account_id", in_minute.alias("in_minute"))
     )

@@ -32,7 +32,7 @@ def stitch(events: DataFrame) -> DataFrame:
     hot = is_hot(devices, ["device_id"], weight="events")
     timed = events.select("device_id", "account_id", "event_id", "occurred_at")
     timeline = lookup_join(timed, devices, ["device_id"], "left_semi")
-    timeline = timeline.where(~hot).union(timeline.where(hot).distinct())
+    timeline = timeline.where(~hot).unionByName(_thinned(timeline.where(hot)))
 
     sighting = F.when(~signed_out, F.struct("instant", "event_id", "account_id"))
     neighbours = running(
@@ -69,6 +69,15 @@ def _devices_to_search(events: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(timeline: DataFrame) -> DataFrame:
+    """Each signed-out event once, and the one signed-in event per instant that can win."""
+    anonymous_id = F.when(F.isnull("account_id"), F.col("event_id"))
+    kept = timeline.groupBy("device_id", "occurred_at", anonymous_id).agg(
+        F.min("event_id").alias("event_id"), F.min_by("account_id", "event_id").alias("account_id")
+    )
+    return kept.select(*timeline.columns)
+
+
 def _id_inverted(sighting: Column) -> Column:
     """Makes the lowest id the greatest of the sightings at one instant, or undoes that."""
     return sighting.withField("event_id", F.bitwise_not(sighting["event_id"]))

@@ -73,7 +73,13 @@ def _figures(spells: DataFrame, chunk: Column) -> DataFrame:
     # An event that arrives when its week is over ends as it starts, and so never counts.
     end = F.when(F.col("end") < F.col("start"), F.col("start")).otherwise(F.col("end"))
     edges = F.stack(F.lit(2), "start", F.lit(1), end, F.lit(-1)).alias("instant", "sign")
-    steps = spells.distinct().select("*", edges).dropna(subset="instant")
-    sums = {figure: sum_so_far(F.col(figure) * F.col("sign")) for figure in FIGURES}
+    steps = (
+        spells.distinct()
+        .select("*", edges)
+        .dropna(subset="instant")
+        .groupBy("account_id", "instant", "purchase_id")
+        .agg(*[F.sum(F.col(figure) * F.col("sign")).alias(figure) for figure in FIGURES])
+    )
+    sums = {figure: sum_so_far(figure) for figure in FIGURES}
     answers = running(steps, ["account_id"], ["instant"], chunk, sums).dropna(subset="purchase_id")
     return answers.select("purchase_id", "account_id", *FIGURES)

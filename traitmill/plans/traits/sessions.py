@@ -22,48 +22,66 @@ def account_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def sessions(events: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """One row per session, with its span, its size, how it began and whether it converted."""
     hot = is_hot(events.dropna(subset="account_id"), ["account_id"])
-    columns = ("occurred_at", "event_type", "product_id")
     # One shuffle serves every step for the ordinary accounts.
-    ordinary = account_events(events.where(~hot).repartition("account_id"), *columns)
-    busy = account_events(events.where(hot), *columns)
-    return _summaries(_numbered(ordinary, "occurred_at", "occurred_at", gap)).union(
-        _summaries(_numbered_by_slice(busy, gap))
+    ordinary = _numbered(_pieces(events.where(~hot).repartition("account_id")), gap)
+    busy = _numbered_by_slice(_pieces(events.where(hot)), gap)
+    return _summaries(ordinary).union(_summaries(busy))
+
+
+def _pieces(events: DataFrame) -> DataFrame:
+    """Each signed-in event once, as a piece of a session that can be merged with others."""
+    return account_events(events, "occurred_at", "event_type", "product_id").select(
+        "account_id",
+        "product_id",
+        F.struct("occurred_at", "event_id", "event_type").alias("first"),
+        F.col("occurred_at").alias("started_at"),
+        F.col("occurred_at").alias("ended_at"),
+        F.lit(1).alias("events"),
+        (F.col("event_type") == "checkout").alias("converted"),
     )
 
 
-def _numbered(spans: DataFrame, start: str, end: str, gap: timedelta) -> DataFrame:
+def _merged(pieces: DataFrame, *within: str) -> DataFrame:
+    return pieces.groupBy("account_id", *within).agg(
+        F.min("first").alias("first"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("events").alias("events"),
+        F.count("product_id").alias("products"),
+        F.max("converted").alias("converted"),
+    )
+
+
+def _numbered(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Add `session_no`, from 1 for each account, to spans of activity that don't overlap."""
-    in_order = Window.partitionBy("account_id").orderBy(start)
-    continues = F.col(start) <= shifted(F.lag(end).over(in_order), gap)
+    in_order = Window.partitionBy("account_id").orderBy("started_at")
+    continues = F.col("started_at") <= shifted(F.lag("ended_at").over(in_order), gap)
     marked = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
     return marked.withColumn("session_no", F.sum("opens").over(in_order))
 
 
-def _numbered_by_slice(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Add `session_no` to the events of accounts that are too busy to be sorted in one task.
+def _numbered_by_slice(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Add `session_no` for accounts that are too busy to be sorted in one task.
 
     All events in a slice of time as long as the gap share a session. So it is enough to number
     the slices, of which even an account that never pauses has only some 17,500 a year.
     """
-    sliced = events.withColumn("slice", slice_number(micros("occurred_at"), gap))
-    spans = sliced.groupBy("account_id", "slice").agg(
-        F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")
-    )
-    return sliced.join(_numbered(spans, "first_at", "last_at", gap), ["account_id", "slice"])
+    sliced = pieces.withColumn("slice", slice_number(micros("started_at"), gap))
+    spans = _merged(sliced, "slice")
+    numbers = _numbered(spans, gap).select("account_id", "slice", "session_no")
+    return _merged(sliced, "slice", "product_id").join(numbers, ["account_id", "slice"])
 
 
-def _summaries(events: DataFrame) -> DataFrame:
-    by_product = events.groupBy("account_id", "session_no", "product_id").agg(
-        F.min(F.struct("occurred_at", "event_id", "event_type")).alias("first"),
-        F.max("occurred_at").alias("ended_at"),
-        F.count("*").alias("events"),
-        F.max(F.col("event_type") == "checkout").alias("converted"),
-    )
-    return by_product.groupBy("account_id", "session_no").agg(
-        F.min("first")["occurred_at"].alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("events").alias("events"),
-        F.min("first")["event_type"].alias("entry_type"),
-        F.count("product_id").alias("products"),
-        F.max("converted").alias("converted"),
+def _summaries(pieces: DataFrame) -> DataFrame:
+    # Merging by product first leaves one piece to count for each distinct product.
+    whole = _merged(_merged(pieces, "session_no", "product_id"), "session_no")
+    return whole.select(
+        "account_id",
+        "session_no",
+        "started_at",
+        "ended_at",
+        "events",
+        F.col("first.event_type").alias("entry_type"),
+        "products",
+        "converted",
     )
