@@ -59,7 +59,7 @@ def out(tmp_path):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths of large ones: keys are hot, and lookups too big."""
-    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 3)
+    monkeypatch.setattr(hot_keys, "fair_share", lambda total_rows, tasks: 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,5 +1,6 @@
 """Finding the few keys that have too many rows for one task, so that only these are split up."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,20 +12,55 @@ MIN_HOT_ROWS = 5_000
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
-    """A condition that holds for the keys with most of these rows, in any table with such keys.
+    """A condition for the keys with more than a task's fair share of these rows.
 
-    It names at most as many keys as a shuffle has tasks, so no other key has more than one
-    task's fair share of the rows. The rows are counted now, and the answer stays the same
-    however often Spark has to compute a later stage. A row may stand for `weight` rows.
+    It applies to any table with such keys. The rows are counted now, and the answer stays the
+    same however often Spark has to compute a later stage. A row may stand for `weight` rows.
     """
-    key = F.xxhash64(*keys)
-    sizes = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("count"))
-    large = sizes.where(F.col("count") >= MIN_HOT_ROWS)
-    hottest = large.orderBy(F.desc("count")).take(shuffle_tasks(rows.sparkSession))
-    return key.isin([row[0] for row in hottest]) if hottest else F.lit(False)
+    key = _as_one_value(rows, keys)
+    hot = _hot_values(rows, key, weight)
+    named = key.isin([value for value in hot if value is not None])
+    return key.isNull() | named if None in hot else key.isNotNull() & named
+
+
+def parts_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many fair shares these rows of a key divide, or None if no key is hot."""
+    key = _as_one_value(rows, keys)
+    hot = _hot_values(rows, key)
+    if not hot:
+        return None
+    otherwise = F.when(key.isNull(), hot.pop(None, 1)).otherwise(1)
+    if not hot:
+        return otherwise
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), parts[key]).otherwise(otherwise)
+
+
+def fair_share(total_rows: int, tasks: int) -> float:
+    """The number of rows of one key that may go to a single task."""
+    return max(total_rows / tasks, MIN_HOT_ROWS)
 
 
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     """A number that cuts a group into as many parts as a shuffle has tasks."""
     # A hash, unlike a random number, sends a row to the same task again after a lost executor.
     return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_tasks(rows.sparkSession))).cast("int")
+
+
+def _as_one_value(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # A condition on the key itself can reach the scan, unlike one on its hash.
+    is_plain = [kind for _, kind in rows.select(*keys).dtypes] in (["bigint"], ["string"])
+    return F.col(keys[0]) if is_plain else F.xxhash64(*keys)
+
+
+def _hot_values(rows: DataFrame, key: Column, weight: str | None = None) -> dict:
+    """The number of fair shares by hot value. There are fewer such values than tasks."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    sizes = rows.groupBy(key.alias("value")).agg(F.sum(weight or F.lit(1)).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).limit(tasks).withColumn("is_total", F.lit(False))
+    overall = sizes.agg(F.lit(None), F.coalesce(F.sum("size"), F.lit(0)), F.lit(True))
+    *found, total = sorted(largest.union(overall).collect(), key=lambda row: row.is_total)
+    share = fair_share(total.size, tasks)
+    return {
+        row.value: min(math.ceil(row.size / share), tasks) for row in found if row.size > share
+    }

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.operators.hot_keys import is_hot, salt
-from traitmill.session import shuffle_tasks
+from traitmill.operators.hot_keys import parts_needed, salt
 
 
 def lookup_join(
@@ -25,7 +24,7 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table of any size, spreading the rows of hot keys over all tasks.
+    """Join rows to a table of any size, spreading the rows of hot keys over several tasks.
 
     Only the table's rows for these keys are copied. The rows are computed one more time, to
     count their keys. `how` is an inner or any left join.
@@ -35,15 +34,19 @@ def salted_join(
     typed = {key.name: F.col(key.name).cast(key.dataType) for key in shared}
     rows, table = rows.withColumns(typed), table.withColumns(typed)
 
-    hot, tasks = is_hot(rows, keys), shuffle_tasks(rows.sparkSession)
+    parts = parts_needed(rows, keys)
+    if parts is None:
+        return rows.join(table, list(keys), how)
     # Copies of one row differ only in the partition that holds them.
-    own_salt = (salt(rows, rows.columns) + F.spark_partition_id()) % tasks
-    all_salts = F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(hot, own_salt).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(all_salts))
+    salted = rows.withColumn("_salt", (salt(rows, rows.columns) + F.spark_partition_id()) % parts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files. A table of unknown size counts as huge."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_small(table: DataFrame) -> bool:
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -59,5 +60,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     All of them have ended by the time a failure is raised.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in started]

@@ -74,3 +74,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     if not system.rename(source_path, target_path):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)

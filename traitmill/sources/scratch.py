@@ -1,11 +1,21 @@
 """Intermediate results, kept in shared storage so that losing an executor loses nothing."""
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitmill.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The sessions and folders of what has been materialized in the innermost `releasing` block.
+_written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,5 +51,48 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    _written.get([]).append((spark, folder))
+    with _dropping_shuffle_files(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Remove what is materialized in a block, or in a decorated function, when that ends.
+
+    Intermediates take space and can hold personal data. Nothing may read them afterwards.
+    """
+    token = _written.set(written := [])
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, folder in written:
+            files.remove(spark, folder)
+
+
+def settled(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result, and remove the intermediates behind it."""
+
+    @functools.wraps(compute)
+    def compute_and_release(*arguments, **options) -> DataFrame:
+        with releasing():
+            result = materialize(compute(*arguments, **options), compute.__name__.strip("_"))
+            kept = _written.get().pop()
+        _written.get([]).append(kept)
+        return result
+
+    return compute_and_release
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    # Otherwise they would fill the executors' disks until the next garbage collection.
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
