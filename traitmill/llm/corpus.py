@@ -60,6 +60,11 @@ def map_chunks(
     return rows.mapInArrow(compute_all, fields)
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """The narrow side of a join with texts. It goes into hash tables, so no text is sorted."""
+    return findings.hint("shuffle_hash")
+
+
 def revised(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """All documents with `columns` set, from at most one finding per `doc_id` and `version`.
 
@@ -69,7 +74,7 @@ def revised(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column])
     doc = F.col("doc")
     for name, value in columns.items():
         doc = doc.withField(name, value)
-    joined = keyed.join(findings, ["doc_id", "version"], "left")
+    joined = keyed.join(hashed(findings), ["doc_id", "version"], "left")
     return joined.select(doc.alias("doc")).select("doc.*")
 
 

@@ -71,14 +71,14 @@ def _first_occurrences(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The `place` and `keys` of each distinct line. Tasks combine copies before the shuffle."""
     line = F.col("col")
     lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
-    hashed = lines.where(~_is_blank(line)).select(
+    keyed = lines.where(~_is_blank(line)).select(
         F.xxhash64(line).alias("digest"),
         F.hash(line).alias("check"),
         _place(),
         F.when(F.length(line) >= tolerance.min_length, tolerance.keys(line, False)).alias("keys"),
     )
     first = F.min(F.struct("place", "keys")).alias("first")
-    return hashed.groupBy("digest", "check").agg(first).select("first.*")
+    return keyed.groupBy("digest", "check").agg(first).select("first.*")
 
 
 def _wanted_lines(lines: Column) -> Column:

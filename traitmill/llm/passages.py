@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from traitmill.llm.compact_windows import keys_by_text
-from traitmill.llm.corpus import bind, document_id, map_chunks, readable_text, revised, text_version
+from traitmill.llm.corpus import (
+    bind,
+    document_id,
+    hashed,
+    map_chunks,
+    readable_text,
+    revised,
+    text_version,
+)
 from traitmill.llm.passage_match import Repeats, collisions, depth, proposals, repeated_spans
 from traitmill.llm.words import distinct, shingles
 from traitmill.operators.joins import lookup_join
@@ -64,7 +72,7 @@ def dedup_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def _repeated_passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """The `passages` of each document that has any or is a source."""
     texts = docs.select(document_id(), text_version(), readable_text()).dropna(subset="doc_id")
-    colliding = materialize(texts.join(_hits(texts, repeats), DOCUMENT), "colliding-texts")
+    colliding = materialize(texts.join(hashed(_hits(texts, repeats)), DOCUMENT), "colliding-texts")
     verified = materialize(_verified(_proposed(colliding, repeats), texts, repeats), "passages")
     found = verified.unionByName(_hidden(colliding, verified, repeats), allowMissingColumns=True)
 
