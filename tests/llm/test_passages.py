@@ -109,12 +109,12 @@ def test_changed_passages_go_and_their_surroundings_stay(documents, as_if_large)
 def test_a_repeat_is_found_although_each_of_its_shingles_came_earlier(documents):
     words = [f"word{number}" for number in range(56)]
     decoys = [(start, " ".join(words[start : start + 5] * 12)) for start in range(52)]
-    holders = [(doc_id, f"{prose(doc_id, 11)} {' '.join(words)}") for doc_id in (100, 101, 102)]
+    holders = [(doc_id, f"own{doc_id} {' '.join(words)}") for doc_id in (100, 101, 102)]
     cleaned = dedup_passages(documents(decoys + holders)).where("shares_passage")
     assert rows_of(cleaned, "doc_id", "passages") == [
         (100, []),
-        (101, [(11, 67, 100)]),
-        (102, [(11, 67, 100)]),
+        (101, [(1, 57, 100)]),
+        (102, [(1, 57, 100)]),
     ]
 
 

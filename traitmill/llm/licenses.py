@@ -38,6 +38,9 @@ EQUIVALENTS = {
     "wilful": "willful",
 }
 
+# This belongs to the copyright notice, unless it stands alone.
+RESERVATION = "allrightsreserved"
+
 SCOPES = ("text", "paragraph", "line")
 
 
@@ -107,4 +110,6 @@ def _digest(canonical: Column) -> Column:
     def respelled(text: Column, pair: tuple[str, str]) -> Column:
         return F.replace(text, *map(F.lit, pair))
 
-    return F.when(canonical != "", F.md5(reduce(respelled, EQUIVALENTS.items(), canonical)))
+    terms = F.when(canonical == RESERVATION, canonical)
+    terms = terms.otherwise(F.replace(canonical, F.lit(RESERVATION)))
+    return F.when(canonical != "", F.md5(reduce(respelled, EQUIVALENTS.items(), terms)))
