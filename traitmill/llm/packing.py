@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from traitmill.llm.corpus import document_id, readable_text
-from traitmill.llm.tokens import CHUNK_BYTES, Encoder
+from traitmill.llm.tokens import CHUNK_BYTES, Encoder, worker_encoder
 from traitmill.llm.words import bounds_of, chunks
 from traitmill.operators.joins import estimated_bytes
 
@@ -78,10 +78,10 @@ def pack(
     any other. Ties go to the lower id, and a task that is run again packs its rows as before.
     """
     fields = StructType.fromDDL(PIECES)
-    layout = to_arrow_schema(fields)
+    layout, encoder = to_arrow_schema(fields), worker_encoder(examples.sparkSession, vocabulary)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, Encoder(vocabulary), end_id, limits)
+        pieces = _pieces(batches, encoder(), end_id, limits)
         sequence_id = TaskContext.get().partitionId() << 32
         while pool := list(islice(pieces, POOL_PIECES)):
             demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool])

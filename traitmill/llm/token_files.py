@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.llm.corpus import document_id, readable_text
-from traitmill.llm.tokens import CHUNK_BYTES, Encoder
+from traitmill.llm.tokens import CHUNK_BYTES, worker_encoder
 from traitmill.llm.words import Ragged, as_lists, bounds_of, chunks
 from traitmill.operators.joins import lookup_join
 from traitmill.session import shuffle_tasks
@@ -34,11 +34,12 @@ def write_token_files(
     Each shard is one file with a range of ids. A null or empty text is just the end id. Every row
     is written, also a repeated one. Equal ids go by their text, and rows without an id come first.
     """
+    encoder = worker_encoder(docs.sparkSession, vocabulary)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(vocabulary), 0
+        written = 0
         for chunk in chunks(batches, CHUNK_BYTES):
-            encoded = encoder.encode(chunk["text"])
+            encoded = encoder().encode(chunk["text"])
             ids = np.insert(encoded.values, encoded.bounds[1:], end_id).view(np.int32)
             bounds = bounds_of(encoded.sizes + 1)
             yield pa.record_batch(

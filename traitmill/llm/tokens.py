@@ -1,30 +1,33 @@
 """Token ids for many texts at once, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from array import array
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from traitmill.llm.words import Ragged, as_strings, raw_bytes
+from traitmill.llm.words import Ragged, as_strings, raw_bytes, string_hashes
 
-CACHED_WORDS = 400_000
 CHUNK_BYTES = 1 << 21
+TEXTS_AT_ONCE = 2048
 
-# The first bytes of characters that are sure not to be white space.
+# The cache of encoded words: the most that they may take, and the slots of its hash table.
+CACHE_BYTES = 48 << 20
+CACHE_SLOTS = 1 << 23
+
+# A text is cut before a space if a character follows whose first byte rules out white space, and
+# before a full stop or comma that follows an ASCII letter.
 _VISIBLE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
-_PROBE = "It's  one of the 1,024 tests,\n \tisn't it?! Ça  va …\n\n  in New York "
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PROBE = "It's  one of the 1,024 tests,\n \tisn't it?! Ça  va …\n\n  in New York, U.S.A., etc. "
 
 
 def load_vocabulary(file: str, tokenizer_dir: str | None = None) -> str:
-    """The JSON of a tokenizer, which tasks receive with their code.
-
-    A relative file name is looked up in `tokenizer_dir`, or else in `$TOKENIZER_DIR`.
-    """
+    """The JSON of a tokenizer. A relative name is in `tokenizer_dir`, or else `$TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR", "")
     return Path(folder, file).read_text(encoding="utf-8")
 
@@ -32,49 +35,75 @@ def load_vocabulary(file: str, tokenizer_dir: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, but encodes a word once.
 
-    Most tokenizers never merge across the space before a word, so a text's ids are those of its
-    words, and few words are new. Where a probe shows otherwise, whole texts are encoded instead.
+    Most tokenizers never merge across the edge of a word, so a text's ids are those of its words,
+    and few words are new. Where a probe shows otherwise, whole texts are encoded instead.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        by_words = self._encode_words(pa.array([_PROBE])).values.tobytes()
-        self._splits_at_spaces = [by_words] == self._encode_each([_PROBE])
+        self._slots = np.zeros(CACHE_SLOTS, np.int32)
+        self._words = pa.array([""])
+        self._ids = self._encode_each(self._words)
+        probe = pa.array([_PROBE])
+        self._splits = np.array_equal(self._by_words(probe).values, self._encode_each(probe).values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text."""
-        if self._splits_at_spaces:
-            data, bounds = self._encode_words(texts)
-        else:
-            data, bounds = raw_bytes(pa.array(self._encode_each(texts.to_pylist()), pa.binary()))
-        return Ragged(data.view(np.uint32), bounds // 4)
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encoded]
-
-    def _encode_words(self, texts: pa.Array) -> Ragged:
+        if self._splits:
+            return self._by_words(texts)
+        ids = self._encode_each(texts)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        texts, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[first : first + TEXTS_AT_ONCE]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32())))
+        return pa.chunked_array(ids, pa.list_(pa.uint32())).combine_chunks()
+
+    def _by_words(self, texts: pa.Array) -> Ragged:
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 32)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = _VISIBLE[data[spaces + 1]]
         is_cut[bounds - 1] = False
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[stops] = _LETTER[data[stops - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         coded = pc.dictionary_encode(as_strings(data, cuts))
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self._known.get, words))
-        new_words = [word for word, ids in zip(words, known, strict=True) if ids is None]
-        new_ids = self._encode_each(new_words)
+        ids = self._ids_of(coded.dictionary.cast(pa.string())).take(coded.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """A hash says where a word would be cached, and comparing the words says whether it is."""
+        slots = (string_hashes(words) % CACHE_SLOTS).view(np.int64)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
         # The common words are among the first to turn up, so a full cache is left as it is.
-        room = CACHED_WORDS - len(self._known)
-        self._known.update(islice(zip(new_words, new_ids, strict=True), room))
+        if ids.nbytes + self._words.nbytes + new_words.nbytes <= CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._slots[slots[missing]] = entries[missing]
+        return ids.take(entries)
+
+
+def worker_encoder(spark: SparkSession, vocabulary: str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, so the cache lasts for a whole stage."""
+    # A worker keeps its copy of a broadcast value for as long as its tasks go on using it.
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            # A task has one core, on which further threads would only get in each other's way.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"])
+        return shared.value["encoder"]
 
-        fresh = iter(new_ids)
-        by_word = [next(fresh) if ids is None else ids for ids in known]
-        ids, word_bounds = raw_bytes(pa.array(by_word, pa.large_binary()).take(coded.indices))
-        return Ragged(ids, word_bounds[np.searchsorted(cuts, bounds)])
+    return encoder
