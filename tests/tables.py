@@ -1,5 +1,6 @@
 """Writing small source tables from rows that state only what a test is about."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -23,6 +24,7 @@ DEFAULTS = {
     "event_type": "view",
     "status": "paid",
     "op": "set",
+    "arm": "contacted",
     "id_type": "device",
     "string": "x",
     "bigint": 1,
@@ -57,6 +59,13 @@ def write_file(file: str | Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), file)
 
 
+def spoil(file: Path) -> None:
+    """Made-up damage that fails any job which opens the file again, but shows in no listing."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def rows_of(result, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, nulls last."""
     rows = result.select(*columns or "*").collect()

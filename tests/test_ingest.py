@@ -25,7 +25,7 @@ ACCEPTED = [
 INVALID = [
     "{}",
     *map(payload, ['"1"', "1.0", "1e3", "null", "true", str(2**63), "9" * 50]),
-    *[payload(kind=kind) for kind in ("1", "null", "[]", "{}")],
+    *[payload(kind=kind) for kind in ("1", "null", "[]", "{}", '{"a": 1, "a": 2}')],
     *[payload(more=f', "account_id": {value}') for value in ('"1"', "1.5", "2.0", "false", "[1]")],
     *[
         payload(ts=f'"{ts}"')
@@ -97,3 +97,17 @@ def test_reruns_and_restarts_lose_and_double_nothing(spark, tables, out, crash):
     assert store.read("quarantine").count() == 1
     folders = {Path(file).parent.name for file in store.read("events").inputFiles()}
     assert folders == {"day=2024-02-29", "day=2024-03-01"}
+
+
+def test_the_line_received_first_wins_even_if_it_is_loaded_second(spark, tables, out, tmp_path):
+    retry = {"payload": payload("1", kind='"retry"'), "received_at": "2024-03-02"}
+    original = {"payload": payload("1", ts='"2024-02-20T10:00:00Z"'), "received_at": "2024-03-01"}
+    other = {"payload": payload("2"), "received_at": "2024-03-01"}
+    tracker_ingest(spark, tables(tracker_lines=[retry, other]), out)
+    source, fresh = tables(tracker_lines=[retry, other, original]), str(tmp_path / "fresh")
+    lines = tracker_ingest(spark, source, out)
+    assert rows_of(lines.where("status = 'accepted'"), "line_id") == [(2,), (3,)]
+
+    tracker_ingest(spark, source, fresh)
+    for table in ("lines", "events", "quarantine"):
+        assert rows_of(Store(spark, out).read(table)) == rows_of(Store(spark, fresh).read(table))

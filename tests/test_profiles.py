@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.tables import rows_of, write_file
+from tests.tables import rows_of, spoil, write_file
 from traitmill.plain_sql import plain_sql
 from traitmill.plans.profiles import (
     profile_at_purchase,
@@ -53,8 +53,9 @@ def test_overlapping_and_interrupted_loads_equal_a_rebuild(spark, messy, out, cr
     days = loaded_days(Store(spark, out))
     assert "2024-03-01" <= days[0] and days[-1] == "2024-06-01"
 
+    commits = Store(spark, out).commits
     profile_daily_refresh(spark, messy, out, **spring)
-    assert Store(spark, out).commits == 1
+    assert Store(spark, out).commits == commits
     crash(lambda: profile_daily_refresh(spark, messy, out, loads=4), at_commit=2)
     result = profile_daily_refresh(spark, messy, out, loads=2)
     assert_matches_sql(result, plain_sql(profile_daily_refresh), messy)
@@ -68,14 +69,37 @@ def test_the_folders_of_loaded_days_are_not_opened_again(spark, tmp_path, out):
     write_file(file_of("2024-03-01"), "activity_log", [event])
     profile_daily_refresh(spark, str(tmp_path), out)
 
-    # Made-up damage, which would fail any job that read the first day again.
-    file_of("2024-03-01").write_text("not Parquet")
+    spoil(file_of("2024-03-01"))
     late = event | {"event_id": 2, "received_at": "2024-03-05"}
     write_file(file_of("2024-03-05"), "activity_log", [late])
     totals = profile_daily_refresh(spark, str(tmp_path), out)
     assert rows_of(totals, "events", "active_days", "last_load") == [(2, 1, date(2024, 3, 5))]
 
 
+def test_a_days_load_from_one_big_file_rereads_no_earlier_load(spark, tables, out):
+    events = [{"account_id": 1, "occurred_at": f"2024-03-0{day}"} for day in (1, 2, 2, 3)]
+    source = tables(activity_log=events)
+    profile_daily_refresh(spark, source, out, last_day=date(2024, 3, 1))
+
+    spoil(Path(table_path(source, "activity_log")))
+    other_days = list(Path(out).glob("staged_events/*/day=2024-03-0[13]/part-*"))
+    assert len(other_days) == 2
+    for file in other_days:
+        spoil(file)
+    totals = profile_daily_refresh(spark, source, out, last_day=date(2024, 3, 2))
+    assert rows_of(totals, "events", "last_load") == [(3, date(2024, 3, 2))]
+
+
+def test_a_day_offered_half_full_and_then_complete_equals_a_rebuild(spark, tables, out):
+    events = [{"account_id": 1, "occurred_at": f"2024-03-01 1{hour}:00"} for hour in range(3)]
+    source = tables(activity_log=events[:2])
+    profile_daily_refresh(spark, source, out)
+    write_file(table_path(source, "activity_log"), "activity_log", events)
+    totals = profile_daily_refresh(spark, source, out)
+    assert_matches_sql(totals, plain_sql(profile_daily_refresh), source)
+    assert rows_of(totals, "events") == [(3,)]
+
+
 def test_the_manifest_counts_the_documents_in_each_shard(spark, messy, out):
     accounts = rows_of(profile_document_export(spark, messy, out, shard_size=10), "account_id")
     store = Store(spark, out)

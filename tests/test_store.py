@@ -1,14 +1,15 @@
 """Publishing tables, and where intermediate results go."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.tables import rows_of
+from tests.tables import rows_of, spoil
 from traitmill.sources import store as store_module
-from traitmill.sources.scratch import materialize, shared_folder
-from traitmill.sources.store import Store
+from traitmill.sources.scratch import materialize, releasing, settled, shared_folder
+from traitmill.sources.store import REMOVED, Store
 from traitmill.sources.tables import small_table
 
 
@@ -53,13 +54,55 @@ def test_upserts_keep_the_newest_row_and_are_compacted(spark, out, pairs, monkey
     assert rows_of(store.read("table")) == [(0, "step 4"), *[(key, "once") for key in range(1, 5)]]
 
 
-def test_versions_about_other_days_are_not_opened(spark, out, pairs):
-    store = Store(spark, out)
-    for month in (1, 2, 3):
-        store.append("log", pairs((month, "x")), days=(date(2024, month, 1), date(2024, month, 9)))
+def test_versions_about_other_days_are_not_opened(spark, out):
+    store, days = Store(spark, out), [date(2024, month, 1) for month in (1, 2, 3)]
+    for day in days:
+        store.append("log", small_table(spark, [(day,)], "day date"), days=[day])
+        store.commit()
+    for file in Path(store.locations("log")[1]).glob("part-*"):
+        spoil(file)
+    assert rows_of(store.read("log", days[::2])) == [(day,) for day in days[::2]]
+    assert rows_of(store.read("log", [date(2024, 2, 2)])) == []
+
+
+def test_many_batches_by_day_keep_few_versions_and_spare_the_large_one(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 3)
+    store, expected = Store(spark, out), {}
+
+    def write(step: int, keys: range, removed: int | None) -> None:
+        rows = [(key, date(2024, 1, 1 + key % 28), step, key == removed) for key in keys]
+        changes = small_table(spark, rows, f"key int, day date, step int, {REMOVED} boolean")
+        store.upsert("table", changes.coalesce(1), ["key"], days={row[1] for row in rows})
         store.commit()
-    assert rows_of(store.read("log", (date(2024, 2, 9), date(2024, 3, 1))), "key") == [(2,), (3,)]
-    assert rows_of(store.read("log", (date(2024, 2, 10), date(2024, 2, 29)))) == []
+        expected.update(dict.fromkeys(keys, step))
+        expected.pop(removed, None)
+
+    write(0, range(0, 500_000, 28), None)
+    (large,) = store.locations("table")
+    for step in range(1, 9):
+        write(step, range(step - 1, step + 2), step - 1 if step % 2 else None)
+        assert len(store.locations("table")) <= 3 and store.locations("table")[0] == large
+    assert rows_of(Store(spark, out).read("table"), "key", "step") == sorted(expected.items())
+    assert Store(spark, out).commits == 9
+
+
+def test_only_a_settled_result_outlives_its_function(spark, pairs):
+    files = []
+
+    @settled
+    def doubled(fail: bool):
+        rows = materialize(pairs((1, "x")), "personal")
+        files.extend(rows.inputFiles())
+        assert not fail
+        return rows.union(rows)
+
+    with pytest.raises(AssertionError):
+        doubled(fail=True)
+    with releasing():
+        result = doubled(fail=False)
+        assert result.count() == 2
+        files.extend(result.inputFiles())
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, pairs):

@@ -75,3 +75,20 @@ def test_an_addition_waits_until_it_is_due_and_triggers_once(spark, tmp_path, ou
         (1, at("2024-03-02")),
         (3, at("2024-03-03 10:00")),
     ]
+
+
+def test_a_purchase_that_comes_in_after_the_trigger_withdraws_it(spark, tmp_path, out):
+    carts = [
+        {"account_id": 1, "event_type": "cart", "product_id": n, "occurred_at": "2024-03-01 10:00"}
+        for n in (1, 2)
+    ]
+    land(tmp_path, "a", activity_log=carts)
+    assert stream_abandoned_carts(spark, str(tmp_path), out).count() == 2
+
+    purchase = {"account_id": 1, "product_id": 1, "ordered_at": "2024-03-01 11:00"}
+    land(tmp_path, "b", purchases=[purchase])
+    fresh = str(tmp_path / "fresh")
+    for folder in (out, fresh):
+        assert rows_of(stream_abandoned_carts(spark, str(tmp_path), folder), "event_id") == [(2,)]
+    for table in ("cart_triggers", "open_carts", "seen_purchases"):
+        assert rows_of(Store(spark, out).read(table)) == rows_of(Store(spark, fresh).read(table))

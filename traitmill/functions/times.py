@@ -1,5 +1,6 @@
 """Arithmetic on UTC times stored without a zone. Nothing here depends on the session's zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -44,6 +45,13 @@ def during(time: str | Column, first: date, end: date) -> Column:
     return (as_column(time) >= midnight(first)) & (as_column(time) < midnight(end))
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days."""
+    # One expression spares a call to the JVM for each day.
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def shifted(time: str | Column, by: timedelta) -> Column:
     return as_column(time) + F.lit(by)
 

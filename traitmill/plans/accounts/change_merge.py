@@ -8,9 +8,9 @@ the greater stamp, so late and repeated changes do no harm.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.sources.logs import merge_log
+from traitmill.sources.logs import deliveries, merge_log
+from traitmill.sources.scratch import releasing
 from traitmill.sources.store import Store, open_store
-from traitmill.sources.tables import read_tables
 
 ATTRS = ("email", "phone", "city", "tier")
 TABLE = "account_state"
@@ -19,6 +19,7 @@ _STAMPS = [f"{attr}_stamp" for attr in ATTRS]
 _STAMP_TYPE = "struct<changed_at: timestamp_ntz, change_id: bigint>"
 
 
+@releasing()
 def account_change_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -27,15 +28,15 @@ def account_change_merge(
     The changes that no earlier run merged are committed in `batches` steps, and a stopped run
     resumes after its last one. Returns the accounts that exist at the end.
     """
-    accounts, changes = read_tables(spark, data_dir, "accounts", "account_changes")
     store = open_store(spark, out_dir)
-    load_registrations(store, accounts)
-    merge_log(store, changes, "change_id", merge_changes, batches)
+    for accounts in deliveries(store, data_dir, "accounts"):
+        load_registrations(store, accounts)
+    merge_log(store, data_dir, "account_changes", merge_changes, batches)
     return current_accounts(store)
 
 
 def load_registrations(store: Store, accounts: DataFrame) -> None:
-    """Commit the starting values of accounts not loaded yet. Any change outranks these."""
+    """Add the starting values of accounts not loaded yet. Any change outranks these."""
     starting = accounts.select(
         "account_id",
         *ATTRS,
@@ -43,12 +44,11 @@ def load_registrations(store: Store, accounts: DataFrame) -> None:
         F.lit(True).alias("registered"),
     )
     if store.has(TABLE):
-        loaded = store.read(TABLE).where("registered")
+        loaded = store.read(TABLE, matching=accounts.select("account_id")).where("registered")
         new = starting.join(loaded, "account_id", "left_anti")
         store.merge(TABLE, new, ["account_id"], _newest)
     else:
         store.replace(TABLE, starting)
-    store.commit()
 
 
 def merge_changes(store: Store, changes: DataFrame) -> None:

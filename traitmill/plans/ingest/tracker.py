@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from traitmill.operators.groups import top_per_group
 from traitmill.session import concurrently
-from traitmill.sources.scratch import materialize
+from traitmill.sources.logs import deliveries
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import Store, open_store, spread_for_writing
-from traitmill.sources.tables import read_table
+from traitmill.sources.tables import stacked
 
 # Members are read as variants, which keep their JSON type: "7" and 7.0 are not the integer 7.
 PAYLOAD_SCHEMA = "event_id: variant, ts: variant, type: variant, account_id: variant"
@@ -26,22 +27,24 @@ TIME_FORMAT = (
 EVENT_COLUMNS = ["event_id", "occurred_at", "event_type", "account_id"]
 
 
+@releasing()
 def tracker_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw tracker lines into an event table by date, setting bad lines and retries aside.
 
-    Adds to three tables in one commit: `events`, `quarantine` with the payloads that could not
-    be used, and `lines`, which is returned and tells what became of every line. Lines that an
-    earlier run loaded are skipped, so a rerun loses and doubles nothing.
+    Changes three tables in one commit: `events`, `quarantine` with the payloads that could not
+    be used, and `lines`, which is returned and tells what became of every line. Files and lines
+    that an earlier run loaded are skipped, so a rerun loses and doubles nothing.
     """
     store = open_store(spark, out_dir)
-    load_lines(store, read_table(spark, data_dir, "tracker_lines"))
+    for lines in deliveries(store, data_dir, "tracker_lines"):
+        load_lines(store, lines)
     return store.read("lines")
 
 
 def load_lines(store: Store, lines: DataFrame) -> None:
-    """Commit the new lines. Of the valid lines for an event, the first to arrive is accepted.
+    """Write the new lines. Of the valid lines for an event, the one received first is accepted.
 
-    What an earlier run accepted is never taken back, since others may have read it.
+    If that line is loaded later than another, it takes the other's place in both tables.
     """
     resumed = store.has("lines")
     parsed = materialize(parse_lines(store.unseen("lines", lines, "line_id")), "parsed-lines")
@@ -49,24 +52,31 @@ def load_lines(store: Store, lines: DataFrame) -> None:
         return
 
     is_valid = F.col("status") == "valid"
-    accepted = top_per_group(parsed.where(is_valid), ["event_id"], ["received_at", "line_id"], 1)
+    offered = parsed.where(is_valid).select(*EVENT_COLUMNS, "received_at", "line_id")
+    holders = offered.limit(0)
     if resumed:
-        loaded = store.read("lines").where(F.col("status") == "accepted")
-        accepted = accepted.join(loaded, "event_id", "left_anti")
-    outcome = F.when(F.col("place").isNotNull(), "accepted").when(is_valid, "duplicate")
-    outcomes = parsed.join(accepted.select("line_id", "place"), "line_id", "left").select(
+        holders = store.read("events", matching=offered.select("event_id").distinct())
+        holders = materialize(holders.drop("day"), "accepted-before")
+    rivals = stacked(offered.withColumn("is_new", F.lit(True)), holders)
+    accepted = top_per_group(rivals, ["event_id"], ["received_at", "line_id"], 1).where("is_new")
+
+    outcome = F.when(F.col("is_new"), "accepted").when(is_valid, "duplicate")
+    outcomes = parsed.join(accepted.select("line_id", "is_new"), "line_id", "left").select(
         "line_id", outcome.otherwise(F.col("status")).alias("status"), *EVENT_COLUMNS
     )
-    events = accepted.select(
-        *EVENT_COLUMNS, "received_at", "line_id", F.col("occurred_at").cast("date").alias("day")
-    )
+    ousted = holders.join(accepted, "event_id", "left_semi")
+    outcomes = outcomes.union(ousted.select("line_id", F.lit("duplicate"), *EVENT_COLUMNS))
+    events = accepted.select(*offered.columns, F.col("occurred_at").cast("date").alias("day"))
+    events = spread_for_writing(events, "day", "event_id")
+
+    # As long as no row has been replaced, readers need not look for the newest of each key.
+    event_key, line_key = ([], []) if ousted.isEmpty() else (["event_id"], ["line_id"])
     concurrently(
         store.spark,
-        lambda: store.append("events", spread_for_writing(events, "day", "event_id"), ["day"]),
+        lambda: store.upsert("events", events, event_key, ["day"]),
         lambda: store.append("quarantine", parsed.where(~is_valid).drop(*EVENT_COLUMNS)),
-        lambda: store.append("lines", outcomes),
+        lambda: store.upsert("lines", outcomes, line_key),
     )
-    store.commit()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -75,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is 'malformed' unless it is exactly one JSON object, 'invalid' if a member is missing
     or of the wrong form, and else 'valid'.
     """
-    read = lines.withColumn("framed", _read_framed(F.col("payload")))
+    read = lines.withColumn("framed", _read_framed(F.col("payload"), PAYLOAD_SCHEMA))
     members = read.withColumn("members", _only_object(F.col("framed"), F.col("payload")))
     typed = members.withColumns({
         "event_id": _member("event_id", "bigint"),
@@ -88,7 +98,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     sound = account.isNull() | F.is_variant_null(account) | F.col("account_id").isNotNull()
     for name in ("event_id", "occurred_at", "event_type"):
         sound &= F.col(name).isNotNull()
-    status = F.when(F.col("members").isNull(), "malformed").when(~sound, "invalid")
+    # A member can be sound JSON and still no variant, as when it repeats a key of its own.
+    bare = _only_object(_read_framed(F.col("payload")), F.col("payload"))
+    malformed = F.col("members").isNull() & bare.isNull()
+    status = F.when(malformed, "malformed").when(~sound, "invalid")
     return typed.select(
         "line_id",
         "received_at",
@@ -98,12 +111,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_framed(payload: Column) -> Column:
+def payload_account(payload: Column) -> Column:
+    """The integer `account_id` of a payload that is one JSON object, whatever else that holds."""
+    members = _only_object(_read_framed(payload, "account_id: variant"), payload)
+    return _typed(members["account_id"], "bigint")
+
+
+def _read_framed(payload: Column, *members: str) -> Column:
     # Spark ignores whatever follows a complete JSON value. Reading the payload between two
     # marks, which it cannot imitate because they hold its own hash, exposes such leftovers.
     mark = F.concat(F.lit('{"_mark":'), F.xxhash64(payload).cast("string"), F.lit("}"))
     framed = F.concat(F.lit('{"items":['), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]}"))
-    schema = f"items array<struct<{PAYLOAD_SCHEMA}, _mark: string>>, broken string"
+    schema = f"items array<struct<{', '.join([*members, '_mark: string'])}>>, broken string"
     return F.from_json(framed, schema, STRICT_JSON)
 
 
@@ -114,7 +133,10 @@ def _only_object(framed: Column, payload: Column) -> Column:
 
 
 def _member(name: str, kind: str) -> Column:
-    member = F.col("members")[name]
+    return _typed(F.col("members")[name], kind)
+
+
+def _typed(member: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(member) == kind.upper(), member.try_cast(kind))
 
 

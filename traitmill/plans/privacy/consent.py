@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.sources.logs import merge_log
+from traitmill.sources.scratch import releasing
 from traitmill.sources.store import Store, open_store
-from traitmill.sources.tables import read_table
 
 TABLE = "consent"
 
 
+@releasing()
 def consent_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
@@ -23,8 +24,7 @@ def consent_state(
     Records that an earlier run merged are skipped; the others take `batches` commits.
     """
     store = open_store(spark, out_dir)
-    records = read_table(spark, data_dir, "consent_log")
-    merge_log(store, records, "record_id", merge_records, batches)
+    merge_log(store, data_dir, "consent_log", merge_records, batches)
     return store.read(TABLE).where(F.col("purpose").isNotNull())
 
 

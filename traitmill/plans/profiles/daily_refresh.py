@@ -1,8 +1,8 @@
 """Lifetime activity totals, updated from each new load of events.
 
-A load is one or more whole days of arrival. Copies of an event are equal in their arrival time
-too, so they fall into one load, and remembering the loaded days is enough to count each once.
-If the log has a folder for each day of arrival, those of other days are not even opened.
+Each source file is opened once, and what the totals need of its new events is staged in a folder
+per day of arrival. A load is one or more of these days, and reads only the rows that they have
+gained since they were last loaded. So a day may be offered while it is still open, and again later.
 """
 
 import math
@@ -10,18 +10,18 @@ import operator
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import total
-from traitmill.functions.times import day_of
+from traitmill.functions.times import day_of, on_days
 from traitmill.sources.facts import account_events
-from traitmill.sources.schemas import ARRIVAL_DAY
-from traitmill.sources.scratch import materialize
-from traitmill.sources.store import Store, open_store
-from traitmill.sources.tables import read_table
+from traitmill.sources.logs import deliveries
+from traitmill.sources.scratch import materialize, releasing
+from traitmill.sources.store import Store, days_in, open_store, spread_for_writing
 
 TABLE = "activity_totals"
+STAGED = "staged_events"
 
 # How each column of a load's totals is combined with the stored one.
 COMBINED = {
@@ -35,6 +35,7 @@ COMBINED = {
 }
 
 
+@releasing()
 def profile_daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -45,19 +46,20 @@ def profile_daily_refresh(
 ) -> DataFrame:
     """Add the events that arrived from `first_day` to `last_day` to the stored lifetime totals.
 
-    Days loaded before are skipped, so offer a day only once it is over. The others are merged
-    in at most `loads` steps, each committed with its days. Returns the totals of all accounts.
+    Events that were loaded before are skipped. The others are merged in at most `loads` steps,
+    each committed with its days. Returns the totals of all accounts.
     """
-    events = read_table(spark, data_dir, "activity_log")
-    if ARRIVAL_DAY not in events.columns:
-        events = events.withColumn(ARRIVAL_DAY, day_of("received_at"))
-    if first_day:
-        events = events.where(F.col(ARRIVAL_DAY) >= first_day)
-    if last_day:
-        events = events.where(F.col(ARRIVAL_DAY) <= last_day)
-
     store = open_store(spark, out_dir)
-    load_events(store, events, loads)
+    for events in deliveries(store, data_dir, "activity_log"):
+        stage_events(store, events)
+
+    waiting = sorted(map(date.fromisoformat, store.notes["waiting_days"]))
+    days = [day for day in waiting if (first_day or day) <= day <= (last_day or day)]
+    size = max(math.ceil(len(days) / loads), 1)
+    for start in range(0, len(days), size):
+        merge_load(store, days[start : start + size])
+    if not store.has(TABLE):
+        merge_load(store, [])
     return store.read(TABLE).withColumn("active_days", F.size("active_days").cast("bigint"))
 
 
@@ -65,53 +67,56 @@ def loaded_days(store: Store) -> list[str]:
     return store.notes.get("loaded_days", [])
 
 
-def load_events(store: Store, events: DataFrame, loads: int) -> None:
-    """Merge and commit the events of the days that are not loaded yet."""
-    if loaded_days(store):
-        loaded = ", ".join(f"DATE '{day}'" for day in loaded_days(store))
-        events = events.where(f"{ARRIVAL_DAY} NOT IN ({loaded})")
-    pending = sorted(day for (day,) in events.select(ARRIVAL_DAY).distinct().collect())
-    if not pending:
-        if not store.has(TABLE):
-            merge_load(store, _totals(events, F.lit(0)).drop("load"), [])
-        return
-
-    # A backlog is summed up in one pass, however many loads it takes.
-    size = math.ceil(len(pending) / loads)
-    days = [pending[start : start + size] for start in range(0, len(pending), size)]
-    number = sum((F.col(ARRIVAL_DAY) > load[-1]).cast("int") for load in days)
-    totals = materialize(_totals(events, number), "load-totals")
-    for index, load in enumerate(days):
-        merge_load(store, totals.where(F.col("load") == index).drop("load"), load)
-
-
-def merge_load(store: Store, totals: DataFrame, days: Sequence[date]) -> None:
-    """Add one load's totals to the stored ones, and record its days in the same commit."""
+def stage_events(store: Store, events: DataFrame) -> None:
+    """Stage the events that are new, and note the `delivery` from which each day has waited.
+
+    Copies of an event are equal in their arrival time too, so only their own days are searched.
+    """
+    distinct = account_events(
+        events,
+        "occurred_at",
+        "dwell_ms",
+        (F.col("event_type") == "checkout").alias("is_checkout"),
+        day_of("received_at").alias("day"),
+    )
+    distinct = materialize(distinct, "delivered-events")
+    days, delivery = days_in(distinct), store.commits
+    new = store.unseen(STAGED, distinct, "event_id", days).withColumn("delivery", F.lit(delivery))
+    store.append(STAGED, spread_for_writing(new, "day", "event_id"), ["day"], days)
+    waiting = dict.fromkeys(map(str, days), delivery)
+    store.notes["waiting_days"] = waiting | store.notes.get("waiting_days", {})
+
+
+def merge_load(store: Store, days: Sequence[date]) -> None:
+    """Add the days' waiting events to the totals, and record the days in the same commit."""
+    waiting = dict(store.notes["waiting_days"])
+    since = {day: waiting.pop(str(day)) for day in days}
+    is_waiting = F.lit(False)
+    for delivery in set(since.values()):
+        own_days = on_days("day", [day for day in days if since[day] == delivery])
+        is_waiting |= own_days & (F.col("delivery") >= delivery)
+    events = store.read(STAGED, days).where(is_waiting)
+
+    totals = _totals(events)
     if store.has(TABLE):
-        stored = store.read(TABLE).select("account_id", F.struct(*COMBINED).alias("stored"))
+        stored = store.read(TABLE, matching=events.select("account_id").distinct())
+        stored = stored.select("account_id", F.struct(*COMBINED).alias("stored"))
         totals = totals.join(stored, "account_id", "left").withColumns({
             name: F.nvl2("stored", combine(F.col(name), F.col(f"stored.{name}")), name)
             for name, combine in COMBINED.items()
         })
     store.upsert(TABLE, totals.drop("stored"), ["account_id"])
-    store.commit(loaded_days=sorted([*loaded_days(store), *map(str, days)]))
+    store.commit(loaded_days=sorted({*loaded_days(store), *map(str, days)}), waiting_days=waiting)
 
 
-def _totals(events: DataFrame, load: Column) -> DataFrame:
-    """The totals per `load` and account. `active_days` lists the dates, to know them again."""
-    distinct = account_events(
-        events,
-        "occurred_at",
-        "dwell_ms",
-        ARRIVAL_DAY,
-        (F.col("event_type") == "checkout").alias("is_checkout"),
-    )
-    return distinct.groupBy(load.alias("load"), "account_id").agg(
+def _totals(events: DataFrame) -> DataFrame:
+    """The totals per account. `active_days` lists the dates, to know them again."""
+    return events.groupBy("account_id").agg(
         F.count("*").alias("events"),
         F.count_if("is_checkout").alias("checkouts"),
         total("dwell_ms", where=F.col("dwell_ms") > 0).alias("dwell_ms"),
         F.min("occurred_at").alias("first_seen_at"),
         F.max("occurred_at").alias("last_seen_at"),
         F.collect_set(day_of("occurred_at")).alias("active_days"),
-        F.max(ARRIVAL_DAY).alias("last_load"),
+        F.max("day").alias("last_load"),
     )

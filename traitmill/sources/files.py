@@ -28,6 +28,11 @@ def file_version(spark: SparkSession, path: str) -> str | None:
     return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, but for drafts and markers; none if it does not exist."""
     system, path = _locate(spark, folder)

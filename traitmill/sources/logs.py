@@ -1,5 +1,6 @@
 """Feeding an append-only log into a store, each record exactly once."""
 
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -7,18 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.session import concurrently
+from traitmill.sources.schemas import ddl, id_column
 from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Store
+from traitmill.sources.tables import small_table, table_path
 
 MERGED_IDS = "merged_ids"
+FILE_SCHEMA = "modified bigint, path string, length bigint"
+
+# A longer backlog is delivered in several steps.
+FILES_PER_DELIVERY = 10_000
+
+
+def deliveries(store: Store, data_dir: str, table: str) -> Iterator[DataFrame]:
+    """The rows of the source files that the store has not had, or that have changed since.
+
+    Other files are listed, but not opened. When the caller comes back for more, the delivered
+    files are recorded, and committed with whatever else it has written. A new store gets a
+    delivery even if there is no file.
+    """
+    spark, ledger = store.spark, f"{table}_files"
+    listed = spark.read.load(table_path(data_dir, table), "binaryFile", recursiveFileLookup=True)
+    listed = listed.select(F.unix_micros("modificationTime").alias("modified"), "path", "length")
+    while True:
+        resumed = store.has(ledger)
+        left = listed.join(store.read(ledger), listed.columns, "left_anti") if resumed else listed
+        new = left.orderBy("modified", "path").take(FILES_PER_DELIVERY)
+        if new or not resumed:
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in new]
+            yield spark.read.schema(ddl(table)).parquet(*paths)
+            store.append(ledger, small_table(spark, new, FILE_SCHEMA).coalesce(1))
+            store.commit()
+        if len(new) < FILES_PER_DELIVERY:
+            return
 
 
 def merge_log(
-    store: Store,
-    log: DataFrame,
-    id_column: str,
-    merge: Callable[[Store, DataFrame], None],
-    batches: int,
+    store: Store, data_dir: str, table: str, merge: Callable[[Store, DataFrame], None], batches: int
 ) -> None:
     """Pass the records that the store has not seen to `merge`, in batches of ascending ids.
 
@@ -26,17 +52,19 @@ def merge_log(
     last finished batch, a record offered again is skipped, and a late one is still merged.
     Copies of a record that arrive together are in the same batch.
     """
-    if store.has(MERGED_IDS):
-        log = materialize(store.unseen(MERGED_IDS, log.distinct(), id_column), "unseen-records")
-        if log.isEmpty():
-            return
-    for batch in _in_batches(log, F.col(id_column), batches):
-        concurrently(
-            store.spark,
-            partial(merge, store, batch),
-            partial(store.append, MERGED_IDS, batch.select(id_column).distinct()),
-        )
-        store.commit()
+    key = id_column(table)
+    for log in deliveries(store, data_dir, table):
+        if store.has(MERGED_IDS):
+            log = materialize(store.unseen(MERGED_IDS, log, key), "unseen-records")
+            if log.isEmpty():
+                continue
+        for batch in _in_batches(log, F.col(key), batches):
+            concurrently(
+                store.spark,
+                partial(merge, store, batch),
+                partial(store.append, MERGED_IDS, batch.select(key).distinct()),
+            )
+            store.commit()
 
 
 def _in_batches(rows: DataFrame, order: Column, batches: int) -> Iterator[DataFrame]:

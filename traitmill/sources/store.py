@@ -6,30 +6,38 @@
 Writing only ever adds a version folder, and nobody sees it until a commit file lists it. A run
 that fails leaves the last commit readable, and a rerun starts from there. Nothing is deleted.
 One job at a time may write to a folder, and it writes a table at most once per commit.
+
+A table with a `day` column can be written and read by `days`. Versions about other days then stay
+closed.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from traitmill.functions.times import on_days
 from traitmill.session import shuffle_tasks
 from traitmill.sources import files
 from traitmill.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows, until a table has this many versions to read through.
+# Beyond this many versions of a table, the newest and smallest are rewritten as one.
 MAX_VERSIONS = 16
 
-# The first and last day that some rows are about.
-Days = tuple[date, date]
-ALL_DAYS = (date.min, date.max)
+# An upserted row in which this column is true removes its key from the table.
+REMOVED = "_removed"
+
+# The days that some rows are about, or None if that is not known.
+Days = Collection[date] | None
 
 
 class Store:
@@ -38,62 +46,60 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        state = {"number": 0, "tables": {}, "notes": {}}
-        if commits := files.list_names(spark, f"{self.folder}/_commits"):
-            state = json.loads(files.read_text(spark, f"{self.folder}/_commits/{commits[-1]}"))
-        self.commits: int = state["number"]
+        self.commits = self._count_commits()
+        state = {"tables": {}, "notes": {}}
+        if self.commits:
+            state = json.loads(files.read_text(spark, self._commit_file(self.commits)))
         self.notes: dict = state["notes"]
+        self.written: list[str] = []
         self._tables: dict = state["tables"]
 
     def has(self, table: str) -> bool:
         return table in self._tables
 
-    def locations(self, table: str, days: Days = ALL_DAYS) -> list[str]:
+    def locations(self, table: str) -> list[str]:
         """The folders that hold the table's files, for tools that read them directly."""
-        return [
-            f"{self.folder}/{table}/version={version}"
-            for version, (first, last) in self._tables[table]["versions"].items()
-            if first <= str(days[1]) and last >= str(days[0])
-        ]
+        return [self._location(table, version) for version in self._tables[table]["versions"]]
 
-    def read(self, table: str, days: Days = ALL_DAYS) -> DataFrame:
-        """The table's rows. Versions that are about none of the `days` are not opened."""
+    def read(self, table: str, days: Days = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those of some `days`, or those that equal a `matching` row.
+
+        `matching` has key columns. It is applied straight to the files, so if Spark knows it to be
+        small, the table is not shuffled.
+        """
         if not self.has(table):
             raise LookupError(f"no table {table!r} has been published in {self.folder}")
-        layout, locations = self._tables[table], self.locations(table, days)
-        schema = StructType.fromJson(layout["schema"])
-        columns = schema.fieldNames()
-        rows = self.spark.read.load(
-            locations,
-            layout["format"],
-            schema.add("version", "string"),
-            basePath=f"{self.folder}/{table}",
-            **layout["options"],
-        )
-        if layout["keys"] and len(locations) > 1:
-            newest_first = Window.partitionBy(*layout["keys"]).orderBy(F.desc("version"))
-            rows = rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
-        return rows.select(*columns)
+        versions = {
+            version: (first, last)
+            for version, (first, last) in self._tables[table]["versions"].items()
+            if days is None or any(first <= str(day) <= last for day in days)
+        }
+        rows = self._current(table, versions, days, matching)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
-    def unseen(self, table: str, rows: DataFrame, key: str, days: Days = ALL_DAYS) -> DataFrame:
+    def unseen(self, table: str, rows: DataFrame, key: str, days: Days = None) -> DataFrame:
         """The rows, all about the `days`, whose key is not in the table yet."""
-        return rows.join(self.read(table, days), key, "left_anti") if self.has(table) else rows
+        if not self.has(table):
+            return rows
+        return rows.join(self.read(table, days, matching=rows.select(key)), key, "left_anti")
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        days: Days = ALL_DAYS,
+        days: Days = None,
         file_format: str = "parquet",
         **options: str,
     ) -> None:
         """Make the rows the table's whole content."""
         version = self._new_version()
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
-        writer.save(f"{self.folder}/{table}/version={version}")
+        self.written.append(self._location(table, version))
+        writer.save(self._location(table, version))
+        days = [date.min, date.max] if days is None else days or [date.max]
         self._tables[table] = {
-            "versions": {version: list(map(str, days))},
+            "versions": {version: [str(min(days)), str(max(days))]},
             "schema": rows.schema.jsonValue(),
             "format": file_format,
             "options": options,
@@ -101,24 +107,36 @@ class Store:
         }
 
     def append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), days: Days = ALL_DAYS
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), days: Days = None
     ) -> None:
-        """Add the rows to the table."""
-        earlier = self._tables[table]["versions"] if self.has(table) else {}
-        self.replace(table, rows, partition_by, days)
-        self._tables[table]["versions"] = earlier | self._tables[table]["versions"]
+        """Add rows that replace none."""
+        self.upsert(table, rows, [], partition_by, days)
 
     def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], days: Days = ALL_DAYS
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        days: Days = None,
     ) -> None:
-        """Insert the rows, replacing those with equal keys.
+        """Insert the rows, one per key, replacing those with equal keys. A key keeps its day."""
+        before = self._tables.get(table, {"versions": {}, "keys": []})
 
-        A table that is written by `days` is never compacted, since old days drop out of sight.
-        """
-        self.append(table, rows, days=days)
-        self._tables[table]["keys"] = list(keys)
-        if days == ALL_DAYS and len(self.locations(table)) > MAX_VERSIONS:
-            self.replace(table, self.read(table))
+        def write_after(versions: dict, rows: DataFrame, days: Days) -> dict:
+            self.replace(table, rows, partition_by, days)
+            versions = versions | self._tables[table]["versions"]
+            self._tables[table].update(versions=versions, keys=list(keys or before["keys"]))
+            return versions
+
+        versions = write_after(before["versions"], rows, days)
+        if len(versions) > MAX_VERSIONS:
+            older, newer = self._split_by_size(table, versions)
+            merged = self._current(table, newer)
+            order = [*partition_by, *["day"] * (days is not None), *(keys or rows.columns[:1])]
+            ends = {date.fromisoformat(day) for span in newer.values() for day in span}
+            merged = merged.repartitionByRange(*order).sortWithinPartitions(order)
+            write_after(older, merged, None if days is None else ends - {date.max})
 
     def merge(
         self,
@@ -132,8 +150,7 @@ class Store:
         The changes have the table's columns, or some of them.
         """
         if self.has(table):
-            changed = changes.select(keys[0]).distinct()
-            concerned = self.read(table).join(changed, keys[0], "left_semi")
+            concerned = self.read(table, matching=changes.select(keys[0]).distinct())
             changes = concerned.unionByName(changes, allowMissingColumns=True)
         self.upsert(table, combine(changes), keys)
 
@@ -151,16 +168,84 @@ class Store:
         """Publish everything written so far, together with notes on the job's progress."""
         self.notes.update(notes)
         state = {"number": self.commits + 1, "tables": self._tables, "notes": self.notes}
-        file = f"{self.folder}/_commits/{state['number']:08d}.json"
-        files.create_text(self.spark, file, json.dumps(state, indent=1))
+        text = json.dumps(state, indent=1)
+        files.create_text(self.spark, self._commit_file(self.commits + 1), text)
         self.commits += 1
         log.info("commit %d in %s: %s", self.commits, self.folder, ", ".join(self._tables))
 
+    def _current(
+        self, table: str, versions: dict, days: Days = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The newest row of each key in these versions, removals included."""
+        layout = self._tables[table]
+        schema = StructType.fromJson(layout["schema"])
+        columns = schema.fieldNames()
+        rows = self.spark.read.load(
+            [self._location(table, version) for version in versions],
+            layout["format"],
+            schema.add("version", "string"),
+            basePath=f"{self.folder}/{table}",
+            **layout["options"],
+        )
+        if days is not None:
+            rows = rows.where(on_days("day", days))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if not layout["keys"] or len(versions) < 2:
+            return rows.select(*columns)
+        contested = _in_several(versions.values())
+        place = F.row_number().over(Window.partitionBy(*layout["keys"]).orderBy(F.desc("version")))
+        newest = rows.where(contested).withColumn("_place", place).where("_place = 1")
+        return newest.select(*columns).union(rows.where(~contested).select(*columns))
+
+    def _split_by_size(self, table: str, versions: dict) -> tuple[dict, dict]:
+        """Leave a version alone while it is larger than all newer ones together."""
+        sizes = [files.total_bytes(self.spark, self._location(table, name)) for name in versions]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        cut = min(next(outgrown, len(sizes)), len(sizes) - 2)
+        entries = list(versions.items())
+        return dict(entries[:cut]), dict(entries[cut:])
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_missing)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:08d}.json"
+
+    def _location(self, table: str, version: str) -> str:
+        return f"{self.folder}/{table}/version={version}"
+
     def _new_version(self) -> str:
         # The random part keeps a rerun clear of whatever a failed run left behind.
         return f"{self.commits + 1:08d}-{uuid.uuid4().hex[:8]}"
 
 
+def _in_several(spans: Collection[Sequence[str]]) -> Column:
+    """Whether a row's day lies in more than one span. Other rows cannot have been replaced."""
+    firsts, lasts = zip(*sorted(map(tuple, spans)), strict=True)
+    if firsts[0] == str(date.min):
+        return F.lit(True)
+    overlaps = [
+        f"day BETWEEN DATE '{first}' AND DATE '{min(last, reach)}'"
+        for first, last, reach in zip(firsts[1:], lasts[1:], accumulate(lasts, max), strict=False)
+        if first <= reach
+    ]
+    return F.expr(" OR ".join(overlaps) or "false")
+
+
+def days_in(rows: DataFrame) -> list[date]:
+    """The values of `day`, of which there are no more than the calendar has."""
+    return sorted(day for (day,) in rows.select("day").distinct().collect())
+
+
 def open_store(spark: SparkSession, out_dir: str | None, *subfolders: str) -> Store:
     """The store at `out_dir`, or a new one in scratch space if no output folder is given."""
     return Store(spark, "/".join([output_folder(spark, out_dir), *subfolders]))

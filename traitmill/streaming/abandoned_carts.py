@@ -1,8 +1,9 @@
 """Triggers for cart additions that no purchase follows within a day.
 
-Either stream may be ahead of the other. Additions wait in a table until a purchase settles
-them, and purchases are remembered for additions that are still on their way. A trigger cannot
-be taken back, so none is released while unread purchases remain.
+Either stream may be ahead of the other. Additions that no known purchase settles are kept by the
+day on which they fall due, and purchases are remembered for additions that are still on their way.
+A batch opens only the days that it reaches. A purchase that comes in after its addition has
+triggered withdraws the trigger, so the tables never depend on the order of delivery.
 """
 
 from datetime import date, timedelta
@@ -11,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
-from traitmill.functions.times import day_of, midnight, shifted
+from traitmill.functions.times import day_of, shifted
 from traitmill.operators.joins import lookup_join
 from traitmill.session import concurrently
 from traitmill.sources.facts import timely
 from traitmill.sources.scratch import materialize
-from traitmill.sources.store import Store, open_store
+from traitmill.sources.store import REMOVED, Store, open_store
 from traitmill.sources.tables import stacked
-from traitmill.streaming.feeds import days_spanned, drain, read_feed
+from traitmill.streaming.feeds import drain, read_feed
 
 TABLE = "cart_triggers"
-WAITING = "waiting_carts"
+OPEN = "open_carts"
 BOUGHT = "seen_purchases"
 
 PAIR = ["account_id", "product_id"]
@@ -37,8 +38,8 @@ def stream_abandoned_carts(
 ) -> DataFrame:
     """Emit a trigger for each product put in a cart that its account didn't buy within 24 hours.
 
-    Only triggers due before the cut-off are released, so all purchases up to then must have
-    been delivered. Later additions wait for the next run. Returns all triggers so far.
+    Only triggers due before the cut-off are released. Later additions wait for the next run.
+    Returns all triggers that stand so far.
     """
     store = open_store(spark, out_dir)
     is_addition = (F.col("event_type") == "cart") & timely()
@@ -49,7 +50,7 @@ def stream_abandoned_carts(
     )
     drain(store, carts_and_purchases(additions, purchases), settle_carts)
     release_triggers(store, as_of)
-    return store.read(TABLE)
+    return store.read(TABLE).drop("day")
 
 
 def carts_and_purchases(additions: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -59,38 +60,54 @@ def carts_and_purchases(additions: DataFrame, purchases: DataFrame) -> DataFrame
 
 
 def settle_carts(store: Store, batch: DataFrame) -> None:
-    """Remember the batch's purchases, and keep the additions that no known purchase settles."""
-    batch = materialize(batch.distinct(), "cart-batch")
-    carts = batch.where(F.col("due_at").isNotNull()).drop("ordered_at")
-    bought = batch.where(F.col("due_at").isNull()).select(*PAIR, "ordered_at")
-    known = bought
-    if store.has(WAITING):
-        first_due, last_due = days_spanned(carts, "due_at")
-        known = bought.union(store.read(BOUGHT, (first_due - DAY, last_due)))
-        carts = carts.union(store.read(WAITING))
+    """Remember the batch's purchases and unsettled additions, and drop what it settles."""
+    is_cart = F.col("due_at").isNotNull()
+    batch = batch.distinct().withColumn("day", day_of(F.coalesce("due_at", "ordered_at")))
+    batch = materialize(batch, "cart-batch")
+    seen = batch.select(is_cart, "day").distinct().collect()
+    due_days, order_days = ({day for cart, day in seen if cart == kind} for kind in (True, False))
+    reached = order_days | {day + DAY for day in order_days}
+
+    carts = batch.where(is_cart).drop("ordered_at")
+    bought = batch.where(~is_cart).select(*PAIR, "ordered_at", "day")
+    known, stored = bought, carts.limit(0)
+    if store.has(OPEN):
+        eves = {day - DAY for day in due_days}
+        known = bought.union(store.read(BOUGHT, due_days | eves, carts.select(PAIR).distinct()))
+        stored = store.read(OPEN, reached, bought.select(PAIR).distinct())
+    judged = _judged(stacked(carts.withColumn("is_new", F.lit(True)), stored), known)
+    changes = judged.where(F.col("is_new").isNull() == F.col(REMOVED)).drop("is_new")
+    changes = materialize(changes, "cart-changes")
     concurrently(
         store.spark,
-        lambda: store.replace(WAITING, _unsettled(carts, known)),
-        lambda: store.append(BOUGHT, bought, days=days_spanned(bought, "ordered_at")),
+        lambda: store.upsert(OPEN, changes, ["event_id"], days=due_days | reached),
+        lambda: store.append(BOUGHT, bought, days=order_days),
     )
+    cut_off = _released_before(store)
+    if released := {day for day in due_days | reached if day < cut_off}:
+        store.upsert(TABLE, changes.where(F.col("day") < cut_off), ["event_id"], days=released)
+    waiting = {str(day) for day in due_days if day >= cut_off}
+    store.notes["waiting_days"] = sorted(waiting.union(store.notes.get("waiting_days", [])))
 
 
 def release_triggers(store: Store, as_of: date) -> None:
-    """Move the additions that fell due before the cut-off to the triggers, each once for good."""
-    waiting, is_due = store.read(WAITING), F.col("due_at") < midnight(as_of)
-    days = days_spanned(waiting.where(is_due), "due_at")
-    triggers = store.unseen(TABLE, waiting.where(is_due).distinct(), "event_id", days)
-    concurrently(
-        store.spark,
-        lambda: store.append(TABLE, triggers, days=days),
-        lambda: store.replace(WAITING, waiting.where(~is_due)),
-    )
-    store.commit()
+    """Release the days before the cut-off. From then on, batches keep their triggers current."""
+    waiting = list(map(date.fromisoformat, store.notes["waiting_days"]))
+    if as_of > _released_before(store):
+        days = [day for day in waiting if day < as_of]
+        store.append(TABLE, store.read(OPEN, days).withColumn(REMOVED, F.lit(False)), days=days)
+        later = [str(day) for day in waiting if day >= as_of]
+        store.commit(released_before=str(as_of), waiting_days=later)
 
 
-def _unsettled(carts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """A purchase settles what falls due in the rest of its day, and on the next up to its time.
+def _released_before(store: Store) -> date:
+    return date.fromisoformat(store.notes.get("released_before", str(date.min)))
 
+
+def _judged(carts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Mark the settled additions as removed.
+
+    A purchase settles what falls due in the rest of its day, and on the next up to its time.
     Two times per account, product and day therefore say it all, and an addition meets one row.
     """
     bought_at, a_day_later = F.col("ordered_at"), shifted("ordered_at", DAY)
@@ -101,8 +118,5 @@ def _unsettled(carts: DataFrame, purchases: DataFrame) -> DataFrame:
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
     )
     is_settled = (F.col("due_at") >= F.col("since")) | (F.col("due_at") <= F.col("until"))
-    return (
-        lookup_join(carts.withColumn("day", day_of("due_at")), settled, [*PAIR, "day"], "left")
-        .where(~is_settled.eqNullSafe(True))
-        .select(*carts.columns)
-    )
+    met = lookup_join(carts, settled, [*PAIR, "day"], "left")
+    return met.select(*carts.columns, is_settled.eqNullSafe(True).alias(REMOVED))

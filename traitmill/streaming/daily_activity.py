@@ -8,8 +8,8 @@ from traitmill.functions.times import day_of
 from traitmill.session import concurrently
 from traitmill.sources.facts import timely
 from traitmill.sources.scratch import materialize
-from traitmill.sources.store import Days, Store, open_store
-from traitmill.streaming.feeds import days_spanned, drain, read_feed
+from traitmill.sources.store import Days, Store, days_in, open_store
+from traitmill.streaming.feeds import drain, read_feed
 
 TABLE = "daily_activity"
 COUNTED = "counted_events"
@@ -38,15 +38,15 @@ def count_events(store: Store, events: DataFrame) -> None:
     Copies of an event share its day, so only the ids from the batch's days are looked at.
     """
     events = materialize(_each_once(events), "event-batch")
-    days = days_spanned(events, "day")
+    days = days_in(events)
     countable = events.where(F.col("untimely").isNull())
     fresh = store.unseen(COUNTED, countable, "event_id", days)
     untimely = store.unseen(UNTIMELY, events.dropna(subset="untimely"), "event_id", days)
     concurrently(
         store.spark,
-        lambda: store.upsert(TABLE, _raised_counts(store, fresh, days), KEYS, days),
-        lambda: store.append(COUNTED, countable.select("event_id"), days=days),
-        lambda: store.append(UNTIMELY, untimely.select("untimely.*"), days=days),
+        lambda: store.upsert(TABLE, _raised_counts(store, fresh, days), KEYS, days=days),
+        lambda: store.append(COUNTED, countable.select("event_id", "day"), days=days),
+        lambda: store.append(UNTIMELY, untimely.select("untimely.*", "day"), days=days),
     )
 
 
@@ -71,7 +71,7 @@ def _raised_counts(store: Store, fresh: DataFrame, days: Days) -> DataFrame:
     )
     if not store.has(TABLE):
         return added
-    stored = store.read(TABLE, days).where(F.col("day").between(*days))
-    return added.join(stored, KEYS, "left").select(
-        *KEYS, *[(added[name] + F.coalesce(stored[name], F.lit(0))).alias(name) for name in FIGURES]
-    )
+    stored = store.read(TABLE, days, matching=fresh.select("account_id").distinct())
+    stored = stored.select(*KEYS, F.struct(*FIGURES).alias("stored"))
+    raised = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in FIGURES}
+    return added.join(stored, KEYS, "left").withColumns(raised).drop("stored")

@@ -2,15 +2,13 @@
 
 import math
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from traitmill.functions.times import day_of
 from traitmill.sources import files
 from traitmill.sources.schemas import ddl
-from traitmill.sources.store import Days, Store
+from traitmill.sources.scratch import releasing
+from traitmill.sources.store import Store
 from traitmill.sources.tables import read_table, table_path
 
 # A longer backlog takes more batches than were asked for.
@@ -36,8 +34,9 @@ def read_feed(
         feed = f"{store.folder}/replay/{table}"
         files.write_once(spark, writer, f"{feed}/{version}")
 
-    backlog = spark.read.schema(ddl(table)).parquet(feed, recursiveFileLookup=True).inputFiles()
-    files_per_batch = min(max(len(backlog) // batches, 1), MAX_FILES_PER_BATCH)
+    backlog = spark.read.schema(ddl(table)).parquet(feed, recursiveFileLookup=True)
+    # The names stay in the JVM, where the stream has to list them anyway.
+    files_per_batch = min(max(len(backlog._jdf.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed, recursiveFileLookup=True).where(only)
 
@@ -50,6 +49,7 @@ def drain(store: Store, stream: DataFrame, absorb: Callable[[Store, DataFrame],
     absorbing a batch twice must change nothing.
     """
 
+    @releasing()
     def commit_batch(batch: DataFrame, _number: int) -> None:
         absorb(store, batch)
         store.commit()
@@ -67,9 +67,3 @@ def drain(store: Store, stream: DataFrame, absorb: Callable[[Store, DataFrame],
         query.stop()
     if not store.commits:
         commit_batch(store.spark.createDataFrame([], stream.schema), 0)
-
-
-def days_spanned(rows: DataFrame, time: str) -> Days:
-    """The first and last date of a column. Without rows, both are the end of the calendar."""
-    ends = [F.least(day_of(end(time)), F.lit(date.max)) for end in (F.min, F.max)]
-    return tuple(rows.agg(*ends).first())

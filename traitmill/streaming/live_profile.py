@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from traitmill.functions.aggregates import latest_value, sorted_set
 from traitmill.functions.text import filled
 from traitmill.sources.facts import from_the_future
+from traitmill.sources.scratch import materialize
 from traitmill.sources.store import Store, open_store
 from traitmill.streaming.feeds import drain, read_feed
 
@@ -56,7 +57,9 @@ def upsert_profiles(store: Store, actions: DataFrame) -> None:
     )
     cart = F.col("put_in")
     if store.has(TABLE):
-        changed = changed.join(store.read(TABLE), "account_id", "left")
+        changed = materialize(changed, "changed-profiles")
+        stored = store.read(TABLE, matching=changed.select("account_id"))
+        changed = changed.join(stored, "account_id", "left")
         kept = F.array_except(F.coalesce("open_cart", F.array()), "checked_out")
         cart = F.sort_array(F.array_union(kept, cart))
     profiles = changed.select("account_id", "latest.*", cart.alias("open_cart"))
