@@ -12,18 +12,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions import as_column
+from traitmill.operators.hot_keys import is_hot
 from traitmill.session import shuffle_tasks
 from traitmill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Measure:
-    """What to aggregate, how to join two partial results, and in which direction to run."""
+    """What to aggregate, how to join two partial results, and in which direction to run.
+
+    An `exclusive` measure leaves out a row's own value, and needs an order without ties.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
+    exclusive: bool = False
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -40,6 +45,21 @@ def max_so_far(value: str | Column) -> Measure:
     return Measure(as_column(value), F.max, F.greatest)
 
 
+def min_so_far(value: str | Column) -> Measure:
+    """The least value in a row and all before it."""
+    return Measure(as_column(value), F.min, F.least)
+
+
+def max_before(value: str | Column) -> Measure:
+    """The greatest value in the rows before a row."""
+    return Measure(as_column(value), F.max, F.greatest, exclusive=True)
+
+
+def min_after(value: str | Column) -> Measure:
+    """The least value in the rows after a row."""
+    return Measure(as_column(value), F.min, F.least, backwards=True, exclusive=True)
+
+
 def min_from_here(value: str | Column) -> Measure:
     """The least value in a row and all after it."""
     return Measure(as_column(value), F.min, F.least, backwards=True)
@@ -69,7 +89,10 @@ def running(
         direction, total = F.desc if measure.backwards else F.asc, f"{name}_total"
         over_rows, over_chunks = measure.aggregate(measure.value), measure.aggregate(F.col(name))
         passed = whole_group.orderBy(direction("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-        local[name] = over_rows.over(whole_chunk.orderBy(*map(direction, order)))
+        so_far = whole_chunk.orderBy(*map(direction, order))
+        if measure.exclusive:
+            so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
+        local[name] = over_rows.over(so_far)
         local[total] = over_rows.over(whole_chunk)
         carried[f"_{name}"] = over_chunks.over(passed)
         carried[f"_{total}"] = over_chunks.over(whole_group)
@@ -84,6 +107,19 @@ def running(
     )
 
 
+def running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """`running` over stored rows, with hot groups cut into chunks of about equal size.
+
+    Unlike slices of time, these chunks also split a burst.
+    """
+    hot = is_hot(rows, keys)
+    whole = rows.where(~hot).withColumn("_range", F.lit(None))
+    chunked = whole.union(_in_ranges(rows.where(hot), keys, order))
+    return running(chunked, keys, order, F.col("_range"), measures).drop("_range")
+
+
 def value_positions(
     rows: DataFrame, keys: Sequence[str], value: str, hot: Column | None = None
 ) -> DataFrame:
@@ -115,12 +151,16 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, hot: Column)
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add each row's `place` from 1 and its `group_size`, for any order without ties.
+    """Add each row's `place` from 1 and its `group_size`, for any order without ties."""
+    chunked = _in_ranges(rows, keys, order)
+    placed = running(chunked, keys, order, F.col("_range"), {"place": sum_so_far(F.lit(1))})
+    return placed.withColumnRenamed("place_total", "group_size").drop("_range")
 
-    The chunks are ranges that Spark samples. They are written down, because another run of the
-    sampling could cut them elsewhere.
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add the number of a `_range` that Spark finds by sampling.
+
+    The ranges are written down, because another run of the sampling could cut them elsewhere.
     """
     ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
-    chunked = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
-    placed = running(chunked, keys, order, F.col("_range"), {"place": sum_so_far(F.lit(1))})
-    return placed.withColumnRenamed("place_total", "group_size").drop("_range")
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.times import MICROSECOND, day_of, micros, slice_number
-from traitmill.operators.hot_keys import is_hot
 from traitmill.sources.facts import account_events
 from traitmill.sources.tables import read_table
 
@@ -40,10 +39,7 @@ def flag_accounts(events: DataFrame) -> DataFrame:
 
 def _peak_minutes(events: DataFrame) -> DataFrame:
     """Each account's most events in any 60 seconds."""
-    hot = is_hot(events.dropna(subset="account_id"), ["account_id"])
-    # One shuffle serves every step for the ordinary accounts.
-    ordinary = _minute_counts(events.where(~hot).repartition("account_id"))
-    counts = ordinary.union(_minute_counts(events.where(hot)))
+    counts = _minute_counts(events)
     return counts.groupBy("account_id").agg(F.max("in_minute").alias("peak_minute"))
 
 

@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import MICROSECOND, micros, slice_number
-from traitmill.operators.hot_keys import is_hot
-from traitmill.operators.joins import lookup_join
-from traitmill.operators.running import max_so_far, min_from_here, running
+from traitmill.functions.times import MICROSECOND, micros
+from traitmill.operators.joins import lookup_join, salted_join
+from traitmill.operators.running import max_so_far, min_from_here, running_in_ranges
 from traitmill.plans.identity.persons import MAX_SHARERS
-from traitmill.sources.scratch import materialize
-from traitmill.sources.tables import read_table, stacked
+from traitmill.sources.scratch import materialize, settled
+from traitmill.sources.tables import read_table
 
 MAX_DISTANCE = timedelta(days=30)
 
 
+@settled
 def anonymous_event_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each signed-out event to the account that used its device closest in time."""
     return stitch(read_table(spark, data_dir, "activity_log"))
@@ -27,55 +27,46 @@ def stitch(events: DataFrame) -> DataFrame:
     Public devices and events over 30 days away don't count. A tie goes to the earlier event,
     then to the lower id.
     """
-    signed_out = F.col("account_id").isNull()
-    devices = materialize(_devices_to_search(events), "devices")
-    hot = is_hot(devices, ["device_id"], weight="events")
-    timed = events.select("device_id", "account_id", "event_id", "occurred_at")
-    timeline = lookup_join(timed, devices, ["device_id"], "left_semi")
-    timeline = timeline.where(~hot).unionByName(_thinned(timeline.where(hot)))
-
+    signed_out, moment = F.col("account_id").isNull(), ["device_id", "instant"]
+    timeline = materialize(_thinned(events), "device-timeline")
+    devices = materialize(_devices_to_search(timeline), "devices")
     sighting = F.when(~signed_out, F.struct("instant", "event_id", "account_id"))
-    neighbours = running(
-        timeline.withColumn("instant", micros("occurred_at")),
+    moments = (
+        lookup_join(timeline, devices, ["device_id"], "left_semi")
+        .groupBy(*moment)
+        .agg(F.min(sighting).alias("sighting"), F.max(signed_out).alias("asked"))
+    )
+    sighting = F.col("sighting")
+    neighbours = running_in_ranges(
+        materialize(moments, "device-moments"),
         keys=["device_id"],
         order=["instant"],
-        chunk=F.when(hot, slice_number("instant")),
         measures={"before": max_so_far(_id_inverted(sighting)), "after": min_from_here(sighting)},
     )
     nearest = F.least(_offer(_id_inverted(F.col("before"))), _offer(F.col("after")))["sighting"]
-    match = {"account_id": nearest["account_id"], "matched_event_id": nearest["event_id"]}
-    matches = neighbours.where(signed_out).withColumns(match).select("event_id", *match)
-    return (
-        stacked(matches, events.where(signed_out).select("event_id"))
-        .groupBy("event_id")
-        .agg(*[F.max(name).alias(name) for name in match])
+    matches = neighbours.where("asked").select(*moment, nearest.alias("nearest"))
+    return salted_join(timeline.where(signed_out), matches, moment, "left").select(
+        "event_id", "nearest.account_id", F.col("nearest.event_id").alias("matched_event_id")
     )
 
 
-def _devices_to_search(events: DataFrame) -> DataFrame:
-    """The private devices that have both signed-in and signed-out `events`."""
+def _thinned(events: DataFrame) -> DataFrame:
+    """Each signed-out event once, and of an account's events at an instant the one that can win."""
+    anonymous_id = F.when(F.isnull("account_id"), F.col("event_id"))
     return (
-        events.where(F.col("device_id") != "")
-        .groupBy("device_id", "account_id")
-        .count()
-        .groupBy("device_id")
-        .agg(
-            F.sum("count").alias("events"),
-            F.count("account_id").alias("accounts"),
-            F.max(F.isnull("account_id")).alias("has_signed_out"),
-        )
-        .where(F.col("has_signed_out") & F.col("accounts").between(1, MAX_SHARERS))
-        .select("device_id", "events")
+        events.where(F.isnull("account_id") | (F.col("device_id") != ""))
+        .groupBy("device_id", "account_id", micros("occurred_at").alias("instant"), anonymous_id)
+        .agg(F.min("event_id").alias("event_id"))
+        .select("device_id", "account_id", "instant", "event_id")
     )
 
 
-def _thinned(timeline: DataFrame) -> DataFrame:
-    """Each signed-out event once, and the one signed-in event per instant that can win."""
-    anonymous_id = F.when(F.isnull("account_id"), F.col("event_id"))
-    kept = timeline.groupBy("device_id", "occurred_at", anonymous_id).agg(
-        F.min("event_id").alias("event_id"), F.min_by("account_id", "event_id").alias("account_id")
-    )
-    return kept.select(*timeline.columns)
+def _devices_to_search(timeline: DataFrame) -> DataFrame:
+    """The private devices that have both signed-in and signed-out events."""
+    users = timeline.where(F.col("device_id") != "").select("device_id", "account_id").distinct()
+    private = F.count("account_id").between(1, MAX_SHARERS)
+    wanted = (private & F.max(F.isnull("account_id"))).alias("wanted")
+    return users.groupBy("device_id").agg(wanted).where("wanted").select("device_id")
 
 
 def _id_inverted(sighting: Column) -> Column:

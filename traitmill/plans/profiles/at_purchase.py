@@ -7,20 +7,23 @@ purchases, and no purchase is ever paired with the rows that it counts.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import MICROSECOND, micros, slice_number
+from traitmill.functions.times import MICROSECOND, micros
 from traitmill.operators.hot_keys import is_hot
+from traitmill.operators.joins import salted_join
 from traitmill.operators.periods import merge_periods
-from traitmill.operators.running import running, sum_so_far
+from traitmill.operators.running import running_in_ranges, sum_so_far
 from traitmill.sources.facts import lasts
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables, stacked
 
 EVENT_WINDOW = timedelta(days=7)
 FIGURES = ("earlier_purchases", "earlier_spend_cents", "events_7d", "tags_held")
 
 
+@settled
 def profile_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each purchase with the buyer's earlier purchases, recent events and tags at that time.
 
@@ -34,17 +37,18 @@ def profile_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_at_purchase(purchases: DataFrame, events: DataFrame, grants: DataFrame) -> DataFrame:
     """One row per purchase by an account, of any status. Only paid ones count as earlier."""
     tables = [rows.dropna(subset="account_id") for rows in (purchases, events, grants)]
-    hot = is_hot(stacked(*[rows.select("account_id") for rows in tables]), ["account_id"])
-    # One shuffle serves both the removal of copies and the sums for the ordinary accounts.
-    ordinary = _spells(*[rows.where(~hot) for rows in tables], hot=False).repartition("account_id")
-    busy = _spells(*[rows.where(hot) for rows in tables], hot=True)
-    return _figures(ordinary, F.lit(None)).union(_figures(busy, slice_number("instant")))
+    steps = materialize(_steps(_spells(*tables)), "steps")
+    sums = {figure: sum_so_far(figure) for figure in FIGURES}
+    answers = running_in_ranges(steps, ["account_id"], ["instant"], sums).where("asked")
+    asking = tables[0].select("purchase_id", "account_id", micros("ordered_at").alias("instant"))
+    answered = salted_join(asking.distinct(), answers, ["account_id", "instant"])
+    return answered.select("purchase_id", "account_id", *FIGURES)
 
 
-def _spells(purchases: DataFrame, events: DataFrame, grants: DataFrame, hot: bool) -> DataFrame:
-    """Rows that add to a figure from `start` until `end`, and rows that ask for a `purchase_id`."""
+def _spells(purchases: DataFrame, events: DataFrame, grants: DataFrame) -> DataFrame:
+    """Rows that add to a figure from `start` until `end`, and rows at which figures are `asked`."""
     ordered, one = micros("ordered_at"), F.lit(1)
-    questions = purchases.select("account_id", "purchase_id", ordered.alias("start"))
+    questions = purchases.select("account_id", ordered.alias("start"), F.lit(True).alias("asked"))
     payments = purchases.where(F.col("status") == "paid").select(
         "account_id",
         F.col("purchase_id").alias("source_id"),
@@ -59,7 +63,8 @@ def _spells(purchases: DataFrame, events: DataFrame, grants: DataFrame, hot: boo
         (micros("occurred_at") + EVENT_WINDOW // MICROSECOND + 1).alias("end"),
         one.alias("events_7d"),
     )
-    held_tags = merge_periods(grants.where(lasts()), ["account_id", "tag"], F.lit(hot)).select(
+    holding = ["account_id", "tag"]
+    held_tags = merge_periods(grants.where(lasts()), holding, is_hot(grants, holding)).select(
         "account_id",
         "tag",
         micros("valid_from").alias("start"),
@@ -69,17 +74,16 @@ def _spells(purchases: DataFrame, events: DataFrame, grants: DataFrame, hot: boo
     return stacked(questions, payments, known_events, held_tags)
 
 
-def _figures(spells: DataFrame, chunk: Column) -> DataFrame:
+def _steps(spells: DataFrame) -> DataFrame:
+    """By how much the figures change at each instant of an account."""
     # An event that arrives when its week is over ends as it starts, and so never counts.
     end = F.when(F.col("end") < F.col("start"), F.col("start")).otherwise(F.col("end"))
     edges = F.stack(F.lit(2), "start", F.lit(1), end, F.lit(-1)).alias("instant", "sign")
-    steps = (
+    changes = [F.sum(F.col(figure) * F.col("sign")).alias(figure) for figure in FIGURES]
+    return (
         spells.distinct()
         .select("*", edges)
         .dropna(subset="instant")
-        .groupBy("account_id", "instant", "purchase_id")
-        .agg(*[F.sum(F.col(figure) * F.col("sign")).alias(figure) for figure in FIGURES])
+        .groupBy("account_id", "instant")
+        .agg(*changes, F.max("asked").alias("asked"))
     )
-    sums = {figure: sum_so_far(figure) for figure in FIGURES}
-    answers = running(steps, ["account_id"], ["instant"], chunk, sums).dropna(subset="purchase_id")
-    return answers.select("purchase_id", "account_id", *FIGURES)

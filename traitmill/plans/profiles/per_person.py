@@ -11,14 +11,15 @@ from traitmill.operators.joins import lookup_join
 from traitmill.plans.identity.automation import flag_accounts
 from traitmill.plans.identity.persons import private_identifiers, resolve_persons
 from traitmill.plans.profiles.full_build import activity_totals
-from traitmill.sources.facts import erased_accounts, purchase_totals
-from traitmill.sources.scratch import materialize
+from traitmill.sources.facts import account_events, erased_accounts, purchase_totals
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_tables
 
 SOURCES = ("accounts", "identity_links", "activity_log", "purchases", "consent_log")
 
 
+@releasing()
 def person_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def roll_up(
 
     Robots, shared accounts and erased ones belong to nobody, and link nobody either.
     """
+    events = materialize(account_events(events, "occurred_at", "device_id"), "account-events")
     flagged = flag_accounts(events).where(F.col("is_robot") | F.col("is_shared"))
     excluded = flagged.select("account_id").union(erased_accounts(consent))
     personal = accounts.join(excluded, "account_id", "left_anti")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from traitmill import DEFAULT_AS_OF
 from traitmill.functions.times import MICROSECOND, micros, midnight
-from traitmill.operators.joins import salted_join
+from traitmill.operators.joins import lookup_join
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_table
 
 JOURNEY = ["account_id", "product_id"]
 
 
+@settled
 def shopping_funnel(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Count the products that each account viewed, then put in its cart, and then checked out."""
     return funnel(read_table(spark, data_dir, "activity_log"), as_of)
@@ -23,16 +25,26 @@ def funnel(events: DataFrame, as_of: date) -> DataFrame:
 
     `hours_to_checkout` is the mean time from the first view to the last step.
     """
-    events = events.where(F.col("occurred_at") < midnight(as_of)).dropna(subset=JOURNEY)
+    kind, time = F.col("event_type"), F.col("occurred_at")
+    steps = (
+        events.where(kind.isin("view", "cart", "checkout") & (time < midnight(as_of)))
+        .dropna(subset=JOURNEY)
+        # Of a journey's views only the first matters.
+        .groupBy(*JOURNEY, kind, F.when(kind != "view", time))
+        .agg(F.min(time).alias("at"))
+    )
+    steps = materialize(steps.select(*JOURNEY, kind, "at"), "funnel-steps")
 
-    def of_type(event_type: str) -> DataFrame:
-        return events.where(F.col("event_type") == event_type).select(*JOURNEY, "occurred_at")
+    def reaching(event_type: str, journeys: DataFrame) -> DataFrame:
+        continued = lookup_join(steps.where(kind == event_type), journeys, JOURNEY)
+        in_time = continued.where(F.col("at") >= F.col("reached_at"))
+        return in_time.groupBy(*JOURNEY, "started_at").agg(F.min("at").alias("reached_at"))
 
-    viewed = _first(of_type("view").withColumn("started_at", F.col("occurred_at")))
-    carted = _next_step(viewed, of_type("cart"))
-    checked_out = _next_step(carted, of_type("checkout"))
+    viewed = steps.where(kind == "view").select(*JOURNEY, "at", "at")
+    viewed = viewed.toDF(*JOURNEY, "started_at", "reached_at")
+    carted = materialize(reaching("cart", viewed), "carted")
     hours = (micros("reached_at") - micros("started_at")) / (timedelta(hours=1) / MICROSECOND)
-    checkouts = checked_out.groupBy("account_id").agg(
+    checkouts = reaching("checkout", carted).groupBy("account_id").agg(
         F.count("*").alias("checked_out"), F.avg(hours).alias("hours_to_checkout")
     )
     return (
@@ -42,14 +54,3 @@ def funnel(events: DataFrame, as_of: date) -> DataFrame:
         .join(checkouts, "account_id", "left")
         .fillna(0, ["carted", "checked_out"])
     )
-
-
-def _first(steps: DataFrame) -> DataFrame:
-    return steps.groupBy(*JOURNEY).agg(
-        F.min("started_at").alias("started_at"), F.min("occurred_at").alias("reached_at")
-    )
-
-
-def _next_step(journeys: DataFrame, steps: DataFrame) -> DataFrame:
-    continued = salted_join(steps, journeys, JOURNEY)
-    return _first(continued.where(F.col("occurred_at") >= F.col("reached_at")))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from traitmill.functions.times import micros, shifted, slice_number
 from traitmill.operators.hot_keys import is_hot
 from traitmill.sources.facts import account_events
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_table
 
 GAP = timedelta(minutes=30)
 
 
+@releasing()
 def account_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each account's sessions, across devices. A pause of over 30 minutes ends one."""
     return publish(sessions(read_table(spark, data_dir, "activity_log")), out_dir, "sessions")
@@ -21,10 +23,12 @@ def account_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sessions(events: DataFrame, gap: timedelta = GAP) -> DataFrame:
     """One row per session, with its span, its size, how it began and whether it converted."""
-    hot = is_hot(events.dropna(subset="account_id"), ["account_id"])
-    # One shuffle serves every step for the ordinary accounts.
-    ordinary = _numbered(_pieces(events.where(~hot).repartition("account_id")), gap)
-    busy = _numbered_by_slice(_pieces(events.where(hot)), gap)
+    # All events in a slice of time as long as the gap share a session.
+    sliced = _pieces(events).withColumn("slice", slice_number(micros("started_at"), gap))
+    pieces = materialize(_merged(sliced, "slice", "product_id"), "session-pieces")
+    hot = is_hot(pieces, ["account_id"])
+    ordinary = _numbered(pieces.where(~hot), gap)
+    busy = _numbered_by_slice(pieces.where(hot), gap)
     return _summaries(ordinary).union(_summaries(busy))
 
 
@@ -53,9 +57,10 @@ def _merged(pieces: DataFrame, *within: str) -> DataFrame:
 
 
 def _numbered(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Add `session_no`, from 1 for each account, to spans of activity that don't overlap."""
+    """Add `session_no`, from 1 for each account, to spans of activity."""
     in_order = Window.partitionBy("account_id").orderBy("started_at")
-    continues = F.col("started_at") <= shifted(F.lag("ended_at").over(in_order), gap)
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= shifted(reach, gap)
     marked = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
     return marked.withColumn("session_no", F.sum("opens").over(in_order))
 
@@ -63,13 +68,11 @@ def _numbered(spans: DataFrame, gap: timedelta) -> DataFrame:
 def _numbered_by_slice(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Add `session_no` for accounts that are too busy to be sorted in one task.
 
-    All events in a slice of time as long as the gap share a session. So it is enough to number
-    the slices, of which even an account that never pauses has only some 17,500 a year.
+    It is enough to number their slices, of which even an account that never pauses has only some
+    17,500 a year.
     """
-    sliced = pieces.withColumn("slice", slice_number(micros("started_at"), gap))
-    spans = _merged(sliced, "slice")
-    numbers = _numbered(spans, gap).select("account_id", "slice", "session_no")
-    return _merged(sliced, "slice", "product_id").join(numbers, ["account_id", "slice"])
+    numbers = _numbered(_merged(pieces, "slice"), gap).select("account_id", "slice", "session_no")
+    return pieces.join(numbers, ["account_id", "slice"])
 
 
 def _summaries(pieces: DataFrame) -> DataFrame:
