@@ -1,45 +1,48 @@
 """Turning each account's amounts per name, such as a category or a term, into a feature vector."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from traitmill.sources.tables import small_table
+from traitmill.operators.joins import lookup_join
+from traitmill.operators.running import ranked
+from traitmill.sources.scratch import materialize
 
 
-def commonest(rows: DataFrame, name: str, limit: int) -> list[str]:
-    """The `limit` values of a column that most rows have, in that order."""
-    counts = rows.where(F.col(name).isNotNull()).groupBy(name).count()
-    return [row[name] for row in counts.orderBy(F.desc("count"), name).take(limit)]
+def slots_for(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """A table that gives every value of a column a `slot`, and a width that holds them all."""
+    values = rows.select(name).dropna().distinct().withColumn("_all", F.lit(0))
+    slots = ranked(values, ["_all"], [name]).select(name, F.expr("int(place - 1) AS slot"))
+    slots = materialize(slots, "slots")
+    return slots, max(slots.count(), 1)
 
 
-def account_vectors(rows: DataFrame, name: str, amount: Column, names: Sequence[str]) -> DataFrame:
-    """One row per account, whose `features` have a slot for each of the names and one to spare.
+def account_vectors(rows: DataFrame, amount: Column, slots: DataFrame, width: int) -> DataFrame:
+    """One row per account, whose sparse `features` have its amounts in the slots of their names.
 
-    The last slot takes the amounts of all other names, so no row is lost and no vector grows
-    beyond that width.
+    An account has one row for a name at most.
     """
-    numbered = small_table(rows.sparkSession, list(enumerate(names)), f"slot int, {name} string")
-    entries = F.sort_array(F.collect_list(F.struct("slot", "amount")))
+    entry = F.struct("slot", amount.cast("double").alias("amount"))
+    entries = F.sort_array(F.collect_list(entry))
     return (
-        rows.join(F.broadcast(numbered), name, "left")
-        .groupBy("account_id", F.coalesce("slot", F.lit(len(names))).alias("slot"))
-        .agg(F.sum(amount).cast("double").alias("amount"))
+        lookup_join(rows, slots, slots.columns[:1])
         .groupBy("account_id")
-        .agg(_sparse_vector(entries, len(names) + 1).alias("features"))
+        .agg(_sparse_vector(entries["slot"], entries["amount"], width).alias("features"))
     )
 
 
-def _sparse_vector(entries: Column, width: int) -> Column:
+def zero_vector(width: int) -> Column:
+    return _sparse_vector(F.array(), F.array(), width)
+
+
+def _sparse_vector(slots: Column, amounts: Column, width: int) -> Column:
     # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
     vector = F.struct(
         F.lit(0).alias("type"),
         F.lit(width).alias("size"),
-        entries["slot"].alias("indices"),
-        entries["amount"].alias("values"),
+        slots.alias("indices"),
+        amounts.alias("values"),
     )
     as_json = F.to_json(F.struct(vector.alias("vector")))
     return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -2,25 +2,24 @@
 
 from functools import partial, reduce
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import latest_value
-from traitmill.operators.vectors import account_vectors, commonest
-from traitmill.plans.models.regression import fit
+from traitmill.operators.vectors import account_vectors, slots_for, zero_vector
 from traitmill.session import concurrently
 from traitmill.sources.facts import category_counts
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables, stacked
 
 KIDS, NO_KIDS = "household:kids", "household:no_kids"
 FOLDS = 3
-
-# The categories with most products get a feature each, and all further ones share one.
-MAX_CATEGORIES = 500
+RIDGE = 0.002
 
 
+@settled
 def household_tag_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each account's chance of having children from what it looks at and buys."""
     tables = ("accounts", "tag_grants", "activity_log", "purchases", "products")
@@ -39,15 +38,15 @@ def infer_kids(
     Accounts are dealt into folds by their id, and each fold is scored by a model of the others.
     No estimate has seen the account's own answer, so the two can be compared fairly.
     """
-    categories = commonest(products, "category", MAX_CATEGORIES)
-    width = len(categories) + 1
+    spark = accounts.sparkSession
+    slots, width = slots_for(products, "category")
     actions = stacked(
         events.select("event_id", "account_id", "product_id"),
         purchases.select("purchase_id", "account_id", "product_id"),
     )
     counts = category_counts(actions, products)
-    vectors = account_vectors(counts, "category", F.log1p("count"), categories)
-    no_actions = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    vectors = account_vectors(counts, F.log1p("count"), slots, width)
+    no_actions = zero_vector(width)
     examples = (
         accounts.join(_answers(grants), "account_id", "left")
         .join(vectors, "account_id", "left")
@@ -56,13 +55,19 @@ def infer_kids(
     examples = materialize(examples, "household-examples")
 
     def scored(fold: int) -> DataFrame:
+        # One example of each answer keeps the fit defined where the real ones are alike or missing.
+        # Each thread needs its own, since the expression behind a vector is not thread-safe.
+        neutral = spark.range(0, 2, numPartitions=1).select(zero_vector(width), "id")
         in_fold = F.pmod(F.xxhash64("account_id"), F.lit(FOLDS)) == fold
-        model = fit(examples.where(~in_fold & F.col("label").isNotNull()), width, "binomial")
-        return model.transform(examples.where(in_fold))
+        labelled = examples.where(~in_fold).select("features", F.col("label").cast("bigint"))
+        # Without standardization, a rare category is held back no less than a common one.
+        learner = LogisticRegression(regParam=RIDGE, standardization=False, maxIter=30, tol=1e-3)
+        return learner.fit(labelled.dropna().union(neutral)).transform(examples.where(in_fold))
 
-    folds = concurrently(accounts.sparkSession, *[partial(scored, fold) for fold in range(FOLDS)])
+    folds = concurrently(spark, *[partial(scored, fold) for fold in range(FOLDS)])
+    chance = vector_to_array(F.col("probability"))[1]
     return reduce(DataFrame.union, folds).select(
-        "account_id", F.col("label").alias("stated"), F.col("prediction").alias("kids_probability")
+        "account_id", F.col("label").alias("stated"), chance.alias("kids_probability")
     )
 
 

@@ -5,18 +5,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.operators.joins import lookup_join
-from traitmill.operators.vectors import account_vectors, commonest
+from traitmill.operators.vectors import account_vectors, slots_for
 from traitmill.sources.facts import category_counts
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import open_store
 from traitmill.sources.tables import read_tables
 
 MIN_EVENTS = 10
 
-# The categories with most products are told apart in clustering. Means and distances use all.
-MAX_CATEGORIES = 10_000
-
 
+@releasing()
 def behaviour_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 8
 ) -> DataFrame:
@@ -27,7 +25,7 @@ def behaviour_clusters(
     """
     events, products = read_tables(spark, data_dir, "activity_log", "products")
     shares = materialize(category_shares(events, products), "category-shares")
-    labels = cluster_accounts(shares, commonest(products, "category", MAX_CATEGORIES), clusters)
+    labels = cluster_accounts(shares, clusters)
     labelled = shares.join(labels, "account_id")
     store = open_store(spark, out_dir)
     store.replace("personas", describe_clusters(labelled))
@@ -47,9 +45,9 @@ def category_shares(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def cluster_accounts(shares: DataFrame, categories: list[str], clusters: int) -> DataFrame:
-    """Each `account_id` and its `cluster`, by k-means."""
-    vectors = account_vectors(shares, "category", F.col("share"), categories)
+def cluster_accounts(shares: DataFrame, clusters: int) -> DataFrame:
+    """Each `account_id` and its `cluster`, by k-means over all categories."""
+    vectors = account_vectors(shares, F.col("share"), *slots_for(shares, "category"))
     vectors = materialize(vectors, "share-vectors")
     if vectors.isEmpty():
         return vectors.select("account_id", F.lit(0).alias("cluster"))

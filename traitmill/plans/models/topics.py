@@ -6,27 +6,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.operators.vectors import account_vectors, commonest
+from traitmill.functions.aggregates import value_with_most
+from traitmill.operators.vectors import account_vectors, slots_for
 from traitmill.plans.traits.keywords import term_uses
 from traitmill.session import shuffle_tasks
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import open_store
 from traitmill.sources.tables import read_table, small_table
 
-# The terms that most accounts use are told apart. All rarer ones count as one.
-MAX_TERMS = 50_000
+# Every term takes part through its hash, which bounds the model whatever the vocabulary. Terms
+# that share a hash go by the name of the commonest.
+TERM_HASHES = 1 << 20
 
 DESCRIBING_TERMS = 10
 NAMING_TERMS = 3
 
-# The online optimizer learns in steps that add up to at least one pass over all accounts.
-MIN_STEPS, MAX_STEPS = 15, 60
-MIN_ACCOUNTS_PER_STEP = 2_000
+# Each step of the optimizer draws as many accounts as there are.
+STEPS = 15
 
 TERMS_SCHEMA = "topic int, place int, term string, weight double"
 MIX_SCHEMA = "account_id bigint, topic_mix array<double>"
 
 
+@releasing()
 def search_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topics: int = 12
 ) -> DataFrame:
@@ -64,33 +66,42 @@ def discover_topics(events: DataFrame, topics: int) -> tuple[DataFrame, list[lis
     robots don't get a topic of their own.
     """
     spark = events.sparkSession
-    uses = materialize(term_uses(events), "term-uses")
-    vocabulary = commonest(uses, "term", MAX_TERMS)
-    if not vocabulary:
+    hashed = term_uses(events).withColumn("hash", F.pmod(F.xxhash64("term"), F.lit(TERM_HASHES)))
+    uses = materialize(hashed, "term-uses")
+    if uses.isEmpty():
         return small_table(spark, [], MIX_SCHEMA), [[]] * topics
 
-    documents = account_vectors(uses, "term", 1 + F.log("uses"), vocabulary)
+    slots, width = slots_for(uses, "hash")
+    amounts = uses.groupBy("account_id", "hash").agg(F.sum(1 + F.log("uses")).alias("amount"))
+    documents = account_vectors(amounts, F.col("amount"), slots, width)
     documents = materialize(documents.repartition(shuffle_tasks(spark), "account_id"), "documents")
-    steps_per_pass = min(max(documents.count() // MIN_ACCOUNTS_PER_STEP, 1), MAX_STEPS)
     model = LDA(
         k=topics,
-        maxIter=max(steps_per_pass, MIN_STEPS),
-        subsamplingRate=1 / steps_per_pass,
+        maxIter=STEPS,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=1,
     ).fit(documents)
     mix = vector_to_array(F.col("topicDistribution")).alias("topic_mix")
-    return model.transform(documents).select("account_id", mix), _top_terms(model, vocabulary)
+    return model.transform(documents).select("account_id", mix), _top_terms(model, uses, slots)
 
 
-def _top_terms(model: LDAModel, vocabulary: list[str]) -> list[list[tuple]]:
+def _top_terms(model: LDAModel, uses: DataFrame, slots: DataFrame) -> list[list[tuple]]:
     """The terms that add most to a topic's difference from all searches, so no filler words."""
     counts = model.topicsMatrix().toArray().T
     weights = counts / counts.sum(axis=1, keepdims=True)
     telling = weights * np.log(weights / (counts.sum(axis=0) / counts.sum()))
-    best = np.argsort(-telling[:, : len(vocabulary)])[:, :DESCRIBING_TERMS]
+    best = np.argsort(-telling)[:, :DESCRIBING_TERMS]
+    named = (
+        uses.join(slots.where(F.col("slot").isin(np.unique(best).tolist())), "hash")
+        .groupBy("slot", "term")
+        .count()
+        .groupBy("slot")
+        .agg(value_with_most("term", "count"))
+    )
+    terms = dict(named.collect())
     return [
-        [(vocabulary[slot], float(weights[topic, slot])) for slot in slots]
-        for topic, slots in enumerate(best)
+        [(terms[slot], float(weights[topic, slot])) for slot in own]
+        for topic, own in enumerate(best)
     ]
