@@ -180,9 +180,9 @@ def test_neighbours_match_brute_force(spark, source):
     assert_true_and_nearly_all_neighbours(rows_of(similar_accounts(spark, source)), source)
 
 
-@pytest.mark.parametrize("layout", [similar_sets.LAYOUT, similar_sets.LAYOUT_FOR_MANY])
-def test_neighbours_are_found_at_the_threshold_and_in_crowds(spark, tables, monkeypatch, layout):
-    monkeypatch.setattr(similar_sets, "LAYOUT", layout)
+@pytest.mark.parametrize("splits", [similar_sets.MAX_SPLITS, 1])
+def test_neighbours_are_found_at_the_threshold_and_in_crowds(spark, tables, monkeypatch, splits):
+    monkeypatch.setattr(similar_sets, "MAX_SPLITS", splits)
     monkeypatch.setattr(similar_sets, "SETS_PER_PART", 50)
     chance, sets = random.Random(3), [[1, 2, 3, 4, 5, 6]] * 200
     sets += [[11, 12, 13, 14, 15, 16, *chance.sample(range(100, 999), 3)] for _ in range(200)]
@@ -193,6 +193,49 @@ def test_neighbours_are_found_at_the_threshold_and_in_crowds(spark, tables, monk
     assert_true_and_nearly_all_neighbours(rows_of(similar_accounts(spark, source)), source)
 
 
+def test_meetings_grow_about_as_fast_as_the_accounts(spark, tables, monkeypatch):
+    meetings, candidates = Counter(), similar_sets._candidates
+
+    def count_and_meet(seeking, mates):
+        meetings[len(sets)] += seeking.join(mates, "bucket").count()
+        return candidates(seeking, mates)
+
+    monkeypatch.setattr(similar_sets, "_candidates", count_and_meet)
+    chance, sets = random.Random(2), []
+    for size in (1500, 3000, 6000):
+        # Pairs of neighbours. All favour a few bestsellers, which crowds their buckets.
+        while len(sets) < size:
+            products = chance.sample(range(6), 4) + chance.sample(range(6, 2000), 10)
+            sets += [products[:-2], products[:-4] + products[-2:]]
+        source = tables(activity_log=views(dict(enumerate(sets))))
+        found = rows_of(similar_accounts(spark, source))
+        assert sum(one // 2 == other // 2 for one, other, *_ in found) >= 0.97 * size
+    assert meetings[3000] < 3 * meetings[1500] and meetings[6000] < 3 * meetings[3000], meetings
+
+
+def test_habits_are_told_apart_among_any_number_of_categories(spark, tables):
+    products = [{"category": f"c{number:05d}"} for number in [*range(10_008), *range(10_000)]]
+    habits = {account: [10_001 + account % 7] * 10 for account in range(1, 141)}
+    events = views(habits | {0: range(1, 10_001)})
+    found = behaviour_clusters(spark, tables(activity_log=events, products=products)).collect()
+    assert len({row.cluster for row in found}) == 8
+    assert max(row.distance for row in found) == pytest.approx(0)
+
+
+def test_topics_are_found_among_the_rarest_of_many_terms(spark, tables):
+    # Made-up searches: 50,100 terms that three robots all use, and two themes of rarer terms.
+    themes = [[f"{theme}{number}" for number in range(200)] for theme in ("ski", "tea")]
+    texts = [" ".join(f"w{number}" for number in range(50_100))] * 3
+    texts += [" ".join(themes[account % 2]) for account in range(3, 7)]
+    events = [
+        {"account_id": account, "event_type": "search", "search_text": text}
+        for account, text in enumerate(texts)
+    ]
+    mixes = search_topics(spark, tables(activity_log=events), topics=6)
+    found = mixes.where("account_id >= 3").collect()
+    assert all(themes[row.account_id % 2][0][:3] in row.candidate_tag for row in found)
+
+
 def test_accounts_that_search_alike_share_a_topic(spark, tables, out):
     # Made-up searches: each account draws its words from one of three themes.
     chance = random.Random(4)

@@ -5,8 +5,10 @@ in every bin (one permutation hashing; Li, Owen and Zhang, NIPS 2012). Sets in a
 several items, so no single popular item brings them together. Most other pairs fail a test on
 bitmaps of the sets, and the rest is counted exactly. No set is ever gathered in one row.
 
-Where many sets are alike, their buckets are crowded. A set then first meets a few of its bucket
-mates, and ever more of them only while it lacks neighbours, until it has met them all.
+A set meets only a few hosts in each bucket, so the work grows with the sets and not with their
+pairs. In a small bucket, all are hosts. A crowded one in which some set still lacks neighbours is
+split by further min-hashes, in two independent ways, and so on until the parts are small (as in
+the chosen-path join; Christiani, Pagh and Sivertsen, ICDE 2018).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +19,8 @@ from traitmill.operators.joins import lookup_join
 from traitmill.session import shuffle_tasks
 from traitmill.sources.scratch import materialize
 
-# Bins and bands with which two sets at the threshold share a bucket over 99% of the time. More
-# bins cost more bands, but keep chance meetings rare among very many sets.
-LAYOUT = (3, 64)
-LAYOUT_FOR_MANY = (4, 128)
-MANY_ITEMS = 200_000_000
+# With these, two sets at the threshold share a bucket over 99% of the time.
+BINS, BANDS = 3, 64
 
 # An item is repeated once for this many bands, which are then aggregated side by side.
 BANDS_PER_ROW = 8
@@ -29,11 +28,12 @@ BANDS_PER_ROW = 8
 # A set's bitmap has this many words of 64 bits.
 BITMAP_WORDS = 4
 
-# A crowded bucket is joined in parts of this size.
-SETS_PER_PART = 10_000
+# A bucket of up to this many sets is small. A crowded one has about as many hosts.
+HOSTS = 16
 
-# Each pass lets a set meet this many times more mates than the one before.
-GROWTH = 16
+# After this many splits, what is still crowded is searched in full, in parts of this size.
+MAX_SPLITS = 8
+SETS_PER_PART = 10_000
 
 
 def similar_sets(items: DataFrame, min_size: int, wanted: int) -> DataFrame:
@@ -42,35 +42,42 @@ def similar_sets(items: DataFrame, min_size: int, wanted: int) -> DataFrame:
     `items` has distinct rows of `owner` and `item`. Sets under `min_size` take no part.
     """
     items = materialize(items, "set-items")
-    item_count = items.count()
-    bins, bands = LAYOUT if item_count < MANY_ITEMS else LAYOUT_FOR_MANY
-    filed = materialize(_filed(items, min_size, bins, bands), "filed-sets")
-    crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    crowds = materialize(crowds, "crowds")
-    filed = materialize(lookup_join(filed, crowds, ["bucket"]), "shared-buckets")
-
-    # A set meets about one mate for every turn, spread over all bands.
-    turn = F.pmod(F.xxhash64("owner", "bucket"), F.col("crowd")) * bands + F.col("band")
-    seeking, found, turns_taken = filed, None, 0
-    while True:
-        meetings, largest = seeking.agg(F.sum("crowd"), F.max("crowd")).first()
-        all_turns = (largest or 0) * bands
-        affordable = (meetings or 0) <= GROWTH * item_count
-        turns = all_turns if affordable else max(turns_taken, 1) * GROWTH
-        mates = filed.where((turn >= turns_taken) & (turn < turns))
-        pairs = _similar(_candidates(seeking, mates), items)
+    filed, found = materialize(_filed(items, min_size), "filed-sets"), None
+    for splits in range(MAX_SPLITS + 1):
+        crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd"))
+        crowds = materialize(crowds.where(F.col("crowd") > 1), "crowds")
+        filed = materialize(lookup_join(filed, crowds, ["bucket"]), "shared-buckets")
+
+        is_host = F.pmod(F.xxhash64("owner", "bucket"), F.col("crowd")) < HOSTS
+        hosts = filed.where(is_host) if splits < MAX_SPLITS else filed
+        pairs = _similar(_candidates(_seeking(filed, found, wanted), hosts), items)
         pairs = pairs if found is None else pairs.union(found.drop("place")).distinct()
         found = top_per_group(pairs, ["owner"], [F.desc("similarity"), "mate"], wanted)
-        if turns >= all_turns:
-            return found.drop("place")
-        found, turns_taken = materialize(found, "neighbours"), turns
-        satisfied = found.where(F.col("place") == wanted)
-        with_mates_left = seeking.where(F.col("crowd") * bands > turns)
-        seeking = with_mates_left.join(satisfied, "owner", "left_anti")
-        seeking = materialize(seeking, "seeking-sets")
+
+        crowded = filed.where(F.col("crowd") > HOSTS)
+        if splits == MAX_SPLITS or crowded.isEmpty():
+            break
+        found = materialize(found, "neighbours")
+        unfinished = _seeking(crowded, found, wanted).select("bucket").distinct()
+        filed = materialize(_split(crowded.join(unfinished, "bucket"), items), "filed-sets")
+    return found.drop("place")
+
+
+def _seeking(filed: DataFrame, found: DataFrame | None, wanted: int) -> DataFrame:
+    if found is None:
+        return filed
+    return filed.join(found.where(F.col("place") == wanted), "owner", "left_anti")
+
+
+def _split(filed: DataFrame, items: DataFrame) -> DataFrame:
+    """File each set in two parts of its bucket. A set that is half like it follows it into one."""
+    kept = [name for name in filed.columns if name not in ("bucket", "crowd")]
+    parts = F.array(*[F.min(F.xxhash64("bucket", F.lit(way), "item")) for way in (0, 1)])
+    split = filed.join(items, "owner").groupBy("bucket", *kept).agg(parts.alias("parts"))
+    return split.select(*kept, F.explode("parts").alias("bucket"))
 
 
-def _filed(items: DataFrame, min_size: int, bins: int, bands: int) -> DataFrame:
+def _filed(items: DataFrame, min_size: int) -> DataFrame:
     """One row per set and band, with its `bucket`, the set's `size` and its bitmap `words`."""
     position = F.pmod(F.xxhash64("item"), F.lit(64 * BITMAP_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
@@ -78,7 +85,7 @@ def _filed(items: DataFrame, min_size: int, bins: int, bands: int) -> DataFrame:
         f"word_{index}": F.when(F.shiftright(position, 6) == index, bit).otherwise(0)
         for index in range(BITMAP_WORDS)
     }
-    first_bands = F.sequence(F.lit(0), F.lit(bands - 1), F.lit(BANDS_PER_ROW))
+    first_bands = F.sequence(F.lit(0), F.lit(BANDS - 1), F.lit(BANDS_PER_ROW))
     draws = {f"draw_{n}": F.xxhash64("item", F.col("first_band") + n) for n in range(BANDS_PER_ROW)}
     return (
         items.repartition(shuffle_tasks(items.sparkSession), "owner")
@@ -88,21 +95,19 @@ def _filed(items: DataFrame, min_size: int, bins: int, bands: int) -> DataFrame:
         .withColumns(draws)
         .groupBy("owner", "first_band")
         .agg(
-            F.array(*[_bucket(F.col(draw), bins) for draw in draws]).alias("buckets"),
+            F.array(*[_bucket(F.col(draw)) for draw in draws]).alias("buckets"),
             F.count("*").alias("size"),
             *[F.bit_xor(word).alias(word) for word in words],
         )
         .where(F.col("size") >= min_size)
-        .select("*", F.posexplode("buckets").alias("offset", "bucket"))
-        .withColumn("band", F.col("first_band") + F.col("offset"))
-        .select("owner", "band", "bucket", "size", *words)
+        .select("owner", "size", *words, F.explode("buckets").alias("bucket"))
         .dropna(subset="bucket")
     )
 
 
-def _bucket(draw: Column, bins: int) -> Column:
+def _bucket(draw: Column) -> Column:
     """A hash of a set's least draw in each bin, or null if a single item would decide it."""
-    least = [F.min(F.when(F.pmod(draw, F.lit(bins)) == index, draw)) for index in range(bins)]
+    least = [F.min(F.when(F.pmod(draw, F.lit(BINS)) == index, draw)) for index in range(BINS)]
     return F.when(sum(value.isNotNull().cast("int") for value in least) > 1, F.xxhash64(*least))
 
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from traitmill.operators.similar_sets import similar_sets
+from traitmill.sources.scratch import settled
 from traitmill.sources.tables import read_table
 
 MIN_PRODUCTS = 5
 NEIGHBOURS = 5
 
 
+@settled
 def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find up to five accounts for each that share at least half of the products either touched.
 
-    Accounts with under five products take no part. Every pair returned is exact, and well under
-    1% of those that could be are missed.
+    Accounts with under five products take no part. Every pair returned is exact. A few of those
+    that could be are missed, mostly at the threshold and in crowds of unlike accounts.
     """
     return neighbours(read_table(spark, data_dir, "activity_log"))
 
