@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.plans import plan_of
 from tests.tables import rows_of
+from traitmill.operators import edit_distance as edit_module
 from traitmill.operators import joins
 from traitmill.operators.components import connected_components
 from traitmill.operators.edit_distance import close_texts
 from traitmill.operators.grid import comparison_grid
 from traitmill.operators.groups import small_groups
-from traitmill.operators.hot_keys import is_hot
+from traitmill.operators.hot_keys import is_hot, parts_needed
 from traitmill.operators.periods import merge_periods, value_periods
 from traitmill.operators.ranges import narrowest_range
 from traitmill.operators.running import exact_median, min_from_here, ranked, running, sum_so_far
-from traitmill.operators.vectors import account_vectors, commonest
+from traitmill.operators.vectors import account_vectors, slots_for
 from traitmill.sources.scratch import materialize
 from traitmill.sources.tables import small_table
 
@@ -45,6 +46,23 @@ def test_only_keys_with_many_rows_are_hot(skewed):
     assert skewed.where(is_hot(skewed, ["id"])).isEmpty()
 
 
+def test_keys_of_equal_size_are_never_hot(spark):
+    even = spark.range(120_000).select((F.col("id") % 12).alias("key"))
+    assert even.where(is_hot(even, ["key"])).isEmpty() and parts_needed(even, ["key"]) is None
+
+
+def test_a_hot_key_gets_as_many_parts_as_it_has_fair_shares(skewed):
+    for keyed in (skewed, skewed.withColumn("key", F.nullif("key", F.lit(0)))):
+        parts = keyed.groupBy(parts_needed(keyed, ["key"])).count()
+        assert rows_of(parts) == [(1, 20_000), (2, 10_000)]
+        assert keyed.where(~is_hot(keyed, ["key"])).count() == 20_000
+
+
+def test_the_condition_for_a_hot_key_reaches_the_scan(skewed):
+    stored = materialize(skewed, "skewed")
+    assert "EqualTo(key,0)" in plan_of(stored.where(is_hot(stored, ["key"])), "formatted")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     table = small_table(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key int, value string")
@@ -95,7 +113,9 @@ def edit_distance(first: str, second: str) -> int:
     return above[-1]
 
 
-def test_close_texts_are_exactly_those_within_two_edits(spark, chance):
+@pytest.mark.parametrize("crowd", [edit_module.CROWD, 2])
+def test_close_texts_are_exactly_those_within_two_edits(spark, chance, monkeypatch, crowd):
+    monkeypatch.setattr(edit_module, "CROWD", crowd)
     texts = set()
     for length in [*range(1, 16), 23, 40]:
         original = chance.choices("abcé\U0001f600", k=length)
@@ -207,13 +227,11 @@ def test_the_grid_has_every_two_entries_once(spark):
     assert rows_of(comparison_grid(spark.range(30), "id")) == list(combinations(range(30), 2))
 
 
-def test_rare_names_share_the_last_slot_of_a_vector(spark):
+def test_every_name_has_a_slot_of_its_own_in_a_vector(spark):
     rows = [(1, "b", 1), (2, "b", 2), (2, "a", 3), (2, "c", 4), (2, "d", 5)]
     amounts = small_table(spark, rows, "account_id int, name string, amount int")
-    names = commonest(amounts, "name", 2)
-    vectors = account_vectors(amounts, "name", F.col("amount"), names).collect()
-    assert names == ["b", "a"]
+    vectors = account_vectors(amounts, F.col("amount"), *slots_for(amounts, "name")).collect()
     assert {account: list(vector.toArray()) for account, vector in vectors} == {
-        1: [1, 0, 0],
-        2: [2, 3, 9],
+        1: [0, 1, 0, 0],
+        2: [3, 2, 4, 5],
     }

@@ -6,6 +6,9 @@ at its end, and those between moved by at most one place. Texts are joined on th
 which hold three fifths of their characters, and only then compared. This widens the pigeonhole
 filter of Pass-Join (Li, Deng, Wang and Feng, VLDB 2011) so that a shared first name is not
 enough to make a candidate.
+
+Where many texts share a remainder, such as a long prefix, they differ only in its two missing
+segments. These are halved, and the edits placed among the halves, until the crowd has dispersed.
 """
 
 from collections.abc import Sequence
@@ -15,19 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.session import shuffle_tasks
+from traitmill.sources.scratch import materialize
+from traitmill.sources.tables import stacked
 
 MAX_EDITS = 2
-_SEGMENTS = 5
+SEGMENTS = 5
 
-# A guess says which two segments are edited, how far the part between them has moved, and how
-# much longer the text has become.
-_AS_WRITTEN = [(first, second, 0, 0) for first, second in combinations(range(_SEGMENTS), 2)]
-_AS_EDITED = [
-    (first, second, moved, grown)
-    for first, second in combinations(range(_SEGMENTS), 2)
-    for grown in range(MAX_EDITS + 1)
-    for moved in (range(grown - 1, 2) if second > first + 1 else [0])
-]
+# The most texts that one text is compared with for one remainder, unless all of them are close.
+CROWD = 64
 
 
 def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -35,34 +33,51 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
 
     The rows are distinct in block and text. Each pair is returned once, the shorter text first.
     """
-    # Each text becomes dozens of rows, which Spark cannot foresee when it sizes the tasks.
-    rows = rows.repartition(shuffle_tasks(rows.sparkSession), *block, text)
-    shorter = _remainders(rows, block, text, _AS_WRITTEN).withColumnRenamed(text, "text_a")
-    longer = _remainders(rows, block, text, _AS_EDITED).withColumnRenamed(text, "text_b")
-    length_a, length_b = F.length("text_a"), F.length("text_b")
-    in_order = (length_a < length_b) | (length_a == length_b) & (F.col("text_a") < F.col("text_b"))
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return (
-        longer.join(shorter.hint("merge"), ["_remainder", *block])
-        .where(in_order & (distance >= 0))
-        .select(*block, "text_a", "text_b")
-        .distinct()
-        .withColumn("distance", distance)
-    )
+    differ_in_length = F.length("text_a") < F.length("text_b")
+    in_order = differ_in_length | (F.col("text_a") < F.col("text_b"))
+    return close_pairs(rows, rows, block, text).where(in_order)
+
 
+def close_pairs(
+    shorter: DataFrame, longer: DataFrame, block: Sequence[str], text: str
+) -> DataFrame:
+    """The same for a `text_a` of one table and a `text_b` of another that is at least as long."""
+    segments, pairs = SEGMENTS, []
+    edited = F.array(*[F.lit(list(pair)) for pair in combinations(range(segments), 2)])
+    sides = [
+        rows.select(*block, F.col(text).alias("_text"))
+        # Each text becomes dozens of rows, which Spark cannot foresee when it sizes the tasks.
+        .repartition(shuffle_tasks(rows.sparkSession), *block, "_text")
+        .withColumn("_grown", F.explode(F.lit(list(range(growth + 1)))))
+        .withColumn("_edited", F.explode(edited))
+        for rows, growth in ((shorter, 0), (longer, MAX_EDITS))
+    ]
+    while True:
+        sides = [_remainders(side, block, segments, side is sides[1]) for side in sides]
+        divisible = sides[0].where(F.length("_text") > segments).groupBy("_remainder").count()
+        crowded = materialize(divisible.where(F.col("count") > CROWD), "crowded-remainders")
+        if crowded.isEmpty():
+            return stacked(*pairs, _compared(*sides, block)).distinct()
+        sparse = [side.join(crowded, "_remainder", "left_anti") for side in sides]
+        pairs.append(_compared(*sparse, block))
+        sides = [_halved(side.join(crowded, "_remainder", "left_semi")) for side in sides]
+        segments *= 2
 
-def _remainders(rows: DataFrame, block: Sequence[str], text: str, guesses: list) -> DataFrame:
-    """For each guess, a hash of the block, the shorter text's length and what is untouched."""
-    listed = F.expr(f"inline(array({', '.join(map(str, guesses))}))")
-    guessed = rows.select(*block, text, listed.alias("first", "second", "moved", "grown"))
-    first, second, moved, grown = map(F.col, ("first", "second", "moved", "grown"))
-    length = F.length(text) - grown
+
+def _remainders(guesses: DataFrame, block: Sequence[str], segments: int, moves: bool) -> DataFrame:
+    """Add a hash of the block, the shorter text's length and what a guess leaves untouched.
+
+    A guess says which two segments are `_edited`, and how much the text has `_grown`. In the longer
+    text, the part between the two `moves`, which gives a row for each place where it can be.
+    """
+    first, second, grown = F.col("_edited")[0], F.col("_edited")[1], F.col("_grown")
+    length = F.length("_text") - grown
 
     def start(segment: Column) -> Column:
-        return (segment * length / _SEGMENTS).cast("int")
+        return (segment.cast("bigint") * length / segments).cast("int")
 
     def piece(begin: Column, end: Column, offset: Column) -> Column:
-        return F.substring(text, begin + offset + 1, end - begin)
+        return F.substring("_text", begin + offset + 1, end - begin)
 
     remainder = F.xxhash64(
         *block,
@@ -70,7 +85,34 @@ def _remainders(rows: DataFrame, block: Sequence[str], text: str, guesses: list)
         second,
         length,
         piece(F.lit(0), start(first), F.lit(0)),
-        piece(start(first + 1), start(second), moved),
+        piece(start(first + 1), start(second), F.col("_moved")),
         piece(start(second + 1), length, grown),
     )
-    return guessed.where(length >= 0).select(*block, text, remainder.alias("_remainder"))
+    shifts = F.when(F.lit(moves) & (second > first + 1), F.sequence(grown - 1, F.lit(1)))
+    return (
+        guesses.where(length >= 0)
+        .withColumn("_moved", F.explode(shifts.otherwise(F.lit([0]))))
+        .withColumn("_remainder", remainder)
+        .drop("_moved")
+    )
+
+
+def _halved(guesses: DataFrame) -> DataFrame:
+    """The guesses that place the edits in halves of the same segments."""
+    halves = [2 * F.col("_edited")[which] + half for which in (0, 1) for half in (0, 1)]
+    finer = F.array(*[F.array(*pair) for pair in combinations(halves, 2)])
+    stored = materialize(guesses.drop("_remainder"), "crowded-guesses")
+    spread = stored.repartition(shuffle_tasks(guesses.sparkSession), "_text")
+    return spread.withColumn("_edited", F.explode(finer)).distinct()
+
+
+def _compared(shorter: DataFrame, longer: DataFrame, block: Sequence[str]) -> DataFrame:
+    keys = ["_remainder", *block]
+    shorter = shorter.select(*keys, F.col("_text").alias("text_a"))
+    return (
+        longer.select(*keys, F.col("_text").alias("text_b"))
+        .join(shorter.hint("merge"), keys)
+        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("distance") >= 0)
+        .select(*block, "text_a", "text_b", "distance")
+    )

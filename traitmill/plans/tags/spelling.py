@@ -1,18 +1,19 @@
 """Finding the tags that other systems have misspelled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.aggregates import value_with_most
-from traitmill.operators.edit_distance import close_texts
+from traitmill.operators.edit_distance import close_pairs
 from traitmill.operators.groups import top_per_group
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_table
 
 # A tag is taken for the right spelling of another if this many times more accounts have it.
 DOMINANCE = 10
 
 
+@settled
 def tag_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest, for each rare tag, the far more common one that was probably meant."""
     return spelling_fixes(read_table(spark, data_dir, "tag_grants"))
@@ -21,18 +22,32 @@ def tag_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_fixes(grants: DataFrame) -> DataFrame:
     """One row per tag with a suggestion: the nearest within two edits, then the most common.
 
-    Case and outer spaces cost no edit.
+    Case and outer spaces cost no edit. Only tags that are common enough to be suggested meet those
+    that are rare enough to get a suggestion.
     """
     tags = grants.groupBy("tag").agg(F.count_distinct("account_id").alias("accounts"))
     tags = materialize(tags.withColumn("form", F.lower(F.trim("tag"))), "tags")
-    forms = tags.groupBy(F.col("form").alias("near")).agg(
-        value_with_most("tag", "accounts").alias("suggestion"),
-        F.max("accounts").alias("suggestion_accounts"),
+    forms = (
+        tags.where(F.col("accounts") >= DOMINANCE)
+        .groupBy(F.col("form").alias("near"))
+        .agg(
+            value_with_most("tag", "accounts").alias("suggestion"),
+            F.max("accounts").alias("suggestion_accounts"),
+        )
     )
-    both_ways = F.stack(F.lit(2), "text_a", "text_b", "text_b", "text_a").alias("form", "near")
-    near = close_texts(forms, [], "near").select(both_ways, "distance")
+    most = tags.agg(F.max("accounts")).first()[0]
+    rare = tags.where(DOMINANCE * F.col("accounts") <= most).select("form").distinct()
+
+    def sides(rare_first: bool) -> DataFrame:
+        common = forms.select("near", F.lit(not rare_first))
+        return rare.withColumn("rare_first", F.lit(rare_first)).union(common)
+
+    def member(first: str, second: str) -> Column:
+        return F.when(F.col("rare_first"), F.col(first)).otherwise(F.col(second))
+
     offers = (
-        near.union(forms.select("near", "near", F.lit(0)))
+        close_pairs(sides(True), sides(False), ["rare_first"], "form")
+        .withColumns({"form": member("text_a", "text_b"), "near": member("text_b", "text_a")})
         .join(forms, "near")
         .join(tags, "form")
         .where(F.col("suggestion_accounts") >= DOMINANCE * F.col("accounts"))
