@@ -1,37 +1,43 @@
 """Purchases that look as if somebody else had taken the account over."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.functions.times import micros, shifted, slice_number
-from traitmill.operators.hot_keys import is_hot
-from traitmill.operators.running import max_so_far, min_from_here, running
-from traitmill.sources.scratch import materialize
+from traitmill.functions.times import micros, midnight, shifted
+from traitmill.operators.joins import salted_join
+from traitmill.operators.periods import value_periods
+from traitmill.operators.running import max_so_far, min_from_here, running_in_ranges
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables, stacked
 
 CONTACT_ATTRS = ("email", "phone")
 RECENT = timedelta(days=7)
 
 
+@settled
 def takeover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the purchases that came within a week of both a changed contact and a new device."""
-    tables = read_tables(spark, data_dir, "purchases", "account_changes", "identity_links")
-    return suspicious_purchases(*tables)
+    tables = ("purchases", "accounts", "account_changes", "identity_links")
+    return suspicious_purchases(*read_tables(spark, data_dir, *tables))
 
 
-def suspicious_purchases(purchases: DataFrame, changes: DataFrame, links: DataFrame) -> DataFrame:
+def suspicious_purchases(
+    purchases: DataFrame, accounts: DataFrame, changes: DataFrame, links: DataFrame
+) -> DataFrame:
     """Such purchases, of any status, with the latest time of each sign up to their own.
 
-    A device is new when it is first seen with an account that was seen on another one before.
+    A contact changes when it is set or cleared to something else than it was, starting from its
+    registered value. A device is new when it is first seen with an account that was seen on
+    another one before.
     """
-    timeline = materialize(_timeline(purchases, changes, links), "account-timeline")
-    signs = running(
-        timeline,
+    orders = purchases.select("account_id", "purchase_id", "ordered_at").dropna().distinct()
+    timeline = _timeline(orders.drop("purchase_id"), _contact_changes(accounts, changes), links)
+    signs = running_in_ranges(
+        materialize(timeline, "account-timeline"),
         keys=["account_id"],
         order=["instant"],
-        chunk=F.when(is_hot(timeline, ["account_id"]), slice_number("instant")),
         measures={
             "contact_changed_at": max_so_far("changed_at"),
             "new_device_at": max_so_far("seen_at"),
@@ -44,19 +50,34 @@ def suspicious_purchases(purchases: DataFrame, changes: DataFrame, links: DataFr
 
     is_further_device = F.col("new_device_at") > F.col("first_device_at_total")
     suspicious = is_recent("contact_changed_at") & is_recent("new_device_at") & is_further_device
-    return signs.where(suspicious).select(
+    return salted_join(orders, signs.where(suspicious), ["account_id", "ordered_at"]).select(
         "purchase_id", "account_id", "ordered_at", "contact_changed_at", "new_device_at"
     )
 
 
-def _timeline(purchases: DataFrame, changes: DataFrame, links: DataFrame) -> DataFrame:
-    orders = purchases.select("account_id", "purchase_id", "ordered_at").dropna().distinct()
-    contacts = changes.where((F.col("op") == "set") & F.col("attr").isin(*CONTACT_ATTRS))
+def _contact_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """When each account's contacts took another value. Of simultaneous edits the last counts."""
+    beginning = midnight(date.min)
+    registered = accounts.unpivot("account_id", list(CONTACT_ATTRS), "attr", "value")
+    edits = (
+        changes.where((F.col("op") == "set") & F.col("attr").isin(*CONTACT_ATTRS))
+        .groupBy("account_id", "attr", "changed_at")
+        .agg(F.max_by("new_value", "change_id").alias("value"))
+    )
+    statements = stacked(registered.withColumn("changed_at", beginning), edits)
+    return (
+        value_periods(statements, ["account_id", "attr"], "changed_at", "value")
+        .select("account_id", F.explode(F.array("valid_from", "valid_to")).alias("changed_at"))
+        .where(F.col("changed_at") > beginning)
+    )
+
+
+def _timeline(orders: DataFrame, contacts: DataFrame, links: DataFrame) -> DataFrame:
     devices = (
         links.where((F.col("id_type") == "device") & (F.col("id_value") != ""))
         .groupBy("account_id", "id_value")
         .agg(F.min("seen_at").alias("seen_at"))
         .drop("id_value")
     )
-    timeline = stacked(orders, contacts.select("account_id", "changed_at").distinct(), devices)
+    timeline = stacked(orders, contacts, devices).distinct()
     return timeline.withColumn("instant", micros(F.coalesce("ordered_at", "changed_at", "seen_at")))

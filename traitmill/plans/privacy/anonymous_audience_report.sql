@@ -17,7 +17,8 @@ WITH people AS (
 )
 SELECT one::INT + two::INT + three::INT AS detail, if(one, decade::INT, NULL) AS birth_decade,
        if(two, clean_gender, NULL) AS gender, if(three, city, NULL) AS city,
-       count(*) AS accounts, count(spend) AS buyers, coalesce(sum(spend), 0)::BIGINT AS spend_cents
+       count(*) AS accounts, count(spend) AS buyers,
+       if(count(spend) >= 10, sum(spend), NULL)::BIGINT AS spend_cents
 FROM by_one LEFT JOIN spending USING (account_id)
 GROUP BY ALL
 HAVING count(*) >= 10

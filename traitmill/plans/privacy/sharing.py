@@ -10,7 +10,7 @@ from traitmill.functions.aggregates import total
 from traitmill.plans.accounts.standardize import standardize
 from traitmill.plans.privacy.consent import consenting_accounts
 from traitmill.sources.facts import purchase_totals
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_tables, stacked
 
@@ -21,6 +21,7 @@ ATTRIBUTES = ("birth_decade", "gender", "city")
 FIGURES = ("accounts", "buyers", "spend_cents")
 
 
+@releasing()
 def anonymous_audience_report(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +58,7 @@ def pool_small_groups(cells: DataFrame, min_accounts: int) -> DataFrame:
 
     `detail` counts the attributes that a group keeps; the others are null. No account is in two
     groups, so subtracting rows reveals nothing. A last pool that is still too small is withheld.
+    So is the spend of a group with too few buyers.
     """
     released = []
     for detail in range(len(ATTRIBUTES), -1, -1):
@@ -64,4 +66,5 @@ def pool_small_groups(cells: DataFrame, min_accounts: int) -> DataFrame:
         large = F.col("accounts") >= min_accounts
         released.append(pools.where(large).select(F.lit(detail).alias("detail"), "*"))
         cells = pools.where(~large)
-    return stacked(*released)
+    spend = F.when(F.col("buyers") >= min_accounts, F.col("spend_cents"))
+    return stacked(*released).withColumn("spend_cents", spend)

@@ -17,7 +17,7 @@ def repurchase_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 
 def return_shares(accounts: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
-    """One row per channel and week, from the first purchase, in which somebody came back.
+    """One row per channel and week, from the first purchase, up to the longest wait.
 
     Recent buyers have not had time to come back yet. The Kaplan-Meier estimate counts them as
     `waiting` only for the weeks that they have been watched, so they don't drag the share down.
@@ -36,9 +36,13 @@ def return_shares(accounts: DataFrame, purchases: DataFrame, as_of: date) -> Dat
     )
     channel = Window.partitionBy("channel")
     stayed_away = F.product(1 - F.col("returned") / F.col("waiting"))
+    every_week = F.explode(F.sequence(F.lit(0), F.max("week_no"))).alias("week_no")
     return (
-        weeks.withColumn("waiting", F.sum("ended").over(channel.orderBy(F.desc("week_no"))))
+        weeks.groupBy("channel")
+        .agg(every_week)
+        .join(weeks, ["channel", "week_no"], "left")
+        .fillna(0, ["ended", "returned"])
+        .withColumn("waiting", F.sum("ended").over(channel.orderBy(F.desc("week_no"))))
         .withColumn("returned_share", 1 - stayed_away.over(channel.orderBy("week_no")))
-        .where(F.col("returned") > 0)
         .select("channel", "week_no", "waiting", "returned", "returned_share")
     )

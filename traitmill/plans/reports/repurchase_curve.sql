@@ -6,11 +6,9 @@ WITH buyers AS (
     WHERE status = 'paid' AND ordered_at < '2024-07-01'
     GROUP BY account_id, accounts.channel
 ), weeks AS (
-    SELECT channel, week_no,
-           (SELECT count(*) FROM buyers w WHERE w.channel = b.channel AND w.week_no >= b.week_no)
-               AS waiting,
-           count(*) AS returned
-    FROM buyers b WHERE came_back GROUP BY channel, week_no
+    SELECT channel, watched::INT AS week_no, count(*) AS waiting,
+           count(*) FILTER (came_back AND watched = week_no) AS returned
+    FROM (SELECT *, unnest(range(week_no + 1)) AS watched FROM buyers) GROUP BY channel, watched
 )
 SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY channel ORDER BY week_no)
               AS returned_share
