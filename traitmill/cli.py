@@ -4,23 +4,25 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from traitmill.jobs import JOBS
 from traitmill.session import build_session
+from traitmill.sources.scratch import releasing
 from traitmill.sources.store import publish
 
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+@releasing()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, rows_to_show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("traitmill").setLevel(logging.INFO)
     spark = build_session(f"traitmill {name}", options.pop("local_cores"))
-    job = JOBS[name]
+    job = jobs[name]
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, **options)
     else:
@@ -30,10 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows_to_show)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="traitmill", description="Run one profile job.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="traitmill", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), job)

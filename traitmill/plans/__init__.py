@@ -3,4 +3,5 @@
 A job is a function of a session and the folder of source tables that returns its result. Jobs
 that store something take an `out_dir` too, and write to scratch space without one. Beside each
 job stands the transformation behind it, from DataFrames to a DataFrame, for use in other code.
+A job removes its own intermediates when it ends.
 """

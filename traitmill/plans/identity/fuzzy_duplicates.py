@@ -9,12 +9,13 @@ from traitmill.operators.groups import with_group_size
 from traitmill.operators.joins import lookup_join
 from traitmill.plans.accounts.standardize import PLACEHOLDER_BIRTH_DATE
 from traitmill.session import shuffle_tasks
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_table
 
 BLOCK = ["city", "birth_date"]
 
 
+@settled
 def fuzzy_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts with the same city and birth date whose names are at most two edits apart."""
     return likely_duplicates(read_table(spark, data_dir, "accounts"))

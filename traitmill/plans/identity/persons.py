@@ -7,6 +7,7 @@ from traitmill.operators.components import connected_components
 from traitmill.operators.groups import small_groups
 from traitmill.operators.joins import lookup_join
 from traitmill.sources.store import publish
+from traitmill.sources.scratch import releasing
 from traitmill.sources.tables import read_tables
 
 # A device, card or email of more accounts than this is public, and says nothing about a person.
@@ -15,6 +16,7 @@ MAX_SHARERS = 20
 IDENTIFIER = ["id_type", "id_value"]
 
 
+@releasing()
 def identity_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from traitmill.functions.aggregates import total
 from traitmill.functions.times import day_of, during, month_start
 from traitmill.plans.models.regression import fit, log_features, seen_from_month_starts
 from traitmill.sources.facts import account_events, known_before
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import open_store
 from traitmill.sources.tables import read_tables, small_table
 
@@ -29,6 +29,7 @@ EVALUATION_SCHEMA = (
 )
 
 
+@releasing()
 def churn_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, month: date = DEFAULT_MONTH
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from traitmill.operators.joins import lookup_join
 from traitmill.operators.running import ranked
 from traitmill.session import concurrently
 from traitmill.sources.facts import category_counts, known_before
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables
 
 MIN_SEEDS = 20
@@ -33,6 +33,7 @@ SCORE_STEP = 0.001
 FILLER_BLOCK = 1024
 
 
+@settled
 def lookalike_audience(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 4, 1), group: str = "hobby"
 ) -> DataFrame:

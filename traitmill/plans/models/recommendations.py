@@ -16,7 +16,7 @@ from traitmill.operators.groups import top_per_group
 from traitmill.operators.joins import lookup_join
 from traitmill.operators.running import ranked
 from traitmill.sources.facts import known_before
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_tables
 
@@ -28,6 +28,7 @@ COMMON_TASTE_WEIGHT = 15
 WHOLE_CATALOGUE = "all"
 
 
+@releasing()
 def product_affinity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_MONTH
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from traitmill.functions.aggregates import total
 from traitmill.functions.times import day_of, during, month_start
 from traitmill.plans.models.regression import fit, log_features, seen_from_month_starts
 from traitmill.sources.facts import paid_purchases
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables
 
 WINDOW_DAYS = (30, 90, 365)
@@ -27,6 +27,7 @@ FEATURES = len(WINDOW_DAYS) + 3
 AVERAGE_WEIGHT = 10
 
 
+@settled
 def spend_forecast(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Predict each existing buyer's spend in a month from the purchases before it.
 

@@ -12,7 +12,7 @@ from traitmill.session import concurrently
 from traitmill.sources import files
 from traitmill.sources.facts import erased_accounts
 from traitmill.sources.schemas import ARRIVAL_DAY
-from traitmill.sources.scratch import materialize, output_folder
+from traitmill.sources.scratch import materialize, output_folder, releasing
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_table, small_table, stacked, table_path
 
@@ -33,6 +33,7 @@ class ErasureIncomplete(RuntimeError):
     """A cleaned copy still holds erased data, or does not hold all the other rows."""
 
 
+@releasing()
 def erasure_apply(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, consent_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from traitmill import DEFAULT_AS_OF
 from traitmill.operators.running import running, sum_so_far
 from traitmill.plans.segments.matching import SOURCES, holdings, members
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import publish
 from traitmill.sources.tables import read_tables
 
@@ -18,6 +18,7 @@ STRATUM = ["segment_id", "tier"]
 CHUNK_DIGITS = 3
 
 
+@releasing()
 def segment_holdouts(
     spark: SparkSession,
     data_dir: str,

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from traitmill import DEFAULT_AS_OF
 from traitmill.plans.segments.matching import SOURCES, holdings, members
 from traitmill.session import concurrently
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, releasing
 from traitmill.sources.store import open_store, spread_for_writing
 from traitmill.sources.tables import read_tables
 
 
+@releasing()
 def segment_membership(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -14,13 +14,14 @@ from traitmill import DEFAULT_AS_OF
 from traitmill.operators.grid import comparison_grid
 from traitmill.operators.hot_keys import salt
 from traitmill.plans.segments.matching import SOURCES, holdings, members
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables
 
 # A block is this many columns of 64 bits.
 WORDS = 16
 
 
+@settled
 def segment_overlap(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure the overlap of every two segments, to find audiences that are nearly the same."""
     accounts, grants, rules = read_tables(spark, data_dir, *SOURCES)

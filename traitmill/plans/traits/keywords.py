@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from traitmill.functions.text import terms
 from traitmill.operators.groups import top_per_group, with_group_size
 from traitmill.sources.facts import account_events
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_table
 
 KEYWORDS = 5
@@ -15,6 +15,7 @@ KEYWORDS = 5
 WEIGHT_DECIMALS = 9
 
 
+@settled
 def search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account the five search terms that it uses most and others use least."""
     return keywords(read_table(spark, data_dir, "activity_log"))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from traitmill.functions.network import ipv4_number
 from traitmill.functions.times import day_of
 from traitmill.operators.ranges import narrowest_range
+from traitmill.sources.scratch import settled
 from traitmill.sources.tables import read_tables
 
 
+@settled
 def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each account's usual city from the IPv4 addresses of its events."""
     return usual_cities(*read_tables(spark, data_dir, "activity_log", "ip_blocks"))

@@ -9,12 +9,13 @@ from traitmill import DEFAULT_AS_OF
 from traitmill.functions.times import days_before
 from traitmill.operators.running import value_positions
 from traitmill.sources.facts import paid_purchases
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_table
 
 TOP_SCORE = 5
 
 
+@settled
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend, relative to the others."""
     return score_buyers(read_table(spark, data_dir, "purchases"), as_of)
