@@ -178,9 +178,24 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
     for grant in logs["tag_grants"]:
         soon = grant["valid_from"] + pick(STEPS)
         grant["valid_to"] = pick([None, time()] + [soon] * (30 if grant["account_id"] == 7 else 1))
-    for table, rows in logs.items():
+
+    def delivered(table: str, rows: list[dict]) -> list[dict]:
         for number, row in enumerate(rows):
             row[id_column(table)] = number
         rows += chance.choices(rows, k=len(rows) // 8)
         chance.shuffle(rows)
-    return catalogues | logs
+        return rows
+
+    tables = catalogues | {table: delivered(table, rows) for table, rows in logs.items()}
+    requests = draw(25, account_id=ACCOUNTS + [None] * 5, requested_at=time)
+    sends = draw(
+        900,
+        campaign=["spring", "Spring", ""],
+        segment_id=[1] * 30 + [2] * 10 + [3],
+        account_id=ACCOUNTS,
+        sent_at=time,
+        arm=["contacted"] * 6 + ["held_out", "Contacted"],
+    )
+    for table, rows in (("access_requests", requests), ("campaign_sends", sends)):
+        tables[table] = delivered(table, rows)
+    return tables

@@ -5,7 +5,12 @@ import pytest
 from tests.compare import duck
 from tests.messy import messy_rows
 from tests.tables import at, rows_of
-from traitmill.plans.models import churn_scores, household_tag_inference, spend_forecast
+from traitmill.plans.models import (
+    churn_scores,
+    household_tag_inference,
+    persuasion_scores,
+    spend_forecast,
+)
 from traitmill.sources.store import Store
 
 JUNE = at("2024-06-01")
@@ -80,6 +85,53 @@ def test_households_with_kids_are_told_apart(spark, sample, scale, least_area):
     assert area_under_roc(answered.kids_probability, answered.stated) >= least_area
 
 
+def test_households_are_told_apart_by_the_smallest_of_many_categories(spark, tables):
+    products = [{"category": f"c{number:03d}"} for number in [*range(602), *range(600)]]
+    ids, answers = range(1, 121), ["household:kids", "household:no_kids"]
+    source = tables(
+        accounts=[{} for _ in ids],
+        products=products,
+        tag_grants=[{"account_id": number, "tag": answers[number % 2]} for number in ids],
+        activity_log=[{"account_id": number, "product_id": 601 + number % 2} for number in ids],
+    )
+    found = household_tag_inference(spark, source).toPandas()
+    assert area_under_roc(found.kids_probability, found.stated) == 1
+
+
+def test_later_campaigns_persuade_the_high_scores_more(spark, sample):
+    connection = duck(sample("sf0.1"), result=persuasion_scores(spark, sample("sf0.1")))
+    halves = connection.sql("""
+        WITH trials AS (
+            SELECT *, score > median(score) OVER () AS is_high, EXISTS (
+                FROM purchases p WHERE p.account_id = s.account_id AND status = 'paid'
+                AND ordered_at >= sent_at AND ordered_at < sent_at + INTERVAL 14 DAY)::INT AS bought
+            FROM (FROM campaign_sends QUALIFY row_number() OVER (
+                      PARTITION BY campaign, account_id ORDER BY sent_at, send_id) = 1) s
+            JOIN result USING (account_id) WHERE sent_at >= '2024-05-01')
+        SELECT avg(bought) FILTER (arm = 'contacted') - avg(bought) FILTER (arm = 'held_out'),
+               avg(score)
+        FROM trials GROUP BY ROLLUP (is_high) ORDER BY is_high NULLS LAST
+    """).fetchall()
+    (low, _), (high, _), (overall, mean_score) = halves
+    assert high - low >= 0.04 and mean_score == pytest.approx(overall, abs=0.04), halves
+
+
+def test_every_account_gets_a_valid_persuasion_score(spark, source):
+    scores = dict(rows_of(persuasion_scores(spark, source)))
+    assert list(zip(scores)) == sorted(duck(source).sql("SELECT #1 FROM accounts").fetchall())
+    assert all(-1 <= score <= 1 for score in scores.values())
+
+
+def test_the_scored_month_has_no_effect_on_persuasion_scores(spark, messy, tables):
+    def is_known(row: dict) -> bool:
+        times = ("sent_at", "ordered_at", "occurred_at", "received_at")
+        return all(row[time] < at("2024-05-01") for time in times if time in row)
+
+    known = tables(**{name: list(filter(is_known, rows)) for name, rows in messy_rows(1).items()})
+    with_future, without = (dict(rows_of(persuasion_scores(spark, s))) for s in (messy, known))
+    assert with_future == pytest.approx(without, rel=1e-9)
+
+
 def test_forecasts_add_up_and_find_the_big_spenders(spark, sample):
     buyers = spend_forecast(spark, sample("sf0.1")).toPandas()
     top_tenth = buyers.nlargest(len(buyers) // 10, "predicted_cents")

@@ -1,10 +1,23 @@
-"""Consent and erasure."""
+"""Consent, erasure, access requests and expiry."""
+
+import json
+from collections import Counter
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_sql, duck
 from tests.tables import at, rows_of, write_file
-from traitmill.plans.privacy import consent_state, erasure_apply
+from traitmill.plain_sql import plain_sql
+from traitmill.plans.privacy import (
+    access,
+    access_request_export,
+    consent_state,
+    erasure_apply,
+    event_expiry,
+)
 from traitmill.plans.privacy.erasure import TABLES, ErasureIncomplete
 from traitmill.sources.store import Store
 from traitmill.sources.tables import read_table, table_path
@@ -99,3 +112,75 @@ def test_copies_keep_their_folders_and_undeclared_columns(spark, shop, tmp_path,
     erasure_apply(spark, source, out)
     copy = spark.read.parquet(f"{table_path(out, 'activity_log')}/received_on=2024-01-01")
     assert rows_of(copy, "event_id", "note") == [(2, "kept"), (4, "kept")]
+
+
+def as_json(value):
+    if isinstance(value, dict):
+        return {name: as_json(inner) for name, inner in value.items() if inner is not None}
+    return value.isoformat(timespec="microseconds") if isinstance(value, datetime) else value
+
+
+def owner_of(row: dict):
+    try:
+        members = json.loads(row["payload"]) if "payload" in row else row
+    except (TypeError, ValueError):
+        return None
+    owner = members.get("account_id") if isinstance(members, dict) else None
+    return owner if type(owner) is int else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "messy"])
+def test_an_export_has_each_requested_record_once(spark, sample, messy, out, scale, request):
+    source = messy if scale == "messy" else sample(scale)
+    if scale == "messy":
+        request.getfixturevalue("as_if_large")
+    latest = "SELECT account_id, max(requested_at) FROM access_requests GROUP BY account_id"
+    requested = dict(duck(source).sql(latest).fetchall())
+    expected = {
+        (table, next(iter(row.values()))): (owner_of(row), requested[owner_of(row)], as_json(row))
+        for table in access.TABLES
+        for row in read_table(spark, source, table).toArrow().to_pylist()
+        if owner_of(row) is not None and owner_of(row) in requested
+    }
+    rows = access_request_export(spark, source, out, document_size=100).collect()
+    assert len(rows) == len(expected)
+    assert {row[3:5]: (*row[:2], json.loads(row.record)) for row in rows} == expected
+
+    sizes = Counter((row.account_id, row.document_no) for row in rows)
+    assert max(sizes.values()) == 100
+    for account, documents, records in Store(spark, out).read("manifest").collect():
+        assert documents == -(-records // 100)
+        assert sum(sizes[account, number + 1] for number in range(documents)) == records
+
+
+def test_a_line_is_exported_for_its_account_alone(spark, tables, empty):
+    # Made-up payloads. Only the first is one object that names account 1 as an integer.
+    payloads = ['{"account_id": 1}', '{"account_id": "1"}', '{"account_id": 1.0}']
+    payloads += ['{"account_id": 1} x', '{"user": {"account_id": 1}}', '[{"account_id": 1}]']
+    lines = [{"payload": payload} for payload in payloads]
+    source = tables(access_requests=[{"account_id": 1}], tracker_lines=lines)
+    exported = rows_of(access_request_export(spark, source), "table_name", "record_id")
+    assert exported == [("access_requests", 1), ("tracker_lines", 1)]
+    assert access_request_export(spark, empty).isEmpty()
+
+
+def test_an_incomplete_export_is_not_published(spark, tables, out, monkeypatch):
+    bind = access.bind_documents
+    monkeypatch.setattr(access, "bind_documents", lambda *given: bind(*given).limit(1))
+    source = tables(access_requests=[{"account_id": 1}, {"account_id": 2}])
+    with pytest.raises(access.ExportIncomplete, match="1 of 2"):
+        access_request_export(spark, source, out)
+    assert not Store(spark, out).has("documents")
+
+
+def test_expiry_resumes_and_deletes_or_lists_every_expired_folder(spark, messy, out, crash):
+    def day_folders(before: str) -> list[str]:
+        return sorted(str(d) for d in Path(out).glob("events/*/day=*") if d.name < f"day={before}")
+
+    event_expiry(spark, messy, out, as_of=date(2024, 6, 1), earlier_months=0)
+    assert day_folders("2024-03-03") == Store(spark, out).notes["to_delete"] == []
+
+    crash(lambda: event_expiry(spark, messy, out), at_commit=1)
+    for _ in range(2):
+        assert_matches_sql(event_expiry(spark, messy, out), plain_sql(event_expiry), messy)
+    assert day_folders("2024-04-02") == Store(spark, out).notes["to_delete"] != []

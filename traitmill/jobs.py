@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from traitmill import streaming
 from traitmill.plans import (
     accounts,
+    campaigns,
     identity,
     ingest,
     models,
@@ -26,6 +27,7 @@ SUBJECTS = (
     traits,
     tags,
     segments,
+    campaigns,
     profiles,
     reports,
     models,

@@ -73,6 +73,19 @@ COLUMNS = {
         "decision": "string",
         "decided_at": "timestamp_ntz",
     },
+    "access_requests": {
+        "request_id": "bigint",
+        "account_id": "bigint",
+        "requested_at": "timestamp_ntz",
+    },
+    "campaign_sends": {
+        "send_id": "bigint",
+        "campaign": "string",
+        "segment_id": "bigint",
+        "account_id": "bigint",
+        "sent_at": "timestamp_ntz",
+        "arm": "string",
+    },
     "products": {
         "product_id": "bigint",
         "title": "string",
@@ -113,6 +126,8 @@ REQUIRED = {
     "purchases": ("purchase_id", "ordered_at", "quantity", "amount_cents", "status"),
     "tag_grants": ("grant_id", "account_id", "tag", "valid_from"),
     "consent_log": ("record_id", "account_id", "decision", "decided_at"),
+    "access_requests": ("request_id", "requested_at"),
+    "campaign_sends": ("send_id", "campaign", "segment_id", "account_id", "sent_at", "arm"),
     "products": ("product_id", "title"),
     "ip_blocks": ("block_id", "first_ip", "last_ip"),
     "tag_rules": ("rule_id", "tag", "metric", "window_days"),
