@@ -1,10 +1,12 @@
 import os
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.messy import messy_rows
+from tests.plans import Work
 from tests.tables import write_tables
 from traitmill.operators import hot_keys
 from traitmill.session import build_session
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -78,6 +81,19 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def work(spark):
+    return Work(spark)
+
+
+@pytest.fixture
+def left_behind(spark):
+    """Gives the labels of the scratch folders that have appeared since the test began."""
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("traitmill/*"))
+    return lambda: {f.name.rpartition("-")[0] for f in set(scratch.glob("traitmill/*")) - before}
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Runs a job that is stopped just before, or just after, one of its commits."""

@@ -4,7 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A join of every row with every other, or a sort of all rows in one task.
 HAZARDS = re.compile(r"CartesianProduct|NestedLoopJoin|Sort \[.*\n.*Exchange SinglePartition")
@@ -19,3 +19,33 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 def assert_distributed(*results: DataFrame) -> None:
     for rows in results:
         assert not HAZARDS.search(plan_of(rows))
+
+
+class Work:
+    """What a session has run since this object was made, by its own status records."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._earlier_queries = {query.executionId() for query in self._queries()}
+        self._next_stage = spark._jsc.sc().dagScheduler().nextStageId()
+
+    def scans_of(self, file: str) -> int:
+        """How often a table was read. Each scan appears in a query's plan as it finally ran."""
+        store = self._spark._jsparkSession.sharedState().statusStore()
+        new = {query.executionId() for query in self._queries()} - self._earlier_queries
+        nodes = [node for query in new for node in self._listed(store.planGraph(query).allNodes())]
+        return sum(node.name().startswith("Scan") and file in node.desc() for node in nodes)
+
+    def shuffled_rows(self) -> int:
+        context = self._spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        stages = range(self._next_stage, context.dagScheduler().nextStageId())
+        known = [s for s in stages if context.statusTracker().getStageInfo(s).isDefined()]
+        return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in known)
+
+    def _queries(self) -> list:
+        self._spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return self._listed(self._spark._jsparkSession.sharedState().statusStore().executionsList())
+
+    def _listed(self, sequence) -> list:
+        return list(self._spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))

@@ -11,10 +11,11 @@ EXACT = [pytest.param(job, id=name) for name, job in JOBS.items() if plain_sql(j
 
 
 @pytest.mark.parametrize("job", EXACT)
-def test_on_the_sample_tables(spark, sample, written, job):
+def test_on_the_sample_tables(spark, sample, written, left_behind, job):
     result = job(spark, sample("sf0.001"))
     assert_matches_sql(result, plain_sql(job), sample("sf0.001"))
     assert_distributed(result, *written)
+    assert left_behind() <= {"output", job.__name__}
 
 
 @pytest.mark.parametrize("job", EXACT)

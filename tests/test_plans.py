@@ -1,15 +1,23 @@
 """Plans stay spread over the cluster, and read no more than they need."""
 
+import random
 import re
+import string
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.plans import assert_distributed, plan_of
+from tests.tables import at, rows_of, spoil, write_file
 from traitmill.jobs import JOBS
+from traitmill.operators import edit_distance, running
 from traitmill.plain_sql import plain_sql
+from traitmill.plans.tags import tag_spelling_fixes
 from traitmill.plans.traits import activity_habits, category_interests
+from traitmill.sources.schemas import id_column
 
 
 def test_hazards_are_recognised(spark):
@@ -20,8 +28,9 @@ def test_hazards_are_recognised(spark):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not plain_sql(job)])
-def test_estimates_and_models_are_distributed(spark, messy, written, name):
+def test_estimates_and_models_are_distributed_and_tidy(spark, messy, written, left_behind, name):
     assert_distributed(JOBS[name](spark, messy), *written)
+    assert left_behind() <= {"output", name}
 
 
 def test_scans_read_only_the_needed_columns(spark, messy):
@@ -34,3 +43,95 @@ def test_scans_read_only_the_needed_columns(spark, messy):
 def test_filters_reach_the_scan(spark, messy):
     plan = plan_of(category_interests(spark, messy), "formatted")
     assert re.search(r"PushedFilters: .*In\(event_type", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shopping_funnel",
+        "person_profiles",
+        "profile_at_purchase",
+        "account_sessions",
+        "automated_account_flags",
+        "anonymous_event_stitching",
+    ],
+)
+def test_the_activity_log_is_scanned_at_most_twice(spark, messy, as_if_large, work, name):
+    JOBS[name](spark, messy).collect()
+    assert 1 <= work.scans_of("activity_log.parquet") <= 2
+
+
+@pytest.mark.parametrize("name", ["profile_at_purchase", "anonymous_event_stitching"])
+def test_a_burst_within_half_an_hour_is_spread_over_tasks(spark, tables, monkeypatch, name):
+    sizes, run = [], running.running
+
+    def measure_and_run(rows, keys, order, chunk, measures):
+        sizes.extend(size for (size,) in rows_of(rows.groupBy(*keys, chunk).count(), "count"))
+        return run(rows, keys, order, chunk, measures)
+
+    monkeypatch.setattr(running, "running", measure_and_run)
+    times = [at("2024-03-01") + timedelta(milliseconds=number) for number in range(12_000)]
+    events = [{"device_id": "kiosk", "occurred_at": time} for time in times]
+    source = tables(
+        purchases=[{"account_id": 1, "ordered_at": time} for time in times],
+        activity_log=[*events, events[0] | {"account_id": 1}],
+    )
+    assert JOBS[name](spark, source).where("account_id = 1").count() == len(times)
+    assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
+
+
+def test_tags_with_one_prefix_are_not_compared_pair_by_pair(spark, tables, monkeypatch):
+    meetings, compare = [], edit_distance._compared
+
+    def count_and_compare(shorter, longer, block):
+        meetings.append(shorter.join(longer, "_remainder").count())
+        return compare(shorter, longer, block)
+
+    monkeypatch.setattr(edit_distance, "_compared", count_and_compare)
+    chance = random.Random(1)
+    names = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(6000)]
+    tags = [f"occupation:{name}" for name in names]
+    grants = [{"account_id": account, "tag": tag} for tag in tags[:1000] for account in range(10)]
+    grants += [{"tag": tag} for tag in [*tags[1000:], tags[0][:-1]]]
+    fixes = tag_spelling_fixes(spark, tables(tag_grants=grants))
+    assert (tags[0][:-1], tags[0], 1) in rows_of(fixes, "tag", "suggestion", "distance")
+    assert sum(meetings) < 10 * len(tags)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("consent_state", "consent_log", {"purpose": "marketing", "decision": "grant"}),
+        ("account_change_merge", "account_changes", {"attr": "city", "new_value": "Aarvik"}),
+        ("tracker_ingest", "tracker_lines", {}),
+        ("profile_daily_refresh", "activity_log", {}),
+        ("stream_daily_activity", "activity_log", {}),
+        ("stream_live_profile", "activity_log", {}),
+        ("stream_abandoned_carts", "activity_log", {"event_type": "cart", "product_id": 1}),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_later_run_opens_no_old_file_and_shuffles_no_old_rows(
+    spark, tmp_path, out, work, name, table, row
+):
+    def land(file: str, numbers: range) -> Path:
+        # The payloads are made up for the test.
+        payload = '{"event_id": %d, "ts": "2024-01-01T00:00:00Z", "type": "view"}'
+        if table == "tracker_lines":
+            rows = [{"line_id": n, "payload": payload % n} for n in numbers]
+        else:
+            rows = [row | {id_column(table): n, "account_id": n} for n in numbers]
+        write_file(tmp_path / f"{table}.parquet" / file, table, rows)
+        return tmp_path / f"{table}.parquet" / file
+
+    for unchanging in ("accounts", "purchases"):
+        write_file(tmp_path / f"{unchanging}.parquet/none.parquet", unchanging, [])
+    old = land("old.parquet", range(20_000))
+    JOBS[name](spark, str(tmp_path), out)
+
+    spoil(old)
+    land("new.parquet", range(19_998, 20_003))
+    before = work.shuffled_rows()
+    result = JOBS[name](spark, str(tmp_path), out)
+    assert work.shuffled_rows() - before < 500
+    assert result.count() == 20_003
