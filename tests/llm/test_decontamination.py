@@ -59,7 +59,7 @@ def test_other_values_leak_only_if_they_fill_the_slots_consistently(
         (question("Eve", "Eve", "7", "9", "m"), False, 0),
         (question("nobody", "somebody", "few", "many", "paces"), False, 0),
     ]
-    docs = documents((n, f"{prose(n)} “{text}” {prose(-n - 1)}") for n, (text, *_) in enumerate(cases))
+    docs = documents((n, f"{prose(n)} “{case[0]}” {prose(99 - n)}") for n, case in enumerate(cases))
     found = find_contamination(docs, benchmark((42, question())))
     assert rows_of(found, "doc_id", "contaminated", "changed_slots", "item") == [
         (number, leaks, changed, "42" if leaks else None)
@@ -81,12 +81,13 @@ def test_enough_of_an_item_must_be_there(documents, benchmark):
     ]
     items = benchmark((1, item), (2, brief), (3, numbers), (4, "too short"))
     found = find_contamination(documents(enumerate(texts)), items)
-    assert [count for _, count in rows_of(found, "doc_id", "matched_words")] == [37, 13, 8, 20, 0, 0, 0]
+    assert rows_of(found, "doc_id", "matched_words") == list(enumerate([37, 13, 8, 20, 0, 0, 0]))
 
 
 def test_odd_documents_and_odd_items(documents, benchmark):
     last_words = ODD_ROWS[4][1][-200:]
-    items = benchmark((None, last_words), (2, None), (3, ""), (5, prose(7)), (4, prose(7)), (6, prose(8)))
+    twice = [(5, prose(7)), (4, prose(7))]
+    items = benchmark((None, last_words), (2, None), (3, ""), *twice, (6, prose(8)))
     docs = documents(ODD_ROWS)
     found = find_contamination(docs, items)
     assert found.count() == len(ODD_ROWS)

@@ -21,7 +21,7 @@ SAMPLE_NOTICES = {
 
 def test_the_sample_notices_are_found_where_a_plain_search_finds_them(spark, sample):
     expected = [
-        (doc_id, ",".join(name for line, name in SAMPLE_NOTICES.items() if line in text.split("\n")))
+        (doc_id, ",".join(SAMPLE_NOTICES[line] for line in SAMPLE_NOTICES if line in text))
         for doc_id, text in sample_rows(sample("sf0.01"), "documents", "doc_id", "text")
     ]
     found = document_licenses(spark, sample("sf0.01"))
@@ -59,7 +59,7 @@ def test_no_built_in_text_stands_for_two_licences(spark, documents):
 
 def test_odd_documents_and_a_catalogue_of_ones_own(spark, documents, as_if_large):
     house = ODD_ROWS[4][1]
-    rows = [("B", house), ("A", house), ("A", house), ("Blank", "?!"), ("Null", None), (None, "one")]
+    rows = [*zip("BAA", [house] * 3), ("Blank", "?!"), ("Null", None), (None, "one")]
     known = small_table(spark, rows, "license string, text string")
     found = scan_licenses(documents(ODD_ROWS), known)
     assert found.count() == len(dict(ODD_ROWS))

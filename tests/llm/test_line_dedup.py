@@ -89,7 +89,9 @@ def test_misspelled_lines_go_as_by_brute_force(documents, as_if_large, edits, cr
 def test_variants_and_templates_are_not_compared_pair_by_pair(documents, monkeypatch):
     pairs, verified = [], edit_join._verified
     monkeypatch.setattr(
-        edit_join, "_verified", lambda rows, *rest: pairs.append(rows.count()) or verified(rows, *rest)
+        edit_join,
+        "_verified",
+        lambda rows, *rest: pairs.append(rows.count()) or verified(rows, *rest),
     )
     draw, line = random.Random(1), prose(1, 30)
     variants = [f"{line[:at]}{mark}{line[at + 1 :]}" for at in range(150) for mark in range(10)]

@@ -39,7 +39,8 @@ def variants(count: int) -> list[tuple]:
     draw, texts = random.Random(count), []
     for number in range(count):
         base = prose(number % 3, 100)
-        changed = with_other_words(base, *draw.sample(range(100), number % 5), mark=f"m{number % 40}")
+        places = draw.sample(range(100), number % 5)
+        changed = with_other_words(base, *places, mark=f"m{number % 40}")
         texts.append(f"{changed} {prose(100 + number % 50, draw.choice([0, 0, 5, 20, 60]))}")
     return list(zip(draw.sample(range(-count, count), count), texts))
 
@@ -89,7 +90,8 @@ def test_a_huge_group_is_not_expanded_into_pairs(documents, monkeypatch):
     base = prose(1, 100)
     alike = [f"{base} end{number}" for number in range(1500)]
     unlike = [f"{base} {prose(number, 20)}" for number in range(2, 1502)]
-    groups = near_duplicate_groups(documents(enumerate([base] * 1500 + alike + unlike)), Similarity(percent=85), 30_000)
+    docs = documents(enumerate([base] * 1500 + alike + unlike))
+    groups = near_duplicate_groups(docs, Similarity(percent=85), block_weight=30_000)
     assert groups.where("kept").count() == 1501
     assert sum(seats) < 15 * 3000
 
@@ -105,7 +107,8 @@ def test_the_threshold_is_inclusive_and_links_form_chains(documents):
 
 
 def test_odd_rows_are_linked_with_nothing(documents):
-    docs = documents([*ODD_ROWS, (10, None), (11, ""), (12, prose(8)), (13, ODD_ROWS[4][1] + " more")])
+    more = [(10, None), (11, ""), (12, prose(8)), (13, ODD_ROWS[4][1] + " more")]
+    docs = documents([*ODD_ROWS, *more])
     groups = near_duplicate_groups(docs)
     assert groups.count() == docs.count()
     assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(13, 5)]

@@ -78,7 +78,8 @@ def test_all_verbatim_repeats_go_and_nothing_but_repeats(spark, sample, written)
     assert len(removed) > 0.95 * len(nearly)
 
     texts = dict(rows)
-    for doc_id, _, count, _, text in texts_without_repeated_passages(spark, sample("sf0.001")).collect():
+    shortened = texts_without_repeated_passages(spark, sample("sf0.001"))
+    for doc_id, count, text in rows_of(shortened, "doc_id", "removed_words", "text"):
         words = words_of(texts[doc_id])
         staying = [word for at, word in enumerate(words) if (doc_id, at) not in removed]
         assert (words_of(text), count) == (staying, len(words) - len(staying))
@@ -124,7 +125,9 @@ def test_odd_rows_stay_and_long_or_monotonous_copies_go(documents):
     docs = documents([*ODD_ROWS, *more])
     cleaned = dedup_passages(docs)
     changed = cleaned.where("removed_words > 0")
-    assert rows_of(changed, "doc_id", "text", "removed_words") == [(10, "", 30_000), (13, "so ", 5000)]
+    assert rows_of(changed, "doc_id", "text", "removed_words") == [
+        (10, "", 30_000), (13, "so ", 5000)
+    ]
     expected = rows_of(docs.where("doc_id IS NULL OR doc_id NOT IN (10, 13)"))
     assert rows_of(cleaned.where("removed_words = 0"), *docs.columns) == expected
     assert dedup_passages(documents([])).count() == 0

@@ -30,7 +30,8 @@ ROWS = [
 def corpus(spark, documents, tmp_path):
     def write(rows: list[tuple]) -> str:
         docs = documents(rows).withColumn("n_chars", F.length("text").cast("bigint"))
-        docs.withColumn("removed_lines", F.lit("theirs")).write.parquet(f"{tmp_path}/documents.parquet")
+        docs = docs.withColumn("removed_lines", F.lit("theirs"))
+        docs.write.parquet(f"{tmp_path}/documents.parquet")
         items = small_table(spark, [(1, ITEM)], SCHEMAS["benchmark"])
         items.write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)

@@ -19,7 +19,8 @@ def repeat_words(text: str) -> int:
     words = words_of(text)
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    return len({at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(3)})
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    return len({at + step for at in repeated for step in range(3)})
 
 
 def test_the_job_returns_what_its_sql_says(spark, sample, documents, tmp_path):

@@ -27,7 +27,7 @@ def test_held_out_labels_are_predicted(spark, sample):
     toxic = dict(sample_rows(sample("sf0.1"), "labels", "doc_id", "toxic"))
     scored = document_toxicity(spark, sample("sf0.1")).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
-    judged = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and row.doc_id in toxic]
+    judged = [(row.predicted, toxic.get(row.doc_id)) for row in scored if row.held_out]
     caught, missed, wronged = map(judged.count, [(1, 1), (0, 1), (1, 0)])
     assert caught / (caught + missed) > 0.9 and caught / (caught + wronged) > 0.9
 
@@ -39,7 +39,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample, tmp_pa
     known.write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_corpus(spark, source, "documents").select("doc_id", "text").repartition(3)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(document_toxicity(spark, str(tmp_path))) == rows_of(document_toxicity(spark, source))
+    altered = document_toxicity(spark, str(tmp_path))
+    assert rows_of(altered) == rows_of(document_toxicity(spark, source))
 
 
 def test_pairing_spares_neutral_mentions_and_still_catches_abuse():

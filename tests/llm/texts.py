@@ -51,6 +51,6 @@ ODD_ROWS = [
     (7, prose(7)),
     (7, prose(7)),
     (None, prose(8)),
-    (-(2**63), "\x00 😀 İß 字   \x85 é"),
+    (-(2**63), "\x00 😀 İß 字\u00a0\u2003 \x85 é"),
     (2**63 - 1, prose(9)),
 ]

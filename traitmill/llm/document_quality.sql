@@ -25,7 +25,7 @@ WITH parts AS (
         || 'und von zu '
         || 'al con de del el en es la las lo los no para por que se su un una y', ' ')) AS s(word)
 ), stopped AS (
-    SELECT row_no, count(*) AS n_stop_words FROM windows JOIN stop_words USING (word) GROUP BY row_no
+    SELECT row_no, count(*) AS n_stop_words FROM windows JOIN stop_words USING (word) GROUP BY ALL
 ), counts AS (
     SELECT doc_id, len(words) AS n_words,
            length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
