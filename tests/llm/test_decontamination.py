@@ -61,8 +61,8 @@ def test_other_values_leak_only_if_they_fill_the_slots_consistently(
     ]
     docs = documents((n, f"{prose(n)} “{case[0]}” {prose(99 - n)}") for n, case in enumerate(cases))
     found = find_contamination(docs, benchmark((42, question())))
-    assert rows_of(found, "doc_id", "contaminated", "changed_slots", "item") == [
-        (number, leaks, changed, "42" if leaks else None)
+    assert rows_of(found, "doc_id", "contaminated", "changed_slots", "item_id") == [
+        (number, leaks, changed, 42 if leaks else None)
         for number, (_, leaks, changed) in enumerate(cases)
     ]
 
@@ -91,8 +91,8 @@ def test_odd_documents_and_odd_items(documents, benchmark):
     docs = documents(ODD_ROWS)
     found = find_contamination(docs, items)
     assert found.count() == len(ODD_ROWS)
-    assert rows_of(found.where("contaminated"), "doc_id", "items", "item") == [
-        (5, 1, None), (7, 1, "4"), (7, 1, "4")
+    assert rows_of(found.where("contaminated"), "doc_id", "items", "item_id") == [
+        (5, 1, None), (7, 1, 4), (7, 1, 4)
     ]
     clean = docs.where("doc_id IS NULL OR doc_id NOT IN (5, 7)")
     assert rows_of(decontaminate(docs, items)) == rows_of(clean)

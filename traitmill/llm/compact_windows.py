@@ -61,7 +61,7 @@ def wide_nodes(hashes: Ragged, width: int, starts: np.ndarray) -> tuple[np.ndarr
     ranks = np.append(least[:1], least[1:][least[1:] != least[:-1]])
 
     centre = (ranks & 0xFFFFFFFF).view(np.int64)
-    text = np.searchsorted(hashes.bounds, centre, "right") - 1
+    text = hashes.owners_at(centre)
     fenced = np.concatenate([[-1], centre, [len(hashes.values)]])
     left = np.maximum(fenced[_nearest_ancestors(ranks, -1)] + 1, hashes.bounds[text])
     right = np.minimum(fenced[_nearest_ancestors(ranks, 1)], hashes.bounds[text + 1]) - 1

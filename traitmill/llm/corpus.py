@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from traitmill.llm.words import chunks
 from traitmill.operators.joins import estimated_bytes
+from traitmill.sources.scratch import materialize
 from traitmill.sources.tables import table_path
 
 SCHEMAS = {
@@ -47,15 +48,28 @@ def text_version() -> Column:
 
 
 def map_chunks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], schema: str
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping | list[Mapping]], schema: str
 ) -> DataFrame:
-    """Turn each bounded chunk of rows with a `text` into the columns of `schema`, by name."""
+    """Turn each bounded chunk of rows into one or more sets of the columns of `schema`, by name.
+
+    A set may give the number of the `row` that each result is about. Columns that it lacks are
+    then copied from these rows, or else are null.
+    """
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
+    copied = [name for name in fields.names if name in rows.columns]
+
+    def completed(columns: Mapping, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        if "row" in columns:
+            blank = {field.name: pa.nulls(len(columns["row"]), field.type) for field in layout}
+            columns = blank | {name: chunk[name].take(columns["row"]) for name in copied} | columns
+        return pa.record_batch([columns[name] for name in layout.names], schema=layout)
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.record_batch(compute(chunk), schema=layout)
+            found = compute(chunk)
+            for columns in found if isinstance(found, list) else [found]:
+                yield completed(columns, chunk)
 
     return rows.mapInArrow(compute_all, fields)
 
@@ -65,6 +79,15 @@ def hashed(findings: DataFrame) -> DataFrame:
     return findings.hint("shuffle_hash")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, in which a key may be hot, to an aggregate with one row per key.
+
+    The aggregate is stored first. Spark splits a hot key's partition over several tasks only if
+    both sides of a join come straight from a shuffle.
+    """
+    return rows.join(materialize(summary, "summary"), key, how)
+
+
 def revised(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """All documents with `columns` set, from at most one finding per `doc_id` and `version`.
 

@@ -45,23 +45,20 @@ def find_contamination(
     """Compare the documents with the `text` of each `item_id` of the benchmark.
 
     Per row: `doc_id`, `contaminated`, the number of leaked `items`, and of the best covered one
-    its id as text in `item`, its `matched_words` and the `changed_slots` among them.
+    its `item_id`, its `matched_words` and the `changed_slots` among them.
 
     Null texts, texts and items shorter than a window, and rows without an id match nothing. Rows
     with one id share the worst verdict of their texts. Items with one text count as one, under
     the least of their ids.
     """
-    best = F.max(F.struct("matched_words", "changed_slots", F.col("item_id").cast("string")))
+    best = F.max(F.struct("matched_words", "changed_slots", "item_id")).alias("best")
     found = leaks(docs, benchmark, evidence).groupBy("doc_id")
-    found = found.agg(F.count("*").alias("items"), best.alias("best"))
-    found = found.select("doc_id", "items", "best.*").toDF(
-        "doc_id", "items", "matched_words", "changed_slots", "item"
-    )
+    found = found.agg(F.count("*").alias("items"), best).select("doc_id", "items", "best.*")
     counts = ["items", "matched_words", "changed_slots"]
     return (
         docs.select(document_id())
         .join(found, "doc_id", "left")
-        .select("doc_id", F.col("items").isNotNull().alias("contaminated"), *counts, "item")
+        .select("doc_id", F.col("items").isNotNull().alias("contaminated"), *counts, "item_id")
         .fillna(0, counts)
     )
 
@@ -131,7 +128,7 @@ def _windows(
     texts: DataFrame, width: int, choose: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> DataFrame:
     """The windows of each text, plain and `templated`, or those whose keys `choose` picks."""
-    carried = {name: kind for name, kind in texts.dtypes if name != "text"}
+    carried = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "text")
 
     def list_windows(chunk: pa.RecordBatch) -> dict:
         template, found = templates(chunk["text"]), []
@@ -144,7 +141,8 @@ def _windows(
         text, start, key, templated = map(np.concatenate, zip(*found, strict=True))
         places = np.add.outer(template.words.bounds[text] + start, np.arange(width)).reshape(-1)
         bounds = np.arange(len(key) + 1) * width
-        return {name: chunk[name].take(text) for name in carried} | {
+        return {
+            "row": text,
             "n_words": template.words.sizes[text],
             "templated": templated,
             "key": key,
@@ -154,7 +152,7 @@ def _windows(
         }
 
     layout = (
-        f"{', '.join(map(' '.join, carried.items()))}, n_words long, templated boolean, "
+        f"{carried}, n_words long, templated boolean, "
         "key long, start long, words array<long>, kinds array<byte>"
     )
     return map_chunks(texts, list_windows, layout)

@@ -25,6 +25,7 @@ from traitmill.llm.words import (
     chunks,
     distinct,
     mix,
+    places_of,
     rehash,
     split_words,
     string_hashes,
@@ -172,11 +173,6 @@ def _features(texts: pa.Array) -> Iterator[Ragged]:
         yield Ragged(hashes.reshape(-1), bounds * FEATURES_PER_WORD)
 
 
-def _columns(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The place of each hash among the features, or -1."""
-    return pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-
-
 def _telling_features(texts: pa.Array, toxic: np.ndarray, min_lift: float) -> np.ndarray:
     in_toxic = [distinct(hashes).values for hashes in _features(texts.filter(toxic))]
     in_toxic = np.concatenate([np.zeros(0, np.uint64), *in_toxic])
@@ -193,9 +189,9 @@ def _design(texts: pa.Array, features: np.ndarray) -> Design:
     """Repeats of a feature add less and less, and long texts count for less."""
     parts, height, width = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0, len(features) + 1
     for hashes in _features(texts):
-        columns = _columns(hashes.values, features)
+        columns = places_of(hashes.values, features)
         found = np.flatnonzero(columns >= 0)
-        owners = np.searchsorted(hashes.bounds, found, "right") - 1
+        owners = hashes.owners_at(found)
         cells, counts = np.unique(owners * width + columns[found], return_counts=True)
         rows, columns = np.divmod(cells, width)
         damping = (1 + hashes.sizes / (FEATURES_PER_WORD * TYPICAL_WORDS)) ** -0.5

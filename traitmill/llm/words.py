@@ -12,6 +12,7 @@ CHUNK_BYTES = 1 << 19
 # What a row costs besides its text, which bounds the number of short rows in a chunk.
 ROW_BYTES = 128
 
+_STRING_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BLANK_PUNCTUATION = bytes(
@@ -34,14 +35,19 @@ class Ragged(NamedTuple):
         """The number of each value's run."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)
 
+    def owners_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, "right") - 1
+
     def runs(self) -> list:
         return [self.values[first:end] for first, end in pairwise(self.bounds.tolist())]
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about `size` bytes of `text`. A longer text stays whole."""
+    """Slices of the batches with about `size` bytes of strings. A longer row stays whole."""
     for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES) // size
+        strings = [column for column in batch.columns if column.type in _STRING_TYPES]
+        sizes = sum(pc.binary_length(column).to_numpy() for column in strings)
+        filled = np.cumsum(sizes + ROW_BYTES) // size
         cuts = np.flatnonzero(np.diff(filled)) + 1
         for first, end in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(first, end - first)
@@ -150,5 +156,10 @@ def distinct(hashes: Ragged) -> Ragged:
     return Ragged(ordered.values[is_new[:-1]], bounds_of(is_new)[ordered.bounds])
 
 
+def places_of(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each hash first occurs among others, or -1."""
+    return pc.index_in(hashes, pa.array(among)).fill_null(-1).to_numpy()
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
