@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitmill.llm.corpus import document_id, map_chunks, readable_text, without
+from traitmill.llm.corpus import (
+    document_id,
+    hashed,
+    join_summary,
+    map_chunks,
+    readable_text,
+    without,
+)
 from traitmill.llm.superminhash import band_keys, signatures
 from traitmill.llm.words import Ragged, as_lists, bounds_of, distinct, ranges, rehash, shingles
 from traitmill.operators.components import connected_components
@@ -68,12 +75,12 @@ def near_duplicate_groups(
     )
     firsts = materialize(firsts.select("digest", "first.*"), "representatives")
 
-    seats = materialize(_seated(_meetings_in_bands(firsts), block_weight), "seats")
+    seats = _seated(_meetings_in_bands(firsts), block_weight)
     links = materialize(_verified(seats, texts, similarity), "links")
     groups = _least_ids(links)
     crowd = seats.where(F.col("blocks") > 1).select("doc_id")
     if not crowd.isEmpty():
-        crowd = texts.join(crowd.distinct(), "doc_id").join(groups, "doc_id", "left")
+        crowd = texts.join(hashed(crowd.distinct().join(groups, "doc_id", "left")), "doc_id")
         crowd = crowd.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         seats = _seated(_meetings_in_rare_shingles(crowd, similarity), block_weight)
         groups = _least_ids(links.union(_verified(seats, texts, similarity)))
@@ -113,11 +120,11 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meetings_in_bands(firsts: DataFrame) -> DataFrame:
-    """At most one row per band and document. Spark splits the join where a bucket is huge."""
+    """At most one row per band and document."""
     entries = firsts.select("doc_id", "size", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("host"), F.count("*").alias("n"))
-    hosts = materialize(buckets.where(F.col("n") > 1).drop("n"), "hosts")
-    return entries.join(hosts, "band").where(F.col("doc_id") != F.col("host"))
+    hosted = join_summary(entries, buckets.where(F.col("n") > 1).drop("n"), "band")
+    return hosted.where(F.col("doc_id") != F.col("host"))
 
 
 def _meetings_in_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,13 +136,8 @@ def _meetings_in_rare_shingles(crowd: DataFrame, similarity: Similarity) -> Data
 
     def list_shingles(chunk: pa.RecordBatch) -> dict:
         sets = similarity.sets(chunk["text"])
-        owners = sets.owners
-        return {
-            "doc_id": chunk["doc_id"].take(owners),
-            "component_id": chunk["component_id"].take(owners),
-            "size": sets.sizes[owners],
-            "shingle": sets.values.view(np.int64),
-        }
+        rows = sets.owners
+        return {"row": rows, "size": sets.sizes[rows], "shingle": sets.values.view(np.int64)}
 
     layout = "doc_id long, component_id long, size long, shingle long"
     entries = materialize(map_chunks(crowd, list_shingles, layout), "shingles")
@@ -166,6 +168,7 @@ def _seated(meetings: DataFrame, block_weight: int) -> DataFrame:
     guests = materialize(meetings.select("host", "doc_id", "size").distinct(), "meetings")
     weight = F.sum(F.col("size") + DOCUMENT_WEIGHT)
     hosts = guests.groupBy("host").agg(F.ceil(weight / block_weight).alias("blocks"))
+    hosts = materialize(hosts, "hosts")
     own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     seats = guests.join(hosts, "host").select("host", "blocks", "doc_id", own_block)
@@ -180,7 +183,7 @@ def _verified(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         linked = roots != np.arange(len(roots))
         return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
 
-    blocks = texts.join(seats, "doc_id").groupBy("host", "block")
+    blocks = texts.join(hashed(seats), "doc_id").groupBy("host", "block")
     return blocks.applyInArrow(verify, "a long, b long")
 
 
@@ -222,4 +225,5 @@ def _least_ids(links: DataFrame) -> DataFrame:
     """`doc_id` and `component_id` of every linked document."""
     labels = connected_components(links)
     least = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    return labels.join(least, "component").select(F.col("node").alias("doc_id"), "component_id")
+    labels = labels.withColumnRenamed("node", "doc_id")
+    return join_summary(labels, least, "component").drop("component")
