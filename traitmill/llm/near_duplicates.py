@@ -99,7 +99,13 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows with the least id of their group, with all their columns."""
-    return without(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")))
+    return without(docs, _later_copies(docs, similarity))
+
+
+@settled
+def _later_copies(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stored on their own, these ids have a known size, and may spare the texts a shuffle."""
+    return near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
