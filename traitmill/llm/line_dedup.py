@@ -7,7 +7,7 @@ Only built-in functions are used.
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from traitmill.llm.corpus import bind, document_id, revised, text_version
+from traitmill.llm.corpus import bind, document_id, hashed, revised, text_version
 from traitmill.llm.edit_join import CROWD, Tolerance, similar_to_earlier, suspects
 from traitmill.sources.scratch import materialize, settled
 
@@ -53,7 +53,7 @@ def _verdicts(docs: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
     firsts = materialize(_first_occurrences(texts, tolerance), "distinct-lines")
 
     wanted = _by_document(suspects(firsts, tolerance)).agg(F.collect_set("pos").alias("wanted"))
-    lines = texts.join(materialize(wanted, "suspect-places"), ["doc_id", "version"])
+    lines = texts.join(hashed(materialize(wanted, "suspect-places")), ["doc_id", "version"])
     picked = F.inline(bind(F.split("text", "\n"), _wanted_lines))
     lines = lines.select("doc_id", "version", picked).select(_place(), "line")
     similar = similar_to_earlier(lines, tolerance, crowd)
