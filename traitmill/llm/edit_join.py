@@ -35,19 +35,20 @@ class Tolerance:
         if self.min_length < SHORT_SEGMENT * (self.max_edits + 1):
             raise ValueError(f"min_length must give each segment {SHORT_SEGMENT} characters")
 
-    def keys(self, line: Column, longer_too: bool) -> Column:
+    def keys(self, line: Column, length: Column, longer_too: bool) -> Column:
         """The keys of a line's own segments, and then those that a similar line can have.
 
         Lines longer than this one are looked for only if `longer_too`. Some whole segment `i` has
         at most `i` edits before it and the others after it, which leaves it few places to be.
+        The line's `length` should be a column, or else each key counts the characters again.
         """
         edits = self.max_edits
 
         def key(surplus: int, number: int, shift: int) -> Column:
-            length = F.length(line).cast("bigint") - surplus
-            first, end = (F.floor(length * cut / (edits + 1)) for cut in (number, number + 1))
+            other = length.cast("bigint") - surplus
+            first, end = (F.floor(other * cut / (edits + 1)) for cut in (number, number + 1))
             text = F.substring(line, (first + shift + 1).cast("int"), (end - first).cast("int"))
-            return F.xxhash64(length, F.lit(number), text)
+            return F.xxhash64(other, F.lit(number), text)
 
         own = [(0, number, 0) for number in range(edits + 1)]
         others = [
@@ -86,8 +87,9 @@ def similar_to_earlier(lines: DataFrame, tolerance: Tolerance, crowd: int = CROW
     number of variants of one line. Only the rest go on to the other lines under these keys.
     """
     line = F.col("line")
-    derived = {"print": _fingerprint(line), "keys": tolerance.keys(line, longer_too=True)}
-    lines = materialize(lines.select("place", line).withColumns(derived), "suspects")
+    keys = tolerance.keys(line, F.col("length"), longer_too=True).alias("keys")
+    lines = lines.withColumns({"length": F.length(line), "print": _fingerprint(line)})
+    lines = materialize(lines.select("place", line, "print", keys), "suspects")
     index = _as_index(lines, F.slice("keys", 1, tolerance.max_edits + 1))
     buckets = index.groupBy("key").agg(F.min("other").alias("other"), F.count("*").alias("size"))
     probes = _as_probes(lines, F.col("keys")).join(buckets, "key")

@@ -69,13 +69,13 @@ def _verdicts(docs: DataFrame, tolerance: Tolerance, crowd: int) -> DataFrame:
 
 def _first_occurrences(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The `place` and `keys` of each distinct line. Tasks combine copies before the shuffle."""
-    line = F.col("col")
-    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
-    keyed = lines.where(~_is_blank(line)).select(
-        F.xxhash64(line).alias("digest"),
-        F.hash(line).alias("check"),
-        _place(),
-        F.when(F.length(line) >= tolerance.min_length, tolerance.keys(line, False)).alias("keys"),
+    line, length = F.col("col"), F.col("length")
+    keys = F.when(length >= tolerance.min_length, tolerance.keys(line, length, longer_too=False))
+    keyed = (
+        texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")))
+        .where(~_is_blank(line))
+        .withColumns({"length": F.length(line), "digest": F.xxhash64(line), "check": F.hash(line)})
+        .select("digest", "check", _place(), keys.alias("keys"))
     )
     first = F.min(F.struct("place", "keys")).alias("first")
     return keyed.groupBy("digest", "check").agg(first).select("first.*")
