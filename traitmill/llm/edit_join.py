@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.llm.corpus import bind
+from traitmill.llm.corpus import bind, join_summary
 from traitmill.operators.groups import top_per_group
 from traitmill.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def suspects(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The `place`, maybe repeated, of each line that meets another in the index. Most do not.
 
     The lines are distinct, and have `keys` for lines no longer than themselves, but need no text.
-    Each probe finds at most one row, and Spark splits the join where a key is hot.
+    The index keeps a place only where it is the only one, so each probe finds at most one row.
     """
     own = F.slice("keys", 1, tolerance.max_edits + 1)
     only = F.struct(F.min("doc_id").alias("doc_id"), F.min("spot").alias("spot"))
@@ -76,7 +76,7 @@ def suspects(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
     probes = lines.select("place.*", F.explode("keys").alias("key"))
     place = F.struct("doc_id", "spot")
-    met = probes.join(index, "key").where(~place.eqNullSafe(F.col("only")))
+    met = join_summary(probes, index, "key").where(~place.eqNullSafe(F.col("only")))
     return met.select(F.explode(F.array(place, "only")).alias("place")).dropna()
 
 
@@ -92,7 +92,7 @@ def similar_to_earlier(lines: DataFrame, tolerance: Tolerance, crowd: int = CROW
     lines = materialize(lines.select("place", line, "print", keys), "suspects")
     index = _as_index(lines, F.slice("keys", 1, tolerance.max_edits + 1))
     buckets = index.groupBy("key").agg(F.min("other").alias("other"), F.count("*").alias("size"))
-    probes = _as_probes(lines, F.col("keys")).join(buckets, "key")
+    probes = join_summary(_as_probes(lines, F.col("keys")), buckets, "key")
     probes = materialize(probes.where(F.col("other.place") < F.col("place")), "probes")
     settled = materialize(_verified(probes, lines, tolerance), "similar-lines")
 
@@ -101,7 +101,7 @@ def similar_to_earlier(lines: DataFrame, tolerance: Tolerance, crowd: int = CROW
     pairs = probes.where(F.col("size") <= crowd).join(index, "key")
     crowded = probes.where(F.col("size") > crowd)
     if not crowded.isEmpty():
-        members = index.join(crowded.select("key").distinct(), "key").select("other.place")
+        members = join_summary(index, crowded.select("key").distinct(), "key").select("other.place")
         probing, indexed = (lines.join(side, "place", "left_semi") for side in (crowded, members))
         finer = _pairs_by_rare_segments(probing, indexed, tolerance, crowd)
         pairs = pairs.unionByName(finer, allowMissingColumns=True)
@@ -220,10 +220,11 @@ def _pairs_by_rare_segments(
 
     edits = tolerance.max_edits
     segments = materialize(_as_index(indexed, short_keys(range(1))), "short-segments")
-    counted = segments.join(segments.groupBy("key").count(), "key")
+    counted = join_summary(segments, segments.groupBy("key").count(), "key")
     rarest = top_per_group(counted, ["other"], ["count", "key"], edits + 1).select("key", "other")
     rarest = materialize(rarest, "rare-segments")
     sizes = rarest.groupBy("key").agg(F.ceil(F.count("*") / crowd).alias("blocks"))
+    sizes = materialize(sizes, "blocks")
     index = rarest.join(sizes, "key").select(
         "key", F.pmod(F.xxhash64("other"), F.col("blocks")).alias("block"), "other"
     )
