@@ -1,18 +1,27 @@
 """The interval join that proposes repeated passages, and their verification, within a task.
 
-Positions count a text's shingles, and a passage is known by the position at which it starts.
+Positions count the shingles of a whole chunk of rows, and a passage is known by its start. The
+results name the `row` of the chunk that they are about.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from traitmill.llm.compact_windows import Windows, compact_windows, keys_by_text
-from traitmill.llm.words import Ragged, ranges, shingles, window_hashes
+from traitmill.llm.compact_windows import Windows, compact_windows
+from traitmill.llm.words import (
+    Ragged,
+    bounds_of,
+    places_of,
+    ranges,
+    raw_bytes,
+    shingles,
+    window_hashes,
+)
 
 PAIRS_AT_ONCE = 8192
 
@@ -32,8 +41,8 @@ class Repeats:
     min_hashes: int = 4
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.words and 1 <= self.min_hashes <= self.n_hashes):
-            raise ValueError(f"a passage needs a shingle, and can share only its hashes: {self}")
+        if not (1 <= self.shingle_words < self.words and 1 <= self.min_hashes <= self.n_hashes):
+            raise ValueError(f"a passage needs two shingles, and can share only its hashes: {self}")
 
     @property
     def width(self) -> int:
@@ -44,105 +53,176 @@ class Repeats:
         tokens = shingles(texts, self.shingle_words)
         return tokens, compact_windows(tokens, self.width, self.n_hashes)
 
-    def passage_hashes(self, tokens: np.ndarray) -> np.ndarray:
-        return window_hashes(Ragged(tokens, np.array([0, len(tokens)])), self.width).values
+    def passages(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The start and a hash of every passage."""
+        hashes = window_hashes(tokens, self.width)
+        return ranges(tokens.bounds[:-1], hashes.sizes), hashes.values
 
 
 class Collisions(NamedTuple):
-    """A text's `tokens`, and those of its compact windows whose min-hash a `source` had before.
+    """The `tokens` of some texts, and their compact windows whose min-hash a `source` had before.
 
     Each holds the passages that start from `first` up to `end`, and has that hash at `centre`.
     """
 
-    tokens: np.ndarray
+    tokens: Ragged
     source: np.ndarray
     first: np.ndarray
     end: np.ndarray
     centre: np.ndarray
 
-    def starts_with(self, hashes: int) -> np.ndarray:
-        """The passages in which so many of the intervals overlap."""
-        return np.flatnonzero(depth(self.first, self.end, len(self.tokens)) >= hashes)
+    def overlap_in(self, hashes: int) -> np.ndarray:
+        """Whether so many of the intervals overlap at each position."""
+        return _depth(self.first, self.end, len(self.tokens.values)) >= hashes
 
+    def stretches(self, firsts: np.ndarray, ends: np.ndarray, width: int) -> dict:
+        """The tokens of the passages with these starts, and where they stand in their texts."""
+        rows, sizes = self.tokens.owners_at(firsts), ends - firsts + width - 1
+        stretch = _packed(self.tokens.values[ranges(firsts, sizes)], bounds_of(sizes))
+        return {"row": rows, "at": firsts - self.tokens.bounds[rows], "stretch": stretch}
 
-def depth(firsts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """The number of intervals over each position."""
-    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (firsts, ends))
-    return np.cumsum(opened - closed)[:size]
 
-
-def collisions(chunk: pa.RecordBatch, repeats: Repeats) -> Iterator[Collisions]:
-    """The collisions of each `text` with its `hits`: `key` and `source`, in the order of keys."""
+def collisions(chunk: pa.RecordBatch, repeats: Repeats) -> Collisions:
+    """The collisions of each `text` with its `hits`, which are pairs of a key and its source."""
     tokens, windows = repeats.windows(chunk["text"])
-    positions = np.vstack([*windows.starts(repeats.width), windows.centre])
-    keys = keys_by_text(windows, len(chunk))
-    for row, (own, own_keys) in enumerate(zip(tokens.runs(), keys.runs(), strict=True)):
-        hit_keys, sources = (field.to_numpy() for field in chunk["hits"][row].values.flatten())
-        found, hit = _find(hit_keys, own_keys)
-        colliding = positions[:, keys.bounds[row] + np.flatnonzero(found)] - tokens.bounds[row]
-        yield Collisions(own, sources[hit[found]], *colliding)
-
-
-def proposals(text: Collisions, repeats: Repeats) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """The stretches to compare with a source: source, position, tokens and colliding windows."""
-    starts = text.starts_with(repeats.min_hashes)
-    low, high = np.searchsorted(starts, text.first), np.searchsorted(starts, text.end)
+    keys, sources = (field.to_numpy() for field in chunk["hits"].flatten().flatten())
+    hit = places_of(windows.key, keys)
+    collides = (hit >= 0) & (sources[hit] < chunk["doc_id"].to_numpy()[windows.text])
+    columns = (sources[hit], *windows.starts(repeats.width), windows.centre)
+    return Collisions(tokens, *(column[collides] for column in columns))
+
+
+def proposals(found: Collisions, repeats: Repeats) -> dict:
+    """The stretches to compare with a `source_id`, and their `windows` that collide with it."""
+    starts = np.flatnonzero(found.overlap_in(repeats.min_hashes))
+    low, high = np.searchsorted(starts, found.first), np.searchsorted(starts, found.end)
     chosen = np.flatnonzero(low < high)
-    if not len(chosen):
-        return
-    chosen = chosen[np.lexsort((text.centre[chosen], text.source[chosen]))]
-    sources, centres = text.source[chosen], text.centre[chosen]
-    windows = np.column_stack([starts[low[chosen]], starts[high[chosen] - 1] + 1, centres])
-    far_apart = np.diff(centres) > 4 * repeats.width
-    cuts = np.flatnonzero((sources[1:] != sources[:-1]) | far_apart) + 1
-    for source, own in zip(sources[np.append(0, cuts)], np.split(windows, cuts), strict=True):
-        first, end = own[:, 0].min(), own[:, 1].max() + repeats.width - 1
-        relative = (own - first).astype(np.int32)
-        yield int(source), int(first), text.tokens[first:end].tobytes(), relative.tobytes()
-
-
-def repeated_spans(
-    stretch: bytes, windows: bytes, source: np.ndarray, repeats: Repeats
-) -> Iterator[tuple[int, int, int, int]]:
-    """Verify a proposal against the source's tokens.
-
-    For each run of repeated passages: its first start, the end of its starts, and its first word
-    and end of words. The words are trimmed to the outermost shingles that the source has.
+    chosen = chosen[np.lexsort((found.centre[chosen], found.source[chosen]))]
+    sources, centres = found.source[chosen], found.centre[chosen]
+    firsts, ends = starts[low[chosen]], starts[high[chosen] - 1] + 1
+
+    opens = np.ones(len(chosen), bool)
+    opens[1:] = (sources[1:] != sources[:-1]) | (np.diff(found.tokens.owners_at(centres)) != 0)
+    opens[1:] |= np.diff(centres) > 4 * repeats.width
+    cuts = np.flatnonzero(opens)
+    origins = np.minimum.reduceat(firsts, cuts)
+    windows = np.column_stack([firsts, ends, centres]) - origins[np.cumsum(opens) - 1, None]
+    return found.stretches(origins, np.maximum.reduceat(ends, cuts), repeats.width) | {
+        "source_id": sources[cuts],
+        "windows": _packed(windows.astype(np.int32).reshape(-1), 3 * np.append(cuts, len(opens))),
+    }
+
+
+def wholly_seen(found: Collisions, repeats: Repeats) -> dict:
+    """The stretches whose passages collide under every hash."""
+    return found.stretches(*_runs(found.overlap_in(repeats.n_hashes)), repeats.width)
+
+
+def verify(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
+    """Compare proposals with the `text` of their source, and give the runs of repeated passages.
+
+    A run has its starts, and its words trimmed to the outermost shingles that the source has.
     """
-    if len(source) < repeats.width:
-        return
-    own = np.frombuffer(stretch, np.uint64)
-    known, first_places = np.unique(source, return_index=True)
-    is_known, number = _find(known, own)
-    repeated, _ = _find(np.sort(repeats.passage_hashes(source)), repeats.passage_hashes(own))
+    coded = pc.dictionary_encode(chunk["text"])
+    source_of = coded.indices.to_numpy()
+    sources, stretches = shingles(coded.dictionary, repeats.shingle_words), _tokens(chunk)
+    # With the number of its source added, a token is found in that source alone.
+    theirs = Ragged(sources.values + sources.owners.astype(np.uint64), sources.bounds)
+    ours = Ragged(stretches.values + source_of[stretches.owners].astype("u8"), stretches.bounds)
+    in_source = places_of(ours.values, theirs.values)
+
+    starts, hashes = repeats.passages(ours)
+    repeated, undecided = np.zeros((2, len(ours.values)), bool)
+    repeated[starts] = places_of(hashes, repeats.passages(theirs)[1]) >= 0
+    foreign = _distinct_so_far(ours, in_source < 0)
+    in_reach = repeats.width - (foreign[starts + repeats.width] - foreign[starts])
+    undecided[starts] = ~repeated[starts] & (100 * in_reach >= repeats.percent * repeats.width)
 
     # Where a passage is no verbatim copy, each shared min-hash says how to lay it over the source.
-    first, end, centre = np.frombuffer(windows, np.int32).reshape(-1, 3).T
-    starts = ranges(first, end - first)
-    others = starts + np.repeat(first_places[number[centre]] - centre, end - first)
-    others = others.clip(0, len(source) - repeats.width)
-    undecided = ~repeated[starts] & np.repeat(is_known[centre], end - first)
-    pairs = np.unique(starts[undecided] * len(source) + others[undecided])
+    packed = raw_bytes(chunk["windows"])
+    windows = Ragged(packed.values.view(np.int32).reshape(-1, 3), packed.bounds // 12)
+    first, end, centre = windows.values.T + ours.bounds[windows.owners]
+    source = source_of[windows.owners]
+    lowest, highest = theirs.bounds[source], theirs.bounds[source + 1] - repeats.width
+    sizes = (end - first) * ((in_source[centre] >= 0) & (lowest <= highest))
+    starts, window = ranges(first, sizes), np.repeat(np.arange(len(sizes)), sizes)
+    starts, window = starts[undecided[starts]], window[undecided[starts]]
+    others = (starts + (in_source[centre] - centre)[window]).clip(lowest[window], highest[window])
+    repeated[_similar(ours.values, starts, theirs.values, others, repeats)] = True
+
+    firsts, ends = _runs(repeated)
+    rows, known = ours.owners_at(firsts), np.flatnonzero(in_source >= 0)
+    last_shingles = known[np.searchsorted(known, ends + repeats.width - 1) - 1]
+    in_text = chunk["at"].to_numpy()[rows] - ours.bounds[rows]
+    return {
+        "row": rows,
+        "first_start": in_text + firsts,
+        "end_start": in_text + ends,
+        "first_word": in_text + known[np.searchsorted(known, firsts)],
+        "end_word": in_text + last_shingles + repeats.shingle_words,
+    }
+
+
+def unverified(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
+    """The `start` and `digest` of each passage of a stretch that no `verified` run includes."""
+    tokens, runs = _tokens(chunk), chunk["verified"]
+    in_text = chunk["at"].to_numpy() - tokens.bounds[:-1]
+    rows = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0))
+    firsts, ends = (
+        (edge.to_numpy() - in_text[rows]).clip(tokens.bounds[rows], tokens.bounds[rows + 1])
+        for edge in runs.flatten().flatten()
+    )
+    starts, hashes = repeats.passages(tokens)
+    left = _depth(firsts, ends, len(tokens.values))[starts] == 0
+    rows = tokens.owners_at(starts[left])
+    return {"row": rows, "start": in_text[rows] + starts[left], "digest": hashes[left].view("i8")}
+
+
+def _similar(
+    ours: np.ndarray, starts: np.ndarray, theirs: np.ndarray, others: np.ndarray, repeats: Repeats
+) -> np.ndarray:
+    """The starts whose passage overlaps enough with the other one, as sets of shingles."""
+
+    def count_distinct(rows: np.ndarray) -> np.ndarray:
+        rows = np.sort(rows, axis=1)
+        return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
+
+    pairs, found = pc.unique(starts * len(theirs) + others).to_numpy(), [starts[:0]]
     for at in range(0, len(pairs), PAIRS_AT_ONCE):
-        starts, others = np.divmod(pairs[at : at + PAIRS_AT_ONCE], len(source))
-        ours = sliding_window_view(own, repeats.width)[starts]
-        theirs = sliding_window_view(source, repeats.width)[others]
-        union = _count_distinct(np.hstack([ours, theirs]))
-        overlap = _count_distinct(ours) + _count_distinct(theirs) - union
-        repeated[starts[100 * overlap >= repeats.percent * union]] = True
+        starts, others = np.divmod(pairs[at : at + PAIRS_AT_ONCE], len(theirs))
+        own = sliding_window_view(ours, repeats.width)[starts]
+        other = sliding_window_view(theirs, repeats.width)[others]
+        union = count_distinct(np.hstack([own, other]))
+        overlap = count_distinct(own) + count_distinct(other) - union
+        found.append(starts[100 * overlap >= repeats.percent * union])
+    return np.concatenate(found)
+
+
+def _distinct_so_far(tokens: Ragged, counted: np.ndarray) -> np.ndarray:
+    """A running count of some tokens, without those that have occurred before in their run."""
+    places = np.flatnonzero(counted)
+    values = tokens.values[places] + (tokens.owners_at(places) << 32).view(np.uint64)
+    is_first = np.zeros(len(counted), bool)
+    is_first[places[places_of(values, values)]] = True
+    return bounds_of(is_first)
+
+
+def _depth(firsts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The number of intervals over each position."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (firsts, ends))
+    return np.cumsum(opened - closed)[:size]
+
 
-    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-    for first, end in edges.reshape(-1, 2).tolist():
-        shared = first + np.flatnonzero(is_known[first : end + repeats.width - 1])
-        yield first, end, int(shared[0]), int(shared[-1]) + repeats.shingle_words
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The first and the end positions of the runs of set flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
 
 
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each wanted value is among the ordered ones, and if so where."""
-    places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    return ordered[places] == wanted, places
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    rows = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
+def _tokens(chunk: pa.RecordBatch) -> Ragged:
+    data, bounds = raw_bytes(chunk["stretch"])
+    return Ragged(data.view(np.uint64), bounds // 8)

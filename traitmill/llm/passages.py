@@ -11,26 +11,30 @@ So a passage costs as much in a million documents as in two, per document, and n
 is missed. A changed one is found unless each min-hash that it shares is older than its original.
 """
 
-from collections.abc import Callable, Iterable
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from traitmill.llm.compact_windows import keys_by_text
 from traitmill.llm.corpus import (
     bind,
     document_id,
     hashed,
+    join_summary,
     map_chunks,
     readable_text,
     revised,
     text_version,
 )
-from traitmill.llm.passage_match import Repeats, collisions, depth, proposals, repeated_spans
-from traitmill.llm.words import distinct, shingles
+from traitmill.llm.passage_match import (
+    Repeats,
+    collisions,
+    proposals,
+    unverified,
+    verify,
+    wholly_seen,
+)
+from traitmill.llm.words import distinct
 from traitmill.operators.joins import lookup_join
 from traitmill.sources.scratch import materialize, settled
 
@@ -72,9 +76,11 @@ def dedup_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def _repeated_passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """The `passages` of each document that has any or is a source."""
     texts = docs.select(document_id(), text_version(), readable_text()).dropna(subset="doc_id")
-    colliding = materialize(texts.join(hashed(_hits(texts, repeats)), DOCUMENT), "colliding-texts")
-    verified = materialize(_verified(_proposed(colliding, repeats), texts, repeats), "passages")
-    found = verified.unionByName(_hidden(colliding, verified, repeats), allowMissingColumns=True)
+    stretches = _stretches(texts, repeats)
+    has_source = F.col("source_id").isNotNull()
+    verified = materialize(_verified(stretches.where(has_source), texts, repeats), "passages")
+    hidden = _hidden(stretches.where(~has_source), verified, repeats)
+    found = verified.unionByName(hidden, allowMissingColumns=True)
 
     passage = F.struct("first_word", "end_word", "source_id")
     sides = F.array(
@@ -95,16 +101,13 @@ def _hits(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
     def min_hashes(chunk: pa.RecordBatch) -> dict:
         keys = distinct(keys_by_text(repeats.windows(chunk["text"])[1], len(chunk)))
-        owners = keys.owners
-        return {name: chunk[name].take(owners) for name in DOCUMENT} | {"key": keys.values}
+        return {"row": keys.owners, "key": keys.values}
 
     keys = map_chunks(texts, min_hashes, "doc_id long, version int, key long")
     keys = materialize(keys, "min-hashes")
-    # Tasks combine the rows of a key, and Spark splits the join where one is hot.
     owners = keys.groupBy("key").agg(F.min("doc_id").alias("source"), F.count("*").alias("n"))
-    sources = materialize(owners.where(F.col("n") > 1).drop("n"), "sources")
     return (
-        keys.join(sources, "key")
+        join_summary(keys, owners.where(F.col("n") > 1).drop("n"), "key")
         .where(F.col("source") < F.col("doc_id"))
         .groupBy(DOCUMENT)
         .agg(F.sort_array(F.collect_set(F.struct("key", "source"))).alias("hits"))
@@ -112,57 +115,41 @@ def _hits(texts: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _proposed(colliding: DataFrame, repeats: Repeats) -> DataFrame:
-    def propose(chunk: pa.RecordBatch) -> Iterable[tuple]:
-        for doc, text in zip(_rows(chunk, *DOCUMENT), collisions(chunk, repeats), strict=True):
-            for proposal in proposals(text, repeats):
-                yield *doc, *proposal
+@settled
+def _stretches(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The stretches to verify against a `source_id`, and without one, those seen in every hash."""
+
+    def propose(chunk: pa.RecordBatch) -> list[dict]:
+        found = collisions(chunk, repeats)
+        return [proposals(found, repeats), wholly_seen(found, repeats)]
 
-    layout = "doc_id long, version int, source_id long, at int, stretch binary, windows binary"
-    return materialize(_map_to_rows(colliding, propose, layout), "proposals")
+    layout = "doc_id long, version int, source_id long, at long, stretch binary, windows binary"
+    return map_chunks(texts.join(hashed(_hits(texts, repeats)), DOCUMENT), propose, layout)
 
 
 def _verified(proposed: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    def verify(chunk: pa.RecordBatch) -> Iterable[tuple]:
-        sources = shingles(chunk["text"], repeats.shingle_words).runs()
-        rows = _rows(chunk, *DOCUMENT, "source_id", "source_version", "at", "stretch", "windows")
-        for (*pair, at, stretch, windows), source in zip(rows, sources, strict=True):
-            for span in repeated_spans(stretch, windows, source, repeats):
-                yield *pair, *(at + position for position in span)
-
     layout = (
         "doc_id long, version int, source_id long, source_version int, "
         "first_start int, end_start int, first_word int, end_word int"
     )
-    sources = texts.toDF("source_id", "source_version", "text")
-    return _map_to_rows(lookup_join(proposed, sources, ["source_id"]), verify, layout)
+    paired = lookup_join(proposed, texts.toDF("source_id", "source_version", "text"), ["source_id"])
+    return map_chunks(paired, lambda chunk: verify(chunk, repeats), layout)
 
 
-def _hidden(colliding: DataFrame, verified: DataFrame, repeats: Repeats) -> DataFrame:
+def _hidden(seen: DataFrame, verified: DataFrame, repeats: Repeats) -> DataFrame:
     """Verbatim repeats whose first occurrence is the source of none of its min-hashes.
 
     That occurrence collides under every hash, like its copies, and none of them was verified.
     """
-
-    def unexplained(chunk: pa.RecordBatch) -> Iterable[tuple]:
-        rows = _rows(chunk, *DOCUMENT, "verified")
-        for (*doc, runs), text in zip(rows, collisions(chunk, repeats), strict=True):
-            firsts, ends = np.array(runs or [], np.int64).reshape(-1, 2).T
-            starts = text.starts_with(repeats.n_hashes)
-            starts = starts[depth(firsts, ends, len(text.tokens))[starts] == 0]
-            if len(starts):
-                digests = repeats.passage_hashes(text.tokens)[starts].view(np.int64)
-                yield *doc, starts.astype(np.int32), digests
-
-    runs = F.collect_set(F.array("first_start", "end_start")).alias("verified")
-    texts = colliding.join(verified.groupBy(DOCUMENT).agg(runs), DOCUMENT, "left")
-    layout = "doc_id long, version int, start array<int>, digest array<long>"
-    passages = _map_to_rows(texts, unexplained, layout)
-    passages = passages.select(*DOCUMENT, F.inline(F.arrays_zip("start", "digest")))
-    passages = materialize(passages, "unexplained")
+    runs = F.collect_set(F.struct("first_start", "end_start")).alias("verified")
+    seen = seen.select(*DOCUMENT, "at", "stretch")
+    seen = seen.join(verified.groupBy(DOCUMENT).agg(runs), DOCUMENT, "left")
+    layout = "doc_id long, version int, start int, digest long"
+    passages = map_chunks(seen, lambda chunk: unverified(chunk, repeats), layout)
+    passages = materialize(passages, "unverified")
     firsts = passages.groupBy("digest").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
     firsts = firsts.select("digest", "first.*").toDF("digest", "source_id", "source_version")
-    later = passages.join(firsts, "digest").where(F.col("source_id") < F.col("doc_id"))
+    later = join_summary(passages, firsts, "digest").where(F.col("source_id") < F.col("doc_id"))
 
     pair = [*DOCUMENT, "source_id", "source_version"]
     starts = later.groupBy(pair).agg(F.sort_array(F.collect_set("start")).alias("starts"))
@@ -173,19 +160,3 @@ def _hidden(colliding: DataFrame, verified: DataFrame, repeats: Repeats) -> Data
     ends = F.transform(without_neighbour(1), lambda start: start + repeats.words)
     spans = F.arrays_zip(without_neighbour(-1).alias("first_word"), ends.alias("end_word"))
     return starts.select(*pair, F.inline(spans))
-
-
-def _rows(chunk: pa.RecordBatch, *names: str) -> Iterable[tuple]:
-    return zip(*[chunk[name].to_pylist() for name in names], strict=True)
-
-
-def _map_to_rows(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[tuple]], layout: str
-) -> DataFrame:
-    names = StructType.fromDDL(layout).names
-
-    def as_columns(chunk: pa.RecordBatch) -> dict:
-        results = list(compute(chunk))
-        return {name: [row[place] for row in results] for place, name in enumerate(names)}
-
-    return map_chunks(rows, as_columns, layout)
