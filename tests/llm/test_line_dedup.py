@@ -101,6 +101,19 @@ def test_variants_and_templates_are_not_compared_pair_by_pair(documents, monkeyp
     assert sum(pairs) < 5 * 3000
 
 
+def test_lines_that_differ_in_a_counter_are_settled_by_a_few_comparisons(documents, monkeypatch):
+    pairs, verified = [], edit_join._verified
+    monkeypatch.setattr(
+        edit_join,
+        "_verified",
+        lambda rows, *rest: pairs.append(rows.distinct().count()) or verified(rows, *rest),
+    )
+    rows = [(number, f"Thank you, you are our visitor {number:04d}!") for number in range(4000)]
+    cleaned = dedup_lines(documents(rows))
+    assert rows_of(cleaned.where("text != ''"), "doc_id") == [(0,)]
+    assert sum(pairs) < 10 * len(rows)
+
+
 def test_odd_rows_and_other_columns_stay_as_they_are(documents):
     long_line = ODD_ROWS[4][1]
     more = [
@@ -115,4 +128,4 @@ def test_odd_rows_and_other_columns_stay_as_they_are(documents):
     assert rows_of(cleaned.where("doc_id = 11"), "removed_lines") == [(0,), (1,)]
     assert dedup_lines(documents([])).count() == 0
     with pytest.raises(ValueError):
-        Tolerance(max_edits=5, min_length=10)
+        Tolerance(max_edits=3, min_length=10)

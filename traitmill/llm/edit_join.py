@@ -5,21 +5,28 @@ untouched, near the same place (Pass-Join; Li, Deng, Wang and Feng, 2011). Segme
 their line's length and their number. A line probes with its substrings for every length in reach,
 and a banded bit-parallel edit distance (Hyyrö, 2003) decides.
 
+Lines from one template crowd under the segments that they share. Their edits must lie in the other
+segments, so these are halved and the untouched halves join the key, until the crowd has dispersed.
+
 A line is known by its `place`, a struct of `doc_id` and `spot` that also says what is earlier.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.llm.corpus import bind, join_summary
-from traitmill.operators.groups import top_per_group
 from traitmill.sources.scratch import materialize
+from traitmill.sources.tables import stacked
 
-# The lines under one segment that a probe runs through. More are filed anew by short segments.
+# The most lines under one key that a probe runs through.
 CROWD = 2048
-SHORT_SEGMENT = 4
+
+# More edits would take too many keys, and shorter segments would match by chance.
+MOST_EDITS = 4
+LEAST_SEGMENT = 4
 
 
 @dataclass(frozen=True)
@@ -30,35 +37,39 @@ class Tolerance:
     min_length: int = 30
 
     def __post_init__(self):
-        if not 0 <= self.max_edits <= 30:
-            raise ValueError("max_edits must be from 0 to 30, so that the band fits into a word")
-        if self.min_length < SHORT_SEGMENT * (self.max_edits + 1):
-            raise ValueError(f"min_length must give each segment {SHORT_SEGMENT} characters")
+        if not 0 <= self.max_edits <= MOST_EDITS:
+            raise ValueError(f"max_edits must be from 0 to {MOST_EDITS}")
+        if self.min_length < LEAST_SEGMENT * (self.max_edits + 1):
+            raise ValueError(f"min_length must give each segment {LEAST_SEGMENT} characters")
 
-    def keys(self, line: Column, length: Column, longer_too: bool) -> Column:
-        """The keys of a line's own segments, and then those that a similar line can have.
+    def choices(self, longer_too: bool) -> list[tuple[int, int, int]]:
+        """How much longer a line is than an indexed one, which segment it has, and how far moved.
 
-        Lines longer than this one are looked for only if `longer_too`. Some whole segment `i` has
-        at most `i` edits before it and the others after it, which leaves it few places to be.
-        The line's `length` should be a column, or else each key counts the characters again.
+        Its own segments come first. Of a similar line, some whole segment `i` has at most `i` edits
+        before it and the others after it, which leaves it few places to be.
         """
         edits = self.max_edits
-
-        def key(surplus: int, number: int, shift: int) -> Column:
-            other = length.cast("bigint") - surplus
-            first, end = (F.floor(other * cut / (edits + 1)) for cut in (number, number + 1))
-            text = F.substring(line, (first + shift + 1).cast("int"), (end - first).cast("int"))
-            return F.xxhash64(other, F.lit(number), text)
-
         own = [(0, number, 0) for number in range(edits + 1)]
-        others = [
+        return own + [
             (surplus, number, shift)
             for surplus in range(-edits if longer_too else 0, edits + 1)
             for number in range(edits + 1)
             for shift in range(-number, number + 1)
             if abs(surplus - shift) <= edits - number and (surplus or shift)
         ]
-        return F.array(*[key(*choice) for choice in own + others])
+
+    def keys(self, line: Column, length: Column, longer_too: bool) -> Column:
+        """A key for each of the `choices`.
+
+        The line's `length` should be a column, or else each key counts the characters again.
+        """
+
+        def key(surplus: int, number: int, shift: int) -> Column:
+            other = length.cast("bigint") - surplus
+            text = _piece(line, other, self.max_edits + 1, number, number + 1, shift)
+            return F.xxhash64(other, F.lit(number), text)
+
+        return F.array(*[key(*choice) for choice in self.choices(longer_too)])
 
 
 def suspects(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -83,29 +94,43 @@ def suspects(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
 def similar_to_earlier(lines: DataFrame, tolerance: Tolerance, crowd: int = CROWD) -> DataFrame:
     """The `place` of each distinct `line` that is similar to an earlier one.
 
-    Lines are first compared with the earliest line under each of their keys, which settles any
-    number of variants of one line. Only the rest go on to the other lines under these keys.
+    One similar line is enough. So a line is compared with the earliest under each of its keys, then
+    with the one that looks most like it, and only if neither settles it, with all the others.
     """
-    line = F.col("line")
-    keys = tolerance.keys(line, F.col("length"), longer_too=True).alias("keys")
+    line, edits = F.col("line"), tolerance.max_edits
     lines = lines.withColumns({"length": F.length(line), "print": _fingerprint(line)})
-    lines = materialize(lines.select("place", line, "print", keys), "suspects")
-    index = _as_index(lines, F.slice("keys", 1, tolerance.max_edits + 1))
-    buckets = index.groupBy("key").agg(F.min("other").alias("other"), F.count("*").alias("size"))
-    probes = join_summary(_as_probes(lines, F.col("keys")), buckets, "key")
-    probes = materialize(probes.where(F.col("other.place") < F.col("place")), "probes")
-    settled = materialize(_verified(probes, lines, tolerance), "similar-lines")
-
-    probes = probes.where(F.col("size") > 1).join(settled, "place", "left_anti").drop("other")
-    probes = materialize(probes, "open-probes")
-    pairs = probes.where(F.col("size") <= crowd).join(index, "key")
-    crowded = probes.where(F.col("size") > crowd)
-    if not crowded.isEmpty():
-        members = join_summary(index, crowded.select("key").distinct(), "key").select("other.place")
-        probing, indexed = (lines.join(side, "place", "left_semi") for side in (crowded, members))
-        finer = _pairs_by_rare_segments(probing, indexed, tolerance, crowd)
-        pairs = pairs.unionByName(finer, allowMissingColumns=True)
-    return settled.union(_verified(pairs, lines, tolerance))
+    lines = materialize(lines, "suspects")
+    choice = F.lit(list(map(list, tolerance.choices(longer_too=True))))[F.col("pos")]
+    keys = F.posexplode(tolerance.keys(line, F.col("length"), longer_too=True)).alias("pos", "key")
+    probes = lines.select("place", "print", "length", keys).withColumns(
+        {"surplus": choice[0], "edited": F.array_remove(F.lit(list(range(edits + 1))), choice[1])}
+    )
+    members, segments, found = probes.where(F.col("pos") <= edits), edits + 1, []
+
+    def unsettled(probes: DataFrame, pairs: DataFrame) -> DataFrame:
+        found.append(materialize(_verified(pairs, lines, tolerance), "similar-lines"))
+        return probes.join(found[-1], "place", "left_anti")
+
+    while True:
+        index = members.select("key", F.struct("place", "print").alias("other"))
+        buckets = index.groupBy("key").agg(F.min("other").alias("other"), F.count("*").alias("n"))
+        met = join_summary(probes, buckets, "key").where(F.col("other.place") < F.col("place"))
+        met = materialize(met, "probes")
+        probes = unsettled(met.where(F.col("n") > 1).drop("other"), _plausible(met, edits))
+        probes = materialize(probes, "open-probes")
+
+        is_crowded = (F.col("n") > crowd) & (F.col("length") - F.col("surplus") > segments)
+        is_last = probes.where(is_crowded).isEmpty()
+        for choose in (_likeliest, lambda pairs: pairs):
+            pairs = _plausible(probes.where(~is_crowded).join(index, "key"), edits)
+            probes = unsettled(probes, choose(pairs))
+        if is_last:
+            return stacked(*found)
+
+        crowded, segments = materialize(probes.where(is_crowded), "crowded-probes"), 2 * segments
+        members = join_summary(members, crowded.select("key").distinct(), "key")
+        members = materialize(_refined(members, lines, segments, edits, moves=0), "finer-index")
+        probes = _refined(crowded, lines, segments, edits, moves=edits)
 
 
 def within_edits(first: Column, second: Column, max_edits: int) -> Column:
@@ -177,57 +202,62 @@ def _fingerprint(line: Column) -> Column:
     return bind(_chars(line), flips)
 
 
-def _as_index(lines: DataFrame, keys: Column) -> DataFrame:
-    return lines.select(F.struct("place", "print").alias("other"), F.explode(keys).alias("key"))
+def _piece(line: Column, length: Column, segments: int, first, end, shift) -> Column:
+    """What a line has where one of `length` has its segments from `first` up to `end`, shifted."""
+    begins, ends = (F.floor(length * cut / segments) for cut in (first, end))
+    return F.substring(line, (begins + shift + 1).cast("int"), (ends - begins).cast("int"))
+
 
+def _plausible(pairs: DataFrame, edits: int) -> DataFrame:
+    """The pairs of a `place` and an `earlier` one whose fingerprints allow them to be similar."""
+    flipped = F.bit_count(F.col("print").bitwiseXOR(F.col("other.print"))).alias("flipped")
+    pairs = pairs.select("place", F.col("other.place").alias("earlier"), flipped)
+    return pairs.where((F.col("flipped") <= 4 * edits) & (F.col("earlier") < F.col("place")))
 
-def _as_probes(lines: DataFrame, keys: Column) -> DataFrame:
-    return lines.select("place", "print", F.explode(keys).alias("key"))
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """Each place's pair with the fewest flipped bits. Plain numbers spare the pairs a sort."""
+    rank = F.shiftleft(F.col("flipped").cast("bigint"), 56) + F.shiftright(F.xxhash64("earlier"), 8)
+    fields = [F.min_by(f"earlier.{name}", rank).alias(name) for name in ("doc_id", "spot")]
+    return pairs.groupBy("place").agg(F.struct(*fields).alias("earlier"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The distinct places that have an earlier, similar `other`."""
-    flipped = F.bit_count(F.col("print").bitwiseXOR(F.col("other.print")))
-    plausible = (F.col("other.place") < F.col("place")) & (flipped <= 4 * tolerance.max_edits)
-    pairs = pairs.where(plausible).select("place", F.col("other.place").alias("earlier")).distinct()
-    texts = lines.select("place", "line")
+    """The distinct places whose line is similar to their `earlier` one."""
+    texts, pairs = lines.select("place", "line"), pairs.select("place", "earlier").distinct()
     pairs = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
     similar = within_edits(F.col("line"), F.col("earlier_line"), tolerance.max_edits)
     return pairs.where(similar.eqNullSafe(True)).select("place").distinct()
 
 
-def _pairs_by_rare_segments(
-    probing: DataFrame, indexed: DataFrame, tolerance: Tolerance, crowd: int
-) -> DataFrame:
-    """Pair up lines that share a long part, such as a template, by the parts where they differ.
+def _refined(rows: DataFrame, lines: DataFrame, segments: int, edits: int, moves: int) -> DataFrame:
+    """Halve the `edited` segments, place the edits among the halves, and key by all the rest.
 
-    Any segments will do as long as they don't overlap, so each line is indexed under the rarest of
-    its short ones. A key that is still crowded is split into blocks for different tasks.
+    The parts between the edits may have moved, by `moves` places in all.
     """
-
-    def short_keys(shifts: range) -> Column:
-        def keys(chars: Column) -> Column:
-            def key(first: Column, shift: int) -> Column:
-                inside = (first + shift).between(0, F.size(chars) - SHORT_SEGMENT)
-                text = F.slice(chars, first + shift + 1, SHORT_SEGMENT)
-                return F.when(inside, F.xxhash64(first, text))
-
-            firsts = F.sequence(F.lit(0), F.size(chars) + shifts.stop, F.lit(SHORT_SEGMENT))
-            shifted = F.transform(firsts, lambda first: F.array(*[key(first, s) for s in shifts]))
-            return F.array_compact(F.flatten(shifted))
-
-        return bind(_chars(F.col("line")), keys)
-
-    edits = tolerance.max_edits
-    segments = materialize(_as_index(indexed, short_keys(range(1))), "short-segments")
-    counted = join_summary(segments, segments.groupBy("key").count(), "key")
-    rarest = top_per_group(counted, ["other"], ["count", "key"], edits + 1).select("key", "other")
-    rarest = materialize(rarest, "rare-segments")
-    sizes = rarest.groupBy("key").agg(F.ceil(F.count("*") / crowd).alias("blocks"))
-    sizes = materialize(sizes, "blocks")
-    index = rarest.join(sizes, "key").select(
-        "key", F.pmod(F.xxhash64("other"), F.col("blocks")).alias("block"), "other"
+    halves = F.flatten(F.transform("edited", lambda number: F.array(2 * number, 2 * number + 1)))
+    picks = F.explode(F.lit(list(map(list, combinations(range(2 * edits), edits)))))
+    guesses = (
+        rows.select("place", "surplus", halves.alias("halves"), picks.alias("pick"))
+        .withColumn("edited", F.transform("pick", lambda half: F.col("halves")[half]))
+        .select("place", "surplus", "edited")
+        .distinct()
+    )
+    movements = [
+        list(accumulate(steps, initial=0))
+        for steps in product(range(-moves, moves + 1), repeat=edits)
+        if sum(map(abs, steps)) <= moves
+    ]
+    fitting = F.filter(F.lit(movements), lambda shifts: shifts[edits] == F.col("surplus"))
+    length = F.col("length").cast("bigint") - F.col("surplus")
+    edges = [F.lit(-1), *(F.col("edited")[number] for number in range(edits)), F.lit(segments)]
+    untouched = [
+        _piece(F.col("line"), length, segments, edges[part] + 1, edges[part + 1], F.col("by")[part])
+        for part in range(edits + 1)
+    ]
+    return (
+        guesses.join(lines, "place")
+        .withColumn("by", F.explode(fitting))
+        .withColumn("key", F.xxhash64(length, "edited", *untouched))
+        .drop("line", "by")
     )
-    probes = _as_probes(probing, short_keys(range(-edits, edits + 1))).join(sizes, "key")
-    probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return probes.join(index, ["key", "block"])
