@@ -31,6 +31,8 @@ CLUSTER_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Listing a local folder takes far less time than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 

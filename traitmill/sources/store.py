@@ -81,7 +81,11 @@ class Store:
         """The rows, all about the `days`, whose key is not in the table yet."""
         if not self.has(table):
             return rows
-        return rows.join(self.read(table, days, matching=rows.select(key)), key, "left_anti")
+        seen = self.read(table, days, matching=rows.select(key))
+        if days is None:
+            # Ids mostly rise, so their range lets the scan skip nearly all that is stored.
+            seen = seen.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+        return rows.join(seen, key, "left_anti")
 
     def replace(
         self,
