@@ -32,7 +32,7 @@ def segment_membership(
         lambda: store.replace("sizes", segment_sizes(matched, rules)),
     )
     store.commit()
-    return matched
+    return store.read("members")
 
 
 def segment_sizes(matched: DataFrame, rules: DataFrame) -> DataFrame:
