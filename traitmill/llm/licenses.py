@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.llm.corpus import bind, readable_text
+from traitmill.llm.corpus import bind, join_summary, readable_text
 from traitmill.llm.license_texts import ALL_RIGHTS_RESERVED, known_texts
 from traitmill.sources.tables import small_table
 
@@ -65,10 +65,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.collect_set("license").alias("licenses"))
     )
     units = docs.select("doc_id", F.inline(bind(_canonical_lines(readable_text()), _units)))
-    # A line that is everywhere is a hot key. Spark broadcasts the digests after measuring them, or
-    # else splits that key's partition.
     found = units.select("doc_id", "scope", _digest(F.col("text")).alias("digest"))
-    found = found.join(digests, "digest", "left")
+    found = join_summary(found, digests, "digest", "left")
     found = found.select("doc_id", "scope", F.explode_outer("licenses").alias("license"))
 
     name = F.col("license")
@@ -112,4 +110,4 @@ def _digest(canonical: Column) -> Column:
 
     terms = F.when(canonical == RESERVATION, canonical)
     terms = terms.otherwise(F.replace(canonical, F.lit(RESERVATION)))
-    return F.when(canonical != "", F.md5(reduce(respelled, EQUIVALENTS.items(), terms)))
+    return F.when(canonical != "", F.unhex(F.md5(reduce(respelled, EQUIVALENTS.items(), terms))))
