@@ -125,18 +125,20 @@ def dot_product_bins(demands: np.ndarray, limits: np.ndarray) -> Iterator[list[i
     """The rows of `demands` that go into each bin. Every row must fit into an empty one."""
     shares = demands / limits
     # A dimension weighs as much as it is in demand, so that the scarcest decides.
-    weighted = np.ascontiguousarray((shares * shares.mean(axis=0) / limits).T)
+    weighted = shares * shares.mean(axis=0) / limits
     by_dimension = np.ascontiguousarray(demands.T)
     waiting = np.ones(len(demands), bool)
-    while len(fitting := np.flatnonzero(waiting)):
+    # Every empty bin prefers the pieces in the same order.
+    for best in np.argsort(-(weighted @ limits), kind="stable").tolist():
         room, members = limits, []
-        while len(fitting):
-            best = fitting[np.argmax(room @ weighted.take(fitting, axis=1))]
-            members.append(int(best))
+        while waiting[best]:
+            members.append(best)
             room, waiting[best] = room - demands[best], False
-            fits = (by_dimension.take(fitting, axis=1) <= room[:, None]).all(axis=0)
-            fitting = fitting[fits & (fitting != best)]
-        yield members
+            fitting = np.flatnonzero((by_dimension <= room[:, None]).all(axis=0) & waiting)
+            if len(fitting):
+                best = int(fitting[(weighted.take(fitting, axis=0) @ room).argmax()])
+        if members:
+            yield members
 
 
 def _pieces(
