@@ -1,5 +1,7 @@
 """Finding benchmark items in documents. The questions here are made up for the tests."""
 
+import random
+
 import pytest
 
 from tests.llm.texts import ODD_ROWS, prose, sample_rows, with_other_words
@@ -7,7 +9,7 @@ from tests.plans import assert_distributed
 from tests.tables import rows_of
 from traitmill.llm import decontamination
 from traitmill.llm.corpus import SCHEMAS
-from traitmill.llm.decontamination import decontaminate, find_contamination
+from traitmill.llm.decontamination import decontaminate, find_contamination, leaks
 from traitmill.llm.jobs import benchmark_contamination
 from traitmill.sources.tables import small_table
 
@@ -38,7 +40,7 @@ def test_exactly_the_sample_documents_with_an_item_are_found(spark, sample, writ
     }
     verdicts = rows_of(benchmark_contamination(spark, sample("sf0.01")), "doc_id", "contaminated")
     assert len(verdicts) == len(rows)
-    assert set() < verbatim <= {doc_id for doc_id, leaks in verdicts if leaks} <= in_part
+    assert set() < verbatim <= {doc_id for doc_id, leaked in verdicts if leaked} <= in_part
     assert_distributed(*written)
 
 
@@ -62,8 +64,8 @@ def test_other_values_leak_only_if_they_fill_the_slots_consistently(
     docs = documents((n, f"{prose(n)} “{case[0]}” {prose(99 - n)}") for n, case in enumerate(cases))
     found = find_contamination(docs, benchmark((42, question())))
     assert rows_of(found, "doc_id", "contaminated", "changed_slots", "item_id") == [
-        (number, leaks, changed, 42 if leaks else None)
-        for number, (_, leaks, changed) in enumerate(cases)
+        (number, leaked, changed, 42 if leaked else None)
+        for number, (_, leaked, changed) in enumerate(cases)
     ]
 
 
@@ -84,6 +86,41 @@ def test_enough_of_an_item_must_be_there(documents, benchmark):
     assert rows_of(found, "doc_id", "matched_words") == list(enumerate([37, 13, 8, 20, 0, 0, 0]))
 
 
+def test_a_verbatim_item_is_named_before_others_of_its_template(documents, benchmark):
+    items = benchmark(*[(n, question(short=str(n), long="99")) for n in range(5)])
+    docs = documents([(1, question(short="2", long="99")), (2, question(short="7", long="99"))])
+    found = rows_of(find_contamination(docs, items), "doc_id", "items", "item_id", "changed_slots")
+    assert found == [(1, 5, 2, 0), (2, 5, 0, 2)]
+
+
+def test_shared_instructions_do_not_pair_all_documents_with_all_items(documents, benchmark, work):
+    brief, lengthy, many = prose(1, 10), prose(2, 20), range(1000, 3000)
+    items = [(n, f"{brief if n % 2 else lengthy} {prose(n, 15)}") for n in many]
+    texts = [(n, f"{prose(5000 + n, 5)} {brief if n % 2 else lengthy}") for n in many]
+    found = leaks(documents([*texts, (1, items[1][1]), (2, items[2][1])]), benchmark(*items))
+    found = rows_of(found, "doc_id", "matched_words", "item_id")
+    assert [row[:2] for row in found if row[0] in many] == [(n, 20) for n in many[::2]]
+    assert {(1, 25, 1001), (2, 35, 1002)} <= set(found)
+    assert work.shuffled_rows() < len(many) ** 2 / 10
+
+
+def test_crowds_change_no_verdict(documents, benchmark, as_if_large):
+    draw = random.Random(1)
+
+    def phrases(count: int) -> str:
+        values = {name: draw.choice("123") for name in ("short", "long", "then_short")}
+        choices = [question(**values), *(prose(seed, 8 + seed % 3) for seed in range(30))]
+        return " but ".join(draw.sample(choices, count))
+
+    templated = [(100 + n, question(short=str(n), long="99")) for n in range(4)]
+    items = benchmark(*[(n, phrases(2)) for n in range(50)], *templated)
+    docs = documents((n, phrases(1 + n % 3)) for n in range(300))
+    every, some = (rows_of(leaks(docs, items, crowd=n), "doc_id", "item_id") for n in (100, 2))
+    leaking = {doc_id for doc_id, _ in every}
+    assert set(some) < set(every) and {doc_id for doc_id, _ in some} == leaking
+    assert 30 < len(leaking) < 150
+
+
 def test_odd_documents_and_odd_items(documents, benchmark):
     last_words = ODD_ROWS[4][1][-200:]
     twice = [(5, prose(7)), (4, prose(7))]

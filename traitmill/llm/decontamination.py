@@ -3,6 +3,10 @@
 Windows of the documents' templates are hash-joined with those of the items. The windows that lie
 over an item in one alignment count only if they fill its slots consistently. Windows of the plain
 words are joined too, so that a verbatim copy is found whatever its case.
+
+Items crowd under the windows of an instruction or a template that they share. Such a window first
+meets only one of them, its host, since one leak settles a document. The documents that this leaves
+clean are then checked exactly against all items, once for each distinct set of windows.
 """
 
 from collections.abc import Callable
@@ -25,6 +29,10 @@ FILTER_BITS_PER_KEY = 512
 MOST_FILTER_BITS = 1 << 28
 PROBE_SHIFTS = (0, 32)
 
+# The most items that a document's window meets straight away.
+CROWD = 16
+KEY = ["templated", "key"]
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -38,20 +46,30 @@ class Evidence:
     min_words: int = 13
     min_fixed: int = 3
 
+    def places(self) -> Column:
+        """The numbers of the words in an item's window at `start`."""
+        return F.sequence("start", F.col("start") + self.window - 1)
+
+    def suffices(self) -> Column:
+        """Whether `matched_words` are enough for an item of `n_words`."""
+        return F.col("matched_words") >= F.least("n_words", F.lit(self.min_words))
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """Compare the documents with the `text` of each `item_id` of the benchmark.
 
-    Per row: `doc_id`, `contaminated`, the number of leaked `items`, and of the best covered one
-    its `item_id`, its `matched_words` and the `changed_slots` among them.
+    Per row: `doc_id`, `contaminated`, the number of `items` that `leaks` lists, and of the best
+    covered one its `item_id`, its `matched_words` and the `changed_slots` among them. Ties go to
+    the item with the fewest changes, and then to the least id.
 
     Null texts, texts and items shorter than a window, and rows without an id match nothing. Rows
     with one id share the worst verdict of their texts. Items with one text count as one, under
     the least of their ids.
     """
-    best = F.max(F.struct("matched_words", "changed_slots", "item_id")).alias("best")
+    rank = F.struct(-F.col("matched_words"), "changed_slots", "item_id")
+    best = F.min_by(F.struct("matched_words", "changed_slots", "item_id"), rank).alias("best")
     found = leaks(docs, benchmark, evidence).groupBy("doc_id")
     found = found.agg(F.count("*").alias("items"), best).select("doc_id", "items", "best.*")
     counts = ["items", "matched_words", "changed_slots"]
@@ -71,8 +89,15 @@ def decontaminate(
 
 
 @settled
-def leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """One row per `doc_id` and leaked `item_id`, with `matched_words` and `changed_slots`."""
+def leaks(
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), crowd: int = CROWD
+) -> DataFrame:
+    """One row per `doc_id` and leaked `item_id`, with `matched_words` and `changed_slots`.
+
+    Every document with a leak has a row. But a passage that more than `crowd` items share is not
+    listed for each of them: once a document has a leak, the passage counts only for one of these
+    items, and for those of which the document has a rarer window in line with it.
+    """
     items = benchmark.groupBy(readable_text()).agg(F.min("item_id").alias("item_id"))
     items = materialize(items.withColumn("item", F.xxhash64("text")), "items")
     fixed = F.size(F.filter("kinds", lambda kind: kind == FIXED))
@@ -85,11 +110,57 @@ def leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
     seen = seen.select("doc_id", "version", "templated", "key", "start", "words")
     seen = materialize(seen.withColumnsRenamed({"start": "at", "words": "fillers"}), "windows")
 
-    places = F.sequence("start", F.col("start") + evidence.window - 1).alias("places")
+    holders = wanted.select(*KEY, "item").distinct()
+    hosts = holders.groupBy(KEY).agg(F.min("item").alias("host"), F.count("*").alias("n"))
+    hosts = materialize(hosts.where(F.col("n") > crowd).drop("n"), "crowded-windows")
+    if hosts.isEmpty():
+        found = _verified(lookup_join(seen, wanted, KEY), evidence)
+    else:
+        found = materialize(_verified(_met_through_hosts(seen, wanted, hosts), evidence), "leaks")
+        unsettled = materialize(seen.join(found, "doc_id", "left_anti"), "open-windows")
+        found = found.union(_verified(_met_by_key_sets(unsettled, wanted, evidence), evidence))
+    named = found.join(items.select("item", "item_id"), "item")
+    return named.select("doc_id", "item_id", "matched_words", "changed_slots")
+
+
+def _met_through_hosts(seen: DataFrame, wanted: DataFrame, hosts: DataFrame) -> DataFrame:
+    """All matching windows of the alignments that a rare window or a crowded one's `host` opens."""
+    hosted = materialize(lookup_join(wanted, hosts, KEY, "left"), "hosted-windows")
+    opens = F.coalesce("host", "item") == F.col("item")
+    met = materialize(lookup_join(seen, hosted.where(opens), KEY), "met-windows")
+    shift = (F.col("at") - F.col("start")).alias("shift")
+    alignments = met.select("doc_id", "version", "item", shift).distinct()
+    expected = lookup_join(alignments, hosted.where(~opens), ["item"])
+    expected = expected.withColumn("at", F.col("start") + F.col("shift")).drop("shift")
+    return met.unionByName(expected.join(seen, ["doc_id", "version", "at", *KEY]))
+
+
+def _met_by_key_sets(seen: DataFrame, wanted: DataFrame, evidence: Evidence) -> DataFrame:
+    """All matching windows of the items of which a document's keys could cover enough.
+
+    That depends only on the set of its keys, so documents with the same phrases are tried once.
+    """
+    keys = F.sort_array(F.collect_set(F.struct(*KEY))).alias("keys")
+    key_sets = seen.groupBy("doc_id").agg(keys).withColumn("key_set", F.xxhash64("keys"))
+    key_sets = materialize(key_sets, "key-sets")
+    probes = key_sets.drop("doc_id").distinct().select("key_set", F.inline("keys"))
+    possible = (
+        lookup_join(probes, wanted, KEY)
+        .groupBy("key_set", "item", "n_words")
+        .agg(_count_united(evidence.places()).alias("matched_words"))
+        .where(evidence.suffices())
+    )
+    possible = materialize(possible.select("key_set", "item"), "possible-items")
+    pairs = lookup_join(key_sets.drop("keys"), possible, ["key_set"])
+    return lookup_join(pairs, wanted, ["item"]).join(seen, ["doc_id", *KEY])
+
+
+def _verified(met: DataFrame, evidence: Evidence) -> DataFrame:
+    """The pairs of `doc_id` and `item` whose consistent alignments cover enough of the item."""
     alignment = ["doc_id", "item", "n_words", "version", "templated", "shift"]
+    places = evidence.places().alias("places")
     matched = (
-        lookup_join(seen, wanted, ["templated", "key"])
-        .withColumn("shift", F.col("at") - F.col("start"))
+        met.withColumn("shift", F.col("at") - F.col("start"))
         .select(*alignment, F.inline(F.arrays_zip(places, "kinds", "words", "fillers")))
         .toDF(*alignment, "place", "kind", "word", "filler")
     )
@@ -99,20 +170,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
         F.collect_set(changed).alias("changed"),
         _fills_consistently().alias("consistent"),
     )
-
-    def united(places: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(places)))).cast("bigint")
-
     return (
         alignments.where("consistent")
         .groupBy("doc_id", "item", "n_words")
-        .agg(united("matched").alias("matched_words"), united("changed").alias("changed_slots"))
-        .where(F.col("matched_words") >= F.least("n_words", F.lit(evidence.min_words)))
-        .join(items.select("item", "item_id"), "item")
-        .select("doc_id", "item_id", "matched_words", "changed_slots")
+        .agg(
+            _count_united(F.col("matched")).alias("matched_words"),
+            _count_united(F.col("changed")).alias("changed_slots"),
+        )
+        .where(evidence.suffices())
     )
 
 
+def _count_united(places: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("bigint")
+
+
 def _fills_consistently() -> Column:
     """Each value of the item has one filler throughout, and different names stay different."""
 
