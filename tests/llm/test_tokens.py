@@ -163,6 +163,17 @@ def test_the_files_have_stripes_indexes_and_bloom_filters(spark, documents, out)
     assert [lookup.first().ids] == plain_ids(FILE_TOKENIZER, [prose(10, 30)], 2)
 
 
+@pytest.mark.parametrize("doc_id, text", [("NULL", "string(id)"), ("7", "'the same row'")])
+def test_the_rows_of_one_id_spread_over_all_shards(spark, out, doc_id, text):
+    store = Store(spark, out)
+    docs = spark.range(0, 4000, 1, 16).selectExpr(f"{doc_id} AS doc_id", f"{text} AS text")
+    write_token_files(docs, store, load_vocabulary(FILE_TOKENIZER), 2)
+    sizes = [size for (size,) in rows_of(store.read("shards"), "n_docs")]
+    assert sum(sizes) == 4000 and max(sizes) <= 1500
+    starts, lengths = zip(*rows_of(read_token_files(store), "start", "n_tokens"))
+    assert list(starts) == list(accumulate(lengths[:-1], initial=0))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_are_all_written(spark, documents, out, rows):
     write_token_files(documents(rows), Store(spark, out), load_vocabulary(FILE_TOKENIZER), 2)

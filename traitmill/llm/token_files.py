@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitmill.llm.corpus import document_id, readable_text
+from traitmill.llm.corpus import document_id, readable_text, text_version
 from traitmill.llm.tokens import CHUNK_BYTES, worker_encoder
 from traitmill.llm.words import Ragged, as_lists, bounds_of, chunks
 from traitmill.operators.joins import lookup_join
@@ -32,7 +32,8 @@ def write_token_files(
     """Publish the ids of every whole text, followed by `end_id`, in ascending `doc_id` order.
 
     Each shard is one file with a range of ids. A null or empty text is just the end id. Every row
-    is written, also a repeated one. Equal ids go by their text, and rows without an id come first.
+    is written, also a repeated one, and rows without an id come first. Equal ids go by a hash of
+    their text, and spread over several shards if they are many.
     """
     encoder = worker_encoder(docs.sparkSession, vocabulary)
 
@@ -53,10 +54,12 @@ def write_token_files(
             )
             written += len(ids)
 
+    # Copies of one row differ only in the partition that holds them.
+    order = ["doc_id", "version", "origin"]
     rows = (
-        docs.select(document_id(), "text")
-        .repartitionByRange(shuffle_tasks(docs.sparkSession), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        docs.select(document_id(), text_version(), F.spark_partition_id().alias("origin"), "text")
+        .repartitionByRange(shuffle_tasks(docs.sparkSession), *order)
+        .sortWithinPartitions(*order, "text")
         .select("doc_id", readable_text())
         .mapInArrow(encode_shard, ROWS)
     )
