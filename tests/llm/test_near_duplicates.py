@@ -14,6 +14,7 @@ from traitmill.llm.jobs import near_duplicate_documents
 from traitmill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from traitmill.llm.superminhash import EMPTY, signatures
 from traitmill.llm.words import Ragged, bounds_of, rehash
+from traitmill.sources.tables import small_table
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -112,5 +113,15 @@ def test_odd_rows_are_linked_with_nothing(documents):
     groups = near_duplicate_groups(docs)
     assert groups.count() == docs.count()
     assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(13, 5)]
-    assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("NOT doc_id <=> 13"))
+    staying = docs.where("NOT doc_id <=> 13").distinct()
+    assert rows_of(drop_near_duplicates(docs)) == rows_of(staying)
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_a_document_that_was_delivered_again_stays_once(spark):
+    one, other = prose(1), prose(2)
+    rows = [("b", 1, one), ("a", 1, one), ("a", 1, one), ("c", 1, other), *[("a", 2, one)] * 2]
+    docs = small_table(spark, rows, "source string, doc_id int, text string")
+    staying = drop_near_duplicates(docs)
+    assert staying.dtypes == docs.dtypes
+    assert rows_of(staying) == [("a", 1, one), ("c", 1, other)]

@@ -65,5 +65,5 @@ def test_every_stage_takes_odd_rows_unfiltered(spark, corpus, rows):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     quality, *cleaning, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
     assert quality.count() == (5 if rows else 0)
-    assert [rows_of(cleaned) for cleaned in cleaning] == [rows_of(docs)] * 3
+    assert list(map(rows_of, cleaning)) == list(map(rows_of, [docs, docs.distinct(), docs]))
     assert packed.where("start = 0").count() == len(rows)

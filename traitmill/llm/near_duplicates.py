@@ -98,14 +98,30 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows with the least id of their group, with all their columns."""
-    return without(docs, _later_copies(docs, similarity))
+    """The rows with the least id of their group, with all their columns.
+
+    Of the rows with one id and one text only one stays, the same in every run. Different texts
+    under that id all stay, and so do rows without an id.
+    """
+    copies = _copies(docs, similarity)
+    single, repeated = without(docs, copies), copies.where("kept")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("doc"))
+    first = F.min_by("doc", F.to_json("doc")).alias("first")
+    once = rows.groupBy("doc.doc_id", F.xxhash64("doc.text")).agg(first)
+    return single.unionByName(once.select("first.*"))
 
 
 @settled
-def _later_copies(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Stored on their own, these ids have a known size, and may spare the texts a shuffle."""
-    return near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
+def _copies(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids that are not `kept`, or have several rows.
+
+    Stored on their own, they have a known size, and may spare the texts a shuffle.
+    """
+    groups = near_duplicate_groups(docs, similarity).dropna(subset="doc_id")
+    ids = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    return ids.where(~F.col("kept") | (F.col("n") > 1)).drop("n")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
