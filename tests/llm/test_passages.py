@@ -1,5 +1,6 @@
 """Compact windows, and the removal of repeated passages."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -119,6 +120,28 @@ def test_a_repeat_is_found_although_each_of_its_shingles_came_earlier(documents)
     ]
 
 
+def test_a_changed_repeat_is_found_behind_decoys(documents, as_if_large):
+    words = [f"word{number}" for number in range(56)]
+    decoys = [(start, " ".join(words[start : start + 5] * 12)) for start in range(52)]
+    holders = [(100, " ".join(words)), (101, with_other_words(" ".join(words), 28))]
+    cleaned = dedup_passages(documents(decoys + holders)).where("shares_passage")
+    assert rows_of(cleaned, "doc_id", "passages") == [(100, []), (101, [(0, 56, 100)])]
+
+
+def test_all_repeats_among_the_fillings_of_a_template_are_found(documents):
+    draw = random.Random(1)
+
+    def filled(period: int) -> str:
+        words = (f"w{period}_{at % period}" for at in range(60))
+        return " ".join(w if at % 5 else draw.choice("abc") for at, w in enumerate(words))
+
+    rows = [(number, filled(60 if number % 3 else 20)) for number in range(300)]
+    removed = removed_words(dedup_passages(documents(rows)).collect())
+    _, nearly = repeated_words(rows)
+    assert removed <= nearly
+    assert {doc_id for doc_id, _ in removed} == {doc_id for doc_id, _ in nearly}
+
+
 def test_odd_rows_stay_and_long_or_monotonous_copies_go(documents):
     monotonous = "la " * 5000
     more = [(10, ODD_ROWS[4][1]), (11, prose(8)), (12, monotonous), (13, f"so {monotonous}")]

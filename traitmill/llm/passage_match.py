@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from traitmill.llm.compact_windows import Windows, compact_windows
 from traitmill.llm.words import (
     Ragged,
+    as_lists,
     bounds_of,
     places_of,
     ranges,
@@ -60,7 +61,7 @@ class Repeats:
 
 
 class Collisions(NamedTuple):
-    """The `tokens` of some texts, and their compact windows whose min-hash a `source` had before.
+    """The `tokens` of some texts, and their compact windows whose min-hash a `source` had first.
 
     Each holds the passages that start from `first` up to `end`, and has that hash at `centre`.
     """
@@ -75,21 +76,19 @@ class Collisions(NamedTuple):
         """Whether so many of the intervals overlap at each position."""
         return _depth(self.first, self.end, len(self.tokens.values)) >= hashes
 
-    def stretches(self, firsts: np.ndarray, ends: np.ndarray, width: int) -> dict:
-        """The tokens of the passages with these starts, and where they stand in their texts."""
-        rows, sizes = self.tokens.owners_at(firsts), ends - firsts + width - 1
-        stretch = _packed(self.tokens.values[ranges(firsts, sizes)], bounds_of(sizes))
-        return {"row": rows, "at": firsts - self.tokens.bounds[rows], "stretch": stretch}
 
+def collisions(chunk: pa.RecordBatch, repeats: Repeats) -> list[Collisions]:
+    """The collisions of each `text` with earlier texts, and with any others.
 
-def collisions(chunk: pa.RecordBatch, repeats: Repeats) -> Collisions:
-    """The collisions of each `text` with its `hits`, which are pairs of a key and its source."""
+    Its `hits` are pairs of a key and its source.
+    """
     tokens, windows = repeats.windows(chunk["text"])
     keys, sources = (field.to_numpy() for field in chunk["hits"].flatten().flatten())
     hit = places_of(windows.key, keys)
-    collides = (hit >= 0) & (sources[hit] < chunk["doc_id"].to_numpy()[windows.text])
+    shared = hit >= 0
+    seen = shared & (sources[hit] < chunk["doc_id"].to_numpy()[windows.text])
     columns = (sources[hit], *windows.starts(repeats.width), windows.centre)
-    return Collisions(tokens, *(column[collides] for column in columns))
+    return [Collisions(tokens, *(column[kept] for column in columns)) for kept in (seen, shared)]
 
 
 def proposals(found: Collisions, repeats: Repeats) -> dict:
@@ -107,15 +106,18 @@ def proposals(found: Collisions, repeats: Repeats) -> dict:
     cuts = np.flatnonzero(opens)
     origins = np.minimum.reduceat(firsts, cuts)
     windows = np.column_stack([firsts, ends, centres]) - origins[np.cumsum(opens) - 1, None]
-    return found.stretches(origins, np.maximum.reduceat(ends, cuts), repeats.width) | {
+    return _stretches(found.tokens, origins, np.maximum.reduceat(ends, cuts), repeats.width) | {
         "source_id": sources[cuts],
         "windows": _packed(windows.astype(np.int32).reshape(-1), 3 * np.append(cuts, len(opens))),
     }
 
 
-def wholly_seen(found: Collisions, repeats: Repeats) -> dict:
-    """The stretches whose passages collide under every hash."""
-    return found.stretches(*_runs(found.overlap_in(repeats.n_hashes)), repeats.width)
+def shared_stretches(seen: Collisions, shared: Collisions, repeats: Repeats) -> dict:
+    """The stretches that may repeat or be repeated, and which of their passages are `proposed`."""
+    starts = shared.overlap_in(repeats.min_hashes)
+    firsts, ends = _runs(starts)
+    proposed = _packed(seen.overlap_in(repeats.min_hashes)[starts], bounds_of(ends - firsts))
+    return _stretches(shared.tokens, firsts, ends, repeats.width) | {"proposed": proposed}
 
 
 def verify(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
@@ -164,7 +166,7 @@ def verify(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
 
 
 def unverified(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
-    """The `start` and `digest` of each passage of a stretch that no `verified` run includes."""
+    """The stretches of the `proposed` passages that no `verified` run includes."""
     tokens, runs = _tokens(chunk), chunk["verified"]
     in_text = chunk["at"].to_numpy() - tokens.bounds[:-1]
     rows = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0))
@@ -172,10 +174,84 @@ def unverified(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
         (edge.to_numpy() - in_text[rows]).clip(tokens.bounds[rows], tokens.bounds[rows + 1])
         for edge in runs.flatten().flatten()
     )
-    starts, hashes = repeats.passages(tokens)
-    left = _depth(firsts, ends, len(tokens.values))[starts] == 0
-    rows = tokens.owners_at(starts[left])
-    return {"row": rows, "start": in_text[rows] + starts[left], "digest": hashes[left].view("i8")}
+    left = np.zeros(len(tokens.values), bool)
+    left[_starts(tokens, repeats.width)] = raw_bytes(chunk["proposed"]).values
+    left &= _depth(firsts, ends, len(left)) == 0
+    found = _stretches(tokens, *_runs(left), repeats.width)
+    return found | {"at": found["at"] + chunk["at"].to_numpy()[found["row"]]}
+
+
+def listed_shingles(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
+    """Each `shingle` of the stretches, its `place`, and the size of its `smallest` passage."""
+    tokens, width = _tokens(chunk), repeats.width
+    rows, starts = tokens.owners, _starts(tokens, width)
+    sizes = np.full(len(rows) + width - 1, width, np.int32)
+    sizes[starts + width - 1] = _passage_sizes(tokens.values, width)[starts]
+    return {
+        "row": rows,
+        "place": ranges(0, tokens.sizes),
+        "shingle": tokens.values.view(np.int64),
+        "smallest": sliding_window_view(sizes, width).min(axis=1),
+    }
+
+
+def cores(chunk: pa.RecordBatch, repeats: Repeats) -> list[dict]:
+    """The `core` of each passage that may match: its distinct `known` shingles, rarest first.
+
+    A known shingle comes with its number of holders, and the size of the smallest passage that it
+    could be shared with. A match takes at least `needed` of them.
+    """
+    tokens, width = _tokens(chunk), repeats.width
+    places, holders, smallest = (field.to_numpy() for field in chunk["known"].flatten().flatten())
+    places = places + np.repeat(tokens.bounds[:-1], chunk["known"].value_lengths())
+    by_rarity = tokens.values[places][np.lexsort((tokens.values[places], holders))]
+    ranks, others = np.full(len(tokens.values), len(places)), np.full(len(tokens.values), width)
+    ranks[places], others[places] = places_of(tokens.values[places], by_rarity), smallest
+    known, known_so_far = np.flatnonzero(ranks < len(places)), bounds_of(ranks < len(places))
+
+    def describe(starts: np.ndarray, sizes: np.ndarray, needed: np.ndarray) -> dict:
+        ordered = np.sort(sliding_window_view(ranks, width)[starts], axis=1)
+        kept = (ordered < len(places)) & (np.diff(ordered, axis=1, prepend=-1) > 0)
+        core, bounds = by_rarity[ordered[kept]].view(np.int64), bounds_of(kept.sum(axis=1))
+        rows = tokens.owners_at(starts)
+        in_text = chunk["at"].to_numpy()[rows] - tokens.bounds[rows]
+        return {
+            "row": rows,
+            "first": in_text + known[known_so_far[starts]],
+            "last": in_text + known[known_so_far[starts + width] - 1],
+            "size": sizes,
+            "needed": needed,
+            "core": as_lists(core, bounds),
+            "bitmap": np.bitwise_xor.reduceat(1 << (core & 63), bounds[:-1]),
+        }
+
+    starts, percent = _starts(tokens, width), repeats.percent
+    sizes = _passage_sizes(tokens.values, width)[starts]
+    both = sizes + sliding_window_view(others, width).min(axis=1)[starts]
+    needed = np.maximum(-(-percent * sizes // 100), -(-percent * both // (100 + percent))).clip(1)
+    in_reach = known_so_far[starts + width] - known_so_far[starts] >= needed
+    passages = np.array([starts, sizes, needed])[:, in_reach]
+    cuts = range(0, passages.shape[1], PAIRS_AT_ONCE)
+    return [describe(*passages[:, at : at + PAIRS_AT_ONCE]) for at in cuts]
+
+
+def _starts(stretches: Ragged, width: int) -> np.ndarray:
+    return ranges(stretches.bounds[:-1], stretches.sizes - width + 1)
+
+
+def _passage_sizes(tokens: np.ndarray, width: int) -> np.ndarray:
+    """The number of distinct tokens among the `width` from each position on."""
+    order = np.argsort(tokens, kind="stable")
+    before, after = order[:-1], order[1:]
+    twice = (tokens[before] == tokens[after]) & (after - before < width)
+    return width - _depth((after[twice] - width + 1).clip(0), before[twice] + 1, len(tokens))
+
+
+def _stretches(tokens: Ragged, firsts: np.ndarray, ends: np.ndarray, width: int) -> dict:
+    """The tokens of the passages with these starts, and where they stand in their texts."""
+    rows, sizes = tokens.owners_at(firsts), ends - firsts + width - 1
+    stretch = _packed(tokens.values[ranges(firsts, sizes)], bounds_of(sizes))
+    return {"row": rows, "at": firsts - tokens.bounds[rows], "stretch": stretch}
 
 
 def _similar(

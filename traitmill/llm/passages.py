@@ -4,11 +4,11 @@
    documents have names the first of them as its source.
 2. An interval join finds the passages in which enough windows with a source overlap.
 3. These are verified on their shingles, against each of their sources.
-4. A passage whose min-hashes all first turned up in other contexts has not met its real source.
-   Such passages are matched among themselves by a hash of their words.
+4. A passage that fails may not have met its real source. It is sought exactly, among all passages
+   of earlier documents that share enough min-hashes with any other document.
 
-So a passage costs as much in a million documents as in two, per document, and no verbatim repeat
-is missed. A changed one is found unless each min-hash that it shares is older than its original.
+So a copied passage costs as much in a million documents as in two, per document. Every repeat that
+shares `min_hashes` with its original is found, whichever documents had these first.
 """
 
 import pyarrow as pa
@@ -30,10 +30,11 @@ from traitmill.llm.passage_match import (
     Repeats,
     collisions,
     proposals,
+    shared_stretches,
     unverified,
     verify,
-    wholly_seen,
 )
+from traitmill.llm.passage_search import STRETCH, similar_to_earlier
 from traitmill.llm.words import distinct
 from traitmill.operators.joins import lookup_join
 from traitmill.sources.scratch import materialize, settled
@@ -76,11 +77,13 @@ def dedup_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def _repeated_passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """The `passages` of each document that has any or is a source."""
     texts = docs.select(document_id(), text_version(), readable_text()).dropna(subset="doc_id")
-    stretches = _stretches(texts, repeats)
-    has_source = F.col("source_id").isNotNull()
-    verified = materialize(_verified(stretches.where(has_source), texts, repeats), "passages")
-    hidden = _hidden(stretches.where(~has_source), verified, repeats)
-    found = verified.unionByName(hidden, allowMissingColumns=True)
+    results = _first_pass(texts, repeats)
+    sought, held = (
+        results.where(F.col("part") == part).select(*STRETCH, "stretch")
+        for part in ("sought", "held")
+    )
+    hidden = _hidden(sought, held, repeats)
+    found = hidden.union(results.where(F.col("part") == "verified").select(hidden.columns))
 
     passage = F.struct("first_word", "end_word", "source_id")
     sides = F.array(
@@ -95,9 +98,23 @@ def _repeated_passages(docs: DataFrame, repeats: Repeats) -> DataFrame:
     return found.select(F.inline(sides)).groupBy(DOCUMENT).agg(passages)
 
 
+@settled
+def _first_pass(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """By `part`: the verified passages, the stretches still sought, and the distinct ones held."""
+    stretches = _stretches(texts, repeats)
+    has_source = F.col("source_id").isNotNull()
+    proposed, shared = stretches.where(has_source).drop("proposed"), stretches.where(~has_source)
+    verified = materialize(_verified(proposed, texts, repeats), "passages")
+    held = shared.groupBy("stretch").agg(F.min(F.struct(*STRETCH)).alias("earliest"))
+    held = held.select("earliest.*", "stretch", F.lit("held").alias("part"))
+    sought = _unverified(shared, verified, repeats).withColumn("part", F.lit("sought"))
+    verified = verified.withColumn("part", F.lit("verified"))
+    return verified.unionByName(sought.unionByName(held), allowMissingColumns=True)
+
+
 @settled
 def _hits(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document with enough of them, the `hits`: min-hashes that a `source` had before."""
+    """Per document with enough of them, the `hits`: shared min-hashes and their `source`."""
 
     def min_hashes(chunk: pa.RecordBatch) -> dict:
         keys = distinct(keys_by_text(repeats.windows(chunk["text"])[1], len(chunk)))
@@ -108,7 +125,6 @@ def _hits(texts: DataFrame, repeats: Repeats) -> DataFrame:
     owners = keys.groupBy("key").agg(F.min("doc_id").alias("source"), F.count("*").alias("n"))
     return (
         join_summary(keys, owners.where(F.col("n") > 1).drop("n"), "key")
-        .where(F.col("source") < F.col("doc_id"))
         .groupBy(DOCUMENT)
         .agg(F.sort_array(F.collect_set(F.struct("key", "source"))).alias("hits"))
         .where(F.size("hits") >= repeats.min_hashes)
@@ -117,13 +133,16 @@ def _hits(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 @settled
 def _stretches(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The stretches to verify against a `source_id`, and without one, those seen in every hash."""
+    """The stretches to verify against a `source_id`, and without one, all that may be shared."""
 
     def propose(chunk: pa.RecordBatch) -> list[dict]:
-        found = collisions(chunk, repeats)
-        return [proposals(found, repeats), wholly_seen(found, repeats)]
+        seen, shared = collisions(chunk, repeats)
+        return [proposals(seen, repeats), shared_stretches(seen, shared, repeats)]
 
-    layout = "doc_id long, version int, source_id long, at long, stretch binary, windows binary"
+    layout = (
+        "doc_id long, version int, source_id long, at long, "
+        "stretch binary, windows binary, proposed binary"
+    )
     return map_chunks(texts.join(hashed(_hits(texts, repeats)), DOCUMENT), propose, layout)
 
 
@@ -136,27 +155,24 @@ def _verified(proposed: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFr
     return map_chunks(paired, lambda chunk: verify(chunk, repeats), layout)
 
 
-def _hidden(seen: DataFrame, verified: DataFrame, repeats: Repeats) -> DataFrame:
-    """Verbatim repeats whose first occurrence is the source of none of its min-hashes.
-
-    That occurrence collides under every hash, like its copies, and none of them was verified.
-    """
+def _unverified(shared: DataFrame, verified: DataFrame, repeats: Repeats) -> DataFrame:
     runs = F.collect_set(F.struct("first_start", "end_start")).alias("verified")
-    seen = seen.select(*DOCUMENT, "at", "stretch")
-    seen = seen.join(verified.groupBy(DOCUMENT).agg(runs), DOCUMENT, "left")
-    layout = "doc_id long, version int, start int, digest long"
-    passages = map_chunks(seen, lambda chunk: unverified(chunk, repeats), layout)
-    passages = materialize(passages, "unverified")
-    firsts = passages.groupBy("digest").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
-    firsts = firsts.select("digest", "first.*").toDF("digest", "source_id", "source_version")
-    later = join_summary(passages, firsts, "digest").where(F.col("source_id") < F.col("doc_id"))
+    shared = shared.select(*STRETCH, "stretch", "proposed")
+    shared = shared.join(verified.groupBy(DOCUMENT).agg(runs), DOCUMENT, "left")
+    layout = "doc_id long, version int, at long, stretch binary"
+    return map_chunks(shared, lambda chunk: unverified(chunk, repeats), layout)
+
 
+def _hidden(sought: DataFrame, held: DataFrame, repeats: Repeats) -> DataFrame:
+    """Repeats, verbatim or changed, whose original is not where their min-hashes first occur."""
+    later = similar_to_earlier(sought, held, repeats)
     pair = [*DOCUMENT, "source_id", "source_version"]
+    later = later.select(*pair, F.explode(F.sequence("first", "last")).alias("start"))
     starts = later.groupBy(pair).agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
     def without_neighbour(side: int) -> Column:
         return F.array_except("starts", F.transform("starts", lambda start: start - side))
 
-    ends = F.transform(without_neighbour(1), lambda start: start + repeats.words)
+    ends = F.transform(without_neighbour(1), lambda start: start + repeats.shingle_words)
     spans = F.arrays_zip(without_neighbour(-1).alias("first_word"), ends.alias("end_word"))
     return starts.select(*pair, F.inline(spans))
