@@ -156,3 +156,11 @@ def test_odd_rows_stay_and_long_or_monotonous_copies_go(documents):
     assert dedup_passages(documents([])).count() == 0
     with pytest.raises(ValueError):
         Repeats(n_hashes=2)
+
+
+def test_a_changed_repeat_of_a_later_place_in_its_source_is_found(documents):
+    words = [f"word{number}" for number in range(56)]
+    scattered = [f"{' '.join(words[at : at + 5])} {prose(at, 9)}" for at in range(52)]
+    rows = [(1, " ".join(scattered + words)), (2, with_other_words(" ".join(words), 28))]
+    cleaned = dedup_passages(documents(rows))
+    assert rows_of(cleaned, "doc_id", "passages") == [(1, []), (2, [(0, 56, 1)])]

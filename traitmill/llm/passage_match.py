@@ -141,6 +141,7 @@ def verify(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
     undecided[starts] = ~repeated[starts] & (100 * in_reach >= repeats.percent * repeats.width)
 
     # Where a passage is no verbatim copy, each shared min-hash says how to lay it over the source.
+    # That tries the shingle's first place. What fails here is sought at the others afterwards.
     packed = raw_bytes(chunk["windows"])
     windows = Ragged(packed.values.view(np.int32).reshape(-1, 3), packed.bounds // 12)
     first, end, centre = windows.values.T + ours.bounds[windows.owners]
