@@ -9,7 +9,12 @@ from tests.plans import assert_distributed
 from tests.tables import rows_of
 from traitmill.llm import decontamination
 from traitmill.llm.corpus import SCHEMAS
-from traitmill.llm.decontamination import decontaminate, find_contamination, leaks
+from traitmill.llm.decontamination import (
+    decontaminate,
+    find_contamination,
+    leaking_documents,
+    leaks,
+)
 from traitmill.llm.jobs import benchmark_contamination
 from traitmill.sources.tables import small_table
 
@@ -93,6 +98,17 @@ def test_a_verbatim_item_is_named_before_others_of_its_template(documents, bench
     assert found == [(1, 5, 2, 0), (2, 5, 0, 2)]
 
 
+def test_all_items_of_a_crowd_are_counted_and_the_best_is_named(documents, benchmark):
+    instruction = prose(1, 20)
+    templated = [(n, question(short=str(n), long="99")) for n in range(17)]
+    instructed = [(n, f"{instruction} {prose(n, 15)}") for n in range(100, 120)]
+    texts = [question("Eve", "Joe", "11", "98", "m"), instruction, instructed[0][1]]
+    found = find_contamination(documents(enumerate(texts)), benchmark(*templated, *instructed))
+    assert rows_of(found, "doc_id", "items", "item_id", "changed_slots") == [
+        (0, 17, 11, 8), (1, 20, 100, 0), (2, 20, 100, 0)
+    ]
+
+
 def test_shared_instructions_do_not_pair_all_documents_with_all_items(documents, benchmark, work):
     brief, lengthy, many = prose(1, 10), prose(2, 20), range(1000, 3000)
     items = [(n, f"{brief if n % 2 else lengthy} {prose(n, 15)}") for n in many]
@@ -115,9 +131,10 @@ def test_crowds_change_no_verdict(documents, benchmark, as_if_large):
     templated = [(100 + n, question(short=str(n), long="99")) for n in range(4)]
     items = benchmark(*[(n, phrases(2)) for n in range(50)], *templated)
     docs = documents((n, phrases(1 + n % 3)) for n in range(300))
-    every, some = (rows_of(leaks(docs, items, crowd=n), "doc_id", "item_id") for n in (100, 2))
-    leaking = {doc_id for doc_id, _ in every}
-    assert set(some) < set(every) and {doc_id for doc_id, _ in some} == leaking
+    every, crowded = (rows_of(leaks(docs, items, crowd=n, each_item=True)) for n in (100, 2))
+    leaking = {row[0] for row in every}
+    assert crowded == every
+    assert {doc_id for (doc_id,) in rows_of(leaking_documents(docs, items, crowd=2))} == leaking
     assert 30 < len(leaking) < 150
 
 

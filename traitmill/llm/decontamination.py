@@ -4,9 +4,13 @@ Windows of the documents' templates are hash-joined with those of the items. The
 over an item in one alignment count only if they fill its slots consistently. Windows of the plain
 words are joined too, so that a verbatim copy is found whatever its case.
 
-Items crowd under the windows of an instruction or a template that they share. Such a window first
-meets only one of them, its host, since one leak settles a document. The documents that this leaves
-clean are then checked exactly against all items, once for each distinct set of windows.
+Items crowd under the windows of an instruction or a template that they share. Those whose crowded
+windows are the same form a class, which a document meets once. It meets a member by itself only if
+they share a rarer window.
+
+Where only the verdict matters, a crowded window first meets one item, its host, since one leak
+settles a document. The documents that this leaves clean are then checked exactly against all items,
+once for each distinct set of windows.
 """
 
 from collections.abc import Callable
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.llm.corpus import document_id, map_chunks, readable_text, text_version, without
@@ -60,7 +64,7 @@ def find_contamination(
 ) -> DataFrame:
     """Compare the documents with the `text` of each `item_id` of the benchmark.
 
-    Per row: `doc_id`, `contaminated`, the number of `items` that `leaks` lists, and of the best
+    Per row: `doc_id`, `contaminated`, the number of `items` that have leaked, and of the best
     covered one its `item_id`, its `matched_words` and the `changed_slots` among them. Ties go to
     the item with the fewest changes, and then to the least id.
 
@@ -71,7 +75,7 @@ def find_contamination(
     rank = F.struct(-F.col("matched_words"), "changed_slots", "item_id")
     best = F.min_by(F.struct("matched_words", "changed_slots", "item_id"), rank).alias("best")
     found = leaks(docs, benchmark, evidence).groupBy("doc_id")
-    found = found.agg(F.count("*").alias("items"), best).select("doc_id", "items", "best.*")
+    found = found.agg(F.sum("items").alias("items"), best).select("doc_id", "items", "best.*")
     counts = ["items", "matched_words", "changed_slots"]
     return (
         docs.select(document_id())
@@ -85,19 +89,51 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
-    return without(docs, leaks(docs, benchmark, evidence))
+    return without(docs, leaking_documents(docs, benchmark, evidence))
 
 
 @settled
 def leaks(
-    docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), crowd: int = CROWD
+    docs: DataFrame,
+    benchmark: DataFrame,
+    evidence: Evidence = Evidence(),
+    crowd: int = CROWD,
+    each_item: bool = False,
 ) -> DataFrame:
-    """One row per `doc_id` and leaked `item_id`, with `matched_words` and `changed_slots`.
+    """The leaks of each `doc_id`: `item_id`, `matched_words`, `changed_slots` and `items`.
 
-    Every document with a leak has a row. But a passage that more than `crowd` items share is not
-    listed for each of them: once a document has a leak, the passage counts only for one of these
-    items, and for those of which the document has a rarer window in line with it.
+    Items that leak alike, only through windows that more than `crowd` items share, have one row
+    with their least id and their number in `items`. With `each_item`, each has a row of its own.
     """
+    items, wanted, seen, hosts = _indexed(docs, benchmark, evidence, crowd)
+    if hosts.isEmpty():
+        found = _verified(lookup_join(seen, wanted, KEY), evidence).withColumn("items", F.lit(1))
+    else:
+        hosted = materialize(lookup_join(wanted, hosts, KEY, "left"), "hosted-windows")
+        found = _verified_by_class(seen, hosted, items, evidence, each_item)
+    named = found.join(items, "item")
+    return named.select("doc_id", "item_id", "matched_words", "changed_slots", "items")
+
+
+@settled
+def leaking_documents(
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), crowd: int = CROWD
+) -> DataFrame:
+    """Each `doc_id` that has any leak."""
+    _, wanted, seen, hosts = _indexed(docs, benchmark, evidence, crowd)
+    if hosts.isEmpty():
+        found = _verified(lookup_join(seen, wanted, KEY), evidence)
+    else:
+        found = materialize(_verified(_met_through_hosts(seen, wanted, hosts), evidence), "leaks")
+        unsettled = materialize(seen.join(found, "doc_id", "left_anti"), "open-windows")
+        found = found.union(_verified(_met_by_key_sets(unsettled, wanted, evidence), evidence))
+    return found.select("doc_id").distinct()
+
+
+def _indexed(
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence, crowd: int
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The items, their windows, the documents' windows, and the hosts of the crowded ones."""
     items = benchmark.groupBy(readable_text()).agg(F.min("item_id").alias("item_id"))
     items = materialize(items.withColumn("item", F.xxhash64("text")), "items")
     fixed = F.size(F.filter("kinds", lambda kind: kind == FIXED))
@@ -113,14 +149,57 @@ def leaks(
     holders = wanted.select(*KEY, "item").distinct()
     hosts = holders.groupBy(KEY).agg(F.min("item").alias("host"), F.count("*").alias("n"))
     hosts = materialize(hosts.where(F.col("n") > crowd).drop("n"), "crowded-windows")
-    if hosts.isEmpty():
-        found = _verified(lookup_join(seen, wanted, KEY), evidence)
+    return items.select("item", "item_id"), wanted, seen, hosts
+
+
+def _verified_by_class(
+    seen: DataFrame, hosted: DataFrame, items: DataFrame, evidence: Evidence, each_item: bool
+) -> DataFrame:
+    """The leaks of the items that share a rare window with a document, and of all other `items`."""
+    singled = lookup_join(seen, hosted.where(F.col("host").isNull()), KEY)
+    singled = materialize(singled.select("doc_id", "item").distinct(), "singled-items")
+    own = _verified(lookup_join(singled, hosted, ["item"]).join(seen, ["doc_id", *KEY]), evidence)
+
+    members, windows = _classes(hosted.where(F.col("host").isNotNull()), items, evidence)
+    taken = lookup_join(singled, members, ["item"]).groupBy("doc_id", "class")
+    rest = (
+        _verified(_met_by_key_sets(seen, windows, evidence), evidence)
+        .withColumnRenamed("item", "class")
+        .join(taken.agg(F.collect_set("rank").alias("taken")), ["doc_id", "class"], "left")
+        .withColumn("taken", F.coalesce("taken", F.array()))
+    )
+    rest, n_taken = materialize(rest, "class-leaks"), F.size("taken")
+    if each_item:
+        rest = lookup_join(rest, members, ["class"]).withColumn("items", F.lit(1))
+        rest = rest.where(~F.array_contains("taken", F.col("rank")))
     else:
-        found = materialize(_verified(_met_through_hosts(seen, wanted, hosts), evidence), "leaks")
-        unsettled = materialize(seen.join(found, "doc_id", "left_anti"), "open-windows")
-        found = found.union(_verified(_met_by_key_sets(unsettled, wanted, evidence), evidence))
-    named = found.join(items.select("item", "item_id"), "item")
-    return named.select("doc_id", "item_id", "matched_words", "changed_slots")
+        first_left = F.array_min(F.array_except(F.sequence(F.lit(1), n_taken + 1), "taken"))
+        rest = lookup_join(rest.withColumn("rank", first_left), members, ["class", "rank"])
+        rest = rest.withColumn("items", F.col("members") - n_taken)
+    own = own.withColumn("items", F.lit(1))
+    return own.union(rest.select(own.columns))
+
+
+def _classes(
+    crowded: DataFrame, items: DataFrame, evidence: Evidence
+) -> tuple[DataFrame, DataFrame]:
+    """Each item's `class` and `rank` among its `members`, and the windows of the classes."""
+    start = F.col("start") - F.min("start").over(Window.partitionBy("item"))
+    n_words = F.least("n_words", F.lit(evidence.min_words))
+    crowded = crowded.withColumns({"start": start, "n_words": n_words})
+    digests = F.collect_list(F.xxhash64(*KEY, "n_words", "start", "words", "kinds"))
+    in_class = Window.partitionBy("class")
+    members = (
+        crowded.groupBy("item")
+        .agg(F.xxhash64(F.sort_array(digests)).alias("class"))
+        .join(items, "item")
+        .withColumn("rank", F.row_number().over(in_class.orderBy("item_id", "item")))
+        .select("item", "class", "rank", F.max("rank").over(in_class).alias("members"))
+    )
+    members = materialize(members, "class-members")
+    windows = crowded.join(members.where("rank = 1").select("item", "class"), "item")
+    windows = windows.drop("item").withColumnRenamed("class", "item")
+    return members, materialize(windows, "class-windows")
 
 
 def _met_through_hosts(seen: DataFrame, wanted: DataFrame, hosts: DataFrame) -> DataFrame:
