@@ -66,6 +66,16 @@ def test_pairing_spares_neutral_mentions_and_still_catches_abuse():
     assert (paired.scores(abusive) >= 0.7).mean() >= 0.95
 
 
+def test_a_short_toxic_passage_is_caught_anywhere_in_a_very_long_text():
+    rude = [f"{prose(number, 9)} you utter nincompoop" for number in range(20, 40)]
+    kind = [prose(number, 12) for number in range(40, 80)]
+    model = fit(pa.array(rude + kind), np.arange(60) < 20)
+    words, abuse = prose(1, 200_500).split(), "You utter nincompoop! " * 3
+    texts = [" ".join([*words[:at], abuse, *words[at:]]) for at in (0, 99_996, len(words))]
+    flagged = model.scores(pa.array([*texts, " ".join(words), ""])) >= 0.7
+    assert flagged.tolist() == [True, True, True, False, False]
+
+
 def test_swaps_change_every_identity_term_and_nothing_else():
     versions = list(counterfactuals("Muslims met Jews; a woman, too. Manly!", IDENTITY_TERMS, 3))
     assert len(set(versions)) == 3

@@ -26,6 +26,7 @@ from traitmill.llm.words import (
     distinct,
     mix,
     places_of,
+    ranges,
     rehash,
     split_words,
     string_hashes,
@@ -37,6 +38,8 @@ STEM_LENGTHS = (4, 6)
 FEATURES_PER_WORD = 2 + len(STEM_LENGTHS)
 # Beyond about this many words, a text needs more evidence for the same score.
 TYPICAL_WORDS = 1000
+# A long text is also scored in parts of this many words, each of which overlaps half of the next.
+PART_WORDS = 2 * TYPICAL_WORDS
 STEPS = 400
 
 
@@ -83,7 +86,15 @@ class ToxicityModel(NamedTuple):
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(_design(texts, self.features).times(self.weights) + self.bias)
+        """The highest score of each text and its parts, so that length cannot drown a passage."""
+        logits = [np.zeros(0)]
+        for hashes in _features(texts):
+            owners, firsts, ends = _spans(hashes)
+            evidence = _span_design(hashes, firsts, ends, self.features).times(self.weights)
+            highest = np.zeros(len(hashes.sizes))
+            np.maximum.at(highest, owners, evidence)
+            logits.append(highest + self.bias)
+        return _sigmoid(np.concatenate(logits))
 
 
 def train_toxicity(
@@ -117,7 +128,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: `doc_id` and the `score` of its whole text, from 0 to 1.
+    """Per row: `doc_id` and the `score` of its whole text or its worst part, from 0 to 1.
 
     Nothing but the text counts. A null or empty text has the lowest score that there is.
     """
@@ -185,18 +196,42 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray, min_lift: float) -> np
     return features[hits * (~toxic).sum() >= min_lift * (false_hits + 1) * toxic.sum()]
 
 
+def _spans(hashes: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first place and end of each whole text, and of the parts that cover long ones."""
+    size, sizes = PART_WORDS * FEATURES_PER_WORD, hashes.sizes
+    counts = np.where(sizes > size, (sizes - 1) // (size // 2), 0)
+    texts = np.arange(len(sizes))
+    owners = np.repeat(texts, counts)
+    offsets = np.minimum(ranges(0, counts) * (size // 2), sizes[owners] - size)
+    firsts = hashes.bounds[owners] + offsets
+    return (
+        np.append(texts, owners),
+        np.append(hashes.bounds[:-1], firsts),
+        np.append(hashes.bounds[1:], firsts + size),
+    )
+
+
+def _span_design(
+    hashes: Ragged, firsts: np.ndarray, ends: np.ndarray, features: np.ndarray
+) -> Design:
+    """Repeats of a feature add less and less, and long spans count for less."""
+    columns, width = places_of(hashes.values, features), len(features) + 1
+    found = np.flatnonzero(columns >= 0)
+    low, high = np.searchsorted(found, firsts), np.searchsorted(found, ends)
+    spans, found = np.repeat(np.arange(len(firsts)), high - low), found[ranges(low, high - low)]
+    cells, counts = np.unique(spans * width + columns[found], return_counts=True)
+    rows, columns = np.divmod(cells, width)
+    damping = (1 + (ends - firsts) / (FEATURES_PER_WORD * TYPICAL_WORDS)) ** -0.5
+    return Design(rows, columns, (2 - 1 / counts) * damping[rows], len(firsts))
+
+
 def _design(texts: pa.Array, features: np.ndarray) -> Design:
-    """Repeats of a feature add less and less, and long texts count for less."""
-    parts, height, width = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0, len(features) + 1
+    """A row for each whole text."""
+    parts, height = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
     for hashes in _features(texts):
-        columns = places_of(hashes.values, features)
-        found = np.flatnonzero(columns >= 0)
-        owners = hashes.owners_at(found)
-        cells, counts = np.unique(owners * width + columns[found], return_counts=True)
-        rows, columns = np.divmod(cells, width)
-        damping = (1 + hashes.sizes / (FEATURES_PER_WORD * TYPICAL_WORDS)) ** -0.5
-        parts.append((height + rows, columns, (2 - 1 / counts) * damping[rows]))
-        height += len(damping)
+        part = _span_design(hashes, hashes.bounds[:-1], hashes.bounds[1:], features)
+        parts.append((height + part.rows, part.columns, part.values))
+        height += part.height
     return Design(*map(np.concatenate, zip(*parts, strict=True)), height)
 
 
