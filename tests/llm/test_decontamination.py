@@ -88,7 +88,18 @@ def test_enough_of_an_item_must_be_there(documents, benchmark):
     ]
     items = benchmark((1, item), (2, brief), (3, numbers), (4, "too short"))
     found = find_contamination(documents(enumerate(texts)), items)
-    assert rows_of(found, "doc_id", "matched_words") == list(enumerate([37, 13, 8, 20, 0, 0, 0]))
+    assert rows_of(found, "doc_id", "matched_words") == list(enumerate([37, 13, 8, 20, 0, 2, 0]))
+
+
+def test_an_item_shorter_than_a_window_leaks_if_all_of_it_is_there(documents, benchmark):
+    items = benchmark((1, "Who painted the ceiling?"), (2, "What is 12 divided by 4?"))
+    middles = ["who painted the ceiling", "What is 15 divided by 3?", "who painted the wall"]
+    docs = documents((n, f"{prose(n)} {text} {prose(9 - n)}") for n, text in enumerate(middles))
+    found = find_contamination(docs, items)
+    assert rows_of(found, "doc_id", "item_id", "matched_words", "changed_slots") == [
+        (0, 1, 4, 0), (1, 2, 6, 2), (2, None, 0, 0)
+    ]
+    assert rows_of(decontaminate(docs, items), "doc_id") == [(2,)]
 
 
 def test_a_verbatim_item_is_named_before_others_of_its_template(documents, benchmark):

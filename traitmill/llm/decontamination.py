@@ -13,8 +13,9 @@ settles a document. The documents that this leaves clean are then checked exactl
 once for each distinct set of windows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from traitmill.llm.corpus import document_id, map_chunks, readable_text, text_version, without
 from traitmill.llm.templates import FIXED, NAME, templates
-from traitmill.llm.words import as_lists, window_hashes
+from traitmill.llm.words import as_lists, bounds_of, ranges, window_hashes
 from traitmill.operators.joins import lookup_join
 from traitmill.sources.scratch import materialize, settled
 
@@ -43,7 +44,7 @@ class Evidence:
     """An item has leaked if matching windows cover `min_words` of its words, or all that it has.
 
     A template window needs `min_fixed` words that are no slots, since a row of numbers or names
-    would match any other.
+    would match any other. An item shorter than `window` is one window of its own length.
     """
 
     window: int = 8
@@ -52,7 +53,7 @@ class Evidence:
 
     def places(self) -> Column:
         """The numbers of the words in an item's window at `start`."""
-        return F.sequence("start", F.col("start") + self.window - 1)
+        return F.sequence("start", F.col("start") + F.size("words") - 1)
 
     def suffices(self) -> Column:
         """Whether `matched_words` are enough for an item of `n_words`."""
@@ -68,7 +69,7 @@ def find_contamination(
     covered one its `item_id`, its `matched_words` and the `changed_slots` among them. Ties go to
     the item with the fewest changes, and then to the least id.
 
-    Null texts, texts and items shorter than a window, and rows without an id match nothing. Rows
+    Null texts, texts and items without any word, and rows without an id match nothing. Rows
     with one id share the worst verdict of their texts. Items with one text count as one, under
     the least of their ids.
     """
@@ -137,12 +138,14 @@ def _indexed(
     items = benchmark.groupBy(readable_text()).agg(F.min("item_id").alias("item_id"))
     items = materialize(items.withColumn("item", F.xxhash64("text")), "items")
     fixed = F.size(F.filter("kinds", lambda kind: kind == FIXED))
-    wanted = _windows(items.select("item", "text"), evidence.window)
+    wanted = _windows(items.select("item", "text"), [evidence.window], keep_short=True)
     wanted = wanted.where(~F.col("templated") | (fixed >= evidence.min_fixed))
     wanted = materialize(wanted, "item-windows")
+    short = wanted.where(F.col("n_words") < evidence.window).select("n_words").distinct()
+    widths = [evidence.window, *(width for (width,) in short.collect())]
 
     texts = docs.select(document_id(), text_version(), readable_text()).dropna(subset="doc_id")
-    seen = _windows(texts, evidence.window, _bloom_filter(wanted.select("key")))
+    seen = _windows(texts, widths, _bloom_filter(wanted.select("key")))
     seen = seen.select("doc_id", "version", "templated", "key", "start", "words")
     seen = materialize(seen.withColumnsRenamed({"start": "at", "words": "fillers"}), "windows")
 
@@ -276,22 +279,25 @@ def _fills_consistently() -> Column:
 
 
 def _windows(
-    texts: DataFrame, width: int, choose: Callable[[np.ndarray], np.ndarray] | None = None
+    texts: DataFrame,
+    widths: Sequence[int],
+    choose: Callable[[np.ndarray], np.ndarray] | None = None,
+    keep_short: bool = False,
 ) -> DataFrame:
     """The windows of each text, plain and `templated`, or those whose keys `choose` picks."""
     carried = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes if name != "text")
 
     def list_windows(chunk: pa.RecordBatch) -> dict:
         template, found = templates(chunk["text"]), []
-        for templated, hashes in enumerate([template.words, template.with_placeholders()]):
-            keys, bounds = window_hashes(hashes, width)
+        forms = [template.words, template.with_placeholders()]
+        for width, (templated, hashes) in product(widths, enumerate(forms)):
+            keys, bounds = window_hashes(hashes, width, keep_short)
             chosen = choose(keys) if choose else np.arange(len(keys))
             text = np.searchsorted(bounds, chosen, "right") - 1
-            flags = np.full(len(chosen), bool(templated))
-            found.append((text, chosen - bounds[text], keys[chosen].view(np.int64), flags))
-        text, start, key, templated = map(np.concatenate, zip(*found, strict=True))
-        places = np.add.outer(template.words.bounds[text] + start, np.arange(width)).reshape(-1)
-        bounds = np.arange(len(key) + 1) * width
+            flags, sizes = np.full(len(chosen), bool(templated)), hashes.sizes[text].clip(max=width)
+            found.append((text, chosen - bounds[text], keys[chosen].view(np.int64), flags, sizes))
+        text, start, key, templated, sizes = map(np.concatenate, zip(*found, strict=True))
+        places, bounds = ranges(template.words.bounds[text] + start, sizes), bounds_of(sizes)
         return {
             "row": text,
             "n_words": template.words.sizes[text],
