@@ -213,6 +213,20 @@ def test_meetings_grow_about_as_fast_as_the_accounts(spark, tables, monkeypatch)
     assert meetings[3000] < 3 * meetings[1500] and meetings[6000] < 3 * meetings[3000], meetings
 
 
+def test_a_set_is_shuffled_about_twice_for_each_of_its_buckets(spark, tables, as_if_large, work):
+    sets = [range(10 * (account // 2), 10 * (account // 2) + 6) for account in range(400)]
+    source = tables(activity_log=views(dict(enumerate(sets))))
+    found = rows_of(similar_accounts(spark, source))
+    assert found == [(account, account ^ 1, 6, 1.0) for account in range(len(sets))]
+    assert work.shuffled_rows() < 3 * similar_sets.BANDS * len(sets)
+
+
+def test_sets_stored_in_pieces_are_compared_whole(spark, tables, monkeypatch):
+    monkeypatch.setattr(similar_sets, "ITEMS_PER_ROW", 4)
+    source = tables(activity_log=views({1: range(30), 2: range(3, 40), 3: range(25, 60)}))
+    assert rows_of(similar_accounts(spark, source)) == [(1, 2, 27, 27 / 40), (2, 1, 27, 27 / 40)]
+
+
 def test_habits_are_told_apart_among_any_number_of_categories(spark, tables):
     products = [{"category": f"c{number:05d}"} for number in [*range(10_008), *range(10_000)]]
     habits = {account: [10_001 + account % 7] * 10 for account in range(1, 141)}

@@ -3,20 +3,21 @@
 Each band hashes the items into a few bins, and files a set in the bucket named by its least item
 in every bin (one permutation hashing; Li, Owen and Zhang, NIPS 2012). Sets in a bucket share
 several items, so no single popular item brings them together. Most other pairs fail a test on
-bitmaps of the sets, and the rest is counted exactly. No set is ever gathered in one row.
+bitmaps of the sets, and the rest is counted exactly. A row holds a bounded piece of a set.
 
 A set meets only a few hosts in each bucket, so the work grows with the sets and not with their
 pairs. In a small bucket, all are hosts. A crowded one in which some set still lacks neighbours is
 split by further min-hashes, in two independent ways, and so on until the parts are small (as in
 the chosen-path join; Christiani, Pagh and Sivertsen, ICDE 2018).
+
+Each pass shuffles the bitmaps once: the buckets are counted and searched where they then lie.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.operators.groups import top_per_group
-from traitmill.operators.joins import lookup_join
-from traitmill.session import shuffle_tasks
+from traitmill.operators.sizing import spread
 from traitmill.sources.scratch import materialize
 
 # With these, two sets at the threshold share a bucket over 99% of the time.
@@ -35,31 +36,38 @@ HOSTS = 16
 MAX_SPLITS = 8
 SETS_PER_PART = 10_000
 
+# A larger set is stored in several rows.
+ITEMS_PER_ROW = 4096
+
+# About the memory that a set takes for each bucket, while it is filed or searched.
+FILED_BYTES = 200
+
+SKETCH = ["owner", "size", *[f"word_{index}" for index in range(BITMAP_WORDS)]]
+
 
 def similar_sets(items: DataFrame, min_size: int, wanted: int) -> DataFrame:
     """Up to `wanted` rows of `owner`, `mate`, `shared` and `similarity` for each set.
 
     `items` has distinct rows of `owner` and `item`. Sets under `min_size` take no part.
     """
-    items = materialize(items, "set-items")
-    filed, found = materialize(_filed(items, min_size), "filed-sets"), None
+    sets = materialize(_sets(items, min_size), "sets")
+    filed, found = materialize(_filed(sets), "filed-sets"), None
     for splits in range(MAX_SPLITS + 1):
         crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd"))
-        crowds = materialize(crowds.where(F.col("crowd") > 1), "crowds")
-        filed = materialize(lookup_join(filed, crowds, ["bucket"]), "shared-buckets")
+        crowds = materialize(crowds.where(F.col("crowd") > HOSTS), "crowds")
 
-        is_host = F.pmod(F.xxhash64("owner", "bucket"), F.col("crowd")) < HOSTS
-        hosts = filed.where(is_host) if splits < MAX_SPLITS else filed
-        pairs = _similar(_candidates(_seeking(filed, found, wanted), hosts), items)
+        candidates = _meetings(filed, crowds, found, wanted, in_full=splits == MAX_SPLITS)
+        pairs = _similar(materialize(candidates, "candidates"), sets)
         pairs = pairs if found is None else pairs.union(found.drop("place")).distinct()
         found = top_per_group(pairs, ["owner"], [F.desc("similarity"), "mate"], wanted)
 
-        crowded = filed.where(F.col("crowd") > HOSTS)
-        if splits == MAX_SPLITS or crowded.isEmpty():
+        if splits == MAX_SPLITS or crowds.isEmpty():
             break
         found = materialize(found, "neighbours")
+        crowded = materialize(filed.join(crowds, "bucket").select("bucket", "owner"), "crowded")
         unfinished = _seeking(crowded, found, wanted).select("bucket").distinct()
-        filed = materialize(_split(crowded.join(unfinished, "bucket"), items), "filed-sets")
+        sets = materialize(sets.join(crowded.select("owner").distinct(), "owner", "semi"), "sets")
+        filed = materialize(_split(crowded.join(unfinished, "bucket"), sets), "filed-sets")
     return found.drop("place")
 
 
@@ -69,38 +77,47 @@ def _seeking(filed: DataFrame, found: DataFrame | None, wanted: int) -> DataFram
     return filed.join(found.where(F.col("place") == wanted), "owner", "left_anti")
 
 
-def _split(filed: DataFrame, items: DataFrame) -> DataFrame:
-    """File each set in two parts of its bucket. A set that is half like it follows it into one."""
-    kept = [name for name in filed.columns if name not in ("bucket", "crowd")]
-    parts = F.array(*[F.min(F.xxhash64("bucket", F.lit(way), "item")) for way in (0, 1)])
-    split = filed.join(items, "owner").groupBy("bucket", *kept).agg(parts.alias("parts"))
-    return split.select(*kept, F.explode("parts").alias("bucket"))
-
-
-def _filed(items: DataFrame, min_size: int) -> DataFrame:
-    """One row per set and band, with its `bucket`, the set's `size` and its bitmap `words`."""
+def _sets(items: DataFrame, min_size: int) -> DataFrame:
+    """Each set's `items` in ranges of bounded length, with its `size` and its bitmap's words."""
     position = F.pmod(F.xxhash64("item"), F.lit(64 * BITMAP_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    word, whole = F.shiftright(position, 6), Window.partitionBy("owner")
     words = {
-        f"word_{index}": F.when(F.shiftright(position, 6) == index, bit).otherwise(0)
+        f"word_{index}": F.bit_xor(F.when(word == index, bit).otherwise(0)).over(whole)
         for index in range(BITMAP_WORDS)
     }
+    piece = F.ceil(F.row_number().over(whole.orderBy("item")) / ITEMS_PER_ROW)
+    return (
+        items.withColumn("piece", piece)
+        .withColumns({"size": F.count("*").over(whole), **words})
+        .where(F.col("size") >= min_size)
+        .groupBy(*SKETCH, "piece")
+        .agg(F.collect_list("item").alias("items"))
+        .drop("piece")
+    )
+
+
+def _split(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """File each set in two parts of its bucket. A set that is half like it follows it into one."""
+    parts = F.array(*[F.min(F.xxhash64("bucket", F.lit(way), "item")) for way in (0, 1)])
+    # Merging keeps the rows of a set together, and so they take little room when stored.
+    items = crowded.join(sets.hint("merge"), "owner").withColumn("item", F.explode("items"))
+    split = items.groupBy("bucket", *SKETCH).agg(parts.alias("parts"))
+    return split.select(*SKETCH, F.explode("parts").alias("bucket"))
+
+
+def _filed(sets: DataFrame) -> DataFrame:
+    """One row per set and band, with its `bucket`, the set's `size` and its bitmap's words."""
     first_bands = F.sequence(F.lit(0), F.lit(BANDS - 1), F.lit(BANDS_PER_ROW))
     draws = {f"draw_{n}": F.xxhash64("item", F.col("first_band") + n) for n in range(BANDS_PER_ROW)}
     return (
-        items.repartition(shuffle_tasks(items.sparkSession), "owner")
-        .sortWithinPartitions("owner")
-        .withColumns(words)
+        spread(sets, sets.count() * BANDS * FILED_BYTES, "owner")
+        .select(*SKETCH, F.explode("items").alias("item"))
         .withColumn("first_band", F.explode(first_bands))
         .withColumns(draws)
-        .groupBy("owner", "first_band")
-        .agg(
-            F.array(*[_bucket(F.col(draw)) for draw in draws]).alias("buckets"),
-            F.count("*").alias("size"),
-            *[F.bit_xor(word).alias(word) for word in words],
-        )
-        .where(F.col("size") >= min_size)
-        .select("owner", "size", *words, F.explode("buckets").alias("bucket"))
+        .groupBy(*SKETCH, "first_band")
+        .agg(F.array(*[_bucket(F.col(draw)) for draw in draws]).alias("buckets"))
+        .select(*SKETCH, F.explode("buckets").alias("bucket"))
         .dropna(subset="bucket")
     )
 
@@ -111,12 +128,36 @@ def _bucket(draw: Column) -> Column:
     return F.when(sum(value.isNotNull().cast("int") for value in least) > 1, F.xxhash64(*least))
 
 
+def _meetings(
+    filed: DataFrame, crowds: DataFrame, found: DataFrame | None, wanted: int, in_full: bool
+) -> DataFrame:
+    """The candidates of each set that lacks neighbours, among the hosts of its buckets."""
+    is_host = F.lit(in_full) | (F.pmod(F.xxhash64("owner", "bucket"), F.col("crowd")) < HOSTS)
+    huge = F.broadcast(crowds.where(F.col("crowd") > SETS_PER_PART))
+    has_huge = not huge.isEmpty()
+
+    whole = filed.join(huge, "bucket", "left_anti") if has_huge else filed
+    whole = (
+        spread(whole, filed.count() * FILED_BYTES, "bucket")
+        .withColumn("crowd", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("crowd") > 1)
+    )
+    # Meeting a few hosts costs a set less than being shuffled to see whether it has to.
+    met = _candidates(_seeking(whole, found, wanted) if in_full else whole, whole.where(is_host))
+
+    if has_huge:
+        parted, parts = filed.join(huge, "bucket"), F.ceil(F.col("crowd") / SETS_PER_PART)
+        sides = (
+            _seeking(parted, found, wanted).withColumn("part", F.pmod(F.xxhash64("owner"), parts)),
+            parted.where(is_host).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))),
+        )
+        part = F.struct("bucket", "part")
+        met = met.union(_candidates(*[side.withColumn("bucket", part) for side in sides]))
+    return _seeking(met.distinct(), found, wanted)
+
+
 def _candidates(seeking: DataFrame, mates: DataFrame) -> DataFrame:
     """The bucket mates whose sizes and bitmaps allow them to be similar."""
-    parts = F.ceil(F.col("crowd") / SETS_PER_PART)
-    seeking = seeking.withColumn("part", F.pmod(F.xxhash64("owner"), parts)).alias("a")
-    mates = mates.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("b")
-
     # Similar sets differ in at most a third of their summed sizes, and each differing bit takes
     # an item that only one of them has.
     differing_bits = sum(
@@ -125,21 +166,25 @@ def _candidates(seeking: DataFrame, mates: DataFrame) -> DataFrame:
     )
     differing = F.greatest(differing_bits, F.abs(F.col("a.size") - F.col("b.size")))
     return (
-        seeking.join(mates, ["bucket", "part"])
+        seeking.alias("a")
+        .join(mates.alias("b").hint("merge"), "bucket")
         .where(3 * differing <= F.col("a.size") + F.col("b.size"))
         .select("a.owner", F.col("b.owner").alias("mate"), F.expr("a.size + b.size AS sizes"))
         .where(F.col("owner") != F.col("mate"))
-        .distinct()
     )
 
 
-def _similar(candidates: DataFrame, items: DataFrame) -> DataFrame:
+def _similar(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     shared, sizes = F.col("shared"), F.col("sizes")
+    pieces = sets.select("owner", "items").hint("merge")
+    lowest = F.greatest(F.array_min("items"), F.array_min("theirs"))
+    highest = F.least(F.array_max("items"), F.array_max("theirs"))
     return (
-        candidates.join(items, "owner")
-        .join(items.withColumnRenamed("owner", "mate"), ["mate", "item"])
+        candidates.join(pieces, "owner")
+        .join(pieces.toDF("mate", "theirs"), "mate")
+        .where(lowest <= highest)
         .groupBy("owner", "mate", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum(F.size(F.array_intersect("items", "theirs"))).alias("shared"))
         .where(3 * shared >= sizes)
         .select("owner", "mate", "shared", (shared / (sizes - shared)).alias("similarity"))
     )
