@@ -37,11 +37,18 @@ class Work:
         return sum(node.name().startswith("Scan") and file in node.desc() for node in nodes)
 
     def shuffled_rows(self) -> int:
+        return sum(stage.shuffleWriteRecords() for stage in self._stages())
+
+    def most_rows_per_task(self) -> float:
+        """The shuffled rows that a task reads on average, in the stage where these are most."""
+        return max(s.shuffleReadRecords() / max(s.numTasks(), 1) for s in self._stages())
+
+    def _stages(self) -> list:
         context = self._spark._jsc.sc()
         context.listenerBus().waitUntilEmpty()
         stages = range(self._next_stage, context.dagScheduler().nextStageId())
         known = [s for s in stages if context.statusTracker().getStageInfo(s).isDefined()]
-        return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in known)
+        return [context.statusStore().lastStageAttempt(s) for s in known]
 
     def _queries(self) -> list:
         self._spark._jsc.sc().listenerBus().waitUntilEmpty()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.plans import assert_distributed, plan_of
 from tests.tables import at, rows_of, spoil, write_file
 from traitmill.jobs import JOBS
-from traitmill.operators import edit_distance, running
+from traitmill.operators import edit_distance, running, sizing
 from traitmill.plain_sql import plain_sql
 from traitmill.plans.tags import tag_spelling_fixes
 from traitmill.plans.traits import activity_habits, category_interests
@@ -80,6 +80,18 @@ def test_a_burst_within_half_an_hour_is_spread_over_tasks(spark, tables, monkeyp
     assert len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes)
 
 
+@pytest.mark.parametrize("events", [20_000, 40_000])
+def test_more_events_make_more_tasks_and_not_larger_ones(spark, tables, monkeypatch, work, events):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2**20)
+    times = [at("2024-03-01") + timedelta(seconds=number) for number in range(events)]
+    source = tables(
+        purchases=[{"account_id": 1, "ordered_at": "2024-03-02"}],
+        activity_log=[{"account_id": n % 100, "occurred_at": time} for n, time in enumerate(times)],
+    )
+    assert rows_of(JOBS["profile_at_purchase"](spark, source), "events_7d") == [(events // 100,)]
+    assert work.most_rows_per_task() < 7000
+
+
 def test_tags_with_one_prefix_are_not_compared_pair_by_pair(spark, tables, monkeypatch):
     meetings, compare = [], edit_distance._compared
 

@@ -11,14 +11,17 @@ from traitmill.session import shuffle_tasks
 MIN_HOT_ROWS = 5_000
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column:
+def is_hot(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None, tasks: int | None = None
+) -> Column:
     """A condition for the keys with more than a task's fair share of these rows.
 
     It applies to any table with such keys. The rows are counted now, and the answer stays the
     same however often Spark has to compute a later stage. A row may stand for `weight` rows.
+    The number of `tasks` is that of a shuffle unless it is given.
     """
     key = _as_one_value(rows, keys)
-    hot = _hot_values(rows, key, weight)
+    hot = _hot_values(rows, key, weight, tasks)
     named = key.isin([value for value in hot if value is not None])
     return key.isNull() | named if None in hot else key.isNotNull() & named
 
@@ -53,9 +56,11 @@ def _as_one_value(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.col(keys[0]) if is_plain else F.xxhash64(*keys)
 
 
-def _hot_values(rows: DataFrame, key: Column, weight: str | None = None) -> dict:
+def _hot_values(
+    rows: DataFrame, key: Column, weight: str | None = None, tasks: int | None = None
+) -> dict:
     """The number of fair shares by hot value. There are fewer such values than tasks."""
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = tasks or shuffle_tasks(rows.sparkSession)
     sizes = rows.groupBy(key.alias("value")).agg(F.sum(weight or F.lit(1)).alias("size"))
     largest = sizes.orderBy(F.desc("size")).limit(tasks).withColumn("is_total", F.lit(False))
     overall = sizes.agg(F.lit(None), F.coalesce(F.sum("size"), F.lit(0)), F.lit(True))

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from traitmill.functions import as_column
 from traitmill.operators.hot_keys import is_hot
+from traitmill.operators.sizing import spread, tasks_for
 from traitmill.session import shuffle_tasks
 from traitmill.sources.scratch import materialize
 
+# The memory that a sort takes for each column of a row, with its pointers and spare room.
+SORTED_FIELD_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -112,11 +116,15 @@ def running_in_ranges(
 ) -> DataFrame:
     """`running` over stored rows, with hot groups cut into chunks of about equal size.
 
-    Unlike slices of time, these chunks also split a burst.
+    Unlike slices of time, these chunks also split a burst. More rows make more chunks and tasks,
+    not larger ones.
     """
-    hot = is_hot(rows, keys)
+    memory = rows.count() * len(rows.columns) * SORTED_FIELD_BYTES
+    tasks = max(tasks_for(memory), shuffle_tasks(rows.sparkSession))
+    hot = is_hot(rows, keys, tasks=tasks)
     whole = rows.where(~hot).withColumn("_range", F.lit(None))
-    chunked = whole.union(_in_ranges(rows.where(hot), keys, order))
+    chunked = whole.union(_in_ranges(rows.where(hot), keys, order, tasks))
+    chunked = spread(chunked, memory, *keys, "_range")
     return running(chunked, keys, order, F.col("_range"), measures).drop("_range")
 
 
@@ -152,15 +160,17 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, hot: Column)
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add each row's `place` from 1 and its `group_size`, for any order without ties."""
-    chunked = _in_ranges(rows, keys, order)
+    chunked = _in_ranges(rows, keys, order, shuffle_tasks(rows.sparkSession))
     placed = running(chunked, keys, order, F.col("_range"), {"place": sum_so_far(F.lit(1))})
     return placed.withColumnRenamed("place_total", "group_size").drop("_range")
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], tasks: int
+) -> DataFrame:
     """Add the number of a `_range` that Spark finds by sampling.
 
     The ranges are written down, because another run of the sampling could cut them elsewhere.
     """
-    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(tasks, *keys, *order)
     return materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")

@@ -15,6 +15,7 @@ from traitmill.operators.hot_keys import is_hot
 from traitmill.operators.joins import salted_join
 from traitmill.operators.periods import merge_periods
 from traitmill.operators.running import running_in_ranges, sum_so_far
+from traitmill.operators.sizing import spread
 from traitmill.sources.facts import lasts
 from traitmill.sources.scratch import materialize, settled
 from traitmill.sources.tables import read_tables, stacked
@@ -22,6 +23,10 @@ from traitmill.sources.tables import read_tables, stacked
 EVENT_WINDOW = timedelta(days=7)
 FIGURES = ("earlier_purchases", "earlier_spend_cents", "events_7d", "tags_held")
 
+# Spells are turned into steps in this many lots, and each takes about so much memory there.
+LOTS = 2**16
+SPELL_BYTES = 600
+
 
 @settled
 def profile_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,8 @@ def profile_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_at_purchase(purchases: DataFrame, events: DataFrame, grants: DataFrame) -> DataFrame:
     """One row per purchase by an account, of any status. Only paid ones count as earlier."""
     tables = [rows.dropna(subset="account_id") for rows in (purchases, events, grants)]
-    steps = materialize(_steps(_spells(*tables)), "steps")
+    n_spells = 2 * purchases.count() + events.count() + grants.count()
+    steps = materialize(_steps(_spells(*tables), n_spells), "steps")
     sums = {figure: sum_so_far(figure) for figure in FIGURES}
     answers = running_in_ranges(steps, ["account_id"], ["instant"], sums).where("asked")
     asking = tables[0].select("purchase_id", "account_id", micros("ordered_at").alias("instant"))
@@ -74,16 +80,22 @@ def _spells(purchases: DataFrame, events: DataFrame, grants: DataFrame) -> DataF
     return stacked(questions, payments, known_events, held_tags)
 
 
-def _steps(spells: DataFrame) -> DataFrame:
-    """By how much the figures change at each instant of an account."""
+def _steps(spells: DataFrame, n_spells: int) -> DataFrame:
+    """By how much the figures change at each instant of an account, in at most a row per lot.
+
+    Copies of a spell share a lot, so one shuffle serves to drop them and to sum up the rest.
+    """
     # An event that arrives when its week is over ends as it starts, and so never counts.
     end = F.when(F.col("end") < F.col("start"), F.col("start")).otherwise(F.col("end"))
     edges = F.stack(F.lit(2), "start", F.lit(1), end, F.lit(-1)).alias("instant", "sign")
     changes = [F.sum(F.col(figure) * F.col("sign")).alias(figure) for figure in FIGURES]
+    spells = spells.withColumn("lot", F.pmod(F.xxhash64(*spells.columns), F.lit(LOTS)))
     return (
-        spells.distinct()
+        spread(spells, n_spells * SPELL_BYTES, "lot")
+        .distinct()
         .select("*", edges)
         .dropna(subset="instant")
-        .groupBy("account_id", "instant")
+        .groupBy("lot", "account_id", "instant")
         .agg(*changes, F.max("asked").alias("asked"))
+        .drop("lot")
     )
