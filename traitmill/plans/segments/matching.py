@@ -12,18 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.operators.joins import lookup_join
+from traitmill.operators.sizing import spread
 from traitmill.sources.facts import in_force
 
 SOURCES = ("accounts", "tag_grants", "segment_rules")
 
+# About the memory that matching takes for each account and each grant.
+MATCHING_BYTES = 1500
+
 
 def holdings(accounts: DataFrame, grants: DataFrame, day: date) -> DataFrame:
-    """One row per given account and `tag` that it holds on the day, the null tag included."""
+    """One row per given account and `tag` that it holds on the day, the null tag included.
+
+    An account turns into many rows when it is matched, so each task gets a bounded share of them.
+    """
     tags = grants.where(in_force(day)).groupBy("account_id").agg(F.collect_set("tag").alias("tags"))
     with_null = F.array_append(_or_empty(F.col("tags")), F.lit(None).cast("string"))
-    return accounts.join(tags, "account_id", "left").select(
-        "account_id", F.explode(with_null).alias("tag")
-    )
+    memory = (accounts.count() + grants.count()) * MATCHING_BYTES
+    tagged = spread(accounts.join(tags, "account_id", "left"), memory, "account_id")
+    return tagged.select("account_id", F.explode(with_null).alias("tag"))
 
 
 def members(held: DataFrame, rules: DataFrame) -> DataFrame:
