@@ -164,3 +164,11 @@ def test_a_changed_repeat_of_a_later_place_in_its_source_is_found(documents):
     rows = [(1, " ".join(scattered + words)), (2, with_other_words(" ".join(words), 28))]
     cleaned = dedup_passages(documents(rows))
     assert rows_of(cleaned, "doc_id", "passages") == [(1, []), (2, [(0, 56, 1)])]
+
+
+def test_min_hashes_are_not_shuffled_one_by_one(documents, work):
+    rows = [(number, " ".join(f"w{number}_{at}" for at in range(2000))) for number in range(100)]
+    rows.append((100, " ".join(rows[7][1].split()[500:560])))
+    cleaned = dedup_passages(documents(rows)).where("shares_passage")
+    assert rows_of(cleaned, "doc_id", "passages") == [(7, []), (100, [(0, 60, 7)])]
+    assert work.shuffled_rows() < 30 * len(rows)

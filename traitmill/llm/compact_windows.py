@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from traitmill.llm.words import Ragged, bounds_of, ranges, rehash
+from traitmill.llm.words import Ragged, bounds_of, ranges, rehash, sliding_minima
 
 
 class Windows(NamedTuple):
@@ -53,11 +53,8 @@ def wide_nodes(hashes: Ragged, width: int, starts: np.ndarray) -> tuple[np.ndarr
     one text begin. A node is wide just if it is the minimum from one of these on, so the narrow
     nodes, which are nearly all, are never built.
     """
-    least, reach = hashes.values << 32 | np.arange(len(hashes.values), dtype=np.uint64), 1
-    while reach < width:
-        step = min(reach, width - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    least = least[starts]
+    least = hashes.values << 32 | np.arange(len(hashes.values), dtype=np.uint64)
+    least = sliding_minima(least, width)[starts]
     ranks = np.append(least[:1], least[1:][least[1:] != least[:-1]])
 
     centre = (ranks & 0xFFFFFFFF).view(np.int64)
@@ -69,10 +66,14 @@ def wide_nodes(hashes: Ragged, width: int, starts: np.ndarray) -> tuple[np.ndarr
 
 
 def _nearest_ancestors(ranks: np.ndarray, side: int) -> np.ndarray:
-    """The nearest lower rank on one side, by pointer jumping. Places count from a fence at 0."""
-    fenced = np.pad(ranks, 1)
-    nearest = np.arange(len(fenced)) + side
-    moving = np.arange(1, len(fenced) - 1)
-    while len(moving := moving[fenced[nearest[moving]] > fenced[moving]]):
-        nearest[moving] = nearest[nearest[moving]]
-    return nearest[1:-1]
+    """The nearest lower rank on one side, by halving jumps. Places count from a fence at 0."""
+    fenced = np.pad(ranks[::side], 1)
+    lowest, reach = {1: fenced}, 1
+    while 2 * reach < len(fenced):
+        low = lowest[reach]
+        lowest[2 * reach] = np.concatenate([np.minimum(low[:-reach], low[reach:]), low[-reach:]])
+        reach *= 2
+    nearest = np.arange(2, len(fenced))
+    for reach, low in reversed(lowest.items()):
+        nearest += reach * (low[nearest] > fenced[1:-1])
+    return nearest if side > 0 else len(fenced) - 1 - nearest[::-1]

@@ -17,10 +17,13 @@ from traitmill.llm.words import (
     Ragged,
     as_lists,
     bounds_of,
+    packed,
     places_of,
     ranges,
     raw_bytes,
     shingles,
+    sliding_minima,
+    unpacked,
     window_hashes,
 )
 
@@ -80,10 +83,10 @@ class Collisions(NamedTuple):
 def collisions(chunk: pa.RecordBatch, repeats: Repeats) -> list[Collisions]:
     """The collisions of each `text` with earlier texts, and with any others.
 
-    Its `hits` are pairs of a key and its source.
+    Its `hits` are lists of packed pairs of a key and its source.
     """
     tokens, windows = repeats.windows(chunk["text"])
-    keys, sources = (field.to_numpy() for field in chunk["hits"].flatten().flatten())
+    keys, sources = unpacked(chunk["hits"].flatten(), np.int64).values.reshape(-1, 2).T
     hit = places_of(windows.key, keys)
     shared = hit >= 0
     seen = shared & (sources[hit] < chunk["doc_id"].to_numpy()[windows.text])
@@ -108,7 +111,7 @@ def proposals(found: Collisions, repeats: Repeats) -> dict:
     windows = np.column_stack([firsts, ends, centres]) - origins[np.cumsum(opens) - 1, None]
     return _stretches(found.tokens, origins, np.maximum.reduceat(ends, cuts), repeats.width) | {
         "source_id": sources[cuts],
-        "windows": _packed(windows.astype(np.int32).reshape(-1), 3 * np.append(cuts, len(opens))),
+        "windows": packed(windows.astype(np.int32).reshape(-1), 3 * np.append(cuts, len(opens))),
     }
 
 
@@ -116,7 +119,7 @@ def shared_stretches(seen: Collisions, shared: Collisions, repeats: Repeats) ->
     """The stretches that may repeat or be repeated, and which of their passages are `proposed`."""
     starts = shared.overlap_in(repeats.min_hashes)
     firsts, ends = _runs(starts)
-    proposed = _packed(seen.overlap_in(repeats.min_hashes)[starts], bounds_of(ends - firsts))
+    proposed = packed(seen.overlap_in(repeats.min_hashes)[starts], bounds_of(ends - firsts))
     return _stretches(shared.tokens, firsts, ends, repeats.width) | {"proposed": proposed}
 
 
@@ -142,8 +145,8 @@ def verify(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
 
     # Where a passage is no verbatim copy, each shared min-hash says how to lay it over the source.
     # That tries the shingle's first place. What fails here is sought at the others afterwards.
-    packed = raw_bytes(chunk["windows"])
-    windows = Ragged(packed.values.view(np.int32).reshape(-1, 3), packed.bounds // 12)
+    numbers = unpacked(chunk["windows"], np.int32)
+    windows = Ragged(numbers.values.reshape(-1, 3), numbers.bounds // 3)
     first, end, centre = windows.values.T + ours.bounds[windows.owners]
     source = source_of[windows.owners]
     lowest, highest = theirs.bounds[source], theirs.bounds[source + 1] - repeats.width
@@ -182,29 +185,40 @@ def unverified(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
     return found | {"at": found["at"] + chunk["at"].to_numpy()[found["row"]]}
 
 
-def listed_shingles(chunk: pa.RecordBatch, repeats: Repeats) -> dict:
-    """Each `shingle` of the stretches, its `place`, and the size of its `smallest` passage."""
+def listed_shingles(chunk: pa.RecordBatch) -> tuple[Ragged, dict]:
+    return _tokens(chunk), {}
+
+
+def sought_shingles(chunk: pa.RecordBatch) -> tuple[Ragged, dict]:
+    """The shingles of the stretches, and the document that seeks each."""
+    tokens = _tokens(chunk)
+    return tokens, {"latest": np.repeat(chunk["doc_id"].to_numpy(), tokens.sizes)}
+
+
+def held_shingles(chunk: pa.RecordBatch, repeats: Repeats) -> tuple[Ragged, dict]:
+    """The shingles of the stretches, each with its holder and the size of its smallest passage."""
     tokens, width = _tokens(chunk), repeats.width
-    rows, starts = tokens.owners, _starts(tokens, width)
-    sizes = np.full(len(rows) + width - 1, width, np.int32)
+    ids, starts = np.repeat(chunk["doc_id"].to_numpy(), tokens.sizes), _starts(tokens, width)
+    sizes = np.full(len(ids) + width - 1, width, np.int32)
     sizes[starts + width - 1] = _passage_sizes(tokens.values, width)[starts]
-    return {
-        "row": rows,
-        "place": ranges(0, tokens.sizes),
-        "shingle": tokens.values.view(np.int64),
-        "smallest": sliding_window_view(sizes, width).min(axis=1),
-    }
+    smallest = sliding_minima(sizes, width)
+    return tokens, {"since": ids, "holders": np.ones(len(ids), np.int32), "smallest": smallest}
 
 
-def cores(chunk: pa.RecordBatch, repeats: Repeats) -> list[dict]:
+def cores(chunk: pa.RecordBatch, repeats: Repeats, later: bool) -> list[dict]:
     """The `core` of each passage that may match: its distinct `known` shingles, rarest first.
 
-    A known shingle comes with its number of holders, and the size of the smallest passage that it
-    could be shared with. A match takes at least `needed` of them.
+    A known shingle is packed as its place, the first id of its holders, their number, and the size
+    of the smallest passage that it could be shared with. A match takes at least `needed` of them.
+    If `later`, only the shingles that an earlier document holds count.
     """
     tokens, width = _tokens(chunk), repeats.width
-    places, holders, smallest = (field.to_numpy() for field in chunk["known"].flatten().flatten())
-    places = places + np.repeat(tokens.bounds[:-1], chunk["known"].value_lengths())
+    numbers = unpacked(chunk["known"].flatten(), np.int64)
+    rows = np.repeat(np.arange(len(chunk)), chunk["known"].value_lengths())
+    rows, hits = np.repeat(rows, numbers.sizes // 4), numbers.values.reshape(-1, 4)
+    counted = hits[:, 1] < chunk["doc_id"].to_numpy()[rows] if later else slice(None)
+    places, _, holders, smallest = hits[counted].T
+    places = places + tokens.bounds[rows[counted]]
     by_rarity = tokens.values[places][np.lexsort((tokens.values[places], holders))]
     ranks, others = np.full(len(tokens.values), len(places)), np.full(len(tokens.values), width)
     ranks[places], others[places] = places_of(tokens.values[places], by_rarity), smallest
@@ -228,7 +242,7 @@ def cores(chunk: pa.RecordBatch, repeats: Repeats) -> list[dict]:
 
     starts, percent = _starts(tokens, width), repeats.percent
     sizes = _passage_sizes(tokens.values, width)[starts]
-    both = sizes + sliding_window_view(others, width).min(axis=1)[starts]
+    both = sizes + sliding_minima(others, width)[starts]
     needed = np.maximum(-(-percent * sizes // 100), -(-percent * both // (100 + percent))).clip(1)
     in_reach = known_so_far[starts + width] - known_so_far[starts] >= needed
     passages = np.array([starts, sizes, needed])[:, in_reach]
@@ -251,7 +265,7 @@ def _passage_sizes(tokens: np.ndarray, width: int) -> np.ndarray:
 def _stretches(tokens: Ragged, firsts: np.ndarray, ends: np.ndarray, width: int) -> dict:
     """The tokens of the passages with these starts, and where they stand in their texts."""
     rows, sizes = tokens.owners_at(firsts), ends - firsts + width - 1
-    stretch = _packed(tokens.values[ranges(firsts, sizes)], bounds_of(sizes))
+    stretch = packed(tokens.values[ranges(firsts, sizes)], bounds_of(sizes))
     return {"row": rows, "at": firsts - tokens.bounds[rows], "stretch": stretch}
 
 
@@ -295,11 +309,5 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 def _tokens(chunk: pa.RecordBatch) -> Ragged:
-    data, bounds = raw_bytes(chunk["stretch"])
-    return Ragged(data.view(np.uint64), bounds // 8)
+    return unpacked(chunk["stretch"], np.uint64)

@@ -6,36 +6,47 @@ two similar passages share lies among the first few of both cores, so only these
 (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.llm.corpus import join_summary, map_chunks
-from traitmill.llm.passage_match import Repeats, cores, listed_shingles
-from traitmill.operators.joins import salted_join
-from traitmill.sources.scratch import materialize
+from traitmill.llm.passage_match import (
+    Repeats,
+    cores,
+    held_shingles,
+    listed_shingles,
+    sought_shingles,
+)
+from traitmill.llm.shared_keys import by_part, looked_up, merged, parts_for, pooled
+from traitmill.operators.joins import estimated_bytes, salted_join
+from traitmill.sources.scratch import materialize, settled
 
 STRETCH = ["doc_id", "version", "at"]
 SHAPE = ["shape", "size", "core", "bitmap"]
 
+SHINGLE_BYTES = 8
+
 
 def similar_to_earlier(sought: DataFrame, held: DataFrame, repeats: Repeats) -> DataFrame:
     """The passages of the `sought` stretches that repeat one `held` by a document with a lower id.
 
     Each has the earliest such source, and the places of the `first` and `last` of its shingles
-    that were held before.
+    that were held before. Both kinds of stretches come from one stored table.
     """
-    ours, theirs = _shingles(sought, repeats), _shingles(held, repeats)
-    counts = materialize(_held_before(ours, theirs), "shingle-counts")
+    parts = parts_for(held, estimated_bytes(held) // SHINGLE_BYTES)
+    counts = _held_before(sought, held, repeats, parts)
 
-    known = ours.drop("smallest").join(counts, "shingle").where(F.col("since") < F.col("doc_id"))
-    seekers = materialize(_cores(sought, known, repeats), "sought-passages")
+    known = _known(sought, counts, parts)
+    seekers = materialize(_cores(sought, known, repeats, later=True), "sought-passages")
     needed = F.min("needed").alias("needed")
     shapes = seekers.groupBy(SHAPE).agg(needed, F.max("doc_id").alias("latest"))
     shapes = materialize(shapes, "sought-shapes")
 
     wanted = shapes.select(F.explode("core").alias("shingle"), "size").groupBy("shingle")
     wanted = wanted.agg(F.min("size").alias("smallest")).join(counts.drop("smallest"), "shingle")
-    holders = _cores(held, join_summary(theirs.drop("smallest"), wanted, "shingle"), repeats)
+    holders = _cores(held, _known(held, wanted, parts), repeats, later=False)
     source = F.struct(F.col("doc_id").alias("source_id"), F.col("version").alias("source_version"))
     holders = holders.groupBy(SHAPE).agg(needed, F.min(source).alias("source"))
 
@@ -45,38 +56,44 @@ def similar_to_earlier(sought: DataFrame, held: DataFrame, repeats: Repeats) ->
     return found.where(F.col("source_id") < F.col("doc_id"))
 
 
-def _shingles(stretches: DataFrame, repeats: Repeats) -> DataFrame:
-    layout = "doc_id long, version int, at long, place int, shingle long, smallest int"
-    return map_chunks(stretches, lambda chunk: listed_shingles(chunk, repeats), layout)
+@settled
+def _held_before(sought: DataFrame, held: DataFrame, repeats: Repeats, parts: int) -> DataFrame:
+    """Per shingle that is sought after it was first held: `since` when, and by how many."""
 
+    def count(key: tuple, our_part: pa.Table, their_part: pa.Table) -> pa.Table:
+        (asked, _, seekers), (shingles, _, figures) = merged(our_part), merged(their_part)
+        _, seeker, at = np.intersect1d(asked, shingles, assume_unique=True, return_indices=True)
+        at = at[figures["since"][at] < seekers["latest"][seeker]]
+        found = {"part": np.full(len(at), key[0].as_py(), np.int32), "shingle": shingles[at]}
+        return pa.table(found | {name: values[at] for name, values in figures.items()})
 
-def _held_before(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Per shingle that is sought after it was first held: `since` when, and by how many."""
-    sought = ours.select("shingle", F.col("doc_id").alias("seeker"))
+    held_figures = ["since", "holders", "smallest"]
+    ours = pooled(sought, sought_shingles, ["latest"], parts)
+    theirs = pooled(held, lambda chunk: held_shingles(chunk, repeats), held_figures, parts)
+    layout = "part int, shingle long, since long, holders long, smallest int"
+    return by_part(ours, parts).cogroup(by_part(theirs, parts)).applyInArrow(count, layout)
+
+
+@settled
+def _known(stretches: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """The `known` shingles of each stretch that has any of those counted."""
+    counts = counts.select("part", F.col("shingle").alias("key"), "since", "holders", "smallest")
     return (
-        theirs.unionByName(sought, allowMissingColumns=True)
-        .groupBy("shingle")
-        .agg(
-            F.min("doc_id").alias("since"),
-            F.count("doc_id").alias("holders"),
-            F.min("smallest").alias("smallest"),
-            F.max("seeker").alias("seeker"),
-        )
-        .where(F.col("since") < F.col("seeker"))
-        .drop("seeker")
+        looked_up(stretches, STRETCH, listed_shingles, counts, parts)
+        .where(F.octet_length("hits") > 0)
+        .groupBy(STRETCH)
+        .agg(F.collect_set("hits").alias("known"))
     )
 
 
-def _cores(stretches: DataFrame, known: DataFrame, repeats: Repeats) -> DataFrame:
+def _cores(stretches: DataFrame, known: DataFrame, repeats: Repeats, later: bool) -> DataFrame:
     """The passages with enough `known` shingles. Those of one `shape` match the same others."""
-    places = F.collect_list(F.struct("place", "holders", "smallest")).alias("known")
-    known = materialize(known.groupBy(STRETCH).agg(places), "known-shingles")
     stretches = stretches.join(known.hint("merge"), STRETCH)
     layout = (
         "doc_id long, version int, first int, last int, "
         "size int, needed int, core array<long>, bitmap long"
     )
-    passages = map_chunks(stretches, lambda chunk: cores(chunk, repeats), layout)
+    passages = map_chunks(stretches, lambda chunk: cores(chunk, repeats, later), layout)
     passages = passages.where(F.size("core") >= F.col("needed"))
     return passages.withColumn("shape", F.xxhash64("size", "core"))
 

@@ -20,7 +20,6 @@ from traitmill.llm.corpus import (
     bind,
     document_id,
     hashed,
-    join_summary,
     map_chunks,
     readable_text,
     revised,
@@ -35,12 +34,16 @@ from traitmill.llm.passage_match import (
     verify,
 )
 from traitmill.llm.passage_search import STRETCH, similar_to_earlier
-from traitmill.llm.words import distinct
+from traitmill.llm.shared_keys import HIT_BYTES, shared_keys
+from traitmill.llm.words import Ragged, distinct
 from traitmill.operators.joins import lookup_join
 from traitmill.sources.scratch import materialize, settled
 
 DOCUMENT = ["doc_id", "version"]
 
+# The usual length of a word and its space. It only decides the number of tasks.
+WORD_BYTES = 6
+
 
 def dedup_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The documents without the passages that repeat one in a document with a lower id.
@@ -114,20 +117,18 @@ def _first_pass(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 @settled
 def _hits(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document with enough of them, the `hits`: shared min-hashes and their `source`."""
+    """Per document with enough of them, the `hits`: shared min-hashes and their source."""
 
-    def min_hashes(chunk: pa.RecordBatch) -> dict:
-        keys = distinct(keys_by_text(repeats.windows(chunk["text"])[1], len(chunk)))
-        return {"row": keys.owners, "key": keys.values}
+    def min_hashes(chunk: pa.Array) -> Ragged:
+        return distinct(keys_by_text(repeats.windows(chunk)[1], len(chunk)))
 
-    keys = map_chunks(texts, min_hashes, "doc_id long, version int, key long")
-    keys = materialize(keys, "min-hashes")
-    owners = keys.groupBy("key").agg(F.min("doc_id").alias("source"), F.count("*").alias("n"))
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // WORD_BYTES
+    windows = 2 * words * repeats.n_hashes // (repeats.width + 1)
     return (
-        join_summary(keys, owners.where(F.col("n") > 1).drop("n"), "key")
+        shared_keys(texts, min_hashes, windows)
+        .where(F.octet_length("hits") >= HIT_BYTES * repeats.min_hashes)
         .groupBy(DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.struct("key", "source"))).alias("hits"))
-        .where(F.size("hits") >= repeats.min_hashes)
+        .agg(F.collect_set("hits").alias("hits"))
     )
 
 

@@ -63,6 +63,15 @@ def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], sizes)
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each `width` values in a row."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def raw_bytes(strings: pa.Array) -> Ragged:
     """The bytes of an array of strings or binaries without nulls."""
     if not len(strings):
@@ -73,6 +82,17 @@ def raw_bytes(strings: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of numbers as one binary value."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def unpacked(binaries: pa.Array, kind: type) -> Ragged:
+    data, bounds = raw_bytes(binaries)
+    return Ragged(data.view(kind), bounds // np.dtype(kind).itemsize)
+
+
 def as_strings(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
