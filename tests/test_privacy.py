@@ -173,6 +173,32 @@ def test_an_incomplete_export_is_not_published(spark, tables, out, monkeypatch):
     assert not Store(spark, out).has("documents")
 
 
+def test_an_export_without_any_document_is_not_published(spark, tables, out, monkeypatch):
+    bind = access.bind_documents
+    monkeypatch.setattr(access, "bind_documents", lambda *given: bind(*given).limit(0))
+    with pytest.raises(access.ExportIncomplete, match="0 of 1"):
+        access_request_export(spark, tables(access_requests=[{"account_id": 1}]), out)
+    assert not Store(spark, out).has("documents")
+
+
+def test_an_export_counts_its_stored_records_once(spark, tables, work):
+    access_request_export(spark, tables(access_requests=[{"account_id": 1}])).collect()
+    # One scan each to count them, to look for hot accounts, and to bind the documents.
+    assert work.scans_of("requested-records") == 3
+
+
+def test_an_export_counts_copies_once_and_rows_without_an_account_never(spark, tables, out):
+    purchase = {"purchase_id": 7, "account_id": 1}
+    source = tables(
+        access_requests=[{"account_id": 1}, {"account_id": None}],
+        purchases=[purchase, purchase, purchase | {"quantity": 2}, {"account_id": None}],
+    )
+    exported = access_request_export(spark, source, out)
+    assert rows_of(exported, "record_id") == [(1,), (7,), (7,)]
+    assert rows_of(Store(spark, out).read("manifest")) == [(1, 1, 3)]
+    assert access_request_export(spark, tables(access_requests=[{"account_id": None}])).isEmpty()
+
+
 def test_expiry_resumes_and_deletes_or_lists_every_expired_folder(spark, messy, out, crash):
     def day_folders(before: str) -> list[str]:
         return sorted(str(d) for d in Path(out).glob("events/*/day=*") if d.name < f"day={before}")

@@ -112,14 +112,19 @@ def running(
 
 
 def running_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    row_count: int | None = None,
 ) -> DataFrame:
     """`running` over stored rows, with hot groups cut into chunks of about equal size.
 
     Unlike slices of time, these chunks also split a burst. More rows make more chunks and tasks,
-    not larger ones.
+    not larger ones. The rows are counted for this, unless their `row_count` is given.
     """
-    memory = rows.count() * len(rows.columns) * SORTED_FIELD_BYTES
+    row_count = rows.count() if row_count is None else row_count
+    memory = row_count * len(rows.columns) * SORTED_FIELD_BYTES
     tasks = max(tasks_for(memory), shuffle_tasks(rows.sparkSession))
     hot = is_hot(rows, keys, tasks=tasks)
     whole = rows.where(~hot).withColumn("_range", F.lit(None))

@@ -46,14 +46,15 @@ def access_request_export(
     requests = sources["access_requests"].dropna(subset="account_id").groupBy("account_id")
     requests = materialize(requests.agg(F.max("requested_at").alias("requested_at")), "requests")
     records = materialize(gather_records(sources, requests), "requested-records")
+    gathered = records.count()
 
     store = open_store(spark, out_dir)
-    documents = bind_documents(records, document_size)
+    documents = bind_documents(records, document_size, gathered)
     store.replace("documents", documents, file_format="json", **EXACT_TIMES)
     counts = [F.count("*").alias("documents"), F.sum(F.size("records")).alias("records")]
     store.replace("manifest", store.read("documents").groupBy("account_id").agg(*counts))
     written = store.read("manifest").agg(F.sum("records")).first()[0] or 0
-    if written != (gathered := records.count()):
+    if written != gathered:
         raise ExportIncomplete(f"the documents hold {written} of {gathered} records")
     store.commit()
 
@@ -78,13 +79,16 @@ def gather_records(sources: Mapping[str, DataFrame], requests: DataFrame) -> Dat
     return stacked(*[of_requesters(name, rows) for name, rows in sources.items()]).distinct()
 
 
-def bind_documents(records: DataFrame, document_size: int) -> DataFrame:
+def bind_documents(
+    records: DataFrame, document_size: int, record_count: int | None = None
+) -> DataFrame:
     """Cut each account's stored records, in their order, into documents numbered from 1."""
 
     def nested(entry: Column) -> Column:
         return entry.withField("record", F.parse_json(entry["record"]))
 
-    placed = running_in_ranges(records, ["account_id"], RECORD_KEY, {"place": sum_so_far(F.lit(1))})
+    place = {"place": sum_so_far(F.lit(1))}
+    placed = running_in_ranges(records, ["account_id"], RECORD_KEY, place, record_count)
     number = F.ceil(F.col("place") / document_size).alias("document_no")
     entries = F.sort_array(F.collect_list(F.struct(*RECORD_KEY, "record")))
     return placed.groupBy("account_id", "requested_at", number).agg(
