@@ -16,7 +16,7 @@ from traitmill.jobs import JOBS
 from traitmill.operators import edit_distance, running, sizing
 from traitmill.plain_sql import plain_sql
 from traitmill.plans.tags import tag_spelling_fixes
-from traitmill.plans.traits import activity_habits, category_interests
+from traitmill.plans.traits import activity_habits, category_interests, habits
 from traitmill.sources.schemas import id_column
 
 
@@ -92,6 +92,28 @@ def test_more_events_make_more_tasks_and_not_larger_ones(spark, tables, monkeypa
     assert work.most_rows_per_task() < 7000
 
 
+def test_habits_shuffle_each_event_and_each_hourly_count_once(spark, tables, work):
+    events = [{"account_id": number % 500} for number in range(4000)]
+    assert len(activity_habits(spark, tables(activity_log=events)).collect()) == 500
+    assert work.shuffled_rows() < 4000 + 500 + 100
+
+
+def test_habits_spread_a_burst_within_one_hour_over_tasks(spark, tables, monkeypatch):
+    sizes, read = [], habits.account_events
+
+    def measure_and_read(events, *columns, before):
+        sizes.extend(size for _, size in events.groupBy(F.spark_partition_id()).count().collect())
+        return read(events, *columns, before=before)
+
+    monkeypatch.setattr(habits, "account_events", measure_and_read)
+    friday = {"account_id": 1, "occurred_at": "2024-03-01 10:00"}
+    burst = [friday | {"event_id": number} for number in range(11_999)]
+    saturday = {"account_id": 1, "occurred_at": "2024-03-02 08:00"}
+    result = activity_habits(spark, tables(activity_log=[*burst, saturday, *burst[:500]]))
+    assert rows_of(result) == [(1, 10, 1 / 12_000, None, 2, 0)]
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
 def test_tags_with_one_prefix_are_not_compared_pair_by_pair(spark, tables, monkeypatch):
     meetings, compare = [], edit_distance._compared
 

@@ -153,6 +153,19 @@ def test_streaks_run_across_a_leap_day(run):
     assert rows_of(run("activity_habits", activity_log=events)) == [(1, 7, 0.4, None, 3, 2)]
 
 
+def test_habits_skip_copies_and_events_without_an_account_or_a_time(run):
+    sunday = {"event_id": 1, "account_id": 1, "occurred_at": "2024-06-30 09:00"}
+    events = [
+        sunday,
+        sunday,
+        sunday | {"occurred_at": "2024-06-30 09:30"},
+        sunday | {"occurred_at": "2024-06-28 07:00", "context": {"platform": ""}},
+        sunday | {"event_id": 2, "account_id": None},
+        sunday | {"event_id": 3, "occurred_at": None},
+    ]
+    assert rows_of(run("activity_habits", activity_log=events)) == [(1, 7, 0.5, "", 1, 1)]
+
+
 def test_a_gap_of_exactly_thirty_minutes_keeps_the_session(run):
     events = rows(
         "occurred_at event_type product_id",

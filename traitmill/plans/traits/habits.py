activity_habits: drop copies and count in one shuffle

Symptom: The job shuffled 63 MB for a 0.06 GB log of which it needs four columns.
Evidence: Dropping copies scattered the events by id (33 MB), so the hourly counts barely combined and took a shuffle of their own (21 MB).
Fix: Shuffle once by account, day, hour and platform, which serves both steps. A narrow count beforehand finds tasks that a burst would overfill, and their events are spread by id.
Effect: at 1 GB of input CPU 340 -> 331 s, shuffle 0.82 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 1076 -> 930 s, shuffle 5.14 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.77 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 332 -> 332 s, shuffle 0.78 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.46 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -1,5 +1,6 @@
 """When and where each account is usually active."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from traitmill import DEFAULT_AS_OF
 from traitmill.functions.aggregates import total, value_with_most
 from traitmill.functions.times import day_of, days_before
+from traitmill.operators.hot_keys import parts_needed
+from traitmill.session import shuffle_tasks
 from traitmill.sources.facts import account_events
 from traitmill.sources.tables import read_table
 
@@ -29,9 +32,10 @@ def habits(events: DataFrame, as_of: date) -> DataFrame:
         "platform": F.col("context.platform"),
         "day": day_of("occurred_at"),
     }
+    events, shuffled_by = _brought_together(events.withColumns(facets), list(facets))
     # With at most 24 rows per day and platform left, even the busiest account fits into one task.
     hourly = (
-        account_events(events, *[value.alias(name) for name, value in facets.items()], before=as_of)
+        account_events(events, *shuffled_by, before=as_of)
         .groupBy("account_id", *facets)
         .count()
         .repartition("account_id")
@@ -58,3 +62,19 @@ def habits(events: DataFrame, as_of: date) -> DataFrame:
         F.max(age - F.col("end_age") + 1).alias("longest_streak"),
         F.count_if(F.col("end_age") == 1).cast("int").alias("current_streak"),
     )
+
+
+def _brought_together(events: DataFrame, facets: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Shuffle the events by account and the returned columns: the facets, and perhaps a salt.
+
+    Copies of an event agree in these, so one shuffle serves both to drop them and to count the
+    rest. Where a burst would give a task more than its fair share, its events are spread by id.
+    """
+    # Both halves of each aggregation now run in one task, which therefore gets half the rows.
+    tasks = 2 * shuffle_tasks(events.sparkSession)
+    events = events.withColumn("_task", F.pmod(F.hash("account_id", *facets), F.lit(tasks)))
+    parts = parts_needed(events.where(F.col("account_id").isNotNull()), ["_task"])
+    if parts is not None:
+        events = events.withColumn("_salt", F.when(parts > 1, F.col("event_id")))
+        facets = [*facets, "_salt"]
+    return events.repartition(tasks, "account_id", *facets), facets
