@@ -113,9 +113,11 @@ def edit_distance(first: str, second: str) -> int:
     return above[-1]
 
 
+@pytest.mark.parametrize("small", [edit_module.SMALL_BLOCK, 1])
 @pytest.mark.parametrize("crowd", [edit_module.CROWD, 2])
-def test_close_texts_are_exactly_those_within_two_edits(spark, chance, monkeypatch, crowd):
+def test_close_texts_are_exactly_those_within_two_edits(spark, chance, monkeypatch, crowd, small):
     monkeypatch.setattr(edit_module, "CROWD", crowd)
+    monkeypatch.setattr(edit_module, "SMALL_BLOCK", small)
     texts = set()
     for length in [*range(1, 16), 23, 40]:
         original = chance.choices("abcé\U0001f600", k=length)
@@ -133,6 +135,30 @@ def test_close_texts_are_exactly_those_within_two_edits(spark, chance, monkeypat
     )
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_only_small_blocks_are_compared_pair_by_pair(spark, monkeypatch, request, salted):
+    blocks, pair_up = [], edit_module._neighbours
+
+    def note_and_pair_up(rows, block, text):
+        blocks.extend(rows_of(rows.select(*block).dropna().distinct()))
+        return pair_up(rows, block, text)
+
+    if salted:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(edit_module, "_neighbours", note_and_pair_up)
+    monkeypatch.setattr(edit_module, "SMALL_BLOCK", 3)
+    texts = {1: ["", "ab", None], 2: ["", "ab", None, "vwxyz"], None: ["a", "b", "c", "d"]}
+    rows = [(block, text) for block in texts for text in texts[block]]
+    pairs = close_texts(small_table(spark, rows, "block int, text string"), ["block"], "text")
+    assert rows_of(pairs) == [(1, "", "ab", 2), (2, "", "ab", 2)]
+    assert blocks == [(1,)]
+
+
+def test_close_texts_need_no_block(spark):
+    rows = small_table(spark, [("ab",), ("abc",), ("vwxyz",)], "text string")
+    assert rows_of(close_texts(rows, [], "text")) == [("ab", "abc", 1)]
+
+
 def test_the_narrowest_of_nested_and_overlapping_ranges_wins(spark, chance):
     ranges = []
     for range_id in range(120):

@@ -114,6 +114,17 @@ def test_habits_spread_a_burst_within_one_hour_over_tasks(spark, tables, monkeyp
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_a_name_in_a_small_block_is_shuffled_only_a_few_times(spark, tables, work):
+    # The names are made up for the test.
+    accounts = [
+        {"full_name": name, "city": f"City {number}", "birth_date": "1990-01-01"}
+        for number in range(200)
+        for name in ("Ana Berg", "Anna Berg", "Olaf Lindqvist")
+    ]
+    assert JOBS["fuzzy_duplicate_accounts"](spark, tables(accounts=accounts)).count() == 200
+    assert work.shuffled_rows() < 8 * len(accounts)
+
+
 def test_tags_with_one_prefix_are_not_compared_pair_by_pair(spark, tables, monkeypatch):
     meetings, compare = [], edit_distance._compared
 

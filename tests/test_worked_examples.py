@@ -261,6 +261,21 @@ def test_swapped_letters_cost_two_edits_and_pairs_are_not_chained(run):
     assert rows_of(pairs) == [(1, 2, 0), (1, 3, 2), (2, 3, 2), (3, 4, 2)]
 
 
+def test_each_row_of_a_repeated_account_pairs_and_incomplete_rows_do_not(run):
+    accounts = rows(
+        "account_id full_name city",
+        *[(account, "Ana Berg", "A") for account in (1, 1, 2)],
+        (3, "Olaf Lind", "A"),
+        (3, "Olav Lind", "A"),
+        *[(account, name, "A") for account in (4, 5) for name in (None, "", " ")],
+        *[(account, "Ana Berg", city) for account in (6, 7) for city in (None, "")],
+        birth_date="1990-01-01",
+    )
+    accounts += [accounts[0] | {"account_id": account, "birth_date": None} for account in (8, 9)]
+    pairs = run("fuzzy_duplicate_accounts", accounts=accounts)
+    assert rows_of(pairs) == [(1, 2, 0), (1, 2, 0), (3, 3, 1)]
+
+
 def test_cohorts_and_their_weeks_begin_on_monday(run):
     accounts = [{"created_at": f"2024-06-{day}"} for day in ("17", "23 23:59", "24")]
     events = rows("account_id occurred_at", (2, "2024-06-17"), (3, "2024-06-23"), (3, "2024-06-30"))

fuzzy_duplicate_accounts: compare small blocks directly

Symptom: The job shuffled 17 MB for 5 MB of accounts.
Evidence: Every name became dozens of segment rows that were counted and joined, even where only two names shared a city and birth date.
Fix: close_texts compares blocks of up to 256 names in a plain join on the block, and keeps the segment search for larger ones. The distinct names are stored once for both.
Effect: at 1 GB of input CPU 326 -> 294 s, shuffle 0.78 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 210 -> 105 MB; at 6 GB of input CPU 1201 -> 528 s, shuffle 8.81 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.88 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 310 -> 115 MB; with hot keys, at 1 GB of input CPU 406 -> 290 s, shuffle 0.78 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 210 -> 105 MB.

@@ -9,6 +9,9 @@ enough to make a candidate.
 
 Where many texts share a remainder, such as a long prefix, they differ only in its two missing
 segments. These are halved, and the edits placed among the halves, until the crowd has dispersed.
+
+A text has dozens of remainders, and each is a row to shuffle. So only large blocks are searched
+this way. The texts of a small block are shuffled once and compared with each other.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.operators.joins import lookup_join
 from traitmill.session import shuffle_tasks
 from traitmill.sources.scratch import materialize
 from traitmill.sources.tables import stacked
@@ -27,15 +31,29 @@ SEGMENTS = 5
 # The most texts that one text is compared with for one remainder, unless all of them are close.
 CROWD = 64
 
+# The most texts of one block that are compared with each other directly.
+SMALL_BLOCK = 256
+
 
 def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """Pairs of different texts in one block: its columns, `text_a`, `text_b` and `distance`.
 
-    The rows are distinct in block and text. Each pair is returned once, the shorter text first.
+    The rows are distinct in block and text, and best stored, since they are read several times.
+    Each pair is returned once, the shorter text first.
     """
     differ_in_length = F.length("text_a") < F.length("text_b")
     in_order = differ_in_length | (F.col("text_a") < F.col("text_b"))
-    return close_pairs(rows, rows, block, text).where(in_order)
+    if not block:
+        return close_pairs(rows, rows, block, text).where(in_order)
+
+    large = rows.groupBy(*block).count().where(F.col("count") > SMALL_BLOCK)
+    large = materialize(large.select(*block), "large-blocks")
+    few = lookup_join(rows, large, block, "left_anti")
+    many = lookup_join(rows, large, block, "left_semi")
+    return stacked(
+        _within_reach(_neighbours(few, block, text).where(in_order), block),
+        close_pairs(many, many, block, text).where(in_order),
+    )
 
 
 def close_pairs(
@@ -109,10 +127,20 @@ def _halved(guesses: DataFrame) -> DataFrame:
 def _compared(shorter: DataFrame, longer: DataFrame, block: Sequence[str]) -> DataFrame:
     keys = ["_remainder", *block]
     shorter = shorter.select(*keys, F.col("_text").alias("text_a"))
+    longer = longer.select(*keys, F.col("_text").alias("text_b"))
+    return _within_reach(longer.join(shorter.hint("merge"), keys), block)
+
+
+def _neighbours(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Each `text_a` with every `text_b` of its block that is as long or up to two longer."""
+    shorter, longer = (rows.select(*block, F.col(text).alias(f"text_{side}")) for side in "ab")
+    growth = F.length("text_b") - F.length("text_a")
+    return longer.join(shorter.hint("merge"), list(block)).where(growth.between(0, MAX_EDITS))
+
+
+def _within_reach(candidates: DataFrame, block: Sequence[str]) -> DataFrame:
     return (
-        longer.select(*keys, F.col("_text").alias("text_b"))
-        .join(shorter.hint("merge"), keys)
-        .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .select(*block, "text_a", "text_b", "distance")
     )

@@ -28,7 +28,7 @@ def likely_duplicates(accounts: DataFrame) -> DataFrame:
     than the pairs that they add to the result.
     """
     people = materialize(_comparable(accounts), "comparable-accounts")
-    names = people.groupBy(*BLOCK, "name").count()
+    names = materialize(people.groupBy(*BLOCK, "name").count(), "distinct-names")
     repeated = names.where(F.col("count") > 1).select(*BLOCK, "name", "name", F.lit(0))
     name_pairs = materialize(close_texts(names, BLOCK, "name").union(repeated), "name-pairs")
 
